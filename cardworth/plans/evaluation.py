@@ -5,50 +5,49 @@ from pyspark.sql import DataFrame, SparkSession
 from cardworth.functions.metrics import percentage_error
 from cardworth.operators import evaluation
 from cardworth.operators.profiling import approximate_quantiles
-from cardworth.plans.inputs import raw_cards
-from cardworth.sources.tables import read_table
+from cardworth.plans.inputs import prediction_log, raw_cards
 
 
 def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models of every run side by side: dollar RMSE, MAPE overall and by price band, and log error."""
-    return evaluation.final_measures(_log(spark, data_dir))
+    return evaluation.final_measures(prediction_log(spark, data_dir))
 
 
 def binned_mape(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage error of bulk, mid and high-end cards in every epoch and split."""
-    return evaluation.band_errors(_log(spark, data_dir))
+    return evaluation.band_errors(prediction_log(spark, data_dir))
 
 
 def epoch_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learning curves of every network run."""
-    return evaluation.learning_curves(_log(spark, data_dir))
+    return evaluation.learning_curves(prediction_log(spark, data_dir))
 
 
 def best_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checkpoint to keep for every network run."""
-    return evaluation.best_epochs(_log(spark, data_dir))
+    return evaluation.best_epochs(prediction_log(spark, data_dir))
 
 
 def top_k_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the 10 and the 100 cards that a model takes for the most expensive really are."""
-    return evaluation.top_overlap(evaluation.final_test_rows(_log(spark, data_dir)))
+    return evaluation.top_overlap(_final_rows(spark, data_dir))
 
 
 def error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each model goes wrong: by rarity, by set and by kind of card."""
-    return evaluation.segment_errors(evaluation.final_test_rows(_log(spark, data_dir)), raw_cards(spark, data_dir))
+    return evaluation.segment_errors(_final_rows(spark, data_dir), raw_cards(spark, data_dir))
 
 
 def model_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether one model of a run really beats another, card by card."""
-    return evaluation.head_to_head(evaluation.final_test_rows(_log(spark, data_dir)))
+    return evaluation.head_to_head(_final_rows(spark, data_dir))
 
 
 def error_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and tail percentage errors of each model, which near-zero prices cannot distort."""
-    errors = evaluation.final_test_rows(_log(spark, data_dir)).withColumn("pct_error", percentage_error())
+    errors = _final_rows(spark, data_dir).withColumn("pct_error", percentage_error())
     return approximate_quantiles(errors, evaluation.RUN_MODEL, "pct_error", (50, 90, 99), "n_test")
 
 
-def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "prediction_log")
+def _final_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.final_test_rows(prediction_log(spark, data_dir))

@@ -45,6 +45,11 @@ def tree_shap(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias("model"), "*") for name, rows in explained.items()))
 
 
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature of the saved ensembles by mean absolute Shapley value, without storing the values."""
+    return attribution.importance(tree_shap(spark, data_dir)).select("model", "place", "feature", "importance", "n_cards")
+
+
 def attribution_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store three models' attributions, explain the ridge model again, and list what the store then holds."""
     store = attributions_in(spark, output or work_folder(spark, "explanations"))

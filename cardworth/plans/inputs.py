@@ -19,6 +19,11 @@ def raw_cards(spark: SparkSession, data_dir: str, spread: bool = False) -> DataF
     return fan_out(cards) if spread else cards
 
 
+def prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What earlier training runs logged."""
+    return read_table(spark, data_dir, "prediction_log")
+
+
 def all_cards(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
     """The gold fields of every card, priced or not."""
     return derive_fields(raw_cards(spark, data_dir, spread), VALUATION_DATE)

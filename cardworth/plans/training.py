@@ -52,6 +52,11 @@ def text_linear_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     return probed.select("card_id", "price_usd", "pred_log", dollars().alias("pred_usd"))
 
 
+def batch_predict(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fit and save the linear baseline, and return its held-out predictions."""
+    return _held_out_predictions(spark, data_dir, "ridge", output)
+
+
 def random_forest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save a forest of 200 trees, and return its held-out predictions."""
     return _held_out_predictions(spark, data_dir, "random_forest", output)

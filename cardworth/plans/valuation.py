@@ -1,17 +1,27 @@
 """Jobs that value the catalogue with saved models, and test how those models behave."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardworth.functions.metrics import msle
 from cardworth.models.network import PriceNetwork
+from cardworth.models.store import load_model
 from cardworth.models.trees import TreeEnsemble
 from cardworth.operators import scoring
 from cardworth.operators.features import scorable, training_rows
+from cardworth.operators.gold import derive_fields
 from cardworth.operators.network_probes import TEXT_INPUT, input_names, score_blanked
 from cardworth.plans.inputs import all_cards, gold_rows, held_out_cards
-from cardworth.runtime import work_folder
-from cardworth.sources.tables import table_path, write_table
+from cardworth.runtime import fan_out, work_folder
+from cardworth.sources.tables import read_catalogue, table_path, write_table
+
+
+def value_catalogue(spark: SparkSession, input_path: str, model_dir: str, output_path: str, as_of: date) -> DataFrame:
+    """Store the value that any one saved model gives every card of a raw catalogue."""
+    cards = derive_fields(fan_out(read_catalogue(spark, input_path)), as_of)
+    return write_table(scoring.value_cards(cards, load_model(spark, model_dir), "name"), output_path)
 
 
 def tree_batch_predict(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
