@@ -1,5 +1,6 @@
 """The pretrained text encoder: the mean of a text's token vectors, through a linear projection."""
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Self
@@ -100,7 +101,7 @@ class TextEncoder:
         added = list(dict.fromkeys([*old.added, *(token.lower() for token in tokens)]))
         new = [token for token in added if token not in old.places]
         if new:
-            former_pieces = old.pieces(pa.array([token.split() for token in new]))
+            former_pieces = old.pieces(pa.array([re.findall(r"\w+|\S", token) for token in new]))
             vectors = np.vstack([vectors, TokenTable(old, vectors).mean(former_pieces)])
         ids = np.append(old.ids, old.ids.max() + 1 + np.arange(len(new)))
         return TextEncoder(Tokenizer([*old.tokens, *new], ids, added), self.weights | {TOKEN_VECTORS: vectors})

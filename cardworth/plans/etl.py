@@ -33,14 +33,14 @@ def publish_gold(spark: SparkSession, input_path: str, output_path: str, as_of:
 def publish_downloads(spark: SparkSession, input_path: str, output: str, as_of: date) -> DataFrame:
     """Publish one gold table per type of download, from the last record of each card.
 
-    The tables are the partitions ``gold/bulk_type=<type>`` of the output folder, and their data cards
-    lie in ``data_cards/bulk_type=<type>``. ``records`` holds all parsed records and the unusable files.
+    In the output folder, the tables are ``gold.parquet/bulk_type=<type>`` and their data cards lie in
+    ``data_cards/bulk_type=<type>``. ``records.parquet`` lists all records and the unusable files.
     """
-    records = load_records(fan_out(read_downloads(spark, input_path), "file_id"), f"{output}/records")
+    records = load_records(fan_out(read_downloads(spark, input_path), "file_id"), table_path(output, "records"))
     identified = records.where(F.col("card_id").isNotNull())
     latest = latest_per_key(identified, ["bulk_type", "card_id"], ["landed_at", "file_id", "record_no"])
     gold = to_gold(latest, as_of, "bulk_type", "file_id").select("bulk_type", "file_id", *GOLD_COLUMNS)
-    gold = write_table(gold, f"{output}/gold", "bulk_type")
+    gold = write_table(gold, table_path(output, "gold"), "bulk_type")
     for totals in report_rows(price_totals(gold, "bulk_type")):
         folder = f"{output}/data_cards/bulk_type={files.safe_name(totals.pop('bulk_type') or '')}"
         write_data_card(spark, f"{folder}/{DATA_CARD}", describe_fields(totals))

@@ -148,6 +148,7 @@ def train_stages(
     spark, needs_encoder = gold.sparkSession, set(stages) != {"baseline"}
     if needs_encoder and not encoder_dir:
         raise ValueError("The stages 'deep' and 'hybrid' need the folder of a pretrained encoder.")
+    features.require_features(gold, config.features if "baseline" in stages else ())
     encoder = TextEncoder.load(spark, encoder_dir).with_added_tokens() if needs_encoder else None
     jobs = {
         "baseline": partial(train_baselines, gold, output, config),

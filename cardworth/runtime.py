@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from typing import Any
 
 import pyarrow as pa
@@ -72,8 +72,20 @@ def fan_out(scan: DataFrame, key: str = "card_id") -> DataFrame:
 
 
 def concurrently(spark: SparkSession, *calls: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark jobs side by side and return their results in order."""
-    inherit = inheritable_thread_target(spark)
+    """Run independent Spark jobs side by side and return their results in order.
+
+    The first failure cancels the jobs of the other calls and is raised.
+    """
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+
+    def tagged(call: Callable[[], Any]) -> Any:
+        context.addJobTag(tag)
+        return call()
+
     with ThreadPoolExecutor(max(len(calls), 1)) as pool:
-        futures = [pool.submit(inherit(call)) for call in calls]
-        return [future.result() for future in futures]
+        futures = [pool.submit(inheritable_thread_target(spark)(tagged), call) for call in calls]
+        done, running = wait(futures, return_when=FIRST_EXCEPTION)
+        while running:
+            context.cancelJobsWithTag(tag)
+            running = wait(running, timeout=0.1).not_done
+    return [future.result() for future in futures if future in done]

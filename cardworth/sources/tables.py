@@ -1,5 +1,8 @@
 """Parquet and JSON tables."""
 
+import re
+from urllib.parse import unquote
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -37,7 +40,7 @@ def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
         raise FileExistsError(f"{path} is not an earlier version of this table: it holds {strangers[0]}")
     if present:
         inside = f"{files.qualified(spark, path).partition(':')[2]}/"
-        if any(inside in source for source in df.inputFiles()):
+        if any(inside in f"{unquote(source)}/" for source in df.inputFiles()):
             raise ValueError(f"{path} is both input and output.")
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
@@ -79,8 +82,8 @@ def load_gold(spark: SparkSession, path: str) -> DataFrame:
 
 
 def is_parquet(path: str) -> bool:
-    """Whether a path names a Parquet table."""
-    return path.rstrip("/").endswith(".parquet")
+    """Whether a path names a Parquet table, or a partition of one."""
+    return re.search(r"\.parquet(/[^/=]+=[^/]*)*/*$", path) is not None
 
 
 def _json_reader(spark: SparkSession, path: str) -> DataFrameReader:

@@ -1,12 +1,13 @@
 """A Spark session, and the folders of tables that the tests run on."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import odd_tables
+from tests.brute_force import SavedModels
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +55,15 @@ def empty(tmp_path_factory: pytest.TempPathFactory, small: str) -> str:
 def tables(request: pytest.FixtureRequest) -> str:
     """The folder that a test is parametrized with, by the name of its fixture."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def saved(odd: str) -> SavedModels:
+    """The saved models of the odd tables, for computing expected values by hand."""
+    return SavedModels(odd)
+
+
+@pytest.fixture
+def folder_of(tmp_path_factory: pytest.TempPathFactory, small: str) -> Callable[..., str]:
+    """Makes a data folder from rows given by table name."""
+    return lambda **rows: odd_tables.write(tmp_path_factory.mktemp("tables"), small, rows)
