@@ -42,8 +42,9 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         case "report":
             return explanation.report_importance(spark, args.input)
         case _:
-            config = _config(args)
-            return study.run_everything(spark, args.input, args.output, args.encoder, args.as_of, args.bulk_type, config)
+            return study.run_everything(
+                spark, args.input, args.output, args.encoder, args.as_of, args.bulk_type, _config(args)
+            )
 
 
 def _config(args: argparse.Namespace) -> StudyConfig:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cardworth.schema import MISSING_LABEL
 
 # Spark's casts also take 'NaN', '1f', ' 3' and '2020', so the shape of each text is checked first.
-_DECIMAL = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+_DECIMAL = r"\A[0-9.eE +-]++\z"
 _DIGITS = r"\A[0-9]+\z"
 _ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
@@ -55,7 +55,10 @@ def days_since(text: Column | str, as_of: date) -> Column:
 
 def symbol_count(cost: Column | str, colour: str) -> Column:
     """How often a cost holds one colour's own symbol. ``{R/G}`` counts for neither colour."""
-    return F.coalesce(F.regexp_count(cost, F.lit(rf"\Q{{{colour}}}\E")), F.lit(0))
+    symbol = f"{{{colour}}}"
+    # Each occurrence is shortened by one byte, which is many times faster than counting by regex.
+    shortened = F.replace(cost, F.lit(symbol), F.lit(symbol[1:]))
+    return F.coalesce(F.octet_length(cost) - F.octet_length(shortened), F.lit(0))
 
 
 def contains_flag(text: Column | str, word: str) -> Column:

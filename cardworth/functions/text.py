@@ -1,21 +1,16 @@
 """Normalising rules text and splitting it into words."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _WHITE_SPACE = r"\p{IsWhite_Space}"
-_WORD_CHARACTER = r"[\p{L}\p{Nd}]"
+_WORD_CHARACTER = r"\p{javaLetterOrDigit}"
 
-# Characters that a subword tokenizer treats as words of their own: ASCII symbols, Unicode
-# punctuation, and the blocks of CJK ideographs.
-_STANDS_ALONE = (
-    r"\p{Punct}\p{P}"
-    r"\x{3400}-\x{4DBF}\x{4E00}-\x{9FFF}\x{F900}-\x{FAFF}"
-    r"\x{20000}-\x{2A6DF}\x{2A700}-\x{2CEAF}\x{2F800}-\x{2FA1F}"
-)
+# Most texts are lines of printable ASCII, for which the Unicode steps would change nothing.
+_PLAIN_LINES = r"\A[ -~\n]*+\z"
 
 
 def fill_text(text: Column | str) -> Column:
@@ -23,19 +18,14 @@ def fill_text(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def uncased(text: Column | str) -> Column:
-    """Lower case, canonically decomposed (NFD) and without nonspacing marks."""
-    text = fill_text(text)
-    lowered = F.lower(text)
-    # Spark has no function for NFD, but it ships the ICU library, which keeps this step in the JVM.
-    decomposed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), lowered, F.lit(False))
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, lowered).otherwise(F.regexp_replace(decomposed, r"\p{Mn}+", ""))
+def normalize(text: Column | str) -> Column:
+    """Text without case or accents, with single spaces between its words and none around them."""
+    return F.trim(F.regexp_replace(_uncased(text, r"\p{Mn}"), "  +", " "))
 
 
-def normalize(text: Column | str) -> Column:
-    """Uncased text with single spaces between its words and none around them."""
-    return F.trim(F.regexp_replace(uncased(text), f"{_WHITE_SPACE}+", " "))
+def model_text(text: Column | str = "oracle_text") -> Column:
+    """What the subword tokenizer reads: text without case, accents, or control and format characters."""
+    return _uncased(text, r"[\p{Mn}\p{Cc}\p{Cf}]")
 
 
 def domain_tokens(text: Column | str, added: Iterable[str]) -> Column:
@@ -43,32 +33,24 @@ def domain_tokens(text: Column | str, added: Iterable[str]) -> Column:
 
     A keyword counts only where its word ends, so ``flashfire`` stays one word.
     """
-    whole = _longest_of(added, lambda token: f"(?!{_WORD_CHARACTER})" if token[-1].isalpha() else "")
-    return F.regexp_extract_all(normalize(text), F.lit(f"{whole}|{_WORD_CHARACTER}+"), 0)
+    # A keyword of letters alone is found like any other word.
+    special = sorted((token for token in added if not token.isalpha()), key=lambda token: (token[0], -len(token)))
+    branches = []
+    for first, tokens in groupby(special, key=lambda token: token[0]):
+        rests = [_literal(token[1:]) + (f"(?!{_WORD_CHARACTER})" if token[-1].isalpha() else "") for token in tokens]
+        branches.append(f"{_literal(first)}(?:{'|'.join(rests)})")
+    return F.regexp_extract_all(normalize(text), F.lit("|".join([*branches, f"{_WORD_CHARACTER}++"])), 0)
 
 
-def subword_inputs(text: Column | str, added: Iterable[str]) -> Column:
-    """The stretches of a text that are cut into subwords one by one.
-
-    These are the ``added`` tokens, even inside words, single punctuation marks and ideographs, and
-    the runs of other characters between spaces.
-    """
-    spaced = F.regexp_replace(uncased(text), f"[[^ -~]&&{_WHITE_SPACE}]", " ")
-    visible = F.regexp_replace(spaced, r"[\p{Cc}\p{Cf}]", "")
-    whole = _longest_of(added)
-    # The possessive repeat does not recurse, so a word of any length fits the regex engine's stack.
-    pattern = f"{whole}|[{_STANDS_ALONE}]|(?:(?!{whole})(?:[a-z]|[^ {_STANDS_ALONE}]))++"
-    return F.regexp_extract_all(visible, F.lit(pattern), 0)
-
-
-def _longest_of(tokens: Iterable[str], condition: Callable[[str], str] = lambda token: "") -> str:
-    """A pattern for the longest token at a position, which looks at the first character only once."""
-    ordered = sorted(tokens, key=lambda token: (token[0], -len(token), token))
-    branches = [
-        f"{_literal(first)}(?:{'|'.join(_literal(token[1:]) + condition(token) for token in group)})"
-        for first, group in groupby(ordered, key=lambda token: token[0])
-    ]
-    return f"(?:{'|'.join(branches)})" if branches else "(?!)"
+def _uncased(text: Column | str, dropped: str) -> Column:
+    """Lower case, decomposed (NFD), each white-space character a space, and without the ``dropped`` characters."""
+    text = fill_text(text)
+    # Under a Turkish locale the JVM would lower an I to a dotless one.
+    lowered = F.lower(F.replace(text, F.lit("I"), F.lit("i")))
+    # Spark has no function for NFD, but it ships the ICU library, which keeps this step in the JVM.
+    decomposed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), lowered, F.lit(False))
+    general = F.regexp_replace(F.regexp_replace(decomposed, _WHITE_SPACE, " "), dropped, "")
+    return F.when(text.rlike(_PLAIN_LINES), F.lower(F.replace(text, F.lit("\n"), F.lit(" ")))).otherwise(general)
 
 
 def _literal(text: str) -> str:

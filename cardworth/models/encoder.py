@@ -1,6 +1,5 @@
 """The pretrained text encoder: the mean of a text's token vectors, through a linear projection."""
 
-import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import Self
@@ -9,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 
+from cardworth.functions.text import model_text
 from cardworth.models.layers import Layer, Weights, fresh_weights, load_layers, save_layers, weights_of
 from cardworth.models.tokenizer import DOMAIN_TOKENS, Tokenizer
 from cardworth.runtime import concurrently
@@ -56,9 +56,10 @@ class TokenTable:
 
         return in_chunks(few_means, 128, texts)
 
-    def embed(self, words: pa.ListArray) -> np.ndarray:
-        """The mean vector of each list of words, markers included."""
-        return self.mean(self.tokenizer.model_input(words))
+    def embed(self, texts: pa.Array) -> np.ndarray:
+        """The mean vector, markers included, for a batch of ``model_text``. Reprints are read once."""
+        distinct = texts.dictionary_encode()
+        return self.mean(self.tokenizer.model_input(distinct.dictionary))[distinct.indices.to_numpy()]
 
 
 @dataclass(frozen=True)
@@ -101,7 +102,7 @@ class TextEncoder:
         added = list(dict.fromkeys([*old.added, *(token.lower() for token in tokens)]))
         new = [token for token in added if token not in old.places]
         if new:
-            former_pieces = old.pieces(pa.array([re.findall(r"\w+|\S", token) for token in new]))
+            former_pieces = old.pieces(pa.array(new))
             vectors = np.vstack([vectors, TokenTable(old, vectors).mean(former_pieces)])
         ids = np.append(old.ids, old.ids.max() + 1 + np.arange(len(new)))
         return TextEncoder(Tokenizer([*old.tokens, *new], ids, added), self.weights | {TOKEN_VECTORS: vectors})
@@ -119,7 +120,7 @@ class TextEncoder:
     def embedding(self, text: Column | str = "oracle_text") -> Column:
         """The vector of each text. Null text is empty text."""
         table = self.table().as_type(np.float32)
-        return apply_model(table, TokenTable.embed, "array<float>", self.tokenizer.words(text))
+        return apply_model(table, TokenTable.embed, "array<float>", model_text(text))
 
 
 def load_network_tables(spark: SparkSession, folder: str) -> tuple[pa.Table, Weights]:

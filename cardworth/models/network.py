@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from cardworth.functions.text import model_text
 from cardworth.models import layers
 from cardworth.models.encoder import TextEncoder, TokenTable, load_network_tables
 from cardworth.models.layers import FUSION_HEAD, TEXT_HEAD, TOWER, Layer, Weights
@@ -77,8 +78,8 @@ class PriceNetwork:
         return self.spec.scaled_vector() if self.spec else F.array().cast("array<double>")
 
     def inputs(self) -> tuple[Column, Column]:
-        """The words and the scaled statistics of encoded cards."""
-        return self.encoder.tokenizer.words(), self.scaled_inputs()
+        """The cleaned text and the scaled statistics of encoded cards."""
+        return model_text(), self.scaled_inputs()
 
     def scorer(self, dtype: type = np.float64) -> "Scorer":
         """The compact form in which the network is sent to tasks."""
@@ -119,14 +120,13 @@ class Scorer:
         """The log price, given the first sums."""
         return layers.forward(self.head[-1:], self.weights, self.last_hidden(sums))[:, 0]
 
-    def first_sums(self, places: pa.ListArray, scaled: pa.ListArray) -> np.ndarray:
-        """Both shares added up, for texts that are already tokenized."""
-        return self.text.mean(places) + self.statistics_share(to_matrix(scaled))
+    def predict(self, texts: pa.Array, scaled: pa.ListArray) -> np.ndarray:
+        """The log price for a batch of ``model_text`` and scaled statistics."""
+        return in_chunks(self._predict, _CHUNK_ROWS, self.text.embed(texts), to_matrix(scaled))
 
     def predict_tokenized(self, places: pa.ListArray, scaled: pa.ListArray) -> np.ndarray:
         """The log price for a batch of token places and scaled statistics."""
-        return in_chunks(lambda *few: self.finish(self.first_sums(*few)), _CHUNK_ROWS, places, scaled)
+        return in_chunks(self._predict, _CHUNK_ROWS, self.text.mean(places), to_matrix(scaled))
 
-    def predict(self, words: pa.ListArray, scaled: pa.ListArray) -> np.ndarray:
-        """The log price for a batch of words and scaled statistics."""
-        return self.predict_tokenized(self.text.tokenizer.model_input(words), scaled)
+    def _predict(self, text_share: np.ndarray, scaled: np.ndarray) -> np.ndarray:
+        return self.finish(text_share + self.statistics_share(scaled))

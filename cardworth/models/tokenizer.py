@@ -1,6 +1,9 @@
 """The uncased subword vocabulary, with game symbols and keywords as whole tokens."""
 
-from collections.abc import Sequence
+import re
+import string
+import unicodedata
+from collections.abc import Iterator, Sequence
 from typing import Self
 
 import numpy as np
@@ -9,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from cardworth.functions.text import subword_inputs
+from cardworth.functions.text import model_text
 from cardworth.sources.tables import load_model_table
 from cardworth.tasks import apply_model
 
@@ -29,9 +32,14 @@ DOMAIN_TOKENS = (
     *("haste", "first strike", "double strike", "flash", "menace", "reach", "scry", "mill", "exile"),
 )
 
+# The blocks of CJK ideographs, each of which is a word of its own.
+_IDEOGRAPH = re.compile(
+    "[㐀-䶿一-鿿豈-﫿\U00020000-\U0002a6df\U0002a700-\U0002ceaf\U0002f800-\U0002fa1f]"
+)
+
 
 class Tokenizer:
-    """Spark splits a text into words; only the distinct words of a batch are cut into pieces here.
+    """Spark cleans the texts and Arrow splits them; only the distinct words of a batch reach Python.
 
     Models address a token by its *place*, its row in the vocabulary, since ids may have gaps.
     """
@@ -39,6 +47,8 @@ class Tokenizer:
     def __init__(self, tokens: Sequence[str], ids: Sequence[int], added: Sequence[str]):
         self.tokens, self.ids, self.added = list(tokens), np.asarray(ids, np.int64), list(added)
         self.places = {token: place for place, token in enumerate(self.tokens)}
+        longest_first = "|".join(map(re.escape, sorted(self.added, key=len, reverse=True)))
+        self._added_token = re.compile(f"({longest_first or '(?!)'})")
 
     @classmethod
     def of(cls, wordpieces: pa.Table) -> Self:
@@ -55,39 +65,49 @@ class Tokenizer:
         """A token's id as a literal."""
         return F.lit(int(self.ids[self.places[token]])).cast("bigint")
 
-    def words(self, text: Column | str = "oracle_text") -> Column:
-        """The input of ``pieces`` and ``model_input``: an array of the words of a text."""
-        return subword_inputs(text, self.added)
-
     def subwords(self, text: Column | str = "oracle_text") -> Column:
         """All ``tokens`` of a text and their ``token_ids``, without markers."""
         return_type = "struct<tokens: array<string>, token_ids: array<bigint>>"
-        return apply_model(self, Tokenizer._tokens_and_ids, return_type, self.words(text))
+        return apply_model(self, Tokenizer._tokens_and_ids, return_type, model_text(text))
 
     def token_ids(self, text: Column | str = "oracle_text") -> Column:
         """The ids of all tokens of a text, without markers."""
-        return apply_model(self, Tokenizer._ids, "array<bigint>", self.words(text))
+        return apply_model(self, Tokenizer._ids, "array<bigint>", model_text(text))
 
     def input_places(self, text: Column | str = "oracle_text") -> Column:
         """``model_input`` as a column, for texts that are read many times."""
-        return apply_model(self, Tokenizer.model_input, "array<int>", self.words(text))
-
-    def pieces(self, words: pa.ListArray) -> pa.ListArray:
-        """For each list of words, the places of all its pieces."""
-        flat = words.flatten().dictionary_encode()
-        distinct = pa.array([self._cut(word) for word in flat.dictionary.to_pylist()], pa.list_(pa.int32()))
-        per_word = distinct.take(flat.indices)
-        first_words = pc.subtract(words.offsets, words.offsets[0])
-        return pa.ListArray.from_arrays(per_word.offsets.take(first_words), per_word.values)
-
-    def model_input(self, words: pa.ListArray) -> pa.ListArray:
+        return apply_model(self, Tokenizer.model_input, "array<int>", model_text(text))
+
+    def pieces(self, texts: pa.Array) -> pa.ListArray:
+        """For a batch of ``model_text``, the places of all pieces of each text."""
+        # A space that may lie inside an added token is hidden as a line break, which no such text has.
+        for word in {word for token in self.added for word in token.split(" ")[:-1]}:
+            texts = pc.replace_substring(texts, f"{word} ", f"{word}\n")
+        stretches = pc.split_pattern(texts, " ")
+        flat = stretches.flatten().dictionary_encode()
+        distinct = [
+            [place for word in self._words(stretch.replace("\n", " ")) for place in self._cut(word)]
+            for stretch in flat.dictionary.to_pylist()
+        ]
+        per_stretch = pa.array(distinct, pa.list_(pa.int32())).take(flat.indices)
+        return pa.ListArray.from_arrays(per_stretch.offsets.take(stretches.offsets), per_stretch.values)
+
+    def model_input(self, texts: pa.Array) -> pa.ListArray:
         """What a model sees of each text: as many pieces as fit between the two markers."""
-        kept = pc.list_slice(self.pieces(words), 0, MAX_LENGTH - 2)
+        kept = pc.list_slice(self.pieces(texts), 0, MAX_LENGTH - 2)
         offsets = kept.offsets.to_numpy()
         markers = np.tile([self.places[START], self.places[END]], len(kept))
         framed = np.insert(kept.values.to_numpy(), np.repeat(offsets, 2)[1:-1], markers)
         return pa.ListArray.from_arrays(offsets + 2 * np.arange(len(offsets), dtype=np.int32), framed)
 
+    def _words(self, stretch: str) -> Iterator[str]:
+        """Cut out the added tokens, even inside words, and then each punctuation mark and ideograph."""
+        for number, part in enumerate(self._added_token.split(stretch)):
+            if number % 2 or (part.isascii() and part.isalnum()):
+                yield part
+            else:
+                yield from "".join(f" {char} " if _stands_alone(char) else char for char in part).split(" ")
+
     def _cut(self, word: str) -> list[int]:
         """Take the longest known piece, again and again from the left."""
         places, rest, prefix = [], word, ""
@@ -99,15 +119,19 @@ class Tokenizer:
             rest, prefix = rest[length:], "##"
         return [self.places[UNKNOWN]] if rest else places
 
-    def _ids(self, words: pa.ListArray) -> pa.ListArray:
-        return _look_up(self.pieces(words), self.ids)
+    def _ids(self, texts: pa.Array) -> pa.ListArray:
+        return _look_up(self.pieces(texts), self.ids)
 
-    def _tokens_and_ids(self, words: pa.ListArray) -> pa.StructArray:
-        pieces = self.pieces(words)
+    def _tokens_and_ids(self, texts: pa.Array) -> pa.StructArray:
+        pieces = self.pieces(texts)
         return pa.StructArray.from_arrays(
             [_look_up(pieces, self.tokens), _look_up(pieces, self.ids)], ["tokens", "token_ids"]
         )
 
 
+def _stands_alone(char: str) -> bool:
+    return char in string.punctuation or unicodedata.category(char)[0] == "P" or bool(_IDEOGRAPH.match(char))
+
+
 def _look_up(places: pa.ListArray, values: Sequence) -> pa.ListArray:
     return pa.ListArray.from_arrays(places.offsets, pa.array(values).take(places.values))

@@ -2,8 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -20,15 +18,15 @@ from cardworth.tasks import apply_model, to_matrix
 LEAF = -1
 
 
-class Node(NamedTuple):
-    """A split sends a card to ``left`` if its value in ``slot`` is at most ``threshold``."""
+class Nodes(NamedTuple):
+    """The nodes of a tree in any order. A card goes ``left`` if its value in ``slot`` is at most ``threshold``."""
 
-    cover: int
-    value: float = 0.0
-    slot: int = 0
-    threshold: float = np.inf
-    left: int = LEAF
-    right: int = LEAF
+    slot: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    value: np.ndarray
+    cover: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -48,16 +46,38 @@ class Tree:
     depth: np.ndarray
 
     @classmethod
-    def of(cls, number: int, weight: float, nodes: Mapping[int, Node], root: int = 0) -> Self:
+    def of(cls, number: int, weight: float, nodes: Nodes, root: int = 0) -> Self:
         """Lay out the nodes that can be reached from ``root``."""
-        queue, rows = [(nodes[root], 0)], []
-        for place, (node, depth) in enumerate(queue):
-            if node.left == LEAF:
-                rows.append((0, np.inf, place, node.value, node.cover, depth))
-            else:
-                rows.append((node.slot, node.threshold, len(queue), 0.0, node.cover, depth))
-                queue += [(nodes[node.left], depth + 1), (nodes[node.right], depth + 1)]
-        return cls(number, weight, *map(np.array, zip(*rows, strict=True)))
+        levels = [np.array([root])]
+        while len(splits := levels[-1][nodes.left[levels[-1]] != LEAF]):
+            levels.append(np.column_stack([nodes.left[splits], nodes.right[splits]]).ravel())
+        order = np.concatenate(levels)
+        is_split = nodes.left[order] != LEAF
+        return cls(
+            number,
+            weight,
+            slot=np.where(is_split, nodes.slot[order], 0).astype(np.intp),
+            threshold=np.where(is_split, nodes.threshold[order], np.inf),
+            left=np.where(is_split, 2 * is_split.cumsum() - 1, np.arange(len(order))),
+            value=np.where(is_split, 0.0, nodes.value[order]),
+            cover=nodes.cover[order],
+            depth=np.repeat(np.arange(len(levels)), [len(level) for level in levels]),
+        )
+
+    @classmethod
+    def constant(cls, number: int, value: float, cover: int) -> Self:
+        """A tree that is a single leaf."""
+        return cls.of(number, 1.0, Nodes(*map(np.atleast_1d, (0, 0.0, LEAF, LEAF, value, cover))))
+
+    @classmethod
+    def from_rows(cls, rows: Mapping[str, np.ndarray]) -> Self:
+        """A tree from its ``tree_nodes`` columns, sorted by ``node_no``, with a ``slot`` for each feature."""
+        left, right = (
+            np.where(rows[child] == LEAF, LEAF, np.searchsorted(rows["node_no"], rows[child]))
+            for child in ("left_no", "right_no")
+        )
+        nodes = Nodes(rows["slot"], rows["threshold"], left, right, rows["leaf_value"], rows["cover"])
+        return cls.of(int(rows["tree_no"][0]), float(rows["tree_weight"][0]), nodes)
 
     @property
     def is_split(self) -> np.ndarray:
@@ -85,17 +105,14 @@ class TreeEnsemble:
     def load_all(cls, spark: SparkSession, folder: str) -> tuple[dict[str, Self], FeatureSpec]:
         """Every ensemble of a model folder by name, and the preprocessing that they share."""
         spec = FeatureSpec.load(spark, folder)
-        slots = {name: slot for slot, name in enumerate(spec.names)}
-        rows = sorted(load_model_table(spark, folder, "tree_nodes").to_pylist(), key=itemgetter("model", "tree_no"))
-
-        def node(row: dict) -> Node:
-            if row["left_no"] == LEAF:
-                return Node(row["cover"], row["leaf_value"])
-            return Node(row["cover"], 0.0, slots[row["feature"]], row["threshold"], row["left_no"], row["right_no"])
-
+        nodes = load_model_table(spark, folder, "tree_nodes").sort_by("node_no").to_pandas()
+        nodes["slot"] = nodes["feature"].map({name: slot for slot, name in enumerate(spec.names)})
+        if (nodes["slot"].isna() & (nodes["left_no"] != LEAF)).any():
+            raise ValueError(f"The trees in {folder} split on a feature that is not in its feature_specs.")
+        columns = {name: nodes[name].to_numpy() for name in nodes}
         trees: dict[str, list[Tree]] = {}
-        for (name, number, weight), group in groupby(rows, itemgetter("model", "tree_no", "tree_weight")):
-            trees.setdefault(name, []).append(Tree.of(number, weight, {row["node_no"]: node(row) for row in group}))
+        for (name, _), rows in sorted(nodes.groupby(["model", "tree_no"]).indices.items()):
+            trees.setdefault(name, []).append(Tree.from_rows({key: column[rows] for key, column in columns.items()}))
         return {name: cls(name, spec, tuple(own)) for name, own in trees.items()}, spec
 
     @classmethod

@@ -1,4 +1,8 @@
-"""Training rows in the compact form that tree fitting reads many times."""
+"""Training rows in the compact form that tree fitting reads many times.
+
+Rows with the same bin in every feature are of one *kind*: no tree can tell them apart. Sorting brings
+them together, so that most of the work is done once per kind. The larger the table, the more that saves.
+"""
 
 import math
 import pickle
@@ -14,21 +18,23 @@ from pyspark.sql import functions as F
 from cardworth.models.spec import FeatureSpec
 from cardworth.operators.ranking import evenly_spaced
 from cardworth.runtime import checkpoint, concurrently
-from cardworth.tasks import ship_package, to_matrix
+from cardworth.tasks import ship_package
 
 MAX_BINS = 256
 
-# A task holds its rows in memory, at under 30 bytes each.
+# A task holds its rows in memory, at about 50 bytes each.
 MIN_TASK_ROWS = 4_096
 MAX_TASK_ROWS = 4_000_000
 
 
 class Block(NamedTuple):
-    """Some rows: their bins by feature, a hash of their keys, and what is left to predict."""
+    """Some rows. A kind has its ``bins`` by feature and its ``fitted`` value; a row has the rest."""
 
     bins: np.ndarray
+    fitted: np.ndarray
+    kinds: np.ndarray
     hashes: np.ndarray
-    residuals: np.ndarray
+    labels: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -43,20 +49,19 @@ class BinnedRows:
 
     def updated(self, change: Callable[[Block], Block]) -> Self:
         """A new checkpoint with every block changed."""
-        changed = self.blocks.mapInArrow(lambda batches: _pack(map(change, unpack(batches))), self.blocks.schema)
-        return replace(self, blocks=checkpoint(changed))
+        return replace(self, blocks=_to_blocks(self.blocks, lambda batches: map(change, unpack(batches))))
 
 
 def bin_rows(train: DataFrame, spec: FeatureSpec) -> BinnedRows | None:
-    """Bin all rows, whose residuals start as the label less its mean; none without rows.
+    """Bin all rows, with their mean label as the first fitted value; none without rows.
 
     Cuts lie midway between a feature's distinct values, or between evenly spaced ones if it has
     more than ``MAX_BINS``.
     """
-    spark = train.sparkSession
+    spark, names = train.sparkSession, spec.names
     ship_package(spark)
-    rows = checkpoint(train.select(F.xxhash64("card_id").alias("hash"), spec.vector().alias("features"), "label"))
-    values = rows.select(F.posexplode("features").alias("slot", "value")).distinct()
+    rows = checkpoint(train.select(*names, F.xxhash64("card_id").alias("hash"), "label"))
+    values = rows.select(F.posexplode(spec.vector()).alias("slot", "value")).distinct()
     (count, mean_label), marks = concurrently(
         spark,
         rows.agg(F.count("*"), F.avg(F.col("label").cast("decimal(18, 9)")).cast("double")).first,
@@ -65,17 +70,21 @@ def bin_rows(train: DataFrame, spec: FeatureSpec) -> BinnedRows | None:
     if not count:
         return None
     distinct_marks = [np.unique(own) for _, own in sorted(marks)]
-    cuts = tuple(own[:-1] / 2 + own[1:] / 2 for own in distinct_marks)
+    cuts = {name: own[:-1] / 2 + own[1:] / 2 for name, own in zip(names, distinct_marks, strict=True)}
 
     def to_block(batch: pa.RecordBatch) -> Block:
-        features = to_matrix(batch["features"])
-        bins = np.array([np.searchsorted(own, features[:, slot]) for slot, own in enumerate(cuts)], np.uint8)
-        return Block(bins, batch["hash"].to_numpy().view(np.uint64), batch["label"].to_numpy() - mean_label)
+        bins = np.array([np.searchsorted(cuts[name], batch[name].to_numpy()) for name in names], np.uint8)
+        is_new = np.append(True, np.diff(bins).any(axis=0))
+        kinds, fitted = is_new.cumsum() - 1, np.full(is_new.sum(), mean_label)
+        hashes, labels = batch["hash"].to_numpy().view(np.uint64), batch["label"].to_numpy()
+        return Block(bins.compress(is_new, axis=1), fitted, kinds, hashes, labels)
 
-    busy_cores = min(spark.sparkContext.defaultParallelism, count // MIN_TASK_ROWS)
-    partitions = max(2, busy_cores, math.ceil(count / MAX_TASK_ROWS))
-    blocks = rows.repartition(partitions, "hash").mapInArrow(lambda batches: _pack(map(to_block, batches)), "block binary")
-    return BinnedRows(checkpoint(blocks), partitions, cuts, count, mean_label)
+    # The hash comes last in the order, so that ranges can cut through a hot kind.
+    order = [*sorted(names, key=lambda name: len(cuts[name])), "hash"]
+    partitions = _partitions_for(count, spark.sparkContext.defaultParallelism)
+    ordered = rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order[:-1])
+    blocks = _to_blocks(ordered, lambda batches: map(to_block, batches))
+    return BinnedRows(blocks, partitions, tuple(cuts.values()), count, mean_label)
 
 
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
@@ -83,5 +92,14 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     return (pickle.loads(packed) for batch in batches for packed in batch["block"].to_pylist())
 
 
-def _pack(blocks: Iterable[Block]) -> Iterator[pa.RecordBatch]:
-    return (pa.record_batch({"block": [pickle.dumps(block)]}) for block in blocks)
+def _to_blocks(df: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], Iterable[Block]]) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"block": [pickle.dumps(block)]}) for block in make(batches))
+
+    return checkpoint(df.mapInArrow(pack, "block binary"))
+
+
+def _partitions_for(rows: int, cores: int) -> int:
+    """Few, as each sends whole histograms; but with many rows up to three per core, as their kinds are uneven."""
+    worthwhile = max(min(cores, rows // MIN_TASK_ROWS), min(3 * cores, rows // (8 * MIN_TASK_ROWS)))
+    return max(2, worthwhile, math.ceil(rows / MAX_TASK_ROWS))

@@ -12,16 +12,16 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from cardworth.models.spec import FeatureSpec
-from cardworth.models.trees import Node, Tree, TreeEnsemble
+from cardworth.models.trees import LEAF, Nodes, Tree, TreeEnsemble
 from cardworth.operators.binning import bin_rows
 from cardworth.operators.features import only_split
-from cardworth.operators.tree_growth import NO_SPLIT, GrowthRules, Sapling, grow, subtract_trees
+from cardworth.operators.tree_growth import NO_SPLIT, GrowthRules, Sapling, add_trees, grow
 from cardworth.schema import SEED
 
 # In a bootstrap draw from many rows, the number of times that a row is drawn follows Poisson(1).
 _BOOTSTRAP_ODDS = tuple(math.exp(-1) / math.factorial(draws) for draws in range(10))
 
-# Finished trees are subtracted in every pass until this many are worth a new checkpoint of residuals.
+# Finished trees are applied again in every pass, until this many are worth a new checkpoint.
 _TREES_PER_CHECKPOINT = 80
 
 
@@ -67,7 +67,8 @@ def fit_forest(rows: DataFrame, spec: FeatureSpec, config: ForestConfig = Forest
         tree = saplings[number]
         tree.leaf_rows = leaves[:, 0].imag
         tree.leaf_values = binned.mean_label + leaves[:, 0].real / np.maximum(tree.leaf_rows, 1)
-    return TreeEnsemble("random_forest", spec, tuple(_to_tree(tree, 1 / config.trees, binned.cuts) for tree in saplings))
+    trees = tuple(_to_tree(tree, 1 / config.trees, binned.cuts) for tree in saplings)
+    return TreeEnsemble("random_forest", spec, trees)
 
 
 def fit_boosted_trees(rows: DataFrame, spec: FeatureSpec, config: BoostingConfig = BoostingConfig()) -> TreeEnsemble:
@@ -80,34 +81,31 @@ def fit_boosted_trees(rows: DataFrame, spec: FeatureSpec, config: BoostingConfig
     if binned is None:
         return TreeEnsemble("boosted_trees", spec, ())
     rules = GrowthRules(config.max_depth, (1 - config.row_share, config.row_share), config.leaf_penalty)
-    waiting, growing, finished, subtracted = _plan_rounds(len(spec.names), config), [], {}, 0
+    waiting, growing, finished, stored = _plan_rounds(len(spec.names), config), [], {}, 0
     while waiting or growing:
         if waiting and (config.rounds_per_pass or not growing):
             growing += waiting.pop(0)
-        recent = list(finished.values())[subtracted:]
+        recent = list(finished.values())[stored:]
         if len(recent) >= _TREES_PER_CHECKPOINT:
-            binned, subtracted, recent = binned.updated(partial(subtract_trees, finished=recent)), len(finished), []
+            binned, stored, recent = binned.updated(partial(add_trees, finished=recent)), len(finished), []
         measured = grow(binned, growing, rules, recent)
         for tree in growing:
             if tree.number in measured:
                 _set_leaves(tree, measured[tree.number], finished, config)
                 finished[tree.number] = tree
         growing = [tree for tree in growing if tree.number not in finished]
-    constant = Tree.of(0, 1.0, {0: Node(binned.count, binned.mean_label)})
-    return TreeEnsemble("boosted_trees", spec, (constant, *(_to_tree(tree, 1.0, binned.cuts) for tree in finished.values())))
+    trees = [_to_tree(tree, 1.0, binned.cuts) for tree in finished.values()]
+    return TreeEnsemble("boosted_trees", spec, (Tree.constant(0, binned.mean_label, binned.count), *trees))
 
 
 def _plan_rounds(features: int, config: BoostingConfig) -> list[list[Sapling]]:
     """All rounds with their samples, in the groups that start together."""
     random, size = np.random.default_rng(config.seed), max(config.rounds_per_pass, 1)
-    sampled = max(1, round(features * config.feature_share))
-    return [
-        [
-            Sapling(number, _salt(random), sorted(random.permutation(features)[:sampled].tolist()), range(first, number))
-            for number in range(first, min(first + size, config.rounds + 1))
-        ]
-        for first in range(1, config.rounds + 1, size)
-    ]
+    sampled, saplings = max(1, round(features * config.feature_share)), []
+    for number in range(1, config.rounds + 1):
+        slots = sorted(random.permutation(features)[:sampled].tolist())
+        saplings.append(Sapling(number, _salt(random), slots, follows=range(number - (number - 1) % size, number)))
+    return [saplings[first : first + size] for first in range(0, config.rounds, size)]
 
 
 def _set_leaves(tree: Sapling, leaves: np.ndarray, finished: dict[int, Sapling], config: BoostingConfig) -> None:
@@ -125,14 +123,17 @@ def _salt(random: np.random.Generator) -> np.uint64:
 
 def _to_tree(sapling: Sapling, weight: float, cuts: tuple[np.ndarray, ...]) -> Tree:
     """Give the splits their thresholds, from the leaves up, and skip the nodes that were not split."""
-    first_leaf = 2 ** len(sapling.levels)
-    leaves = zip(sapling.leaf_rows.astype(int).tolist(), sapling.leaf_values.tolist(), strict=True)
-    nodes = {place: Node(max(cover, 1), value) for place, (cover, value) in enumerate(leaves, first_leaf)}
-    for slots, last_left in reversed(sapling.levels):
-        for place, (slot, last) in enumerate(zip(slots.tolist(), last_left.tolist(), strict=True), len(slots)):
-            left, right = 2 * place, 2 * place + 1
-            if last == NO_SPLIT:
-                nodes[place] = nodes[left]
-            else:
-                nodes[place] = Node(nodes[left].cover + nodes[right].cover, 0.0, slot, cuts[slot][last], left, right)
-    return Tree.of(sapling.number, weight, nodes, root=1)
+    # Here the root is node 1, and node n has the children 2n and 2n + 1.
+    size = 2 * len(sapling.leaf_values)
+    slot, left, right, cover = (np.full(size, default) for default in (0, LEAF, LEAF, 1))
+    threshold, value, stands_for = np.zeros(size), np.zeros(size), np.arange(size)
+    value[size // 2 :], cover[size // 2 :] = sapling.leaf_values, np.maximum(sapling.leaf_rows, 1)
+    for level in reversed(sapling.levels):
+        nodes, is_split = np.arange(len(level.slots), 2 * len(level.slots)), level.last_left != NO_SPLIT
+        splits, skipped = nodes[is_split], nodes[~is_split]
+        stands_for[skipped] = stands_for[2 * skipped]
+        left[splits], right[splits] = stands_for[2 * splits], stands_for[2 * splits + 1]
+        cover[splits] = cover[left[splits]] + cover[right[splits]]
+        slot[splits] = level.slots[is_split]
+        threshold[splits] = [cuts[own][last] for own, last in zip(slot[splits], level.last_left[is_split], strict=True)]
+    return Tree.of(sapling.number, weight, Nodes(slot, threshold, left, right, value, cover), root=stands_for[1])

@@ -7,7 +7,7 @@ they were aggregated.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardworth.functions.cards import category, contains_flag
@@ -41,12 +41,13 @@ def final_measures(log: DataFrame, bands: tuple[Band, ...] = PRICE_BANDS) -> Dat
 def band_errors(log: DataFrame, bands: tuple[Band, ...] = PRICE_BANDS) -> DataFrame:
     """The count and percentage error of every price band, even an empty one, per epoch and split."""
     by = [*RUN_MODEL, "epoch", "split"]
-    measured = [
-        F.struct(F.lit(band.name).alias("band"), F.count_if(band.holds()).alias("n_cards"), mape(band.holds()).alias("mape"))
-        for band in bands
-    ]
-    unbanded = ~F.array_contains(F.array(*(band.holds() for band in bands)), True)
-    groups = usable_rows(log).groupBy(*by).agg(F.count_if(unbanded).alias("n_unbanded"), F.array(*measured).alias("bands"))
+
+    def measured(band: Band) -> Column:
+        count, error = F.count_if(band.holds()), mape(band.holds())
+        return F.struct(F.lit(band.name).alias("band"), count.alias("n_cards"), error.alias("mape"))
+
+    unbanded = F.count_if(~F.array_contains(F.array(*map(Band.holds, bands)), True)).alias("n_unbanded")
+    groups = usable_rows(log).groupBy(*by).agg(unbanded, F.array(*map(measured, bands)).alias("bands"))
     return groups.select("*", F.inline("bands")).select(*by, "band", "n_cards", "n_unbanded", "mape")
 
 
@@ -110,7 +111,8 @@ def head_to_head(rows: DataFrame, tie: float = 1e-12) -> DataFrame:
     errors = F.sort_array(F.collect_list(F.struct("model", (log_error() ** 2).alias("error"))))
     cards = rows.groupBy("run_name", "card_id").agg(errors.alias("errors"))
     firsts = cards.select("run_name", "errors", F.posexplode("errors").alias("position", "a"))
-    pairs = firsts.select("run_name", "a", F.explode(F.slice("errors", F.col("position") + 2, F.size("errors"))).alias("b"))
+    later_models = F.slice("errors", F.col("position") + 2, F.size("errors"))
+    pairs = firsts.select("run_name", "a", F.explode(later_models).alias("b"))
     difference = F.col("a.error") - F.col("b.error")
     return pairs.groupBy("run_name", F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b")).agg(
         F.count("*").alias("n_cards"),

@@ -1,12 +1,13 @@
 """From the gold table to training rows: feature selection, encoding, scaling and splitting."""
 
+import sys
 from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardworth.functions.cards import category, is_finite, log_price
+from cardworth.functions.cards import category, log_price
 from cardworth.functions.sampling import TEST_SHARE, split_name
 from cardworth.models.spec import FeatureSpec
 from cardworth.runtime import collect_bounded
@@ -52,7 +53,7 @@ def fit_scaler(rows: DataFrame, spec: FeatureSpec) -> FeatureSpec:
 
 def with_label_and_split(gold: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """The rows with a price of at least 0, with their ``label`` and ``split``."""
-    labelled = gold.where(is_finite(TARGET) & (F.col(TARGET) >= 0))
+    labelled = gold.where(F.col(TARGET).between(0, sys.float_info.max))
     return labelled.withColumns({"label": log_price(TARGET), "split": split_name("card_id", test_share, seed)})
 
 

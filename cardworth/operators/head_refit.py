@@ -12,6 +12,7 @@ from cardworth.models.layers import as_type
 from cardworth.models.network import PriceNetwork
 from cardworth.operators.gradients import AdamW
 from cardworth.operators.moments import moments_by
+from cardworth.tasks import to_matrix
 
 
 class RefitEpoch(NamedTuple):
@@ -33,8 +34,8 @@ def refit_output_layer(
     """
     scorer = network.scorer()
 
-    def last_hidden(words: pa.ListArray, scaled: pa.ListArray) -> np.ndarray:
-        return scorer.last_hidden(scorer.first_sums(scorer.text.tokenizer.model_input(words), scaled))
+    def last_hidden(texts: pa.Array, scaled: pa.ListArray) -> np.ndarray:
+        return scorer.last_hidden(scorer.text.embed(texts) + scorer.statistics_share(to_matrix(scaled)))
 
     by_split = moments_by(rows, F.col("split") == "test", network.inputs(), last_hidden)
     train, test = by_split.get(False), by_split.get(True)

@@ -25,6 +25,13 @@ class Lookup:
         self.key = list(key)
         self.is_small = (size.get["bytes"] or 0) <= MAX_BROADCAST_BYTES
 
+    def narrowed_to(self, rows: DataFrame) -> "Lookup":
+        """If ``rows`` has few keys, only the part of a large table that they ask for, found without shuffling it."""
+        asked = Lookup(rows.select(*self.key).distinct(), self.key)
+        if not asked.is_small:
+            return self
+        return Lookup(self.table.join(F.broadcast(asked.table), self.key, "left_semi"), self.key)
+
     def onto(self, rows: DataFrame, spread_by: str = "card_id") -> DataFrame:
         """Left-join onto ``rows``, whose ``spread_by`` column varies within each key."""
         if self.is_small:

@@ -8,6 +8,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cardworth.operators.summaries import summarise
 from cardworth.tasks import to_matrix
@@ -22,11 +23,11 @@ class Moments:
     scatter: np.ndarray
 
     @classmethod
-    def of(cls, rows: np.ndarray) -> Self:
-        """The moments of a matrix with at least one row."""
-        mean = rows.mean(axis=0)
-        centred = rows - mean
-        return cls(len(rows), mean, centred.T @ centred)
+    def of(cls, rows: np.ndarray, counts: np.ndarray) -> Self:
+        """The moments of a matrix with at least one row, each of which stands for ``counts`` rows."""
+        mean = counts @ rows / counts.sum()
+        centred = (rows - mean) * np.sqrt(counts)[:, None]
+        return cls(int(counts.sum()), mean, centred.T @ centred)
 
     def __add__(self, other: Self) -> Self:
         """Pool two sets of rows without cancellation (Chan, Golub and LeVeque, 1979)."""
@@ -63,23 +64,26 @@ def moments_by(
     group: Column,
     columns: Sequence[Column],
     to_inputs: Callable[..., np.ndarray] = to_matrix,
+    count: str | None = None,
 ) -> dict[int, Moments]:
     """The moments of labelled rows in each of a few numbered groups, in one pass.
 
     ``to_inputs`` turns batches of ``columns`` into a matrix inside the task, so wide inputs such as
-    text vectors never exist as a column. Groups without rows are absent.
+    text vectors never exist as a column. If rows stand for several, ``count`` names the column that says
+    for how many. Groups without rows are absent.
     """
 
     def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterable[tuple[int, Moments]]:
         totals: dict[int, Moments] = {}
         for batch in batches:
-            groups, labels, *inputs = batch.columns
+            groups, counts, labels, *inputs = batch.columns
             matrix, groups = np.column_stack([to_inputs(*inputs), labels.to_numpy()]), groups.to_numpy()
             for key in np.unique(groups).tolist():
-                part = Moments.of(matrix[groups == key])
+                part = Moments.of(matrix[groups == key], counts.to_numpy()[groups == key])
                 totals[key] = totals[key] + part if key in totals else part
         return totals.items()
 
     named = [column.alias(f"input_{place}") for place, column in enumerate(columns)]
-    selected = rows.select(group.cast("int").alias("group"), "label", *named)
+    counts = F.col(count).cast("double") if count else F.lit(1.0)
+    selected = rows.select(group.cast("int").alias("group"), counts.alias("count"), "label", *named)
     return summarise(selected, summarise_partition, pooled)

@@ -6,7 +6,6 @@ are scored in the task that holds it, so the table is never multiplied or shuffl
 
 from collections.abc import Mapping, Sequence
 from functools import cache
-from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +33,8 @@ def score_blanked(cards: DataFrame, network: PriceNetwork, settings: Mapping[str
     """
     kept = np.array([[name not in blank for name in input_names(network)] for blank in [(), *settings.values()]])
 
-    def blanked_predictions(scorer: Scorer, words: pa.ListArray, scaled: pa.ListArray) -> np.ndarray:
-        return _worths(scorer, kept, scorer.text.embed(words), to_matrix(scaled))
+    def blanked_predictions(scorer: Scorer, texts: pa.Array, scaled: pa.ListArray) -> np.ndarray:
+        return _worths(scorer, kept, scorer.text.embed(texts), to_matrix(scaled))
 
     predictions = apply_model(network.scorer(), blanked_predictions, "array<double>", *network.inputs())
     by_setting = F.map_from_arrays(F.lit(list(settings)), F.slice("predictions", 2, len(settings)))
@@ -60,8 +59,8 @@ def input_attributions(cards: DataFrame, network: PriceNetwork, pairs: int = 48,
     """
     names = input_names(network)
 
-    def shapley_estimates(scorer: Scorer, words: pa.ListArray, scaled: pa.ListArray) -> np.ndarray:
-        return _estimate_shapley(scorer, words, scaled, pairs, tolerance)
+    def shapley_estimates(scorer: Scorer, texts: pa.Array, scaled: pa.ListArray) -> np.ndarray:
+        return _estimate_shapley(scorer, texts, scaled, pairs, tolerance)
 
     values = apply_model(network.scorer(np.float32), shapley_estimates, "array<double>", *network.inputs())
     by_input = F.map_from_arrays(F.lit(list(names)), F.slice("values", 3, len(names)))
@@ -73,13 +72,9 @@ def input_attributions(cards: DataFrame, network: PriceNetwork, pairs: int = 48,
     )
 
 
-def _empty_text(scorer: Scorer) -> np.ndarray:
-    return scorer.text.embed(pa.array([[]], pa.list_(pa.string())))[0]
-
-
 def _worths(scorer: Scorer, kept: np.ndarray, text: np.ndarray, scaled: np.ndarray) -> np.ndarray:
     """The prediction for each card and each row of ``kept``, which marks the inputs that are not blank."""
-    empty_text = _empty_text(scorer)
+    empty_text = scorer.text.embed(pa.array([""]))[0]
 
     def few_worths(few_texts: np.ndarray, few_scaled: np.ndarray) -> np.ndarray:
         statistics = (few_scaled[:, None] * kept[:, :-1]).reshape(-1, few_scaled.shape[1])
@@ -90,9 +85,9 @@ def _worths(scorer: Scorer, kept: np.ndarray, text: np.ndarray, scaled: np.ndarr
     return in_chunks(few_worths, max(1, _CHUNK_VARIANTS // len(kept)), text, scaled)
 
 
-def _leave_tokens_out(scorer: Scorer, words: pa.ListArray, scaled: pa.ListArray) -> pa.ListArray:
+def _leave_tokens_out(scorer: Scorer, texts: pa.Array, scaled: pa.ListArray) -> pa.ListArray:
     tokenizer, vectors = scorer.text.tokenizer, scorer.text.vectors
-    places = tokenizer.model_input(words)
+    places = tokenizer.model_input(texts)
     offsets = places.offsets.to_numpy()
     lengths, text, statistics = np.diff(offsets), scorer.text.mean(places), scorer.statistics_share(to_matrix(scaled))
 
@@ -105,14 +100,17 @@ def _leave_tokens_out(scorer: Scorer, words: pa.ListArray, scaled: pa.ListArray)
         return scorer.finish(text[row] + statistics[row] + shift)
 
     reduced = in_chunks(without, _CHUNK_VARIANTS, rows, tokens, uses) if len(rows) else np.zeros(0)
-    fields = [pa.array(tokenizer.tokens).take(tokens), uses.astype(np.int32), scorer.finish(text + statistics)[rows] - reduced]
+    attributions = scorer.finish(text + statistics)[rows] - reduced
+    fields = [pa.array(tokenizer.tokens).take(tokens), uses.astype(np.int32), attributions]
     starts = np.searchsorted(rows, np.arange(len(places) + 1)).astype(np.int32)
     return pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays(fields, ["token", "n_uses", "attribution"]))
 
 
-def _estimate_shapley(scorer: Scorer, words: pa.ListArray, scaled: pa.ListArray, pairs: int, tolerance: float) -> np.ndarray:
+def _estimate_shapley(
+    scorer: Scorer, texts: pa.Array, scaled: pa.ListArray, pairs: int, tolerance: float
+) -> np.ndarray:
     """Per card: the worth of no input, the worth of all, and then each input's value."""
-    places, scaled = scorer.text.tokenizer.model_input(words), to_matrix(scaled)
+    places, scaled = scorer.text.tokenizer.model_input(texts), to_matrix(scaled)
     text = scorer.text.mean(places)
     present = np.column_stack([scaled != 0, np.diff(places.offsets.to_numpy()) > 2])
     result = np.zeros((len(present), 2 + present.shape[1]))

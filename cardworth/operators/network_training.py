@@ -12,21 +12,23 @@ import hashlib
 import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, field, replace
+from functools import partial, reduce
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cardworth.functions.metrics import mape, msle, rmse
 from cardworth.functions.sampling import shuffle_key
 from cardworth.models.layers import Weights
 from cardworth.models.network import PriceNetwork, Scorer
+from cardworth.models.spec import FeatureSpec
 from cardworth.operators.features import only_split
-from cardworth.operators.gradients import AdamW, loss_gradients
+from cardworth.operators.gradients import AdamW, MiniBatch, loss_gradients
 from cardworth.operators.summaries import summarise
 from cardworth.runtime import checkpoint
 from cardworth.schema import SEED
@@ -93,12 +95,13 @@ HISTORY_SCHEMA = (
 
 @dataclass
 class Progress:
-    """Everything that is needed to go on training: the optimizer, the kept weights and the history."""
+    """Everything that is needed to go on training: the scaler, the optimizer, the kept weights and the history."""
 
+    spec: FeatureSpec | None
     optimizer: AdamW
     kept_weights: Weights
-    kept_epoch: int
-    history: list[Epoch]
+    kept_epoch: int = 0
+    history: list[Epoch] = field(default_factory=list)
 
     @classmethod
     def resume(cls, spark: SparkSession, folder: str, last_epoch: int) -> Self | None:
@@ -106,17 +109,26 @@ class Progress:
         if not (found := latest_checkpoint(spark, folder, last_epoch)):
             return None
         arrays, facts = found
-        optimizer = AdamW(arrays["weights"], arrays["first"], arrays["second"], facts["steps"])
-        kept = arrays.get("kept", arrays["weights"])
-        return cls(optimizer, kept, facts["kept_epoch"], [Epoch(*epoch) for epoch in facts["history"]])
+        return cls(
+            spec=FeatureSpec(*map(tuple, facts["spec"])) if facts["spec"] else None,
+            optimizer=AdamW(arrays["weights"], arrays["first"], arrays["second"], facts["steps"]),
+            kept_weights=arrays.get("kept", arrays["weights"]),
+            kept_epoch=facts["kept_epoch"],
+            history=[Epoch(*epoch) for epoch in facts["history"]],
+        )
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the checkpoint of the last epoch."""
-        optimizer, epoch = self.optimizer, len(self.history)
-        arrays = {"weights": optimizer.weights, "first": optimizer.first_moments, "second": optimizer.second_moments}
+        epoch = len(self.history)
+        arrays = dict(zip(("weights", "first", "second"), self.optimizer.parts(), strict=True))
         if self.kept_epoch != epoch:
             arrays["kept"] = self.kept_weights
-        facts = {"steps": optimizer.steps, "kept_epoch": self.kept_epoch, "history": self.history}
+        facts = {
+            "spec": astuple(self.spec) if self.spec else None,
+            "steps": self.optimizer.steps,
+            "kept_epoch": self.kept_epoch,
+            "history": self.history,
+        }
         save_checkpoint(spark, folder, epoch, arrays, facts)
 
     def record(self, result: Epoch, keep_best: bool) -> bool:
@@ -137,91 +149,116 @@ def train_network(rows: DataFrame, network: PriceNetwork, config: TrainingConfig
     """
     spark = rows.sparkSession
     places = network.encoder.tokenizer.input_places().alias("places")
-    scaled = network.scaled_inputs().cast("array<float>").alias("scaled")
-    examples = checkpoint(rows.select("card_id", "split", "price_usd", F.col("label").cast("float"), places, scaled))
-    n_train, digest = examples.agg(F.count_if(F.col("split") == "train"), F.bit_xor(F.xxhash64("*"))).first()
-
-    start = network.weights | (network.encoder.weights if config.tune_encoder else {})
-    checkpoints = f"{folder}/checkpoints/{_fingerprint(network, config, n_train, digest)}"
-    progress = Progress.resume(spark, checkpoints, config.epochs) or Progress(AdamW.start(start), start, 0, [])
-    attempt = progress.history[-1].attempt + 1 if progress.history else 1
-    if progress.history:
+    features = network.spec.names if network.spec else ()
+    examples = checkpoint(rows.select("card_id", "split", "price_usd", "label", places, *features))
+
+    checkpoints = f"{folder}/checkpoints/{_fingerprint(examples, network, config)}"
+    if progress := Progress.resume(spark, checkpoints, config.epochs):
+        attempt, network = progress.history[-1].attempt + 1, replace(network, spec=progress.spec)
         network.with_weights(progress.kept_weights).save(spark, folder)
+    else:
+        start = network.weights | (network.encoder.weights if config.tune_encoder else {})
+        attempt, progress = 1, Progress(network.spec, AdamW.start(start), start)
 
-    frozen = spark.sparkContext.broadcast(None if config.tune_encoder else network.encoder.table().as_type(np.float32))
-    schedule = Schedule.of(n_train, config)
+    trainer = _Trainer(only_split(examples, "train"), network, config)
     for epoch in range(len(progress.history) + 1, config.epochs + 1):
-        for stretch in range(schedule.stretches):
-            shards = _deal(only_split(examples, "train"), schedule, config.seed, epoch, stretch)
-            progress.optimizer = _train_shards(shards, schedule, network, frozen, progress.optimizer, config)
+        progress.optimizer = trainer.run_epoch(epoch, progress.optimizer)
         current = network.with_weights(progress.optimizer.weights)
         result = Epoch(epoch, attempt, *_measure(examples, current))
         log.info("%s: %s", folder, result)
         if progress.record(result, config.keep_best):
             current.save(spark, folder)
         progress.save(spark, checkpoints)
-    frozen.destroy()
     return progress
 
 
-def _fingerprint(network: PriceNetwork, config: TrainingConfig, *about_rows: int | None) -> str:
-    """Equal for two runs only if one can go on from the other's checkpoints."""
-    digest = hashlib.sha256(repr((replace(config, epochs=0), network.tower, network.head, about_rows)).encode())
-    for _, array in sorted((network.weights | network.encoder.weights).items()):
-        digest.update(array.tobytes())
-    return digest.hexdigest()[:16]
-
-
-def _deal(train: DataFrame, schedule: Schedule, seed: int, epoch: int, stretch: int) -> DataFrame:
-    """One stretch of an epoch, with one shuffled shard in each partition."""
-    hand = F.pmod("order", F.lit(schedule.shards * schedule.stretches)) - stretch * schedule.shards
-    dealt = train.withColumn("order", shuffle_key(epoch, "card_id", seed)).withColumn("shard", hand.cast("int"))
-    shards = dealt.where(F.col("shard").between(0, schedule.shards - 1)).repartitionById(schedule.shards, "shard")
-    return shards.sortWithinPartitions("order", "card_id").select("places", "scaled", "label")
-
-
-def _train_shards(
-    shards: DataFrame, schedule: Schedule, network: PriceNetwork, frozen: Broadcast, start: AdamW, config: TrainingConfig
-) -> AdamW:
-    """Train every shard from ``start``, and average their weights and moments."""
-    keys, tower, head = list(start.weights), network.tower, network.head
-    shared = shards.sparkSession.sparkContext.broadcast(start)
-
-    def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, tuple[int, int, np.ndarray]]]:
-        optimizer, rows = shared.value.copy(), 0
-        random = np.random.default_rng([config.seed, optimizer.steps, TaskContext.get().partitionId()])
-        for batch in _mini_batches(batches, schedule.batch_size):
-            _, gradients = loss_gradients(tower, head, optimizer.weights, frozen.value, batch, random)
-            optimizer.step(gradients, config.rate, config.weight_decay)
-            rows += len(batch[0])
-        for number, key in enumerate(keys if rows else []):
-            yield number, (rows, optimizer.steps, rows * np.stack([part[key] for part in optimizer.parts()]))
-
-    def add_up(results: Iterator[tuple[int, int, np.ndarray]]) -> tuple[int, int, np.ndarray]:
-        rows, steps, total = next(results)
-        for more_rows, more_steps, arrays in results:
-            rows, steps, total = rows + more_rows, max(steps, more_steps), total + arrays
-        return rows, steps, total
-
-    means = summarise(shards, train_shard, add_up, lambda _, total: (total[1], total[2] / total[0]), schedule.shards)
-    shared.destroy()
-    if not means:
-        return start
-    return AdamW(*({key: means[number][1][part] for number, key in enumerate(keys)} for part in range(3)), means[0][0])
-
-
-def _mini_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+class _Share(NamedTuple):
+    """One array and its two moments from some shards, stacked and multiplied by the shards' rows."""
+
+    rows: int
+    steps: int
+    total: np.ndarray
+
+    def plus(self, other: Self) -> Self:
+        return _Share(self.rows + other.rows, max(self.steps, other.steps), self.total + other.total)
+
+
+class _Trainer:
+    """Runs epochs over the tokenized train rows."""
+
+    def __init__(self, train: DataFrame, network: PriceNetwork, config: TrainingConfig):
+        self.train, self.network, self.config = train, network, config
+        self.context = train.sparkSession.sparkContext
+        self.schedule = Schedule.of(train.count(), config)
+        frozen_text = None if config.tune_encoder else network.encoder.table().as_type(np.float32)
+        self.frozen_text = self.context.broadcast(frozen_text)
+
+    def run_epoch(self, epoch: int, optimizer: AdamW) -> AdamW:
+        for stretch in range(self.schedule.stretches):
+            optimizer = self._train_shards(self._deal(epoch, stretch), optimizer)
+        return optimizer
+
+    def _deal(self, epoch: int, stretch: int) -> DataFrame:
+        """One stretch of an epoch, with one shuffled shard in each partition."""
+        shards, _, stretches = self.schedule
+        shard = (F.pmod("order", F.lit(shards * stretches)) - stretch * shards).cast("int")
+        dealt = self.train.withColumn("order", shuffle_key(epoch, "card_id", self.config.seed))
+        dealt = dealt.withColumn("shard", shard).where(F.col("shard").between(0, shards - 1))
+        ordered = dealt.repartitionById(shards, "shard").sortWithinPartitions("order", "card_id")
+        scaled = self.network.scaled_inputs().cast("array<float>").alias("scaled")
+        return ordered.select("places", scaled, F.col("label").cast("float"))
+
+    def _train_shards(self, shards: DataFrame, start: AdamW) -> AdamW:
+        """Train every shard from ``start``, and average their weights and moments."""
+        tower, head, config, frozen_text = self.network.tower, self.network.head, self.config, self.frozen_text
+        keys, shared = list(start.weights), self.context.broadcast(start)
+
+        def train_shard(batches: Iterator[pa.RecordBatch], batch_size: int) -> Iterator[tuple[int, _Share]]:
+            optimizer, rows = shared.value.copy(), 0
+            random = np.random.default_rng([config.seed, optimizer.steps, TaskContext.get().partitionId()])
+            for batch in _mini_batches(batches, batch_size):
+                _, gradients = loss_gradients(tower, head, optimizer.weights, frozen_text.value, batch, random)
+                optimizer.step(gradients, config.rate, config.weight_decay)
+                rows += len(batch.labels)
+            for number, key in enumerate(keys if rows else []):
+                yield number, _Share(rows, optimizer.steps, rows * np.stack([part[key] for part in optimizer.parts()]))
+
+        averages = summarise(
+            shards,
+            partial(train_shard, batch_size=self.schedule.batch_size),
+            combine=partial(reduce, _Share.plus),
+            finish=lambda number, share: (share.steps, share.total / share.rows),
+            partitions=self.schedule.shards,
+        )
+        shared.destroy()
+        if not averages:
+            return start
+        steps, stacks = zip(*(averages[number] for number in range(len(keys))), strict=True)
+        weights, first, second = (dict(zip(keys, part, strict=True)) for part in zip(*stacks, strict=True))
+        return AdamW(weights, first, second, max(steps))
+
+
+def _mini_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[MiniBatch]:
     """Cut into nearly equal batches of at most ``size``, as a tiny last one would upset normalisation."""
     for batch in batches:
         scaled, labels = to_matrix(batch["scaled"]), batch["label"].to_numpy()
         edges = np.linspace(0, len(batch), math.ceil(len(batch) / size) + 1).round().astype(int).tolist()
         for rows in map(slice, edges, edges[1:]):
-            yield batch["places"][rows], scaled[rows], labels[rows]
+            yield MiniBatch(batch["places"][rows], scaled[rows], labels[rows])
 
 
-def _measure(examples: DataFrame, network: PriceNetwork) -> tuple:
-    inputs = F.col("places"), F.col("scaled")
+def _measure(examples: DataFrame, network: PriceNetwork) -> Row:
+    inputs = F.col("places"), network.scaled_inputs()
     prediction = apply_model(network.scorer(np.float32), Scorer.predict_tokenized, "float", *inputs)
     train, test = F.col("split") == "train", F.col("split") == "test"
     scored = examples.withColumn("pred_log", prediction.cast("double"))
     return scored.agg(F.count_if(train), F.count_if(test), msle(train), msle(test), rmse(test), mape(test)).first()
+
+
+def _fingerprint(examples: DataFrame, network: PriceNetwork, config: TrainingConfig) -> str:
+    """Equal for two runs only if one can go on from the other's checkpoints."""
+    about_rows = tuple(examples.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first())
+    digest = hashlib.sha256(repr((replace(config, epochs=0), network.tower, network.head, about_rows)).encode())
+    for _, array in sorted((network.weights | network.encoder.weights).items()):
+        digest.update(array.tobytes())
+    return digest.hexdigest()[:16]

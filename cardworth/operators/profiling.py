@@ -67,12 +67,14 @@ def missing_values(cards: DataFrame) -> DataFrame:
 def price_cube(gold: DataFrame) -> DataFrame:
     """Price statistics at four grains: by set and rarity, by set, by rarity, and of all cards."""
     labelled = gold.select(category("set_name").alias("set_name"), category("rarity").alias("rarity"), TARGET)
-    grain = F.get(F.lit(["set_rarity", "set", "rarity", "all"]), F.grouping_id().cast("int"))
-    cube = labelled.cube("set_name", "rarity").agg(grain.alias("grain"), F.count("*").alias("n_cards"), *price_statistics())
+    grain = F.get(F.lit(["set_rarity", "set", "rarity", "all"]), F.grouping_id().cast("int")).alias("grain")
+    cube = labelled.cube("set_name", "rarity").agg(grain, F.count("*").alias("n_cards"), *price_statistics())
     return cube.select("grain", *cube.drop("grain").columns).fillna("", ["set_name", "rarity"])
 
 
-def approximate_quantiles(df: DataFrame, by: Sequence[str], value: str, percents: Sequence[int], count: str) -> DataFrame:
+def approximate_quantiles(
+    df: DataFrame, by: Sequence[str], value: str, percents: Sequence[int], count: str
+) -> DataFrame:
     """Per group and ``pct``, a value within 0.01% of that rank, from a mergeable sketch of fixed size."""
     quantiles = F.percentile_approx(value, [percent / 100 for percent in percents], 10_000)
     sketched = df.groupBy(*by).agg(F.count("*").alias(count), quantiles.alias("quantiles"))

@@ -11,6 +11,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardworth.runtime import checkpoint
+
 SLICE_BITS = 12
 
 Rank = Callable[[Column], Column]
@@ -75,7 +77,7 @@ def order_statistics(df: DataFrame, by: Sequence[str], value: str, ranks: Mappin
     Rows that are already counted may come with a ``weight``.
     """
     weight = F.sum("weight") if "weight" in df.columns else F.count("*")
-    counts = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(weight.alias("weight"))
+    counts = checkpoint(df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(weight.alias("weight")))
     found = rows_at_ranks(counts.withColumn("slice", magnitude_slice(value)), by, [value], ranks)
     return found.select(*by, *(F.col(name)[value].alias(name) for name in ranks))
 
@@ -86,6 +88,7 @@ def share_rank(numerator: int, denominator: int) -> Rank:
 
 
 def _slice_starts(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Where each slice starts in its group. The windows see one row per slice, however large the group."""
     sizes = df.groupBy(*by, "slice").agg(F.sum("weight").alias("slice_rows"))
     group = Window.partitionBy(*by)
     return sizes.withColumns(

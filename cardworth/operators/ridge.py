@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardworth.functions.sampling import fold_number
+from cardworth.functions.text import model_text
 from cardworth.models.encoder import TextEncoder, TokenTable
 from cardworth.models.linear import INTERCEPT, LinearModel
 from cardworth.models.spec import FeatureSpec
@@ -45,9 +46,14 @@ def cross_validate(rows: DataFrame, spec: FeatureSpec, alphas: Sequence[int] = A
 
 
 def probe_text(rows: DataFrame, encoder: TextEncoder, alpha: float = 1.0) -> DataFrame:
-    """Fit ridge on the text vectors of the train rows, and add ``pred_log`` to the test rows."""
-    table, words, test = encoder.table(), encoder.tokenizer.words(), only_split(rows, "test")
-    train = pooled(moments_by(only_split(rows, "train"), F.lit(0), [words], table.embed).values())
+    """Fit ridge on the text vectors of the train rows, and add ``pred_log`` to the test rows.
+
+    The reprints of a text enter as one row with their number and mean label, which gives the same fit.
+    """
+    table, test = encoder.table(), only_split(rows, "test")
+    texts = only_split(rows, "train").groupBy("oracle_text").agg(F.count("*").alias("n"), F.avg("label").alias("label"))
+    train = pooled(moments_by(texts, F.lit(0), [model_text()], table.embed, count="n").values())
     if train is None:
         return test.where(F.lit(False)).withColumn("pred_log", F.lit(None).cast("double"))
-    return test.withColumn("pred_log", apply_model(table.then(*train.ridge(alpha)), TokenTable.embed, "double", words))
+    token_prices = table.then(*train.ridge(alpha))
+    return test.withColumn("pred_log", apply_model(token_prices, TokenTable.embed, "double", model_text()))

@@ -55,7 +55,8 @@ def measure_naive_means(rows: DataFrame) -> DataFrame:
     n_train, overall = means.table.agg(F.sum("n"), F.try_divide(F.sum("total"), F.sum("n"))).first()
     overall = F.lit(overall).cast("double")
     predictions = {"global_mean": overall, "rarity_mean": F.coalesce(F.col("total") / F.col("n"), overall)}
-    measured = measure_groups(side_by_side(means.onto(only_split(rows, "test")), predictions), "model", list(predictions))
+    scored = side_by_side(means.onto(only_split(rows, "test")), predictions)
+    measured = measure_groups(scored, "model", list(predictions))
     return measured.select("model", F.lit(n_train or 0).cast("bigint").alias("n_train"), *measured.columns[1:])
 
 
@@ -83,8 +84,8 @@ def boosting_curve(rows: DataFrame, ensemble: TreeEnsemble) -> DataFrame:
     every_tree = local_frame(spark, [(tree.number, 0, 0, 0.0, 0.0) for tree in ensemble.trees], schema)
     names = every_tree.columns
     inputs = rows.select(ensemble.spec.vector().alias("features"), "label", (F.col("split") == "test").alias("is_test"))
-    by_tree = inputs.mapInArrow(squared_errors, schema).union(every_tree).groupBy(F.col("tree_no").cast("int").alias("tree_no"))
-    return by_tree.agg(
+    partial_sums = inputs.mapInArrow(squared_errors, schema).union(every_tree)
+    return partial_sums.groupBy(F.col("tree_no").cast("int").alias("tree_no")).agg(
         F.sum("n_test").alias("n_test"),
         F.sum("n_rest").alias("n_rest"),
         F.sqrt(F.try_divide(F.sum("test_squares"), F.sum("n_test"))).alias("test_rmse_log"),
@@ -95,7 +96,8 @@ def boosting_curve(rows: DataFrame, ensemble: TreeEnsemble) -> DataFrame:
 def most_mispriced(encoded: DataFrame, model: PriceModel, count: int = 10) -> DataFrame:
     """Per set, the cards priced furthest below (``cheap``) and above (``dear``) their modelled value."""
     valued = predict(encoded.where(F.col("price_usd") >= 0), model, "name", "set_name")
-    valued = valued.withColumn("gap_usd", F.col("pred_usd") - F.col("price_usd")).withColumn("gap", F.round("gap_usd", 6))
+    gap = F.col("pred_usd") - F.col("price_usd")
+    valued = valued.withColumns({"gap_usd": gap, "gap": F.round(gap, 6)})
     sided = valued.where(F.col("gap") != 0).withColumns(
         {"set_name": category("set_name"), "side": F.when(F.col("gap") > 0, "cheap").otherwise("dear")}
     )

@@ -15,23 +15,21 @@ from cardworth.runtime import checkpoint, local_frame
 
 def histograms(rows: DataFrame, columns: Sequence[str], buckets: int = 20) -> DataFrame:
     """Train and test counts in equally wide buckets over each column's range, empty buckets included."""
-    ranges = rows.agg(*(F.struct(F.min(name), F.max(name)).alias(name) for name in columns)).first().asDict()
+    lows, highs = rows.agg(F.array(*map(F.min, columns)), F.array(*map(F.max, columns))).first()
     grid = [
-        (name, bucket, low + bucket * (high - low) / buckets, low + (bucket + 1) * (high - low) / buckets)
-        for name, (low, high) in ranges.items()
+        (slot, name, bucket, low + bucket * (high - low) / buckets, low + (bucket + 1) * (high - low) / buckets)
+        for slot, (name, low, high) in enumerate(zip(columns, lows, highs, strict=True))
         if low is not None
         for bucket in range(buckets)
     ]
-    places = [
-        equal_width_bucket(F.col(name), F.lit(low), F.lit(high), buckets).alias(name)
-        for name, (low, high) in ranges.items()
-    ]
-    cells = rows.select((F.col("split") == "test").alias("is_test"), *places).unpivot("is_test", None, "feature", "bucket")
-    counts = cells.groupBy("feature", "bucket").agg(
-        F.count_if(~F.col("is_test")).alias("n_train"), F.count_if("is_test").alias("n_test")
+    low, high = (F.get(F.lit(ends).cast("array<double>"), "slot") for ends in (lows, highs))
+    cells = rows.select("split", F.posexplode(F.array(*columns)).alias("slot", "value"))
+    counts = cells.groupBy("slot", equal_width_bucket(F.col("value"), low, high, buckets).alias("bucket")).agg(
+        *(F.count_if(F.col("split") == split).alias(f"n_{split}") for split in ("train", "test"))
     )
-    edges = local_frame(rows.sparkSession, grid, "feature string, bucket int, low_edge double, high_edge double")
-    return edges.join(counts, ["feature", "bucket"], "left").fillna(0, ["n_train", "n_test"])
+    schema = "slot int, feature string, bucket int, low_edge double, high_edge double"
+    filled = local_frame(rows.sparkSession, grid, schema).join(counts, ["slot", "bucket"], "left").fillna(0)
+    return filled.select("feature", "bucket", "low_edge", "high_edge", "n_train", "n_test")
 
 
 def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -42,11 +40,14 @@ def correlations(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     rows = checkpoint(rows.select("card_id", *features, "label"))
     labels = _with_centred_rank(rows.groupBy(F.col("label").alias("value")).agg(F.count("*").alias("weight")), [])
-    ranked = Lookup(labels.select(F.col("value").alias("label"), F.col("rank").alias("label_rank")), ["label"]).onto(rows)
+    label_ranks = labels.select(F.col("value").alias("label"), F.col("rank").alias("label_rank"))
+    ranked = Lookup(label_ranks, ["label"]).onto(rows)
     means = rows.agg(*(F.avg(name).alias(name) for name in [*features, "label"])).first()
     cells = ranked.withColumn("label", F.col("label") - means["label"])
     cells = cells.unpivot(["label", "label_rank"], list(features), "feature", "value").groupBy("feature", "value")
-    sums = [F.sum(F.col(name) ** power).alias(f"{name}_{power}") for name in ("label", "label_rank") for power in (1, 2)]
+    sums = [
+        F.sum(F.col(name) ** power).alias(f"{name}_{power}") for name in ("label", "label_rank") for power in (1, 2)
+    ]
     cells = _with_centred_rank(checkpoint(cells.agg(F.count("*").alias("weight"), *sums)), ["feature"])
 
     def correlation(centred: Column, label: str) -> Column:
@@ -84,6 +85,7 @@ def keyword_lift(gold: DataFrame, keywords: Sequence[str]) -> DataFrame:
     n_cards, total = F.col("n_cards"), F.col("total")
 
     def of_all_cards(value: Column, *by: str) -> Column:
+        """The value of the null token. Each such window holds at most one row per keyword."""
         return F.max(F.when(F.isnull("token"), value)).over(Window.partitionBy(*by))
 
     cells = cells.withColumn("expected", n_cards * of_all_cards(total / n_cards, "rarity"))

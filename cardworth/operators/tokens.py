@@ -30,7 +30,9 @@ def vocabulary(cards: DataFrame, tokenizer: Tokenizer, size: int = 30_000) -> Da
     counts = counts.agg(F.count_if(is_use).alias("n_uses"), F.count_if(~is_use).alias("n_cards"))
     order = [F.desc("n_uses"), F.asc("token")]
     top = counts.orderBy(*order).limit(size).withColumn("place", F.row_number().over(Window.orderBy(*order)))
-    known = local_frame(cards.sparkSession, [(token, True) for token in tokenizer.tokens], "token string, known boolean")
+    known = local_frame(
+        cards.sparkSession, [(token, True) for token in tokenizer.tokens], "token string, known boolean"
+    )
     marked = top.join(F.broadcast(known), "token", "left").fillna({"known": False})
     return marked.select("token", "place", "n_uses", "n_cards", "known")
 

@@ -36,13 +36,15 @@ def publish_downloads(spark: SparkSession, input_path: str, output: str, as_of:
     In the output folder, the tables are ``gold.parquet/bulk_type=<type>`` and their data cards lie in
     ``data_cards/bulk_type=<type>``. ``records.parquet`` lists all records and the unusable files.
     """
-    records = load_records(fan_out(read_downloads(spark, input_path), "file_id"), table_path(output, "records"))
+    downloads = read_downloads(spark, input_path)
+    records = load_records(fan_out(downloads, "file_id"), table_path(output, "records"))
     identified = records.where(F.col("card_id").isNotNull())
     latest = latest_per_key(identified, ["bulk_type", "card_id"], ["landed_at", "file_id", "record_no"])
     gold = to_gold(latest, as_of, "bulk_type", "file_id").select("bulk_type", "file_id", *GOLD_COLUMNS)
     gold = write_table(gold, table_path(output, "gold"), "bulk_type")
-    for totals in report_rows(price_totals(gold, "bulk_type")):
-        folder = f"{output}/data_cards/bulk_type={files.safe_name(totals.pop('bulk_type') or '')}"
+    by_type = downloads.select("bulk_type").distinct().join(price_totals(gold, "bulk_type"), "bulk_type", "left")
+    for totals in report_rows(by_type.fillna(0, ["total_records", "price_count"])):
+        folder = f"{output}/data_cards/bulk_type={files.safe_name(totals.pop('bulk_type'))}"
         write_data_card(spark, f"{folder}/{DATA_CARD}", describe_fields(totals))
     return gold
 
@@ -98,7 +100,7 @@ def gold_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 def json_array_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every record of every usable download, with its core fields and its price as written."""
-    records = load_records(_downloads(spark, data_dir), output or work_folder(spark, "records"))
+    records = load_records(_downloads(spark, data_dir), table_path(output or work_folder(spark, "scan"), "records"))
     return records.select("file_id", "record_no", "card_id", *CORE_FIELDS, F.col("prices.usd").alias("price_text"))
 
 

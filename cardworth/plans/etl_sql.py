@@ -53,7 +53,8 @@ JSON_ARRAY_SCAN = f"SELECT file_id, record_no, card_id, {CORE}, prices.usd AS pr
 GOLD_ETL = f"""
 SELECT * FROM (
     SELECT bulk_type, file_id, {GOLD_FIELDS} FROM ({RECORDS}) WHERE card_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY bulk_type, card_id ORDER BY landed_at DESC, file_id DESC, record_no DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY bulk_type, card_id
+                               ORDER BY landed_at DESC, file_id DESC, record_no DESC) = 1
 ) WHERE price_usd IS NOT NULL"""
 
 BULK_FILE_AUDIT = f"""

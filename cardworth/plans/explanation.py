@@ -42,12 +42,13 @@ def linear_shap(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_shap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each held-out prediction of the saved ensembles into exact Shapley values."""
     explained = _explain_saved_trees(spark, data_dir)
-    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias("model"), "*") for name, rows in explained.items()))
+    named = [rows.select(F.lit(name).alias("model"), "*") for name, rows in explained.items()]
+    return reduce(DataFrame.unionByName, named)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature of the saved ensembles by mean absolute Shapley value, without storing the values."""
-    return attribution.importance(tree_shap(spark, data_dir)).select("model", "place", "feature", "importance", "n_cards")
+    return attribution.importance(tree_shap(spark, data_dir)).drop("low", "high")
 
 
 def attribution_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -96,7 +97,9 @@ def _explain_saved_trees(spark: SparkSession, data_dir: str) -> dict[str, DataFr
 
 
 def _store_attributions(spark: SparkSession, data_dir: str, store: AttributionStore) -> dict[str, DataFrame]:
-    linear, trees = concurrently(spark, partial(linear_shap, spark, data_dir), partial(_explain_saved_trees, spark, data_dir))
+    linear, trees = concurrently(
+        spark, partial(linear_shap, spark, data_dir), partial(_explain_saved_trees, spark, data_dir)
+    )
     explained = {"ridge": linear, **trees}
     concurrently(spark, *(partial(store.save, name, rows) for name, rows in explained.items()))
     return explained

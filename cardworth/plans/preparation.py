@@ -40,8 +40,8 @@ def standard_scale(spark: SparkSession, data_dir: str, output: str | None = None
 
 def train_test_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the gold table as ``split=train`` and ``split=test``, of exactly 80 and 20 percent."""
-    stored = write_table(exact_split(gold_rows(spark, data_dir)), output or work_folder(spark, "split"), "split")
-    return stored.select("card_id", "price_usd", "split")
+    path = table_path(output or work_folder(spark, "split"), "split_gold")
+    return write_table(exact_split(gold_rows(spark, data_dir)), path, "split").select("card_id", "price_usd", "split")
 
 
 def epoch_batches(spark: SparkSession, data_dir: str) -> DataFrame:

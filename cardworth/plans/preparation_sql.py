@@ -26,7 +26,8 @@ SELECT fetch_id, card_id, rarity, code AS rarity_code, code IS NULL AS unseen,
 FROM fetches LEFT JOIN classes ON class = rarity"""
 
 _STANDARDISED = ", ".join(
-    f"coalesce(({name} - avg({name}) OVER ()) / nullif(stddev_pop({name}) OVER (), 0), 0) AS {name}" for name in FEATURES
+    f"coalesce(({name} - avg({name}) OVER ()) / nullif(stddev_pop({name}) OVER (), 0), 0) AS {name}"
+    for name in FEATURES
 )
 
 STANDARD_SCALE = f"SELECT card_id, {_STANDARDISED} FROM ({FEATURE_MATRIX})"

@@ -25,7 +25,8 @@ def price_cast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_unpriced(spark: SparkSession, data_dir: str) -> DataFrame:
     """The core fields of the cards that have a price."""
-    return only_priced(raw_cards(spark, data_dir).select("card_id", *CORE_FIELDS, cards.parse_price().alias("price_usd")))
+    price = cards.parse_price().alias("price_usd")
+    return only_priced(raw_cards(spark, data_dir).select("card_id", *CORE_FIELDS, price))
 
 
 def digits_or_zero(spark: SparkSession, data_dir: str) -> DataFrame:

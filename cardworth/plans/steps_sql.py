@@ -15,12 +15,13 @@ CONTAINS_FLAG = f"SELECT card_id, type_line, is_creature FROM ({ALL_CARDS})"
 FILL_TEXT = "SELECT card_id, coalesce(oracle_text, '') AS oracle_text FROM cards"
 SELECT_FEATURES = f"SELECT card_id, {', '.join(FEATURES)}, price_usd FROM ({GOLD_TABLE})"
 SELECT_AVAILABLE_FEATURES = f"SELECT card_id, cmc, rarity, price_usd FROM ({GOLD_TABLE})"
-LOG_TARGET = f"SELECT card_id, price_usd, CASE WHEN price_usd >= 0 THEN ln(1 + price_usd) END AS label FROM ({GOLD_TABLE})"
+LOG_TARGET = f"SELECT card_id, price_usd, if(price_usd >= 0, ln(1 + price_usd), NULL) AS label FROM ({GOLD_TABLE})"
 ROW_COUNT = f"SELECT count(*) AS n_cards, count(price_usd) AS n_gold FROM ({ALL_CARDS})"
 NUMERIC_SUMMARY = PRICE_TOTALS
 
 INVERSE_LOG = f"""
-SELECT card_id, run_name, model, epoch, split, price_usd, pred_log, exp(pred_log) - 1 AS pred_usd FROM ({USABLE_ROWS})"""
+SELECT card_id, run_name, model, epoch, split, price_usd, pred_log, exp(pred_log) - 1 AS pred_usd
+FROM ({USABLE_ROWS})"""
 
 
 def _per_epoch(measure: str) -> str:

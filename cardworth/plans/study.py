@@ -100,7 +100,9 @@ def train_hybrid(gold: DataFrame, encoder: TextEncoder, folder: str, config: Stu
     return train_network(rows, network, config.hybrid, folder)
 
 
-def compare_models(gold: DataFrame, output: str, names: Sequence[str], config: StudyConfig = StudyConfig()) -> DataFrame:
+def compare_models(
+    gold: DataFrame, output: str, names: Sequence[str], config: StudyConfig = StudyConfig()
+) -> DataFrame:
     """Load saved models afresh, measure them on the same test rows, and write ``model_comparison.md``.
 
     ``baseline_msle`` is the error to beat: that of always predicting the mean train label.

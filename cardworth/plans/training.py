@@ -123,8 +123,9 @@ def encoder_fine_tune(spark: SparkSession, data_dir: str, output: str | None = N
 def hybrid_head_refit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Adapt the saved hybrid's output layer to current prices, saving it whenever validation improves."""
     output, saved = output or work_folder(spark, "refitted"), PriceNetwork.load(spark, data_dir)
+    rows = training_rows(gold_rows(spark, data_dir, spread=True), saved.spec)
     history, best = [], float("inf")
-    for result, network in refit_output_layer(training_rows(gold_rows(spark, data_dir, spread=True), saved.spec), saved):
+    for result, network in refit_output_layer(rows, saved):
         history.append(result)
         if result.val_loss is not None and result.val_loss < best:
             best = result.val_loss
@@ -135,7 +136,8 @@ def hybrid_head_refit(spark: SparkSession, data_dir: str, output: str | None = N
 def train_all_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train all five models on one written gold table, five epochs for the networks, and compare them."""
     output, config = output or work_folder(spark, "models"), StudyConfig().for_networks(epochs=5)
-    return study.train_models(spark, _written_gold(spark, data_dir, output), output, data_dir, config=config).drop("n_train")
+    gold_path = _written_gold(spark, data_dir, output)
+    return study.train_models(spark, gold_path, output, data_dir, config=config).drop("n_train")
 
 
 def full_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

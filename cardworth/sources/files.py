@@ -18,6 +18,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def name_of(spark: SparkSession, path: str) -> str:
+    """The last part of a path."""
+    return qualified(spark, path).rpartition("/")[2]
+
+
 def beside(spark: SparkSession, path: str, name: str) -> str:
     """The path of ``name`` in the folder that holds ``path``."""
     return f"{qualified(spark, path).rpartition('/')[0]}/{name}"
@@ -54,6 +59,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not yet in use."""
+    system, location = _resolve(spark, target)
+    system.mkdirs(location.getParent())
+    if not system.rename(_resolve(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a file."""
     system, location = _resolve(spark, path)

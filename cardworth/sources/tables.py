@@ -1,7 +1,7 @@
 """Parquet and JSON tables."""
 
 import re
-from urllib.parse import unquote
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -30,19 +30,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Publish ``df`` as the Parquet table at ``path`` and return it as read back.
 
-    An earlier version of the table gives way to the new one. A path that holds anything else, or
-    that ``df`` itself reads, is refused.
+    An earlier version stays readable until the new one is complete, and is then kept in the folder
+    ``_replaced`` beside it. A path that holds anything but such a table is refused.
     """
-    spark = df.sparkSession
+    spark, writer = df.sparkSession, df.write.partitionBy(*partition_by)
     present = files.names_in(spark, path)
     table_parts = ("part-", "_", ".", *(f"{column}=" for column in partition_by))
     if strangers := [name for name in present if not name.startswith(table_parts)]:
         raise FileExistsError(f"{path} is not an earlier version of this table: it holds {strangers[0]}")
     if present:
-        inside = f"{files.qualified(spark, path).partition(':')[2]}/"
-        if any(inside in f"{unquote(source)}/" for source in df.inputFiles()):
-            raise ValueError(f"{path} is both input and output.")
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        version = f"{files.name_of(spark, path)}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        staged = files.beside(spark, path, f"_staged/{version}")
+        writer.parquet(staged)
+        files.move(spark, path, files.beside(spark, path, f"_replaced/{version}"))
+        files.move(spark, staged, path)
+    else:
+        writer.mode("append").parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 

@@ -48,4 +48,5 @@ def stream_error_monitor(spark: SparkSession, data_dir: str, output: str | None
 def stream_name_quotes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """An answer to each name request: the market price and the saved hybrid network's."""
     requests, config = backfill(spark, data_dir, "name_requests", output or work_folder(spark, "quotes"))
-    return jobs.quote_names(requests, all_cards(spark, data_dir), PriceNetwork.load(spark, data_dir), config).caught_up()
+    network = PriceNetwork.load(spark, data_dir)
+    return jobs.quote_names(requests, all_cards(spark, data_dir), network, config).caught_up()

@@ -21,11 +21,20 @@ from cardworth.operators.joins import Lookup
 from cardworth.operators.ranking import top_per_group
 from cardworth.operators.scoring import value_cards
 from cardworth.runtime import checkpoint
-from cardworth.schema import CORE_FIELDS, GOLD_COLUMNS
+from cardworth.schema import CORE_FIELDS, GOLD_COLUMNS, ddl
 from cardworth.sources.batch_tables import AppendTable, UpsertTable
 from cardworth.sources.downloads import OK, explode_records, log_unusable_files, usable_records
 from cardworth.streaming.runner import StreamConfig, start
 
+_QUOTE_FIELDS = {
+    "request_id": "bigint",
+    "requested_at": "timestamp_ntz",
+    "status": "string",
+    "card_id": "bigint",
+    "price_usd": "double",
+    "pred_usd": "double",
+}
+
 
 class LiveTable(NamedTuple):
     """A started query, and a function that reads what it has stored so far."""
@@ -90,8 +99,8 @@ def score_fetches(refreshes: DataFrame, model: PriceModel, as_of: date, config:
     """Append the value of each fetched card by a model of its statistics, or the reason why it has none."""
     cards = model.spec.encode(derive_fields(refreshes.dropDuplicates(["fetch_id"]), as_of, "fetch_id"))
     status = F.when(F.isnull("card_id"), "no_card").otherwise(F.coalesce("problem", F.lit("scored")))
-    value = F.when(status == "scored", dollars(model.prediction()))
-    return _append(cards.select("fetch_id", "card_id", status.alias("status"), "price_usd", value.alias("pred_usd")), config)
+    value = F.when(status == "scored", dollars(model.prediction())).alias("pred_usd")
+    return _append(cards.select("fetch_id", "card_id", status.alias("status"), "price_usd", value), config)
 
 
 def monitor_errors(log: DataFrame, config: StreamConfig) -> LiveTable:
@@ -119,13 +128,15 @@ def quote_names(requests: DataFrame, cards: DataFrame, model: PriceModel, config
     first = top_per_group(cards.where(F.col("name").isNotNull()), ["name"], ["card_id"], 1)
     prices = Lookup(value_cards(first, model, "name").drop("pred_log"), ["name"])
     status = F.when(F.isnull("card_id"), "not_found").when(F.isnull("pred_usd"), "not_scorable").otherwise("quoted")
-    schema = "request_id bigint, requested_at timestamp_ntz, status string, card_id bigint, price_usd double, pred_usd double"
-    table = AppendTable(requests.sparkSession, config.table, schema)
+    table = AppendTable(requests.sparkSession, config.table, ddl(_QUOTE_FIELDS))
 
     def answer(batch: DataFrame, number: int) -> None:
-        # A salted join reads the batch twice, which a stateful batch must not be computed for.
-        answers = prices.onto(batch if prices.is_small else checkpoint(batch), "request_id").withColumn("status", status)
-        table.add(str(number), answers.select("request_id", "requested_at", "status", "card_id", "price_usd", "pred_usd"))
+        needed = prices
+        if not prices.is_small:
+            # The batch is now read more than once, but its state must be updated only once.
+            batch = checkpoint(batch)
+            needed = prices.narrowed_to(batch)
+        table.add(str(number), needed.onto(batch, "request_id").withColumn("status", status).select(*_QUOTE_FIELDS))
 
     writer = requests.dropDuplicates(["request_id"]).writeStream.foreachBatch(answer)
     return LiveTable(start(requests.sparkSession, writer, config), table.read)

@@ -13,7 +13,7 @@ from cardworth.sources import files
 from cardworth.sources.batch_tables import AppendTable
 from cardworth.sources.tables import read_table, table_path
 
-_BYTES_PER_STATE_PARTITION = 16 * 2**20
+_BYTES_PER_STATE_PARTITION = 2**19
 
 # No row is ever too late, so state is never evicted. RocksDB keeps it on disk and uploads only changes.
 _STATE_DEFAULTS = {
@@ -21,6 +21,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -58,7 +59,9 @@ def start(spark: SparkSession, writer: DataStreamWriter, config: StreamConfig) -
         return writer.option("checkpointLocation", f"{config.output}/checkpoint").trigger(**trigger).start()
 
 
-def backfill(spark: SparkSession, data_dir: str, name: str, output: str, batches: int = 3) -> tuple[DataFrame, StreamConfig]:
+def backfill(
+    spark: SparkSession, data_dir: str, name: str, output: str, batches: int = 3
+) -> tuple[DataFrame, StreamConfig]:
     """A stored table as a stream of several batches, and settings to match its size.
 
     A folder of enough files is streamed in place. A file stream cannot split a file, so the rows of

@@ -128,7 +128,8 @@ class SavedModels:
         while at < len(text):
             here = [token for token in self.added if text.startswith(token, at)]
             whole = [token for token in here if not (token[-1].isalpha() and _is_word_character(text[at + len(token)]))]
-            end = at + len(whole[0]) if whole else next(i for i in range(at, len(text)) if not _is_word_character(text[i]))
+            word_end = next(place for place in range(at, len(text)) if not _is_word_character(text[place]))
+            end = at + len(whole[0]) if whole else word_end
             if end > at:
                 found.append(text[at:end])
             at = max(end, at + 1)

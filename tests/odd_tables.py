@@ -177,7 +177,12 @@ def _refreshes(rng: random.Random) -> list[dict]:
 
 def _predictions(rng: random.Random) -> list[dict]:
     rows = []
-    epochs = {("big", "ridge"): [0], ("big", "text"): [1, 2, 3], ("big", "hybrid"): [1, 2, 3, 4], ("lone", "text"): [1, 2]}
+    epochs = {
+        ("big", "ridge"): [0],
+        ("big", "text"): [1, 2, 3],
+        ("big", "hybrid"): [1, 2, 3, 4],
+        ("lone", "text"): [1, 2],
+    }
     for (run_name, model), numbers in epochs.items():
         for card_id in rng.sample(range(300, 460), 150 if run_name == "big" else 6):
             price = rng.choice([None, math.nan, -1.0, 0.99, 1.0, 50.0, 50.01, 100.0, 100.01, *[rng.random()] * 20])

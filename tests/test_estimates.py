@@ -16,7 +16,9 @@ from tests.comparing import assert_same_rows, rows_of, run_sql
 pytestmark = pytest.mark.parametrize("tables", ["medium", "odd", "empty"], indirect=True)
 
 
-def check_quantiles(estimates: dict[tuple, tuple[int, float]], groups: dict[tuple, list[float]], percents: tuple[int, ...]):
+def check_quantiles(
+    estimates: dict[tuple, tuple[int, float]], groups: dict[tuple, list[float]], percents: tuple[int, ...]
+):
     assert estimates.keys() == {(*key, percent) for key in groups for percent in percents}
     for (*key, percent), (count, estimate) in estimates.items():
         values, slack = sorted(groups[tuple(key)]), abs(estimate) * 1e-9
@@ -26,13 +28,17 @@ def check_quantiles(estimates: dict[tuple, tuple[int, float]], groups: dict[tupl
 
 
 def test_price_quantiles(spark, tables):
-    exact = run_sql(tables, f"SELECT coalesce(rarity, 'None') AS r, list(price_usd) AS v FROM ({etl_sql.GOLD_TABLE}) GROUP BY r")
+    exact = run_sql(
+        tables, f"SELECT coalesce(rarity, 'None') AS r, list(price_usd) AS v FROM ({etl_sql.GOLD_TABLE}) GROUP BY r"
+    )
     estimates = {row[:2]: row[2:] for row in exploration.price_quantiles_approx(spark, tables).collect()}
     check_quantiles(estimates, {(row["r"],): row["v"] for row in exact.to_pylist()}, (1, 25, 50, 75, 90, 99))
 
 
 def test_error_quantiles(spark, tables):
-    exact = run_sql(tables, f"SELECT run_name, model, list(pct_miss) AS v FROM ({evaluation_sql.FINAL_TEST_ROWS}) GROUP BY ALL")
+    exact = run_sql(
+        tables, f"SELECT run_name, model, list(pct_miss) AS v FROM ({evaluation_sql.FINAL_TEST_ROWS}) GROUP BY ALL"
+    )
     estimates = {row[:3]: row[3:] for row in evaluation.error_quantiles_approx(spark, tables).collect()}
     check_quantiles(estimates, {(row["run_name"], row["model"]): row["v"] for row in exact.to_pylist()}, (50, 90, 99))
 
@@ -40,7 +46,9 @@ def test_error_quantiles(spark, tables):
 def test_distinct_counts(spark, tables):
     counts = "[count(*), count(DISTINCT name), count(DISTINCT oracle_id), count(DISTINCT oracle_text)] AS counts"
     year = f"coalesce(year({etl_sql.RELEASE_DATE})::VARCHAR, 'None')"
-    exact = run_sql(tables, f"SELECT {year} AS y, {counts} FROM cards GROUP BY y UNION ALL SELECT 'all', {counts} FROM cards")
+    exact = run_sql(
+        tables, f"SELECT {year} AS y, {counts} FROM cards GROUP BY y UNION ALL SELECT 'all', {counts} FROM cards"
+    )
     estimates = {row[0]: list(row[1:]) for row in exploration.distinct_counts_approx(spark, tables).collect()}
     assert len(estimates) == len(exact)
     for row in exact.to_pylist():
@@ -52,7 +60,9 @@ def test_batches_seat_every_card_once_per_epoch(spark, tables):
     dealt, orders = rows_of(preparation.epoch_batches(spark, tables)), {}
     for epoch in (1, 2, 3):
         for split in ("train", "test"):
-            seats = sorted((r["batch_no"], r["seat"], r["card_id"]) for r in dealt if (r["epoch"], r["split"]) == (epoch, split))
+            seats = sorted(
+                (r["batch_no"], r["seat"], r["card_id"]) for r in dealt if (r["epoch"], r["split"]) == (epoch, split)
+            )
             keys = sorted(row["card_id"] for row in brute_force.matrix(tables, split))
             assert [seat[:2] for seat in seats] == [divmod(place, 32) for place in range(len(keys))]
             orders[split, epoch] = [seat[2] for seat in seats]

@@ -74,7 +74,9 @@ def test_importance_report(spark, odd, attributions, tmp_path):
 
 
 def test_importance_of_the_saved_trees(spark, odd, attributions):
-    assert_same_rows(explanation.feature_importance(spark, odd), ranked_features(attributions.query("model != 'ridge'")))
+    assert_same_rows(
+        explanation.feature_importance(spark, odd), ranked_features(attributions.query("model != 'ridge'"))
+    )
 
 
 def test_summary_by_feature_value(spark, odd, attributions):
@@ -118,7 +120,12 @@ def worths(saved, card: dict, kept: np.ndarray) -> np.ndarray:
 
 
 def test_modality_ablation(spark, odd, saved):
-    settings = {"full": (True, True), "text_only": (False, True), "stats_only": (True, False), "neither": (False, False)}
+    settings = {
+        "full": (True, True),
+        "text_only": (False, True),
+        "stats_only": (True, False),
+        "neither": (False, False),
+    }
     kept = np.array([[statistics] * 11 + [text] for statistics, text in settings.values()])
     cards = brute_force.scorable(odd, held_out_only=True)
     logs, prices = np.array([worths(saved, card, kept) for card in cards]), [card["price_usd"] for card in cards]
@@ -179,12 +186,16 @@ def test_hybrid_estimates_are_close_to_the_exact_values(spark, odd, saved):
 def test_hybrid_values_are_exact_for_few_inputs_or_no_tolerance(spark, odd, saved):
     network = PriceNetwork.load(spark, odd)
     centers, spreads = np.array(network.spec.centers), np.array(network.spec.spreads)
-    cards = [{"scaled": (np.arange(11) < count) * 1.0, "oracle_text": "Flying" * (count > 2)} for count in (0, 1, 2, 3, 11)]
+    cards = [
+        {"scaled": (np.arange(11) < count) * 1.0, "oracle_text": "Flying" * (count > 2)} for count in (0, 1, 2, 3, 11)
+    ]
     rows = [(number, card["oracle_text"], *(centers + card["scaled"] * spreads)) for number, card in enumerate(cards)]
     encoded = local_frame(spark, rows, f"card_id bigint, oracle_text string, {' double, '.join(FEATURES)} double")
     expected = [
         {"card_id": number, "feature": name, "attribution": float(value)}
         for number, card in enumerate(cards)
-        for name, value in zip(INPUTS, brute_force.shapley(lambda kept, card=card: worths(saved, card, kept), 12)[0], strict=True)
+        for name, value in zip(
+            INPUTS, brute_force.shapley(lambda kept, card=card: worths(saved, card, kept), 12)[0], strict=True
+        )
     ]
     assert_same_rows(input_attributions(encoded, network, tolerance=0).drop("base_value", "pred_log"), expected, 1e-5)

@@ -51,14 +51,18 @@ def test_split_hash_is_the_start_of_an_md5(spark):
 
 
 def test_first_fold_is_the_test_split(spark):
-    rows = spark.range(5000).select(sampling.split_name("id").alias("split"), sampling.fold_number(5, "id").alias("fold"))
+    rows = spark.range(5000).select(
+        sampling.split_name("id").alias("split"), sampling.fold_number(5, "id").alias("fold")
+    )
     sizes = {(row.split, row.fold): row["count"] for row in rows.groupBy("split", "fold").count().collect()}
     assert sizes.keys() == {("test", 0), ("train", 1), ("train", 2), ("train", 3), ("train", 4)}
     assert all(900 < size < 1100 for size in sizes.values())
 
 
 def measure(spark, pairs: list[tuple[float, float]]) -> dict:
-    rows = local_frame(spark, [(price, math.log1p(guess)) for price, guess in pairs], "price_usd double, pred_log double")
+    rows = local_frame(
+        spark, [(price, math.log1p(guess)) for price, guess in pairs], "price_usd double, pred_log double"
+    )
     return rows.agg(*metrics.all_measures()).first().asDict()
 
 

@@ -71,7 +71,9 @@ def test_cross_validation(spark, odd):
 
 
 def test_text_probe(spark, odd, saved):
-    priced = [each for each in brute_force.cards(odd).values() if each["price_usd"] is not None and each["price_usd"] >= 0]
+    priced = [
+        each for each in brute_force.cards(odd).values() if each["price_usd"] is not None and each["price_usd"] >= 0
+    ]
     train = [each for each in priced if each["lot"] >= 2000]
     weights, intercept = brute_force.ridge(
         [saved.text_vector(each["oracle_text"]) for each in train], [math.log1p(each["price_usd"]) for each in train]

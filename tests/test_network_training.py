@@ -13,7 +13,7 @@ from cardworth.models.layers import FUSION_HEAD, TEXT_HEAD, TOWER, Layer, as_typ
 from cardworth.models.network import PriceNetwork
 from cardworth.operators import summaries
 from cardworth.operators.features import fit_scaler
-from cardworth.operators.gradients import AdamW, loss_gradients
+from cardworth.operators.gradients import AdamW, MiniBatch, loss_gradients
 from cardworth.operators.network_training import Epoch, Progress, Schedule, TrainingConfig, train_network
 from cardworth.plans import study, training
 from cardworth.plans.inputs import encoded_rows, gold_rows
@@ -31,7 +31,7 @@ def test_gradients_match_finite_differences(tower, head):
     weights |= fresh_weights(tower, statistics, random) | fresh_weights(head, 9 if tower else 4, random)
     weights = as_type(weights, np.float64)
     texts = pa.array([random.integers(0, 6, random.integers(2, 6)).tolist() for _ in range(16)])
-    batch = texts, random.normal(size=(16, statistics)), random.normal(size=16)
+    batch = MiniBatch(texts, random.normal(size=(16, statistics)), random.normal(size=16))
 
     def run() -> tuple[float, dict]:
         return loss_gradients(tower, head, weights, None, batch, np.random.default_rng(0))
@@ -50,7 +50,7 @@ def test_gradients_match_finite_differences(tower, head):
 
 def test_earliest_of_equal_epochs_is_kept():
     for keep_best, expected in ((True, [True, True, False, False]), (False, [True] * 4)):
-        progress = Progress(AdamW.start({}), {}, 0, [])
+        progress = Progress(None, AdamW.start({}), {})
         epochs = [Epoch(number, 1, 9, 9, 0.1, loss, 1.0, 1.0) for number, loss in enumerate([0.5, 0.3, 0.3, 0.4], 1)]
         assert [progress.record(epoch, keep_best) for epoch in epochs] == expected
 
@@ -59,7 +59,9 @@ def test_more_rows_get_more_shards_and_a_bounded_number_of_steps_between_average
     config, sizes = TrainingConfig(), [10**power for power in range(3, 13)]
     schedules = [Schedule.of(rows, config) for rows in sizes]
     assert schedules[0] == Schedule(2, 32, 1) and schedules[-1].shards > 10_000
-    assert all(rows <= math.prod(schedule) * config.max_local_steps for rows, schedule in zip(sizes, schedules, strict=True))
+    assert all(
+        rows <= math.prod(schedule) * config.max_local_steps for rows, schedule in zip(sizes, schedules, strict=True)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -79,7 +81,9 @@ def test_resuming_past_a_half_written_checkpoint_equals_an_unbroken_run(spark, o
     # The third checkpoint is cut short on purpose, as if the job had died while writing it.
     (newest,) = tmp_path.glob("stopped/checkpoints/*/epoch-00003.npz")
     newest.write_bytes(newest.read_bytes()[: 512 * 1000])
-    resumed = train_network(*odd_setup, config, str(tmp_path / "stopped"))
+    rows, network = odd_setup
+    without_scaler = replace(network, spec=replace(network.spec, centers=(0.0,) * 11))
+    resumed = train_network(rows, without_scaler, config, str(tmp_path / "stopped"))
 
     assert [epoch.attempt for epoch in resumed.history] == [1, 1, 2, 2]
     assert [epoch._replace(attempt=1) for epoch in resumed.history] == unbroken.history
@@ -90,7 +94,9 @@ def test_resuming_past_a_half_written_checkpoint_equals_an_unbroken_run(spark, o
 def test_checkpoints_of_other_rows_are_not_resumed(odd_setup, tmp_path):
     rows, network = odd_setup
     train_network(rows, network, TrainingConfig(epochs=1), str(tmp_path))
-    changed = train_network(rows.withColumn("label", F.col("label") + 1), network, TrainingConfig(epochs=2), str(tmp_path))
+    changed = train_network(
+        rows.withColumn("label", F.col("label") + 1), network, TrainingConfig(epochs=2), str(tmp_path)
+    )
     assert [epoch.attempt for epoch in changed.history] == [1, 1]
 
 
@@ -98,7 +104,9 @@ def test_weights_ignore_layout_and_test_labels(odd_setup, tmp_path):
     rows, network = odd_setup
     config = TrainingConfig(epochs=2)
     other = rows.withColumn("label", F.when(F.col("split") == "train", F.col("label")).otherwise(9.0)).repartition(5)
-    first, second = (train_network(each, network, config, str(tmp_path / str(n))) for n, each in enumerate([rows, other]))
+    first, second = (
+        train_network(each, network, config, str(tmp_path / str(n))) for n, each in enumerate([rows, other])
+    )
     assert_same_weights(first.optimizer.weights, second.optimizer.weights)
 
 
@@ -129,9 +137,12 @@ def error_and_baseline(predicted: list[dict], medium: str) -> tuple[float, float
 
 
 def test_text_regressor(spark, medium, tmp_path):
-    predicted, stored = rows_of(training.text_regressor(spark, medium, str(tmp_path))), brute_force.SavedModels(str(tmp_path))
+    predicted = rows_of(training.text_regressor(spark, medium, str(tmp_path)))
+    stored = brute_force.SavedModels(str(tmp_path))
     expected = [
-        brute_force.prediction_row(card, stored.layer("output", stored.layer("text_1", stored.text_vector(card["oracle_text"])))[0])
+        brute_force.prediction_row(
+            card, stored.layer("output", stored.layer("text_1", stored.text_vector(card["oracle_text"])))[0]
+        )
         for card in brute_force.cards(medium).values()
         if card["lot"] < 2000 and card["price_usd"] is not None and card["price_usd"] >= 0
     ]
@@ -142,7 +153,8 @@ def test_text_regressor(spark, medium, tmp_path):
 
 
 def test_hybrid_regressor_and_its_interrupted_twin(spark, medium, tmp_path):
-    predicted, stored = rows_of(training.hybrid_regressor(spark, medium, str(tmp_path))), brute_force.SavedModels(str(tmp_path))
+    predicted = rows_of(training.hybrid_regressor(spark, medium, str(tmp_path)))
+    stored = brute_force.SavedModels(str(tmp_path))
     history = sorted(rows_of(training.hybrid_training_resume(spark, medium)), key=lambda row: row["epoch"])
     assert [row["attempt"] for row in history] == [1] * 5 + [2] * 5
     (best,) = [row for row in history if row["is_best"]]
@@ -159,13 +171,19 @@ def test_hybrid_regressor_and_its_interrupted_twin(spark, medium, tmp_path):
 
 
 def test_fine_tuning_moves_the_encoder_and_learns(spark, medium, tmp_path):
-    losses = {(row["stage"], row["epoch"]): row["val_loss"] for row in rows_of(training.encoder_fine_tune(spark, medium, str(tmp_path)))}
+    losses = {
+        (row["stage"], row["epoch"]): row["val_loss"]
+        for row in rows_of(training.encoder_fine_tune(spark, medium, str(tmp_path)))
+    }
     variance = np.var([row["label"] for row in brute_force.matrix(medium, "test")])
     assert losses["hybrid", 3] < losses["text", 3] < 0.85 * variance
-    pretrained, alone, fused = (TextEncoder.load(spark, str(folder)) for folder in (medium, tmp_path / "text", tmp_path / "hybrid"))
+    pretrained, alone, fused = (
+        TextEncoder.load(spark, str(folder)) for folder in (medium, tmp_path / "text", tmp_path / "hybrid")
+    )
     assert pretrained.tokenizer.tokens == fused.tokenizer.tokens
     for key in pretrained.weights:
-        assert (pretrained.weights[key] != alone.weights[key]).any() and (alone.weights[key] != fused.weights[key]).any()
+        assert (pretrained.weights[key] != alone.weights[key]).any()
+        assert (alone.weights[key] != fused.weights[key]).any()
 
 
 def test_output_refit_equals_full_batch_adamw(spark, odd, saved, tmp_path):
@@ -187,4 +205,5 @@ def test_output_refit_equals_full_batch_adamw(spark, odd, saved, tmp_path):
 
     assert_same_rows(training.hybrid_head_refit(spark, odd, str(tmp_path)), expected)
     best = min(expected, key=lambda row: row["val_loss"])["epoch"]
-    assert brute_force.SavedModels(str(tmp_path)).layers["output"]["weights"][0] == pytest.approx(path[best][:-1], abs=1e-6)
+    stored = brute_force.SavedModels(str(tmp_path))
+    assert stored.layers["output"]["weights"][0] == pytest.approx(path[best][:-1], abs=1e-6)

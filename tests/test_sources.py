@@ -24,7 +24,9 @@ from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, stored_rows
 from tests.odd_tables import START, card
 
-FIREBALL = card(1, "1.50", name="Fireball", mana_cost="{R}{X}", type_line="Sorcery", power=None, released_at="2024-12-22")
+FIREBALL = card(
+    1, "1.50", name="Fireball", mana_cost="{R}{X}", type_line="Sorcery", power=None, released_at="2024-12-22"
+)
 WALL = card(2, "0.05", name="Wall", mana_cost="{U}", type_line="Creature — Wall", power="0", toughness="4")
 
 
@@ -56,20 +58,31 @@ def test_missing_input_is_reported_and_nothing_is_written(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-@pytest.mark.parametrize(("job", "sql"), [(etl.gold_table, etl_sql.GOLD_TABLE), (etl.gold_etl, etl_sql.GOLD_ETL)], ids=["catalogue", "downloads"])
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [(etl.gold_table, etl_sql.GOLD_TABLE), (etl.gold_etl, etl_sql.GOLD_ETL)],
+    ids=["catalogue", "downloads"],
+)
 def test_a_rerun_leaves_no_old_rows(spark, small, odd, tmp_path, job, sql):
     job(spark, small, str(tmp_path))
     assert_matches_sql(job(spark, odd, str(tmp_path)), odd, sql)
 
 
-def test_a_table_never_replaces_other_files_or_its_own_input(spark, tmp_path):
+def test_a_table_never_replaces_other_files(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError, match="notes.txt"):
         write_table(spark.range(3), str(tmp_path))
-    stored = write_table(spark.range(3), str(tmp_path / "a table"))
-    with pytest.raises(ValueError, match="both input and output"):
-        write_table(stored, str(tmp_path / "a table"))
-    assert (tmp_path / "notes.txt").exists() and stored.count() == 3
+    assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
+
+def test_replacing_a_table_loses_nothing_even_if_it_fails_or_reads_the_old_one(spark, tmp_path):
+    path = str(tmp_path / "a table")
+    stored = write_table(spark.range(3), path)
+    with pytest.raises(PySparkException):
+        write_table(stored.select((1 / F.col("id")).alias("id")), path)
+    assert sorted(write_table(stored.where("id > 0"), path).collect()) == [(1,), (2,)]
+    (earlier,) = (tmp_path / "_replaced").iterdir()
+    assert len(pq.read_table(earlier)) == 3
 
 
 def test_downloads_as_files_where_the_later_one_wins(spark, tmp_path, caplog):
@@ -94,7 +107,9 @@ def test_downloads_as_files_where_the_later_one_wins(spark, tmp_path, caplog):
 def test_json_that_lenient_parsers_accept_is_malformed(spark):
     # Each body is made up to break one rule of JSON.
     bodies = ['[{"a": NaN}]', '[{"a": 1},]', '[{"a": 01}]', '[{"a": "\t"}]', '[{"a": "\\q"}]', "[{a: 1}]", "[] // note"]
-    downloads = local_frame(spark, [(n, "all_cards", START, body) for n, body in enumerate(bodies)], TABLES["bulk_files"])
+    downloads = local_frame(
+        spark, [(n, "all_cards", START, body) for n, body in enumerate(bodies)], TABLES["bulk_files"]
+    )
     assert {row["status"] for row in rows_of(audit_downloads(downloads)[0])} == {"malformed"}
     assert profile_json_fields(downloads).count() == 0
 
@@ -102,7 +117,9 @@ def test_json_that_lenient_parsers_accept_is_malformed(spark):
 def test_unusable_files_are_quarantined_whole(spark, odd, tmp_path):
     status = {row["file_id"]: row["status"] for row in rows_of(etl.bulk_file_audit(spark, odd, str(tmp_path)))}
     expected = [row | {"status": status[row["file_id"]]} for row in stored_rows(odd, "bulk_files")]
-    assert_same_rows(stored_rows(str(tmp_path), "quarantined_files"), [row for row in expected if row["status"] != "ok"])
+    assert_same_rows(
+        stored_rows(str(tmp_path), "quarantined_files"), [row for row in expected if row["status"] != "ok"]
+    )
 
 
 def test_side_tables_hold_exactly_the_cards_that_results_lack(spark, odd, tmp_path):
@@ -156,7 +173,10 @@ def test_upsert_table_hides_a_failed_write_and_compacts(spark, tmp_path):
     table.initialize(local_frame(spark, [(1, None, "listed"), (2, None, "listed")], schema))
     table.merge("first", local_frame(spark, [(1, 5, "new"), (3, 1, "new")], schema))
     with pytest.raises(PySparkException):
-        table.merge("second", spark.range(4).select(F.when(F.col("id") == 3, F.raise_error(F.lit("stop"))).cast("int").alias("k")))
+        table.merge(
+            "second",
+            spark.range(4).select(F.when(F.col("id") == 3, F.raise_error(F.lit("stop"))).cast("int").alias("k")),
+        )
     expected = [(1, 5, "new"), (2, None, "listed"), (3, 1, "new")]
     assert sorted(table.read().collect()) == expected and not table.has_batch("second")
 

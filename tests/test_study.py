@@ -25,7 +25,9 @@ BRIEF = study.StudyConfig(forest=ForestConfig(5, 2), boosting=BoostingConfig(5,
 def ridge_row(folder: str) -> dict:
     train, test = brute_force.matrix(folder, "train"), brute_force.matrix(folder, "test")
     (weights, intercept), mean = brute_force.ridge_on(train), np.mean([row["label"] for row in train])
-    measures = brute_force.measures([row["price_usd"] for row in test], [intercept + weights @ row["features"] for row in test])
+    measures = brute_force.measures(
+        [row["price_usd"] for row in test], [intercept + weights @ row["features"] for row in test]
+    )
     baseline = float(np.mean([(row["label"] - mean) ** 2 for row in test]))
     return {"model": "ridge", "n_train": len(train), "n_test": len(test), **measures, "baseline_msle": baseline}
 
@@ -46,7 +48,11 @@ def test_all_five_models_beat_the_mean(spark, medium):
     }
     assert measured.keys() == expected.keys()
     for name, (stage, epochs, share) in expected.items():
-        assert (measured[name]["stage"], measured[name]["epochs"], measured[name]["n_test"]) == (stage, epochs, ridge["n_test"])
+        assert (measured[name]["stage"], measured[name]["epochs"], measured[name]["n_test"]) == (
+            stage,
+            epochs,
+            ridge["n_test"],
+        )
         assert measured[name]["msle"] < share * ridge["baseline_msle"]
 
 
@@ -56,7 +62,9 @@ def test_stored_attributions_add_up_to_the_saved_models_predictions(spark, odd,
     for name in ("ridge", "random_forest", "boosted_trees"):
         stored = explanation.attributions_in(spark, str(tmp_path)).load(name)
         sums = stored.groupBy("card_id").agg((F.sum("attribution") + F.max("base_value")).alias("total"))
-        cards = rows_of(sums.join(value_cards(gold_rows(spark, odd), load_model(spark, str(tmp_path / name))), "card_id"))
+        cards = rows_of(
+            sums.join(value_cards(gold_rows(spark, odd), load_model(spark, str(tmp_path / name))), "card_id")
+        )
         assert len(cards) == measured[name]["n_test"]
         assert [row["total"] for row in cards] == pytest.approx([row["pred_log"] for row in cards], abs=1e-9)
         expected = brute_force.measures([row["price_usd"] for row in cards], [row["pred_log"] for row in cards])
@@ -93,10 +101,14 @@ def test_a_stage_run_again_leaves_the_others_alone(spark, small, odd, tmp_path):
 
 def test_five_rows_without_a_key_are_enough_for_a_study(spark, tmp_path):
     rarities, prices = ["common", "uncommon", "rare", "mythic", "common"], [0.5, 2.0, 15.0, 120.0, 0.2]
-    rows = [(n, rarities[n], n, n, 100 * n, n % 2, *(int(n == colour) for colour in range(5)), prices[n]) for n in range(5)]
+    rows = [
+        (n, rarities[n], n, n, 100 * n, n % 2, *(int(n == colour) for colour in range(5)), prices[n]) for n in range(5)
+    ]
     schema = ", ".join(f"{name} {'string' if name == 'rarity' else 'bigint'}" for name in FEATURES)
     local_frame(spark, rows, f"{schema}, price_usd double").write.parquet(str(tmp_path / "gold.parquet"))
-    measured = by_model(study.train_models(spark, str(tmp_path / "gold.parquet"), str(tmp_path), None, ["baseline"], BRIEF))
+    measured = by_model(
+        study.train_models(spark, str(tmp_path / "gold.parquet"), str(tmp_path), None, ["baseline"], BRIEF)
+    )
     assert [row["n_train"] + row["n_test"] for row in measured.values()] == [5] * 3
     assert load_model(spark, str(tmp_path / "boosted_trees")).spec.classes == ("common", "mythic", "rare", "uncommon")
 
@@ -111,7 +123,9 @@ def test_bad_input_trains_nothing(spark, small, tmp_path):
 
 def test_command_line_from_json_to_scores(spark, small, tmp_path):
     raw, gold, models = (str(tmp_path / name) for name in ("cards.json", "gold.parquet", "models"))
-    (tmp_path / "cards.json").write_text(json.dumps([card(number, f"{number}.50") for number in range(40)] + [card(99, None)]))
+    (tmp_path / "cards.json").write_text(
+        json.dumps([card(number, f"{number}.50") for number in range(40)] + [card(99, None)])
+    )
     assert main(["gold", raw, gold, "--as-of", "2020-01-31"]) == 0
     assert {row["days_since_release"] for row in stored_rows(str(tmp_path), "gold")} == {30}
     assert main(["train", gold, models, "--encoder", small, "--stages", "deep", "--epochs", "1"]) == 0

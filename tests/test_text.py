@@ -49,7 +49,8 @@ def test_words(spark, odd, saved):
         words = saved.words(card["oracle_text"])
         return {"tokens": words, "n_tokens": len(words), "n_domain": sum(word in saved.added for word in words)}
 
-    assert saved.words("{W}: Gain First Strike. Flashfire {R/G}") == ["{w}", "gain", "first strike", "flashfire", "r", "g"]
+    assert saved.words("{W}: Gain First Strike.") == ["{w}", "gain", "first strike"]
+    assert saved.words("Flashfire {R/G}") == ["flashfire", "r", "g"]
     assert_same_rows(text.domain_tokenize(spark, odd), per_card(odd, expected))
 
 
@@ -112,7 +113,10 @@ def test_fixed_length_input(spark, odd, saved):
     def expected(card):
         price = card["price_usd"]
         target = math.log1p(price) if price is not None and price >= 0 else None
-        return fixed_length(saved, card) | {"truncated": len(saved.subwords(card["oracle_text"])) > 126, "target": target}
+        return fixed_length(saved, card) | {
+            "truncated": len(saved.subwords(card["oracle_text"])) > 126,
+            "target": target,
+        }
 
     assert_same_rows(text.encode_fixed_length(spark, odd), per_card(odd, expected))
 
@@ -176,7 +180,7 @@ def test_multimodal_examples_keep_each_card_together(spark, odd, saved, tmp_path
         for row in brute_force.matrix(odd)
     ]
     assert_same_rows(text.multimodal_examples(spark, odd, str(tmp_path)), expected)
-    assert {path.name for path in tmp_path.glob("split=*")} == {"split=train", "split=test"}
+    assert {path.name for path in tmp_path.glob("examples.parquet/split=*")} == {"split=train", "split=test"}
 
 
 def test_text_vectors(spark, odd, saved):
@@ -214,4 +218,5 @@ def test_a_general_vocabulary_learns_the_game_tokens(spark, small, tmp_path):
     assert card.select(before.tokenizer.subwords()["tokens"]).first()[0][:3] == ["{", "w", "}"]
     assert len(set(after.tokenizer.ids)) == len(general) + len(DOMAIN_TOKENS)
     pieces = pa.array([[before.tokenizer.places[piece] for piece in "{w}"]])
-    assert after.table().vectors[after.tokenizer.places["{w}"]] == pytest.approx(before.table().mean(pieces)[0], abs=1e-6)
+    new_vector = after.table().vectors[after.tokenizer.places["{w}"]]
+    assert new_vector == pytest.approx(before.table().mean(pieces)[0], abs=1e-6)

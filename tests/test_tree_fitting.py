@@ -89,7 +89,8 @@ def test_fit_ignores_layout_and_test_rows(spark, points, monkeypatch):
 def test_a_single_row_is_predicted_as_itself(spark):
     x, y = np.ones((1, 3)), np.array([2.5])
     assert predictions(fit_forest(as_rows(spark, x, y), SPEC, ForestConfig(20, 2)), x) == pytest.approx(y)
-    assert predictions(fit_boosted_trees(as_rows(spark, x, y), SPEC, BoostingConfig(5, max_depth=2)), x) == pytest.approx(y)
+    boosted = fit_boosted_trees(as_rows(spark, x, y), SPEC, BoostingConfig(5, max_depth=2))
+    assert predictions(boosted, x) == pytest.approx(y)
 
 
 def test_forest_is_as_accurate_as_mllib(spark, medium):
@@ -97,7 +98,8 @@ def test_forest_is_as_accurate_as_mllib(spark, medium):
     own = predict(only_split(rows, "test"), fit_forest(rows, spec, ForestConfig(trees=30, max_depth=6)))
     assembled = VectorAssembler(inputCols=list(spec.names), outputCol="features").transform(rows)
     forest = RandomForestRegressor(numTrees=30, maxDepth=6, maxBins=256, featureSubsetStrategy="all", seed=1)
-    other = forest.setPredictionCol("pred_log").fit(only_split(assembled, "train")).transform(only_split(assembled, "test"))
+    fitted = forest.setPredictionCol("pred_log").fit(only_split(assembled, "train"))
+    other = fitted.transform(only_split(assembled, "test"))
     assert own.agg(msle()).first()[0] == pytest.approx(other.agg(msle()).first()[0], rel=0.04)
 
 
@@ -106,7 +108,8 @@ def check_held_out_predictions(predicted, medium: str, folder: str, model: str)
     stored, test = brute_force.SavedModels(folder), brute_force.matrix(medium, "test")
     logs = np.array([stored.tree_prediction(model, row["features"]) for row in test])
     assert_same_rows(rows_of(predicted), map(brute_force.prediction_row, test, logs))
-    labels, mean = np.array([row["label"] for row in test]), np.mean([row["label"] for row in brute_force.matrix(medium, "train")])
+    labels = np.array([row["label"] for row in test])
+    mean = np.mean([row["label"] for row in brute_force.matrix(medium, "train")])
     assert np.mean((logs - labels) ** 2) < 0.45 * np.mean((mean - labels) ** 2)
     assert len(stored_rows(folder, "feature_specs")) == 11
     return stored.trees[model], np.mean((logs - labels) ** 2)
@@ -135,6 +138,7 @@ def test_boosted_trees_job(spark, medium, tmp_path):
     trees, error = check_held_out_predictions(predicted, medium, str(tmp_path), "boosted_trees")
     assert len(trees) == 1 + 500 and max(map(depth_of, trees.values())) == 6
     assert max(len({node["feature"] for node in nodes.values()} - {""}) for nodes in trees.values()) == 9
-    assert np.mean([trees[number][0]["cover"] for number in range(1, 501)]) == pytest.approx(0.8 * trees[0][0]["cover"], rel=0.01)
+    sample_sizes = [trees[number][0]["cover"] for number in range(1, 501)]
+    assert np.mean(sample_sizes) == pytest.approx(0.8 * trees[0][0]["cover"], rel=0.01)
     curve = {row["tree_no"]: row["test_rmse_log"] for row in stored_rows(str(tmp_path), "test_error")}
     assert curve.keys() == trees.keys() and curve[500] == pytest.approx(error**0.5)
