@@ -20,10 +20,11 @@ from cardworth.operators.ranking import evenly_spaced
 from cardworth.runtime import checkpoint, concurrently
 from cardworth.tasks import ship_package
 
-MAX_BINS = 256
+# A bin and a feature are each numbered by one byte.
+MAX_BINS = MAX_FEATURES = 256
 
 # A task holds its rows in memory, at about 50 bytes each.
-MIN_TASK_ROWS = 4_096
+MIN_TASK_ROWS = 8_192
 MAX_TASK_ROWS = 4_000_000
 
 
@@ -59,6 +60,8 @@ def bin_rows(train: DataFrame, spec: FeatureSpec) -> BinnedRows | None:
     more than ``MAX_BINS``.
     """
     spark, names = train.sparkSession, spec.names
+    if len(names) > MAX_FEATURES:
+        raise ValueError(f"Trees take at most {MAX_FEATURES} features.")
     ship_package(spark)
     rows = checkpoint(train.select(*names, F.xxhash64("card_id").alias("hash"), "label"))
     values = rows.select(F.posexplode(spec.vector()).alias("slot", "value")).distinct()
@@ -101,5 +104,5 @@ def _to_blocks(df: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], Iterabl
 
 def _partitions_for(rows: int, cores: int) -> int:
     """Few, as each sends whole histograms; but with many rows up to three per core, as their kinds are uneven."""
-    worthwhile = max(min(cores, rows // MIN_TASK_ROWS), min(3 * cores, rows // (8 * MIN_TASK_ROWS)))
+    worthwhile = max(min(cores, rows // MIN_TASK_ROWS), min(3 * cores, rows // (4 * MIN_TASK_ROWS)))
     return max(2, worthwhile, math.ceil(rows / MAX_TASK_ROWS))

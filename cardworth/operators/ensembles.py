@@ -22,7 +22,7 @@ from cardworth.schema import SEED
 _BOOTSTRAP_ODDS = tuple(math.exp(-1) / math.factorial(draws) for draws in range(10))
 
 # Finished trees are applied again in every pass, until this many are worth a new checkpoint.
-_TREES_PER_CHECKPOINT = 80
+_TREES_PER_CHECKPOINT = 128
 
 
 @dataclass(frozen=True)
@@ -116,24 +116,23 @@ def _set_leaves(tree: Sapling, leaves: np.ndarray, finished: dict[int, Sapling],
     tree.leaf_values = config.rate * residual_sums / np.maximum(tree.leaf_rows + config.leaf_penalty, 1)
 
 
-def _salt(random: np.random.Generator) -> np.uint64:
-    """An odd multiplier, which turns the hash of a key into an independent one."""
-    return random.integers(2**64, dtype=np.uint64) | np.uint64(1)
+def _salt(random: np.random.Generator) -> int:
+    """An odd 64-bit multiplier, which turns the hash of a key into an independent one."""
+    return 2 * int(random.integers(2**63)) + 1
 
 
 def _to_tree(sapling: Sapling, weight: float, cuts: tuple[np.ndarray, ...]) -> Tree:
-    """Give the splits their thresholds, from the leaves up, and skip the nodes that were not split."""
-    # Here the root is node 1, and node n has the children 2n and 2n + 1.
-    size = 2 * len(sapling.leaf_values)
-    slot, left, right, cover = (np.full(size, default) for default in (0, LEAF, LEAF, 1))
-    threshold, value, stands_for = np.zeros(size), np.zeros(size), np.arange(size)
-    value[size // 2 :], cover[size // 2 :] = sapling.leaf_values, np.maximum(sapling.leaf_rows, 1)
-    for level in reversed(sapling.levels):
-        nodes, is_split = np.arange(len(level.slots), 2 * len(level.slots)), level.last_left != NO_SPLIT
-        splits, skipped = nodes[is_split], nodes[~is_split]
+    """Give the splits their thresholds and covers, from the leaves up, and skip the nodes that were not split."""
+    tips, (slots, last_left) = sapling.tips, sapling.splits.T
+    all_cuts, first_cut = np.concatenate(cuts), np.cumsum([0, *map(len, cuts)])
+    slot, left, right, cover = (np.full(2 * tips, default) for default in (0, LEAF, LEAF, 1))
+    threshold, value, stands_for = np.zeros(2 * tips), np.zeros(2 * tips), np.arange(2 * tips)
+    value[tips:], cover[tips:] = sapling.leaf_values, np.maximum(sapling.leaf_rows, 1)
+    while tips := tips // 2:
+        level = np.arange(tips, 2 * tips)
+        splits, skipped = level[last_left[level] != NO_SPLIT], level[last_left[level] == NO_SPLIT]
         stands_for[skipped] = stands_for[2 * skipped]
         left[splits], right[splits] = stands_for[2 * splits], stands_for[2 * splits + 1]
         cover[splits] = cover[left[splits]] + cover[right[splits]]
-        slot[splits] = level.slots[is_split]
-        threshold[splits] = [cuts[own][last] for own, last in zip(slot[splits], level.last_left[is_split], strict=True)]
+        slot[splits], threshold[splits] = slots[splits], all_cuts[first_cut[slots[splits]] + last_left[splits]]
     return Tree.of(sapling.number, weight, Nodes(slot, threshold, left, right, value, cover), root=stands_for[1])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cardworth.models.layers import as_type
 from cardworth.models.network import PriceNetwork
 from cardworth.operators.gradients import AdamW
-from cardworth.operators.moments import moments_by
+from cardworth.operators.moments import gather_moments
 from cardworth.tasks import to_matrix
 
 
@@ -37,8 +37,8 @@ def refit_output_layer(
     def last_hidden(texts: pa.Array, scaled: pa.ListArray) -> np.ndarray:
         return scorer.last_hidden(scorer.text.embed(texts) + scorer.statistics_share(to_matrix(scaled)))
 
-    by_split = moments_by(rows, F.col("split") == "test", network.inputs(), last_hidden)
-    train, test = by_split.get(False), by_split.get(True)
+    splits = [F.col("split") == "train", F.col("split") == "test"]
+    train, test = gather_moments(rows, network.inputs(), network.head[-2].units, last_hidden, splits)
     keys = [(network.head[-1].name, "weights"), (network.head[-1].name, "bias")]
     start = as_type({key: network.weights[key] for key in keys}, np.float64)
     optimizer = AdamW.start(start)

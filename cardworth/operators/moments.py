@@ -59,31 +59,33 @@ def pooled(parts: Iterable[Moments]) -> Moments | None:
     return reduce(lambda total, part: part if total is None else total + part, parts, None)
 
 
-def moments_by(
+def gather_moments(
     rows: DataFrame,
-    group: Column,
     columns: Sequence[Column],
+    width: int,
     to_inputs: Callable[..., np.ndarray] = to_matrix,
+    groups: Sequence[Column] = (),
     count: str | None = None,
-) -> dict[int, Moments]:
-    """The moments of labelled rows in each of a few numbered groups, in one pass.
+) -> list[Moments | None]:
+    """The moments of labelled rows under each of a few exclusive conditions, by default of all, in one pass.
 
-    ``to_inputs`` turns batches of ``columns`` into a matrix inside the task, so wide inputs such as
-    text vectors never exist as a column. If rows stand for several, ``count`` names the column that says
-    for how many. Groups without rows are absent.
+    ``to_inputs`` turns batches of ``columns`` into a matrix of that ``width`` inside the task, so wide
+    inputs such as text vectors never exist as a column. If a row stands for several, ``count`` names the
+    column that says for how many. A group without rows has no moments.
     """
 
     def summarise_partition(batches: Iterator[pa.RecordBatch]) -> Iterable[tuple[int, Moments]]:
         totals: dict[int, Moments] = {}
         for batch in batches:
-            groups, counts, labels, *inputs = batch.columns
-            matrix, groups = np.column_stack([to_inputs(*inputs), labels.to_numpy()]), groups.to_numpy()
-            for key in np.unique(groups).tolist():
-                part = Moments.of(matrix[groups == key], counts.to_numpy()[groups == key])
-                totals[key] = totals[key] + part if key in totals else part
+            numbers, counts, labels = (column.to_numpy() for column in batch.columns[:3])
+            matrix = np.column_stack([to_inputs(*batch.columns[3:]), labels])
+            for number in np.unique(numbers).tolist():
+                part = Moments.of(matrix[numbers == number], counts[numbers == number])
+                totals[number] = totals[number] + part if number in totals else part
         return totals.items()
 
-    named = [column.alias(f"input_{place}") for place, column in enumerate(columns)]
-    counts = F.col(count).cast("double") if count else F.lit(1.0)
-    selected = rows.select(group.cast("int").alias("group"), counts.alias("count"), "label", *named)
-    return summarise(selected, summarise_partition, pooled)
+    groups = groups or [F.lit(True)]
+    inputs = [F.array_position(F.array(*groups), True), F.col(count) if count else F.lit(1), F.col("label"), *columns]
+    selected = rows.select(*(column.alias(f"input_{place}") for place, column in enumerate(inputs)))
+    found = summarise(selected, summarise_partition, pooled, max_bytes=8 * len(groups) * (width + 2) ** 2)
+    return [found.get(number) for number in range(1, len(groups) + 1)]

@@ -30,9 +30,10 @@ from cardworth.models.spec import FeatureSpec
 from cardworth.operators.features import only_split
 from cardworth.operators.gradients import AdamW, MiniBatch, loss_gradients
 from cardworth.operators.summaries import summarise
-from cardworth.runtime import checkpoint
+from cardworth.runtime import checkpoint, concurrently
 from cardworth.schema import SEED
 from cardworth.sources.checkpoints import latest_checkpoint, save_checkpoint
+from cardworth.sources.tables import save_model_table
 from cardworth.tasks import apply_model, to_matrix
 
 log = logging.getLogger(__name__)
@@ -87,12 +88,6 @@ class Epoch(NamedTuple):
     mape: float | None
 
 
-HISTORY_SCHEMA = (
-    "epoch int, attempt int, n_train bigint, n_test bigint, "
-    "train_loss double, val_loss double, rmse double, mape double"
-)
-
-
 @dataclass
 class Progress:
     """Everything that is needed to go on training: the scaler, the optimizer, the kept weights and the history."""
@@ -143,9 +138,9 @@ class Progress:
 def train_network(rows: DataFrame, network: PriceNetwork, config: TrainingConfig, folder: str) -> Progress:
     """Train on the train rows, validate on the test rows, and save the network to ``folder``.
 
-    The network is saved whenever an epoch is worth keeping, and the whole state after every epoch.
-    Called again with the same rows, network and settings, training goes on from that state, also
-    if ``config.epochs`` was raised in between.
+    The network is saved whenever an epoch is worth keeping; the ``history`` table and the whole state
+    are saved after every epoch. Called again with the same rows, network and settings, training goes
+    on from that state, also if ``config.epochs`` was raised in between.
     """
     spark = rows.sparkSession
     places = network.encoder.tokenizer.input_places().alias("places")
@@ -160,15 +155,22 @@ def train_network(rows: DataFrame, network: PriceNetwork, config: TrainingConfig
         start = network.weights | (network.encoder.weights if config.tune_encoder else {})
         attempt, progress = 1, Progress(network.spec, AdamW.start(start), start)
 
-    trainer = _Trainer(only_split(examples, "train"), network, config)
-    for epoch in range(len(progress.history) + 1, config.epochs + 1):
-        progress.optimizer = trainer.run_epoch(epoch, progress.optimizer)
-        current = network.with_weights(progress.optimizer.weights)
+    def close_epoch(epoch: int, optimizer: AdamW) -> None:
+        progress.optimizer, current = optimizer, network.with_weights(optimizer.weights)
         result = Epoch(epoch, attempt, *_measure(examples, current))
         log.info("%s: %s", folder, result)
         if progress.record(result, config.keep_best):
             current.save(spark, folder)
+        history = pa.Table.from_pylist([each._asdict() for each in progress.history])
+        save_model_table(spark, folder, "history", history)
         progress.save(spark, checkpoints)
+
+    # An epoch is measured and saved while the next one already trains.
+    trainer, optimizer, closing = _Trainer(only_split(examples, "train"), network, config), progress.optimizer, []
+    for epoch in range(len(progress.history) + 1, config.epochs + 1):
+        optimizer, *_ = concurrently(spark, partial(trainer.run_epoch, epoch, optimizer), *closing)
+        closing = [partial(close_epoch, epoch, optimizer)]
+    concurrently(spark, *closing)
     return progress
 
 
@@ -227,6 +229,7 @@ class _Trainer:
             shards,
             partial(train_shard, batch_size=self.schedule.batch_size),
             combine=partial(reduce, _Share.plus),
+            max_bytes=sum(array.nbytes for part in start.parts() for array in part.values()),
             finish=lambda number, share: (share.steps, share.total / share.rows),
             partitions=self.schedule.shards,
         )

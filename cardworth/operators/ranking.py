@@ -7,7 +7,6 @@ a third of the table is thereby spread over as many tasks as it has slices.
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,14 +33,6 @@ def evenly_spaced(value: str, count: int) -> Column:
     return F.percentile_approx(F.col(value).cast("double"), F.expr(f"array({shares})"))
 
 
-def with_quantile_slice(df: DataFrame, key: str) -> DataFrame:
-    """Add equally filled ``slice`` numbers for a unique numeric key, however its values cluster."""
-    cuts = df.agg(evenly_spaced(key, 2**SLICE_BITS)).first()[0] or [0.0]
-    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
-    sliced = Bucketizer(splits=splits, inputCol=key, outputCol="slice").transform(df)
-    return sliced.withColumn("slice", F.col("slice").cast("bigint"))
-
-
 def with_rows_before(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``rows_before``, the rows that precede a row in its group, and the group's ``total_rows``.
 

@@ -12,7 +12,7 @@ from cardworth.models.encoder import TextEncoder, TokenTable
 from cardworth.models.linear import INTERCEPT, LinearModel
 from cardworth.models.spec import FeatureSpec
 from cardworth.operators.features import only_split
-from cardworth.operators.moments import moments_by, pooled
+from cardworth.operators.moments import gather_moments, pooled
 from cardworth.runtime import local_frame
 from cardworth.tasks import apply_model
 
@@ -21,7 +21,7 @@ ALPHAS = (1, 10, 100, 1_000, 10_000)
 
 def fit_ridge(rows: DataFrame, spec: FeatureSpec, alpha: float = 1.0) -> LinearModel:
     """Fit the label of the train rows on their unscaled features. The intercept is not penalised."""
-    train = pooled(moments_by(only_split(rows, "train"), F.lit(0), [spec.vector()]).values())
+    (train,) = gather_moments(only_split(rows, "train"), [spec.vector()], len(spec.names))
     if train is None:
         return LinearModel(spec, {}, 0)
     weights, intercept = train.ridge(alpha)
@@ -31,10 +31,12 @@ def fit_ridge(rows: DataFrame, spec: FeatureSpec, alpha: float = 1.0) -> LinearM
 
 def cross_validate(rows: DataFrame, spec: FeatureSpec, alphas: Sequence[int] = ALPHAS, folds: int = 5) -> DataFrame:
     """The held-out error of every penalty in every fold, with the best penalty marked ``chosen``."""
-    by_fold = moments_by(rows, fold_number(folds), [spec.vector()])
+    in_fold = [F.col("fold") == fold for fold in range(folds)]
+    folded = rows.withColumn("fold", fold_number(folds))
+    by_fold = gather_moments(folded, [spec.vector()], len(spec.names), groups=in_fold)
     results, errors = [], {alpha: [] for alpha in alphas}
-    for fold in range(folds):
-        train, test = pooled(part for key, part in by_fold.items() if key != fold), by_fold.get(fold)
+    for fold, test in enumerate(by_fold):
+        train = pooled(part for part in by_fold if part and part is not test)
         for alpha in alphas:
             error = test.loss(*train.ridge(alpha)) if train and test else None
             results.append((alpha, fold, train.count if train else 0, test.count if test else 0, error))
@@ -52,7 +54,7 @@ def probe_text(rows: DataFrame, encoder: TextEncoder, alpha: float = 1.0) -> Dat
     """
     table, test = encoder.table(), only_split(rows, "test")
     texts = only_split(rows, "train").groupBy("oracle_text").agg(F.count("*").alias("n"), F.avg("label").alias("label"))
-    train = pooled(moments_by(texts, F.lit(0), [model_text()], table.embed, count="n").values())
+    (train,) = gather_moments(texts, [model_text()], encoder.width, table.embed, count="n")
     if train is None:
         return test.where(F.lit(False)).withColumn("pred_log", F.lit(None).cast("double"))
     token_prices = table.then(*train.ridge(alpha))

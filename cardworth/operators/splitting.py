@@ -3,12 +3,20 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardworth.functions.sampling import TEST_SHARE, shuffle_key, split_hash
 from cardworth.operators.features import only_split
-from cardworth.operators.ranking import hash_slice, rows_at_ranks, share_rank, with_quantile_slice, with_rows_before
+from cardworth.operators.ranking import (
+    SLICE_BITS,
+    evenly_spaced,
+    hash_slice,
+    rows_at_ranks,
+    share_rank,
+    with_rows_before,
+)
 from cardworth.runtime import checkpoint
 from cardworth.schema import SEED
 
@@ -48,3 +56,11 @@ def deal_batches(rows: DataFrame, epochs: Sequence[int], batch_size: int = 32, s
         F.call_function("div", F.col("rows_before"), F.lit(batch_size)).alias("batch_no"),
         (F.col("rows_before") % batch_size).cast("int").alias("seat"),
     )
+
+
+def with_quantile_slice(df: DataFrame, key: str) -> DataFrame:
+    """Add equally filled ``slice`` numbers for a unique numeric key, however its values cluster."""
+    cuts = df.agg(evenly_spaced(key, 2**SLICE_BITS)).first()[0] or [0.0]
+    splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
+    sliced = Bucketizer(splits=splits, inputCol=key, outputCol="slice").transform(df)
+    return sliced.withColumn("slice", F.col("slice").cast("bigint"))

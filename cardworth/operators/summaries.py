@@ -18,23 +18,32 @@ from cardworth.tasks import ship_package
 # No step combines more partial summaries of one key than this, however many tasks made them.
 FAN_IN = 32
 
+# Partial summaries are fetched unmerged only if all of them together are surely smaller than this.
+MAX_FETCH_BYTES = 64 * 2**20
+
 Summary = TypeVar("Summary")
 
+_MAX_FINAL_TASKS = 256
 _PARTIALS = "key bigint, source bigint, summary binary"
 
 
+def _unchanged(key: int, summary: Summary) -> Summary:
+    return summary
+
+
 def summarise(
     df: DataFrame,
     summarise_partition: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[int, Summary]]],
     combine: Callable[[Iterator[Summary]], Summary],
-    finish: Callable[[int, Summary], Any] | None = None,
+    max_bytes: int,
+    finish: Callable[[int, Summary], Any] = _unchanged,
     partitions: int | None = None,
 ) -> dict[int, Any]:
-    """Reduce a table to one summary for each of a fixed, small set of keys.
+    """Reduce a table to one finished summary for each of a fixed set of keys.
 
-    Every partition yields at most one summary per key. Shuffles combine these in a tree, always in
-    partition order, so that floating-point results repeat. If ``finish`` is given, it runs on the
-    executors too and only its results are fetched. Pass the number of ``partitions`` if it is known.
+    Every partition yields at most one summary per key, and at most ``max_bytes`` in all. Shuffles
+    combine these in a tree, always in partition order, so that floating-point results repeat. Pass
+    the number of ``partitions`` if it is known.
     """
     ship_package(df.sparkSession)
     cores = df.sparkSession.sparkContext.defaultParallelism
@@ -45,17 +54,17 @@ def summarise(
 
     partials = df.mapInArrow(start, _PARTIALS)
     width = partitions or partials.rdd.getNumPartitions()
-    if width > FAN_IN and not partitions:
+    if width <= FAN_IN and width * max_bytes <= MAX_FETCH_BYTES:
+        rows = sorted(partials.toArrow().to_pylist(), key=itemgetter("key", "source"))
+        return {key: finish(key, combine(_summaries(group))) for key, group in groupby(rows, itemgetter("key"))}
+    if not partitions:
         # Counting the partitions ran the shuffles of ``df``. Only this same plan can reuse them.
         partials = checkpoint(partials)
     while width > FAN_IN:
         width = math.ceil(width / FAN_IN)
-        partials = _combine_neighbours(partials, max(width, cores), combine, lambda key, summary: summary)
-    if finish:
-        finished = _combine_neighbours(partials, min(partitions or cores, cores), combine, finish)
-        return {row["key"]: pickle.loads(row["summary"]) for row in finished.toArrow().to_pylist()}
-    rows = sorted(partials.toArrow().to_pylist(), key=itemgetter("key", "source"))
-    return {key: combine(_summaries(group)) for key, group in groupby(rows, itemgetter("key"))}
+        partials = _combine_neighbours(partials, max(width, cores), combine, _unchanged)
+    finished = _combine_neighbours(partials, min(cores, _MAX_FINAL_TASKS), combine, finish)
+    return {row["key"]: pickle.loads(row["summary"]) for row in finished.toArrow().to_pylist()}
 
 
 def _combine_neighbours(partials: DataFrame, tasks: int, combine: Callable, finish: Callable) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cardworth.functions.sampling import TEST_SHARE
 from cardworth.models.encoder import TextEncoder
+from cardworth.models.layers import FUSION_HEAD, TEXT_HEAD, TOWER, Layer
 from cardworth.models.linear import LinearModel
 from cardworth.models.network import PriceNetwork
 from cardworth.models.spec import FeatureSpec
@@ -27,8 +28,8 @@ from cardworth.operators.network_training import Progress, TrainingConfig, train
 from cardworth.operators.ridge import fit_ridge
 from cardworth.plans.etl import publish_downloads
 from cardworth.plans.explanation import attributions_in
-from cardworth.runtime import concurrently, fan_out, local_frame
-from cardworth.schema import FEATURES, SEED
+from cardworth.runtime import checkpoint, concurrently, fan_out, local_frame
+from cardworth.schema import FEATURES, SEED, TARGET
 from cardworth.sources.reports import report_rows, write_comparison
 from cardworth.sources.tables import load_gold, table_path, write_table
 
@@ -37,7 +38,10 @@ STAGES = {"baseline": ("ridge", "random_forest", "boosted_trees"), "deep": ("tex
 
 @dataclass(frozen=True)
 class StudyConfig:
-    """The features and the split that all models share, and the settings of each model."""
+    """The features and the split that all models share, and the settings of each model.
+
+    Of a network's layers, the ``units`` and the ``dropout`` may be changed.
+    """
 
     features: tuple[str, ...] = FEATURES
     test_share: float = TEST_SHARE
@@ -47,6 +51,9 @@ class StudyConfig:
     boosting: BoostingConfig = BoostingConfig()
     text: TrainingConfig = TrainingConfig(epochs=3, keep_best=False)
     hybrid: TrainingConfig = TrainingConfig(epochs=10)
+    text_head: tuple[Layer, ...] = TEXT_HEAD
+    tower: tuple[Layer, ...] = TOWER
+    fusion_head: tuple[Layer, ...] = FUSION_HEAD
 
     def for_networks(self, **settings: object) -> Self:
         """The same study with some training settings of both networks changed."""
@@ -89,35 +96,38 @@ def train_baselines(gold: DataFrame, output: str, config: StudyConfig = StudyCon
 def train_text(gold: DataFrame, encoder: TextEncoder, folder: str, config: StudyConfig = StudyConfig()) -> Progress:
     """Train and save the network on rules text alone. It needs no statistics, so it uses every priced card."""
     rows = features.with_label_and_split(gold, config.test_share, config.split_seed)
-    return train_network(rows, PriceNetwork.text_only(encoder, seed=config.text.seed), config.text, folder)
+    network = PriceNetwork.text_only(encoder, config.text_head, config.text.seed)
+    return train_network(rows, network, config.text, folder)
 
 
 def train_hybrid(gold: DataFrame, encoder: TextEncoder, folder: str, config: StudyConfig = StudyConfig()) -> Progress:
     """Train and save the hybrid network, on whichever of the configured features the table has."""
     spec = features.fit_encoder(gold, features.available_features(gold, config.features))
     rows = config.rows(gold, spec)
-    network = PriceNetwork.hybrid(encoder, features.fit_scaler(rows, spec), seed=config.hybrid.seed)
+    spec = features.fit_scaler(rows, spec)
+    network = PriceNetwork.hybrid(encoder, spec, config.tower, config.fusion_head, config.hybrid.seed)
     return train_network(rows, network, config.hybrid, folder)
 
 
 def compare_models(
     gold: DataFrame, output: str, names: Sequence[str], config: StudyConfig = StudyConfig()
 ) -> DataFrame:
-    """Load saved models afresh, measure them on the same test rows, and write ``model_comparison.md``.
+    """Load saved models afresh, measure them on the same test rows, and write a report to ``comparisons``.
 
     ``baseline_msle`` is the error to beat: that of always predicting the mean train label.
     """
     spark = gold.sparkSession
     spec = features.fit_encoder(gold, features.available_features(gold, config.features))
-    rows, train = config.rows(gold.withColumn("card", F.struct("*")), spec), F.col("split") == "train"
+    inputs = [name for name in gold.columns if name in ("card_id", "oracle_text", TARGET, *spec.names)]
+    rows, train = config.rows(gold.withColumn("card", F.struct(*inputs)), spec), F.col("split") == "train"
     train_label, test_label = F.when(train, F.col("label")), F.when(~train, F.col("label"))
     naive_error = F.var_pop(test_label) + (F.avg(test_label) - F.avg(train_label)) ** 2
-    (n_train, baseline_msle), *models = concurrently(
+    (n_train, baseline_msle), cards, *models = concurrently(
         spark,
         rows.agg(F.count_if(train), naive_error).first,
+        partial(checkpoint, rows.where(~train).select("card.*")),
         *(partial(load_model, spark, f"{output}/{name}") for name in names),
     )
-    cards = features.only_split(rows, "test").select("card.*")
     scored = [
         scoring.value_cards(cards, model).withColumn("model", F.lit(name))
         for name, model in zip(names, models, strict=True)
@@ -130,7 +140,7 @@ def compare_models(
         F.lit(baseline_msle).cast("double").alias("baseline_msle"),
     )
     report = report_rows(measured)
-    write_comparison(spark, f"{output}/model_comparison.md", report)
+    write_comparison(spark, f"{output}/comparisons/{'-'.join(names)}.md", report)
     return local_frame(spark, [tuple(row.values()) for row in report], measured.schema.toDDL())
 
 

@@ -10,13 +10,13 @@ from cardworth.models.store import load_model
 from cardworth.operators import ridge, scoring
 from cardworth.operators.features import only_split, training_rows, with_label_and_split
 from cardworth.operators.head_refit import refit_output_layer
-from cardworth.operators.network_training import HISTORY_SCHEMA, Progress
+from cardworth.operators.network_training import Progress
 from cardworth.plans import study
 from cardworth.plans.etl import gold_table
 from cardworth.plans.inputs import all_cards, encoded_rows, gold_rows, held_out_cards
 from cardworth.plans.study import StudyConfig
 from cardworth.runtime import local_frame, work_folder
-from cardworth.schema import VALUATION_DATE
+from cardworth.schema import TABLES, VALUATION_DATE
 from cardworth.sources.tables import read_table, table_path, write_table
 
 
@@ -161,4 +161,4 @@ def _held_out_predictions(spark: SparkSession, data_dir: str, name: str, output:
 
 def _history(spark: SparkSession, progress: Progress) -> DataFrame:
     is_best = (F.col("epoch") == progress.kept_epoch) & F.col("val_loss").isNotNull()
-    return local_frame(spark, progress.history, HISTORY_SCHEMA).withColumn("is_best", is_best)
+    return local_frame(spark, progress.history, TABLES["history"]).withColumn("is_best", is_best)

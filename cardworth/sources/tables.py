@@ -5,12 +5,13 @@ from datetime import UTC, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardworth.runtime import arrow_schema, collect_bounded
 from cardworth.schema import GOLD_COLUMNS, RAW_RECORD, TABLES, ddl
 from cardworth.sources import files
+from cardworth.sources.json_files import JsonFiles
 
 # A saved model is broadcast, so each of its tables must stay within these limits.
 MAX_MODEL_BYTES = 512 * 2**20
@@ -63,7 +64,7 @@ def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
     files.require(spark, path, "catalogue")
     if is_parquet(path):
         return _keyed(spark.read.parquet(path))
-    records = _json_reader(spark, path).schema(f"id string, {RAW_RECORD}").json(path)
+    records = JsonFiles.at(spark, path).read(f"id string, {RAW_RECORD}")
     hashed = F.when(F.col("id").isNotNull(), F.xxhash64("id")).otherwise(F.xxhash64(*records.columns))
     return records.withColumn("card_id", F.coalesce("card_id", hashed)).drop("id")
 
@@ -77,11 +78,11 @@ def load_gold(spark: SparkSession, path: str) -> DataFrame:
     files.require(spark, path, "gold table")
     if is_parquet(path):
         return _keyed(spark.read.parquet(path))
-    reader = _json_reader(spark, path)
-    found = dict(reader.json(path).dtypes) or GOLD_COLUMNS
+    source = JsonFiles.at(spark, path)
+    found = source.inferred_types() or GOLD_COLUMNS
     declared = {name: data_type for name, data_type in GOLD_COLUMNS.items() if name in found}
     others = {name: data_type for name, data_type in found.items() if name not in declared}
-    return _keyed(reader.schema(ddl(declared | others)).json(path))
+    return _keyed(source.read(ddl(declared | others)))
 
 
 def is_parquet(path: str) -> bool:
@@ -89,13 +90,6 @@ def is_parquet(path: str) -> bool:
     return re.search(r"\.parquet(/[^/=]+=[^/]*)*/*$", path) is not None
 
 
-def _json_reader(spark: SparkSession, path: str) -> DataFrameReader:
-    """A reader for whole-file arrays if the input opens with a bracket, else for JSON Lines."""
-    openings = spark.read.text(path).select(F.regexp_extract("value", r"\S", 0).alias("opening"))
-    first = openings.where(F.col("opening") != "").first()
-    return spark.read.options(multiLine=bool(first and first.opening == "["), mode="FAILFAST")
-
-
 def _keyed(df: DataFrame) -> DataFrame:
     return df if "card_id" in df.columns else df.select(F.xxhash64(*df.columns).alias("card_id"), "*")
 

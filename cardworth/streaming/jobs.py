@@ -24,6 +24,7 @@ from cardworth.runtime import checkpoint
 from cardworth.schema import CORE_FIELDS, GOLD_COLUMNS, ddl
 from cardworth.sources.batch_tables import AppendTable, UpsertTable
 from cardworth.sources.downloads import OK, explode_records, log_unusable_files, usable_records
+from cardworth.streaming.repeats import once_per_key
 from cardworth.streaming.runner import StreamConfig, start
 
 _QUOTE_FIELDS = {
@@ -97,7 +98,7 @@ def profile_prices(refreshes: DataFrame, config: StreamConfig, late_after_second
 
 def score_fetches(refreshes: DataFrame, model: PriceModel, as_of: date, config: StreamConfig) -> LiveTable:
     """Append the value of each fetched card by a model of its statistics, or the reason why it has none."""
-    cards = model.spec.encode(derive_fields(refreshes.dropDuplicates(["fetch_id"]), as_of, "fetch_id"))
+    cards = model.spec.encode(derive_fields(once_per_key(refreshes, ["fetch_id"]), as_of, "fetch_id"))
     status = F.when(F.isnull("card_id"), "no_card").otherwise(F.coalesce("problem", F.lit("scored")))
     value = F.when(status == "scored", dollars(model.prediction())).alias("pred_usd")
     return _append(cards.select("fetch_id", "card_id", status.alias("status"), "price_usd", value), config)
@@ -109,7 +110,7 @@ def monitor_errors(log: DataFrame, config: StreamConfig) -> LiveTable:
     midnight = F.col("logged_at").cast("date").cast("timestamp_ntz")
     rows = log.withColumn("hour_start", midnight + F.make_dt_interval(hours=F.hour("logged_at")))
     key, usable = ["hour_start", "run_name", "model", "split"], is_measurable()
-    hours = rows.dropDuplicates(list(LOG_KEY)).groupBy(*key).agg(
+    hours = once_per_key(rows, LOG_KEY).groupBy(*key).agg(
         F.count("*").alias("n_rows"),
         F.count_if(~usable).alias("n_bad"),
         rmse(usable).alias("rmse"),
@@ -138,12 +139,12 @@ def quote_names(requests: DataFrame, cards: DataFrame, model: PriceModel, config
             needed = prices.narrowed_to(batch)
         table.add(str(number), needed.onto(batch, "request_id").withColumn("status", status).select(*_QUOTE_FIELDS))
 
-    writer = requests.dropDuplicates(["request_id"]).writeStream.foreachBatch(answer)
+    writer = once_per_key(requests, ["request_id"]).writeStream.foreachBatch(answer)
     return LiveTable(start(requests.sparkSession, writer, config), table.read)
 
 
 def _distinct_fetches(refreshes: DataFrame) -> DataFrame:
-    return refreshes.where(F.col("card_id").isNotNull()).dropDuplicates(["fetch_id"])
+    return once_per_key(refreshes.where(F.col("card_id").isNotNull()), ["fetch_id"])
 
 
 def _append(rows: DataFrame, config: StreamConfig, *partition_by: str) -> LiveTable:

@@ -30,7 +30,7 @@ def ship_package(spark: SparkSession) -> None:
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             _add_sources(archive, resources.files(__package__), __package__)
-        path = f"{work_folder(spark, 'code')}/{__package__}-sources.zip"
+        path = f"{work_folder(spark, __package__)}.zip"
         files.write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(files.qualified(spark, path))
         _shipped_to.add(spark.sparkContext)

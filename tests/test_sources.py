@@ -19,6 +19,7 @@ from cardworth.runtime import local_frame
 from cardworth.schema import FEATURES, TABLES, VALUATION_DATE
 from cardworth.sources import files, tables
 from cardworth.sources.batch_tables import UpsertTable
+from cardworth.sources.json_files import JsonFiles, Layout
 from cardworth.sources.tables import load_gold, load_model_table, read_table, write_json_table, write_table
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, stored_rows
@@ -30,11 +31,19 @@ FIREBALL = card(
 WALL = card(2, "0.05", name="Wall", mana_cost="{U}", type_line="Creature — Wall", power="0", toughness="4")
 
 
-@pytest.mark.parametrize("layout", ["array", "lines"])
+def as_json(records: list[dict], layout: Layout) -> str:
+    lines = list(map(json.dumps, records))
+    return {
+        Layout.LINES: "\n".join(lines),
+        Layout.ARRAY_OF_LINES: "[\n" + ",\r\n  ".join(lines) + "\n]\n",
+        Layout.FREE_ARRAY: json.dumps(records, indent=2),
+    }[layout]
+
+
+@pytest.mark.parametrize("layout", Layout)
 def test_gold_table_and_data_card_from_json(spark, tmp_path, layout):
-    records = [FIREBALL, WALL, card(3, None)]
-    content = json.dumps(records, indent=2) if layout == "array" else "\n".join(map(json.dumps, records))
-    (tmp_path / "cards.json").write_text(f"\n {content}")
+    (tmp_path / "cards.json").write_text("\n" + as_json([FIREBALL, WALL, card(3, None)], layout))
+    assert JsonFiles.at(spark, str(tmp_path / "cards.json")).layout is layout
     gold = etl.publish_gold(spark, str(tmp_path / "cards.json"), str(tmp_path / "out/gold.parquet"), date(2025, 1, 1))
     columns = "name", "price_usd", "power_num", "toughness_num", "devotion_R", "devotion_U", "is_creature"
     assert sorted(gold.select(*columns).collect()) == [("Fireball", 1.5, 0, 2, 1, 0, 0), ("Wall", 0.05, 0, 4, 0, 1, 1)]
@@ -44,6 +53,18 @@ def test_gold_table_and_data_card_from_json(spark, tmp_path, layout):
     assert "| 11 | price_usd | double | Target Variable |" in data_card
 
 
+def test_one_large_array_is_read_by_several_tasks_but_not_if_it_broke_off(spark, tmp_path):
+    content = as_json([card(number) for number in range(40_000)], Layout.ARRAY_OF_LINES)
+    (tmp_path / "whole.json").write_text(content)
+    records = tables.read_catalogue(spark, str(tmp_path / "whole.json"))
+    assert records.rdd.getNumPartitions() > 1
+    assert tuple(records.agg(F.count("*"), F.count_distinct("card_id")).first()) == (40_000, 40_000)
+    # The closing bracket is left out on purpose.
+    (tmp_path / "cut.json").write_text(content.removesuffix("]\n"))
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        tables.read_catalogue(spark, str(tmp_path / "cut.json")).collect()
+
+
 def test_records_without_a_numeric_key_get_one(spark, tmp_path):
     records = [card(None, id="a-1"), card(None, id="a-2"), card(None, name="No id"), card(7)]
     (tmp_path / "cards.json").write_text(json.dumps(records))

@@ -69,7 +69,7 @@ def test_stored_attributions_add_up_to_the_saved_models_predictions(spark, odd,
         assert [row["total"] for row in cards] == pytest.approx([row["pred_log"] for row in cards], abs=1e-9)
         expected = brute_force.measures([row["price_usd"] for row in cards], [row["pred_log"] for row in cards])
         assert {key: measured[name][key] for key in expected} == pytest.approx(expected)
-    assert "| random_forest |" in (tmp_path / "model_comparison.md").read_text()
+    assert "| random_forest |" in (tmp_path / "comparisons/ridge-random_forest-boosted_trees.md").read_text()
 
 
 def test_single_baseline(spark, medium):
