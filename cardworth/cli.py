@@ -62,7 +62,8 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("output", help=writes)
         return added
 
-    catalogue, downloads = "raw cards as JSON or .parquet", "a folder of JSON files, or a .parquet landing table"
+    catalogue = "raw cards as JSON or .parquet"
+    downloads = "a folder of JSON files, or a .parquet landing table"
     gold = command("gold", "clean one catalogue into a gold table", catalogue, "the gold table, ending in .parquet")
     ingest = command("ingest", "publish a gold table per type of download", downloads, "a folder")
     train = command("train", "train, save, explain and compare models", "a gold table", "the models folder")

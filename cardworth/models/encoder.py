@@ -22,7 +22,10 @@ TOKEN_VECTORS = ("tokens", "vectors")
 
 def token_shares(texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """The tokens that some texts use, and a matrix of the share that each has in each text."""
-    used, columns = np.unique(texts.flatten().to_numpy(), return_inverse=True)
+    places = texts.flatten().to_numpy()
+    is_used = np.bincount(places) > 0
+    used = np.flatnonzero(is_used)
+    columns = (is_used.cumsum() - 1)[places]
     lengths = np.diff(texts.offsets.to_numpy())
     cells = np.repeat(np.arange(len(texts)) * len(used), lengths) + columns
     counts = np.bincount(cells, minlength=len(texts) * len(used)).reshape(len(texts), -1)

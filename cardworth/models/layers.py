@@ -90,7 +90,8 @@ def forward(layers: Sequence[Layer], weights: Weights, values: np.ndarray) -> np
 
 def load_layers(spark: SparkSession, folder: str) -> Weights:
     """Read the ``net_layers`` table of a model folder."""
-    table, weights = load_model_table(spark, folder, "net_layers").sort_by("unit_no"), {}
+    table = load_model_table(spark, folder, "net_layers").sort_by("unit_no")
+    weights = {}
     for name in pc.unique(table["layer"]).to_pylist():
         units = table.filter(pc.equal(table["layer"], name))
         weights[name, "weights"] = to_matrix(units["weights"].combine_chunks())

@@ -45,7 +45,9 @@ class Tokenizer:
     """
 
     def __init__(self, tokens: Sequence[str], ids: Sequence[int], added: Sequence[str]):
-        self.tokens, self.ids, self.added = list(tokens), np.asarray(ids, np.int64), list(added)
+        self.tokens = list(tokens)
+        self.ids = np.asarray(ids, np.int64)
+        self.added = list(added)
         self.places = {token: place for place, token in enumerate(self.tokens)}
         longest_first = "|".join(map(re.escape, sorted(self.added, key=len, reverse=True)))
         self._added_token = re.compile(f"({longest_first or '(?!)'})")

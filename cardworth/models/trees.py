@@ -86,7 +86,8 @@ class Tree:
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The weighted value of the leaf that each row reaches."""
-        values, row_starts = features.ravel(), np.arange(len(features)) * features.shape[1]
+        values = features.ravel()
+        row_starts = np.arange(len(features)) * features.shape[1]
         node = np.zeros(len(features), np.intp)
         for _ in range(self.depth[-1]):
             node = self.left[node] + (values[row_starts + self.slot[node]] > self.threshold[node])

@@ -47,6 +47,7 @@ class BinnedRows:
     cuts: tuple[np.ndarray, ...]
     count: int
     mean_label: float
+    label_range: tuple[float, float]
 
     def updated(self, change: Callable[[Block], Block]) -> Self:
         """A new checkpoint with every block changed."""
@@ -65,9 +66,11 @@ def bin_rows(train: DataFrame, spec: FeatureSpec) -> BinnedRows | None:
     ship_package(spark)
     rows = checkpoint(train.select(*names, F.xxhash64("card_id").alias("hash"), "label"))
     values = rows.select(F.posexplode(spec.vector()).alias("slot", "value")).distinct()
-    (count, mean_label), marks = concurrently(
+    # A decimal mean does not depend on the order of the rows.
+    mean = F.avg(F.col("label").cast("decimal(18, 9)")).cast("double")
+    (count, mean_label, *label_range), marks = concurrently(
         spark,
-        rows.agg(F.count("*"), F.avg(F.col("label").cast("decimal(18, 9)")).cast("double")).first,
+        rows.agg(F.count("*"), mean, F.min("label"), F.max("label")).first,
         values.groupBy("slot").agg(evenly_spaced("value", MAX_BINS)).collect,
     )
     if not count:
@@ -78,8 +81,10 @@ def bin_rows(train: DataFrame, spec: FeatureSpec) -> BinnedRows | None:
     def to_block(batch: pa.RecordBatch) -> Block:
         bins = np.array([np.searchsorted(cuts[name], batch[name].to_numpy()) for name in names], np.uint8)
         is_new = np.append(True, np.diff(bins).any(axis=0))
-        kinds, fitted = is_new.cumsum() - 1, np.full(is_new.sum(), mean_label)
-        hashes, labels = batch["hash"].to_numpy().view(np.uint64), batch["label"].to_numpy()
+        kinds = is_new.cumsum() - 1
+        fitted = np.full(is_new.sum(), mean_label)
+        hashes = batch["hash"].to_numpy().view(np.uint64)
+        labels = batch["label"].to_numpy()
         return Block(bins.compress(is_new, axis=1), fitted, kinds, hashes, labels)
 
     # The hash comes last in the order, so that ranges can cut through a hot kind.
@@ -87,7 +92,7 @@ def bin_rows(train: DataFrame, spec: FeatureSpec) -> BinnedRows | None:
     partitions = _partitions_for(count, spark.sparkContext.defaultParallelism)
     ordered = rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order[:-1])
     blocks = _to_blocks(ordered, lambda batches: map(to_block, batches))
-    return BinnedRows(blocks, partitions, tuple(cuts.values()), count, mean_label)
+    return BinnedRows(blocks, partitions, tuple(cuts.values()), count, mean_label, tuple(label_range))
 
 
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:

@@ -66,7 +66,8 @@ def fit_forest(rows: DataFrame, spec: FeatureSpec, config: ForestConfig = Forest
     for number, leaves in grow(binned, saplings, rules).items():
         tree = saplings[number]
         tree.leaf_rows = leaves[:, 0].imag
-        tree.leaf_values = binned.mean_label + leaves[:, 0].real / np.maximum(tree.leaf_rows, 1)
+        means = binned.mean_label + leaves[:, 0].real / np.maximum(tree.leaf_rows, 1)
+        tree.leaf_values = means.clip(*binned.label_range)
     trees = tuple(_to_tree(tree, 1 / config.trees, binned.cuts) for tree in saplings)
     return TreeEnsemble("random_forest", spec, trees)
 
@@ -81,13 +82,18 @@ def fit_boosted_trees(rows: DataFrame, spec: FeatureSpec, config: BoostingConfig
     if binned is None:
         return TreeEnsemble("boosted_trees", spec, ())
     rules = GrowthRules(config.max_depth, (1 - config.row_share, config.row_share), config.leaf_penalty)
-    waiting, growing, finished, stored = _plan_rounds(len(spec.names), config), [], {}, 0
+    waiting = _plan_rounds(len(spec.names), config)
+    growing = []
+    finished = {}
+    stored = 0
     while waiting or growing:
         if waiting and (config.rounds_per_pass or not growing):
             growing += waiting.pop(0)
         recent = list(finished.values())[stored:]
         if len(recent) >= _TREES_PER_CHECKPOINT:
-            binned, stored, recent = binned.updated(partial(add_trees, finished=recent)), len(finished), []
+            binned = binned.updated(partial(add_trees, finished=recent))
+            stored = len(finished)
+            recent = []
         measured = grow(binned, growing, rules, recent)
         for tree in growing:
             if tree.number in measured:
@@ -100,8 +106,10 @@ def fit_boosted_trees(rows: DataFrame, spec: FeatureSpec, config: BoostingConfig
 
 def _plan_rounds(features: int, config: BoostingConfig) -> list[list[Sapling]]:
     """All rounds with their samples, in the groups that start together."""
-    random, size = np.random.default_rng(config.seed), max(config.rounds_per_pass, 1)
-    sampled, saplings = max(1, round(features * config.feature_share)), []
+    random = np.random.default_rng(config.seed)
+    size = max(config.rounds_per_pass, 1)
+    sampled = max(1, round(features * config.feature_share))
+    saplings = []
     for number in range(1, config.rounds + 1):
         slots = sorted(random.permutation(features)[:sampled].tolist())
         saplings.append(Sapling(number, _salt(random), slots, follows=range(number - (number - 1) % size, number)))
@@ -124,15 +132,22 @@ def _salt(random: np.random.Generator) -> int:
 def _to_tree(sapling: Sapling, weight: float, cuts: tuple[np.ndarray, ...]) -> Tree:
     """Give the splits their thresholds and covers, from the leaves up, and skip the nodes that were not split."""
     tips, (slots, last_left) = sapling.tips, sapling.splits.T
-    all_cuts, first_cut = np.concatenate(cuts), np.cumsum([0, *map(len, cuts)])
+    all_cuts = np.concatenate(cuts)
+    first_cut = np.cumsum([0, *map(len, cuts)])
     slot, left, right, cover = (np.full(2 * tips, default) for default in (0, LEAF, LEAF, 1))
-    threshold, value, stands_for = np.zeros(2 * tips), np.zeros(2 * tips), np.arange(2 * tips)
-    value[tips:], cover[tips:] = sapling.leaf_values, np.maximum(sapling.leaf_rows, 1)
+    threshold = np.zeros(2 * tips)
+    value = np.zeros(2 * tips)
+    stands_for = np.arange(2 * tips)
+    value[tips:] = sapling.leaf_values
+    cover[tips:] = np.maximum(sapling.leaf_rows, 1)
     while tips := tips // 2:
         level = np.arange(tips, 2 * tips)
-        splits, skipped = level[last_left[level] != NO_SPLIT], level[last_left[level] == NO_SPLIT]
+        splits = level[last_left[level] != NO_SPLIT]
+        skipped = level[last_left[level] == NO_SPLIT]
         stands_for[skipped] = stands_for[2 * skipped]
-        left[splits], right[splits] = stands_for[2 * splits], stands_for[2 * splits + 1]
+        left[splits] = stands_for[2 * splits]
+        right[splits] = stands_for[2 * splits + 1]
         cover[splits] = cover[left[splits]] + cover[right[splits]]
-        slot[splits], threshold[splits] = slots[splits], all_cuts[first_cut[slots[splits]] + last_left[splits]]
+        slot[splits] = slots[splits]
+        threshold[splits] = all_cuts[first_cut[slots[splits]] + last_left[splits]]
     return Tree.of(sapling.number, weight, Nodes(slot, threshold, left, right, value, cover), root=stands_for[1])

@@ -53,7 +53,8 @@ def band_errors(log: DataFrame, bands: tuple[Band, ...] = PRICE_BANDS) -> DataFr
 
 def learning_curves(log: DataFrame) -> DataFrame:
     """Train and validation loss, and the dollar errors on the test rows, for every epoch of every network."""
-    train, test = F.col("split") == "train", F.col("split") == "test"
+    train = F.col("split") == "train"
+    test = F.col("split") == "test"
     epochs = usable_rows(log).where((F.col("epoch") >= 1) & (train | test)).groupBy(*RUN_MODEL, "epoch")
     return epochs.agg(
         F.count_if(train).alias("n_train"),

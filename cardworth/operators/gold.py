@@ -57,7 +57,8 @@ def dropped_records(records: DataFrame) -> DataFrame:
 
 def cleaning_issues(records: DataFrame) -> DataFrame:
     """One row per card and value that cleaning drops the card for, replaces or cannot read."""
-    price_text, no_text = F.col("prices.usd"), F.lit(None).cast("string")
+    price_text = F.col("prices.usd")
+    no_text = F.lit(None).cast("string")
 
     def unreadable(text: Column, parsed: Column) -> tuple[Column, Column]:
         return text.isNotNull() & parsed.isNull(), text

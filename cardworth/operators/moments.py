@@ -31,7 +31,8 @@ class Moments:
 
     def __add__(self, other: Self) -> Self:
         """Pool two sets of rows without cancellation (Chan, Golub and LeVeque, 1979)."""
-        count, shift = self.count + other.count, other.mean - self.mean
+        count = self.count + other.count
+        shift = other.mean - self.mean
         between = np.outer(shift, shift) * (self.count * other.count / count)
         return Moments(count, self.mean + shift * (other.count / count), self.scatter + other.scatter + between)
 

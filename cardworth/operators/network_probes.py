@@ -86,10 +86,13 @@ def _worths(scorer: Scorer, kept: np.ndarray, text: np.ndarray, scaled: np.ndarr
 
 
 def _leave_tokens_out(scorer: Scorer, texts: pa.Array, scaled: pa.ListArray) -> pa.ListArray:
-    tokenizer, vectors = scorer.text.tokenizer, scorer.text.vectors
+    tokenizer = scorer.text.tokenizer
+    vectors = scorer.text.vectors
     places = tokenizer.model_input(texts)
     offsets = places.offsets.to_numpy()
-    lengths, text, statistics = np.diff(offsets), scorer.text.mean(places), scorer.statistics_share(to_matrix(scaled))
+    lengths = np.diff(offsets)
+    text = scorer.text.mean(places)
+    statistics = scorer.statistics_share(to_matrix(scaled))
 
     occurrences = np.repeat(np.arange(len(places)) * len(vectors), lengths) + places.values.to_numpy()
     distinct, uses = np.unique(np.delete(occurrences, np.append(offsets[:-1], offsets[1:] - 1)), return_counts=True)
@@ -110,20 +113,24 @@ def _estimate_shapley(
     scorer: Scorer, texts: pa.Array, scaled: pa.ListArray, pairs: int, tolerance: float
 ) -> np.ndarray:
     """Per card: the worth of no input, the worth of all, and then each input's value."""
-    places, scaled = scorer.text.tokenizer.model_input(texts), to_matrix(scaled)
+    places = scorer.text.tokenizer.model_input(texts)
+    scaled = to_matrix(scaled)
     text = scorer.text.mean(places)
     present = np.column_stack([scaled != 0, np.diff(places.offsets.to_numpy()) > 2])
     result = np.zeros((len(present), 2 + present.shape[1]))
     patterns, pattern_of = np.unique(present, axis=0, return_inverse=True)
     for number, pattern in enumerate(patterns):
-        rows, players, budget = np.flatnonzero(pattern_of == number), np.flatnonzero(pattern), pairs
+        rows = np.flatnonzero(pattern_of == number)
+        players = np.flatnonzero(pattern)
+        budget = pairs
         while len(rows):
             coalitions, to_values, to_errors = _regression(len(players), budget)
             kept = np.zeros((len(coalitions), len(pattern)), bool)
             kept[:, players] = coalitions
             worths = _worths(scorer, kept, text[rows], scaled[rows]).astype(np.float64)
             worths, complements = np.hsplit(worths, 2)
-            result[rows, 0], result[rows, 1] = complements[:, 0], worths[:, 0]
+            result[rows, 0] = complements[:, 0]
+            result[rows, 1] = worths[:, 0]
             result[np.ix_(rows, 2 + players)] = (worths - complements) @ to_values.T
             standard_errors = np.linalg.norm((worths - complements) @ to_errors.T, axis=1)
             rows, budget = rows[standard_errors > tolerance], 2 * budget
@@ -140,7 +147,8 @@ def _regression(players: int, pairs: int) -> tuple[np.ndarray, np.ndarray, np.nd
     subsets = (np.arange(2**players)[:, None] >> np.arange(players) & 1).astype(bool)
     if players < 2:
         return subsets[[-1, 0]], np.ones((players, 1)), np.zeros((0, 1))
-    random, sizes = np.random.default_rng(SEED), range(1, players // 2 + 1)
+    random = np.random.default_rng(SEED)
+    sizes = range(1, players // 2 + 1)
     masses = [(0.5 if 2 * size == players else 1) / (size * (players - size)) for size in sizes]
     chosen, weights, unsampled = [subsets[-1]], [], []
     for size, mass in zip(sizes, masses, strict=True):
@@ -154,7 +162,8 @@ def _regression(players: int, pairs: int) -> tuple[np.ndarray, np.ndarray, np.nd
     chosen = np.array(chosen)
     # The values are an equal share of the total plus deviations that sum to zero.
     membership = chosen[1:].mean(axis=1, keepdims=True)
-    design, targets = 2 * (chosen[1:] - membership), np.hstack([1 - 2 * membership, np.eye(len(weights))])
+    design = 2 * (chosen[1:] - membership)
+    targets = np.hstack([1 - 2 * membership, np.eye(len(weights))])
     weighted = design.T * weights
     solve = np.linalg.solve(weighted @ design + 1, weighted)
     influence = np.sqrt(np.mean(solve**2, axis=0) * unsampled)

@@ -69,7 +69,8 @@ class Schedule(NamedTuple):
     @classmethod
     def of(cls, rows: int, config: TrainingConfig) -> Self:
         """Shards and their size both grow with the root of the rows, so more data also means more steps."""
-        shards, batch_size = 2 ** max(1, round(math.log2(max(rows, 1) / 512) / 2)), config.batch_size
+        shards = 2 ** max(1, round(math.log2(max(rows, 1) / 512) / 2))
+        batch_size = config.batch_size
         while batch_size * 2 <= min(config.max_batch_size, rows / shards / 64):
             batch_size *= 2
         return cls(shards, batch_size, math.ceil(rows / (shards * batch_size * config.max_local_steps)))
@@ -131,7 +132,8 @@ class Progress:
         best = self.history[self.kept_epoch - 1].val_loss if keep_best and self.history else None
         self.history.append(result)
         if best is None or result.val_loss < best:
-            self.kept_weights, self.kept_epoch = self.optimizer.weights, result.epoch
+            self.kept_weights = self.optimizer.weights
+            self.kept_epoch = result.epoch
         return self.kept_epoch == result.epoch
 
 
@@ -149,14 +151,17 @@ def train_network(rows: DataFrame, network: PriceNetwork, config: TrainingConfig
 
     checkpoints = f"{folder}/checkpoints/{_fingerprint(examples, network, config)}"
     if progress := Progress.resume(spark, checkpoints, config.epochs):
-        attempt, network = progress.history[-1].attempt + 1, replace(network, spec=progress.spec)
+        attempt = progress.history[-1].attempt + 1
+        network = replace(network, spec=progress.spec)
         network.with_weights(progress.kept_weights).save(spark, folder)
     else:
         start = network.weights | (network.encoder.weights if config.tune_encoder else {})
-        attempt, progress = 1, Progress(network.spec, AdamW.start(start), start)
+        attempt = 1
+        progress = Progress(network.spec, AdamW.start(start), start)
 
     def close_epoch(epoch: int, optimizer: AdamW) -> None:
-        progress.optimizer, current = optimizer, network.with_weights(optimizer.weights)
+        progress.optimizer = optimizer
+        current = network.with_weights(optimizer.weights)
         result = Epoch(epoch, attempt, *_measure(examples, current))
         log.info("%s: %s", folder, result)
         if progress.record(result, config.keep_best):
@@ -166,7 +171,9 @@ def train_network(rows: DataFrame, network: PriceNetwork, config: TrainingConfig
         progress.save(spark, checkpoints)
 
     # An epoch is measured and saved while the next one already trains.
-    trainer, optimizer, closing = _Trainer(only_split(examples, "train"), network, config), progress.optimizer, []
+    trainer = _Trainer(only_split(examples, "train"), network, config)
+    optimizer = progress.optimizer
+    closing = []
     for epoch in range(len(progress.history) + 1, config.epochs + 1):
         optimizer, *_ = concurrently(spark, partial(trainer.run_epoch, epoch, optimizer), *closing)
         closing = [partial(close_epoch, epoch, optimizer)]
@@ -189,7 +196,9 @@ class _Trainer:
     """Runs epochs over the tokenized train rows."""
 
     def __init__(self, train: DataFrame, network: PriceNetwork, config: TrainingConfig):
-        self.train, self.network, self.config = train, network, config
+        self.train = train
+        self.network = network
+        self.config = config
         self.context = train.sparkSession.sparkContext
         self.schedule = Schedule.of(train.count(), config)
         frozen_text = None if config.tune_encoder else network.encoder.table().as_type(np.float32)
@@ -212,8 +221,12 @@ class _Trainer:
 
     def _train_shards(self, shards: DataFrame, start: AdamW) -> AdamW:
         """Train every shard from ``start``, and average their weights and moments."""
-        tower, head, config, frozen_text = self.network.tower, self.network.head, self.config, self.frozen_text
-        keys, shared = list(start.weights), self.context.broadcast(start)
+        tower = self.network.tower
+        head = self.network.head
+        config = self.config
+        frozen_text = self.frozen_text
+        keys = list(start.weights)
+        shared = self.context.broadcast(start)
 
         def train_shard(batches: Iterator[pa.RecordBatch], batch_size: int) -> Iterator[tuple[int, _Share]]:
             optimizer, rows = shared.value.copy(), 0
@@ -244,7 +257,8 @@ class _Trainer:
 def _mini_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[MiniBatch]:
     """Cut into nearly equal batches of at most ``size``, as a tiny last one would upset normalisation."""
     for batch in batches:
-        scaled, labels = to_matrix(batch["scaled"]), batch["label"].to_numpy()
+        scaled = to_matrix(batch["scaled"])
+        labels = batch["label"].to_numpy()
         edges = np.linspace(0, len(batch), math.ceil(len(batch) / size) + 1).round().astype(int).tolist()
         for rows in map(slice, edges, edges[1:]):
             yield MiniBatch(batch["places"][rows], scaled[rows], labels[rows])
@@ -253,7 +267,8 @@ def _mini_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[Mini
 def _measure(examples: DataFrame, network: PriceNetwork) -> Row:
     inputs = F.col("places"), network.scaled_inputs()
     prediction = apply_model(network.scorer(np.float32), Scorer.predict_tokenized, "float", *inputs)
-    train, test = F.col("split") == "train", F.col("split") == "test"
+    train = F.col("split") == "train"
+    test = F.col("split") == "test"
     scored = examples.withColumn("pred_log", prediction.cast("double"))
     return scored.agg(F.count_if(train), F.count_if(test), msle(train), msle(test), rmse(test), mape(test)).first()
 

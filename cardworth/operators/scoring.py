@@ -72,9 +72,12 @@ def boosting_curve(rows: DataFrame, ensemble: TreeEnsemble) -> DataFrame:
 
     def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features, errors, sums = to_matrix(batch["features"]), -batch["label"].to_numpy(), []
+            features = to_matrix(batch["features"])
+            errors = -batch["label"].to_numpy()
+            sums = []
             is_test = batch["is_test"].to_numpy(zero_copy_only=False)
-            n_test, sides = int(is_test.sum()), np.array([is_test, ~is_test], float)
+            n_test = int(is_test.sum())
+            sides = np.array([is_test, ~is_test], float)
             for tree in shared.value:
                 errors += tree.predict(features)
                 sums.append((tree.number, n_test, len(batch) - n_test, *(sides @ errors**2)))

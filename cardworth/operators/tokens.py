@@ -41,7 +41,8 @@ def with_fixed_length_input(cards: DataFrame, tokenizer: Tokenizer, length: int
     """Add ``input_ids`` between markers and padded to ``length``, ``attention_mask`` and ``truncated``."""
     room = length - 2
     used = F.least(F.size("token_ids"), F.lit(room))
-    start, end = F.array(tokenizer.id_of(START)), F.array(tokenizer.id_of(END))
+    start = F.array(tokenizer.id_of(START))
+    end = F.array(tokenizer.id_of(END))
     padding = F.array_repeat(tokenizer.id_of(PAD), room - used)
     encoded = {
         "input_ids": F.concat(start, F.slice("token_ids", 1, room), end, padding),
@@ -57,7 +58,9 @@ def length_report(cards: DataFrame, tokenizer: Tokenizer, length: int = MAX_LENG
     unknown = F.size("ids") - F.size(F.array_remove("ids", tokenizer.id_of(UNKNOWN)))
     by_length = tokenized.groupBy("set_name", F.size("ids").alias("tokens"))
     by_length = checkpoint(by_length.agg(F.count("*").alias("weight"), F.sum(unknown).alias("n_unknown")))
-    tokens, cards_with, lost = F.col("tokens"), F.col("weight"), F.greatest(F.col("tokens") - (length - 2), F.lit(0))
+    tokens = F.col("tokens")
+    cards_with = F.col("weight")
+    lost = F.greatest(F.col("tokens") - (length - 2), F.lit(0))
     sets = by_length.groupBy("set_name").agg(
         F.sum(cards_with).alias("n_cards"),
         F.sum(cards_with * (tokens == 0).cast("int")).alias("n_empty"),

@@ -125,7 +125,8 @@ def cleaning_audit(spark: SparkSession, data_dir: str, output: str | None = None
 
 def table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the gold table as Parquet and as JSON, and load the model columns from each."""
-    gold, folder = gold_rows(spark, data_dir), work_folder(spark, "export")
+    gold = gold_rows(spark, data_dir)
+    folder = work_folder(spark, "export")
     paths = {"parquet": f"{folder}/gold.parquet", "json": f"{folder}/gold.json"}
     concurrently(spark, lambda: write_table(gold, paths["parquet"]), lambda: write_json_table(gold, paths["json"]))
     parquet, json = (

@@ -51,7 +51,8 @@ def epoch_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_inputs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The inputs of the saved models for every card that they can take; the others go to a side table."""
-    cards, spec = all_cards(spark, data_dir), FeatureSpec.load(spark, data_dir)
+    cards = all_cards(spark, data_dir)
+    spec = FeatureSpec.load(spark, data_dir)
     refused = spec.encode(cards.withColumn("card", F.struct("*"))).where(F.col("problem").isNotNull())
     side_table = table_path(output or work_folder(spark, "scoring"), "unscorable_cards")
     write_table(refused.select("card.*", F.col("problem").alias("reason")), side_table)

@@ -84,7 +84,8 @@ def train_baseline(
 def train_baselines(gold: DataFrame, output: str, config: StudyConfig = StudyConfig()) -> None:
     """Fit and save the three baseline models side by side, and store their held-out attributions."""
     spec = features.fit_encoder(gold, config.features)
-    rows, store = config.rows(gold, spec), attributions_in(gold.sparkSession, output)
+    rows = config.rows(gold, spec)
+    store = attributions_in(gold.sparkSession, output)
 
     def train_and_explain(name: str) -> None:
         model = train_baseline(name, rows, spec, f"{output}/{name}", config)
@@ -119,8 +120,10 @@ def compare_models(
     spark = gold.sparkSession
     spec = features.fit_encoder(gold, features.available_features(gold, config.features))
     inputs = [name for name in gold.columns if name in ("card_id", "oracle_text", TARGET, *spec.names)]
-    rows, train = config.rows(gold.withColumn("card", F.struct(*inputs)), spec), F.col("split") == "train"
-    train_label, test_label = F.when(train, F.col("label")), F.when(~train, F.col("label"))
+    rows = config.rows(gold.withColumn("card", F.struct(*inputs)), spec)
+    train = F.col("split") == "train"
+    train_label = F.when(train, F.col("label"))
+    test_label = F.when(~train, F.col("label"))
     naive_error = F.var_pop(test_label) + (F.avg(test_label) - F.avg(train_label)) ** 2
     (n_train, baseline_msle), cards, *models = concurrently(
         spark,
@@ -157,7 +160,8 @@ def train_stages(
     """
     if unknown := sorted(set(stages) - set(STAGES)):
         raise ValueError(f"Unknown stages {unknown}; choose from {list(STAGES)}.")
-    spark, needs_encoder = gold.sparkSession, set(stages) != {"baseline"}
+    spark = gold.sparkSession
+    needs_encoder = set(stages) != {"baseline"}
     if needs_encoder and not encoder_dir:
         raise ValueError("The stages 'deep' and 'hybrid' need the folder of a pretrained encoder.")
     features.require_features(gold, config.features if "baseline" in stages else ())
@@ -188,7 +192,8 @@ def train_models(
 
 def train_single_baseline(spark: SparkSession, gold_path: str, output: str, rounds: int = 1_000) -> DataFrame:
     """Fit one long boosted model, save it as ``boosted_trees`` in the output folder, and measure it."""
-    gold, config = fan_out(load_gold(spark, gold_path)), StudyConfig(boosting=BoostingConfig(rounds))
+    gold = fan_out(load_gold(spark, gold_path))
+    config = StudyConfig(boosting=BoostingConfig(rounds))
     spec = features.fit_encoder(gold, config.features)
     model = train_baseline("boosted_trees", config.rows(gold, spec), spec, f"{output}/boosted_trees", config)
     return compare_models(gold, output, ["boosted_trees"], config).select(

@@ -82,7 +82,8 @@ def comparative_study(spark: SparkSession, data_dir: str, output: str | None = N
 
 def text_regressor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save the text-only network for three epochs, and return its held-out predictions."""
-    output, gold = output or work_folder(spark, "text"), gold_rows(spark, data_dir, spread=True)
+    output = output or work_folder(spark, "text")
+    gold = gold_rows(spark, data_dir, spread=True)
     study.train_text(gold, TextEncoder.load(spark, data_dir), output)
     return scoring.predict(only_split(with_label_and_split(gold), "test"), PriceNetwork.load(spark, output))
 
@@ -98,7 +99,8 @@ def hybrid_regressor(spark: SparkSession, data_dir: str, output: str | None = No
 
 def hybrid_training_resume(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train the hybrid in two sittings of five epochs, the second from the saved files, and return its history."""
-    output, gold = output or work_folder(spark, "hybrid"), gold_rows(spark, data_dir, spread=True)
+    output = output or work_folder(spark, "hybrid")
+    gold = gold_rows(spark, data_dir, spread=True)
     study.train_hybrid(gold, TextEncoder.load(spark, data_dir), output, StudyConfig().for_networks(epochs=5))
     progress = study.train_hybrid(gold, TextEncoder.load(spark, output), output, StudyConfig().for_networks(epochs=10))
     return _history(spark, progress).drop("rmse", "mape")
@@ -109,7 +111,8 @@ def encoder_fine_tune(spark: SparkSession, data_dir: str, output: str | None = N
 
     Each ``stage`` saves its encoder with the tokenizer, in the form that the embedding jobs load.
     """
-    output, gold = output or work_folder(spark, "fine-tuned"), gold_rows(spark, data_dir, spread=True)
+    output = output or work_folder(spark, "fine-tuned")
+    gold = gold_rows(spark, data_dir, spread=True)
     config = StudyConfig().for_networks(epochs=3, rate=5e-4, tune_encoder=True, keep_best=True)
     alone = study.train_text(gold, TextEncoder.load(spark, data_dir), f"{output}/text", config)
     fused = study.train_hybrid(gold, TextEncoder.load(spark, f"{output}/text"), f"{output}/hybrid", config)
@@ -122,7 +125,8 @@ def encoder_fine_tune(spark: SparkSession, data_dir: str, output: str | None = N
 
 def hybrid_head_refit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Adapt the saved hybrid's output layer to current prices, saving it whenever validation improves."""
-    output, saved = output or work_folder(spark, "refitted"), PriceNetwork.load(spark, data_dir)
+    output = output or work_folder(spark, "refitted")
+    saved = PriceNetwork.load(spark, data_dir)
     rows = training_rows(gold_rows(spark, data_dir, spread=True), saved.spec)
     history, best = [], float("inf")
     for result, network in refit_output_layer(rows, saved):
@@ -135,14 +139,16 @@ def hybrid_head_refit(spark: SparkSession, data_dir: str, output: str | None = N
 
 def train_all_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train all five models on one written gold table, five epochs for the networks, and compare them."""
-    output, config = output or work_folder(spark, "models"), StudyConfig().for_networks(epochs=5)
+    output = output or work_folder(spark, "models")
+    config = StudyConfig().for_networks(epochs=5)
     gold_path = _written_gold(spark, data_dir, output)
     return study.train_models(spark, gold_path, output, data_dir, config=config).drop("n_train")
 
 
 def full_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Go from landed downloads through the gold tables to five saved and compared models."""
-    output, config = output or work_folder(spark, "full-run"), StudyConfig().for_networks(epochs=5)
+    output = output or work_folder(spark, "full-run")
+    config = StudyConfig().for_networks(epochs=5)
     downloads = table_path(data_dir, "bulk_files")
     compared = study.run_everything(spark, downloads, output, data_dir, VALUATION_DATE, config=config)
     return compared.select("model", "n_gold", "n_train", "n_test", "rmse", "mape", "msle", "baseline_msle")

@@ -63,7 +63,10 @@ class UpsertTable:
         version: Sequence[str],
         compact_after: int = 16,
     ):
-        self.spark, self.key, self.version, self.compact_after = spark, list(key), list(version), compact_after
+        self.spark = spark
+        self.key = list(key)
+        self.version = list(version)
+        self.compact_after = compact_after
         self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
         self._changes = AppendTable(spark, f"{path}/changes", schema)
 
@@ -89,7 +92,8 @@ class UpsertTable:
     def read(self) -> DataFrame:
         """The table after its last finished merge."""
         snapshot_names, change_names = self._current()
-        snapshot, changes = self._snapshots.read(snapshot_names), self._changes.read(change_names)
+        snapshot = self._snapshots.read(snapshot_names)
+        changes = self._changes.read(change_names)
         if not change_names:
             return snapshot
         if not snapshot_names:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardworth.sources import files
+from cardworth.sources.tables import holds_table, set_aside
 
 _ROWS_PER_BUCKET = 200_000
 
@@ -36,9 +37,9 @@ class Buckets:
         return rows.repartition(self.count, self.key).sortWithinPartitions(bucket)
 
     def write(self, rows: DataFrame, path: str) -> DataFrame:
-        """Write a new Parquet table and return it as read back."""
-        if files.exists(self.spark, path):
-            raise FileExistsError(f"{path} is already in use.")
+        """Write a Parquet table, after setting any earlier version aside, and return it as read back."""
+        if holds_table(self.spark, path):
+            set_aside(self.spark, path)
         name = f"cardworth_{uuid.uuid4().hex}"
         self._entries.append(name)
         rows.write.bucketBy(self.count, self.key).saveAsTable(name, "parquet", path=files.qualified(self.spark, path))

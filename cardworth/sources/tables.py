@@ -34,22 +34,36 @@ def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     An earlier version stays readable until the new one is complete, and is then kept in the folder
     ``_replaced`` beside it. A path that holds anything but such a table is refused.
     """
-    spark, writer = df.sparkSession, df.write.partitionBy(*partition_by)
-    present = files.names_in(spark, path)
-    table_parts = ("part-", "_", ".", *(f"{column}=" for column in partition_by))
-    if strangers := [name for name in present if not name.startswith(table_parts)]:
-        raise FileExistsError(f"{path} is not an earlier version of this table: it holds {strangers[0]}")
-    if present:
-        version = f"{files.name_of(spark, path)}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-        staged = files.beside(spark, path, f"_staged/{version}")
+    spark = df.sparkSession
+    writer = df.write.partitionBy(*partition_by)
+    if holds_table(spark, path, *partition_by):
+        staged = _version_beside(spark, path, "_staged")
         writer.parquet(staged)
-        files.move(spark, path, files.beside(spark, path, f"_replaced/{version}"))
+        set_aside(spark, path)
         files.move(spark, staged, path)
     else:
         writer.mode("append").parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def holds_table(spark: SparkSession, path: str, *partition_by: str) -> bool:
+    """Whether a table with these partitions is at ``path``; raises ``FileExistsError`` if anything else is."""
+    present = files.names_in(spark, path)
+    table_parts = ("part-", "_", ".", *(f"{column}=" for column in partition_by))
+    if strangers := [name for name in present if not name.startswith(table_parts)]:
+        raise FileExistsError(f"{path} is not an earlier version of this table: it holds {strangers[0]}")
+    return bool(present)
+
+
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Free the path of a table, and keep the table in the folder ``_replaced`` beside it."""
+    files.move(spark, path, _version_beside(spark, path, "_replaced"))
+
+
+def _version_beside(spark: SparkSession, path: str, folder: str) -> str:
+    return files.beside(spark, path, f"{folder}/{files.name_of(spark, path)}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+
+
 def write_json_table(df: DataFrame, path: str) -> None:
     """Write a new JSON Lines table. Nulls are spelled out, so an all-null column is still a column."""
     df.write.json(path, ignoreNullFields=False)

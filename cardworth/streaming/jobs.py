@@ -109,7 +109,8 @@ def monitor_errors(log: DataFrame, config: StreamConfig) -> LiveTable:
     # Cutting to the hour by arithmetic keeps the result clear of the session's time zone.
     midnight = F.col("logged_at").cast("date").cast("timestamp_ntz")
     rows = log.withColumn("hour_start", midnight + F.make_dt_interval(hours=F.hour("logged_at")))
-    key, usable = ["hour_start", "run_name", "model", "split"], is_measurable()
+    key = ["hour_start", "run_name", "model", "split"]
+    usable = is_measurable()
     hours = once_per_key(rows, LOG_KEY).groupBy(*key).agg(
         F.count("*").alias("n_rows"),
         F.count_if(~usable).alias("n_bad"),

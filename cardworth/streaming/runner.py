@@ -1,6 +1,7 @@
 """Reading a folder as a stream, and starting queries with settings that suit large state."""
 
 import math
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -14,6 +15,7 @@ from cardworth.sources.batch_tables import AppendTable
 from cardworth.sources.tables import read_table, table_path
 
 _BYTES_PER_STATE_PARTITION = 2**19
+_starting = threading.Lock()
 
 # No row is ever too late, so state is never evicted. RocksDB keeps it on disk and uploads only changes.
 _STATE_DEFAULTS = {
@@ -50,13 +52,14 @@ def read_stream(spark: SparkSession, folder: str, name: str, files_per_batch: in
 
 def start(spark: SparkSession, writer: DataStreamWriter, config: StreamConfig) -> StreamingQuery:
     """Start a query, or restart it from its checkpoint."""
-    settings = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
-    if config.state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(config.state_partitions)
     trigger = {"processingTime": config.interval} if config.interval else {"availableNow": True}
-    # A query copies the session's settings when it starts.
-    with _session_settings(spark, settings):
-        return writer.option("checkpointLocation", f"{config.output}/checkpoint").trigger(**trigger).start()
+    # A query copies the session's settings when it starts, so they are changed only for that moment.
+    with _starting:
+        settings = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
+        if config.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(config.state_partitions)
+        with _session_settings(spark, settings):
+            return writer.option("checkpointLocation", f"{config.output}/checkpoint").trigger(**trigger).start()
 
 
 def backfill(
@@ -67,12 +70,14 @@ def backfill(
     A folder of enough files is streamed in place. A file stream cannot split a file, so the rows of
     a smaller table are first spread, unchanged, over more files under ``output``.
     """
-    folder, table = table_path(data_dir, name), read_table(spark, data_dir, name)
+    folder = table_path(data_dir, name)
+    table = read_table(spark, data_dir, name)
     partitions = max(2, math.ceil(files.total_bytes(spark, folder) / _BYTES_PER_STATE_PARTITION))
     partitions = min(partitions, max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2))
     files_per_batch = len(table.inputFiles()) // batches
     if not files_per_batch:
-        pieces, files_per_batch = AppendTable(spark, f"{output}/input", table.schema), partitions
+        pieces = AppendTable(spark, f"{output}/input", table.schema)
+        files_per_batch = partitions
         if not pieces.batches():
             pieces.add(name, table.repartition(batches * partitions))
         folder = pieces.batches()[name]

@@ -1,5 +1,7 @@
 """Every job whose result is also stated in SQL gives that result."""
 
+from functools import partial
+
 import pytest
 
 from cardworth.plans import (
@@ -18,6 +20,7 @@ from cardworth.plans import (
     valuation,
     valuation_sql,
 )
+from cardworth.runtime import concurrently
 from cardworth.streaming import backfills, backfills_sql
 from tests.comparing import assert_matches_sql
 
@@ -40,7 +43,9 @@ JOBS = [
 ]
 
 
-@pytest.mark.parametrize("tables", ["medium", "odd", "empty"], indirect=True)
 @pytest.mark.parametrize(("job", "sql"), JOBS)
-def test_job_matches_its_sql(spark, job, sql, tables):
-    assert_matches_sql(job(spark, tables), tables, sql)
+def test_job_matches_its_sql_on_generated_odd_and_empty_tables(spark, medium, odd, empty, job, sql):
+    def check(folder: str) -> None:
+        assert_matches_sql(job(spark, folder), folder, sql)
+
+    concurrently(spark, *(partial(check, folder) for folder in (medium, odd, empty)))

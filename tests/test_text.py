@@ -196,7 +196,7 @@ def test_statistics_vectors(spark, odd, saved):
     assert_same_rows(text.tabular_embed(spark, odd), expected, 1e-5)
 
 
-def test_fused_vectors(spark, odd, saved):
+def test_fused_vectors_replace_earlier_ones(spark, small, odd, saved, tmp_path):
     expected = [
         {
             "card_id": card["card_id"],
@@ -204,7 +204,8 @@ def test_fused_vectors(spark, odd, saved):
         }
         for card in brute_force.scorable(odd)
     ]
-    assert_same_rows(text.late_fusion(spark, odd), expected, 1e-5)
+    text.late_fusion(spark, small, str(tmp_path))
+    assert_same_rows(text.late_fusion(spark, odd, str(tmp_path)), expected, 1e-5)
 
 
 def test_a_general_vocabulary_learns_the_game_tokens(spark, small, tmp_path):
