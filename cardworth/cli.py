@@ -1,4 +1,4 @@
-"""The command line: ``python -m cardworth <command>``, or ``spark-submit cardworth/__main__.py``."""
+"""The command line: ``python -m cardworth <command>``."""
 
 import argparse
 import logging
@@ -32,7 +32,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         case "gold":
             return etl.publish_gold(spark, args.input, args.output, args.as_of)
         case "ingest":
-            return etl.publish_downloads(spark, args.input, args.output, args.as_of)
+            return etl.publish_downloads(spark, args.input, args.output, args.as_of, args.id_field)
         case "train":
             return study.train_models(spark, args.input, args.output, args.encoder, args.stages, _config(args))
         case "boost":
@@ -40,10 +40,11 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         case "score":
             return valuation.value_catalogue(spark, args.input, args.model, args.output, args.as_of)
         case "report":
+            explanation.store_summary(spark, args.input)
             return explanation.report_importance(spark, args.input)
         case _:
             return study.run_everything(
-                spark, args.input, args.output, args.encoder, args.as_of, args.bulk_type, _config(args)
+                spark, args.input, args.output, args.encoder, args.as_of, args.bulk_type, _config(args), args.id_field
             )
 
 
@@ -69,11 +70,13 @@ def _parser() -> argparse.ArgumentParser:
     train = command("train", "train, save, explain and compare models", "a gold table", "the models folder")
     boost = command("boost", "train one long boosted model", "a gold table", "the models folder")
     score = command("score", "value a catalogue with a saved model", catalogue, "the scored table")
-    command("report", "report feature importance from stored attributions", "the models folder", None)
+    command("report", "summarise the stored attributions", "the models folder", None)
     full = command("full", "ingest downloads, then train all models", downloads, "a folder")
 
     for each in (gold, ingest, score, full):
         each.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="count card ages to this day")
+    for each in (ingest, full):
+        each.add_argument("--id-field", help="the text field that identifies a card, if records have no card_id")
     for each in (train, full):
         each.add_argument("--encoder", required=each is full, help="a folder with the pretrained wordpieces table")
         each.add_argument("--epochs", type=int, default=5, help="epochs for both networks")

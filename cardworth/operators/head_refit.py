@@ -48,7 +48,8 @@ def refit_output_layer(
 
     for epoch in range(epochs + 1):
         if epoch and train:
-            optimizer.step(dict(zip(keys, train.gradient(*output_layer()), strict=True)), rate, weight_decay)
+            by_weights, by_bias = train.gradient(*output_layer())
+            optimizer.step({keys[0]: np.array([by_weights]), keys[1]: np.array([by_bias])}, rate, weight_decay)
         losses = [moments.loss(*output_layer()) if moments else None for moments in (train, test)]
         shift = np.sqrt(sum(np.sum((optimizer.weights[key] - start[key]) ** 2) for key in keys))
         yield RefitEpoch(epoch, *losses, float(shift)), network.with_weights(as_type(optimizer.weights, np.float32))

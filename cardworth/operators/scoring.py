@@ -43,9 +43,9 @@ def side_by_side(cards: DataFrame, predictions: Mapping[str, Column]) -> DataFra
 
 def measure_groups(scored: DataFrame, by: str, groups: list[str], *measures: Column) -> DataFrame:
     """``n_test`` and the measures, by default all, for each listed group, even one without rows."""
-    found = scored.groupBy(by).agg(F.count("*").alias("n_test"), *(measures or all_measures()))
     listed = local_frame(scored.sparkSession, [(group,) for group in groups], f"{by} string")
-    return listed.join(found, by, "left").fillna({"n_test": 0})
+    rows = scored.unionByName(listed, allowMissingColumns=True)
+    return rows.groupBy(by).agg(F.count("card_id").alias("n_test"), *(measures or all_measures()))
 
 
 def measure_naive_means(rows: DataFrame) -> DataFrame:

@@ -19,11 +19,10 @@ from cardworth.tasks import ship_package
 FAN_IN = 32
 
 # Partial summaries are fetched unmerged only if all of them together are surely smaller than this.
-MAX_FETCH_BYTES = 64 * 2**20
+MAX_FETCH_BYTES = 128 * 2**20
 
 Summary = TypeVar("Summary")
 
-_MAX_FINAL_TASKS = 256
 _PARTIALS = "key bigint, source bigint, summary binary"
 
 
@@ -63,7 +62,7 @@ def summarise(
     while width > FAN_IN:
         width = math.ceil(width / FAN_IN)
         partials = _combine_neighbours(partials, max(width, cores), combine, _unchanged)
-    finished = _combine_neighbours(partials, min(cores, _MAX_FINAL_TASKS), combine, finish)
+    finished = _combine_neighbours(partials, min(cores, width**2), combine, finish)
     return {row["key"]: pickle.loads(row["summary"]) for row in finished.toArrow().to_pylist()}
 
 

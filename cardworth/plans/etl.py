@@ -30,14 +30,17 @@ def publish_gold(spark: SparkSession, input_path: str, output_path: str, as_of:
     return gold
 
 
-def publish_downloads(spark: SparkSession, input_path: str, output: str, as_of: date) -> DataFrame:
+def publish_downloads(
+    spark: SparkSession, input_path: str, output: str, as_of: date, id_field: str | None = None
+) -> DataFrame:
     """Publish one gold table per type of download, from the last record of each card.
 
     In the output folder, the tables are ``gold.parquet/bulk_type=<type>`` and their data cards lie in
     ``data_cards/bulk_type=<type>``. ``records.parquet`` lists all records and the unusable files.
+    Records without a ``card_id``, or without the text ``id_field`` if one is named, are left out.
     """
     downloads = read_downloads(spark, input_path)
-    records = load_records(fan_out(downloads, "file_id"), table_path(output, "records"))
+    records = load_records(fan_out(downloads, "file_id"), table_path(output, "records"), id_field)
     identified = records.where(F.col("card_id").isNotNull())
     latest = latest_per_key(identified, ["bulk_type", "card_id"], ["landed_at", "file_id", "record_no"])
     gold = to_gold(latest, as_of, "bulk_type", "file_id").select("bulk_type", "file_id", *GOLD_COLUMNS)

@@ -33,6 +33,12 @@ def report_importance(spark: SparkSession, models_dir: str, models: Sequence[str
     return local_frame(spark, [tuple(row.values()) for row in rows], top.schema.toDDL())
 
 
+def store_summary(spark: SparkSession, models_dir: str, models: Sequence[str] = REPORTED_MODELS) -> DataFrame:
+    """Write the ``shap_summary`` table from the stored attributions, and return it."""
+    summary = attribution.dependence(attributions_in(spark, models_dir).load_available(models))
+    return write_table(summary, table_path(models_dir, "shap_summary"))
+
+
 def linear_shap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the ridge model, and split each held-out prediction into one Shapley value per feature."""
     rows, spec = encoded_rows(spark, data_dir)
@@ -67,8 +73,9 @@ def importance_report(spark: SparkSession, data_dir: str, output: str | None = N
 
 def shap_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The table behind a summary plot: how attribution changes with the value of each top feature."""
-    store = attributions_in(spark, output or work_folder(spark, "explanations"))
-    return attribution.dependence(store.load_available(_store_attributions(spark, data_dir, store)))
+    output = output or work_folder(spark, "explanations")
+    stored = _store_attributions(spark, data_dir, attributions_in(spark, output))
+    return store_summary(spark, output, list(stored))
 
 
 def price_breakdown(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -217,12 +217,13 @@ def run_everything(
     as_of: date,
     bulk_type: str = "oracle_cards",
     config: StudyConfig = StudyConfig(),
+    id_field: str | None = None,
 ) -> DataFrame:
     """Publish the gold tables of all downloads, then train every model on that of one type.
 
     The gold tables are written first, so after a stop ``train_models`` can go on from them.
     """
-    published = publish_downloads(spark, downloads_path, output, as_of)
+    published = publish_downloads(spark, downloads_path, output, as_of, id_field)
     gold = published.where(F.col("bulk_type") == bulk_type)
     compared = train_stages(fan_out(gold), f"{output}/models", encoder_dir, config=config)
     return compared.withColumn("n_gold", F.lit(gold.count()).cast("bigint"))

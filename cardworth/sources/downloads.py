@@ -42,13 +42,13 @@ def read_downloads(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def parse_downloads(downloads: DataFrame) -> DataFrame:
+def parse_downloads(downloads: DataFrame, record: str = RAW_RECORD) -> DataFrame:
     """Add each file's ``status`` and, if that is ``ok``, its typed ``records``.
 
     The other statuses are ``blank``, ``not_array`` for well-formed JSON of another kind, such as an
     error object, and ``malformed``, which includes arrays that do not fit the record schema.
     """
-    parsed = downloads.withColumn("parsed", _parse_whole("body", f"array<struct<{RAW_RECORD}>>"))
+    parsed = downloads.withColumn("parsed", _parse_whole("body", f"array<struct<{record}>>"))
     parsed = parsed.withColumn("records", F.when(_is_one_value("parsed"), F.get("parsed.__values", 0)))
     is_usable = F.col("records").isNotNull()
     parsed = parsed.withColumn("parsed", F.when(~is_usable, _parse_whole("body", "string")))
@@ -72,17 +72,22 @@ def _is_one_value(envelope: str) -> Column:
     return parsed["__corrupt"].isNull() & parsed["__closed"] & (F.size(parsed["__values"]) == 1)
 
 
-def explode_records(downloads: DataFrame) -> DataFrame:
+def explode_records(downloads: DataFrame, id_field: str | None = None) -> DataFrame:
     """One row per record, numbered by ``record_no``, and one row of nulls per file without any.
 
     Every row carries its file's ``status``, so a single parse yields both the records and the
-    report of unusable files. Works on streams too.
+    report of unusable files. If records are identified by a text such as a UUID, ``id_field`` names
+    it, and its hash becomes the ``card_id``. Works on streams too.
     """
     about_file = ["status", "file_id", "bulk_type", "landed_at"]
-    exploded = parse_downloads(downloads).select(
+    record = f"{RAW_RECORD}, `{id_field}` string" if id_field else RAW_RECORD
+    exploded = parse_downloads(downloads, record).select(
         *about_file, F.posexplode_outer("records").alias("record_no", "record")
     )
-    return exploded.select(*about_file, "record_no", "record.*")
+    records = exploded.select(*about_file, "record_no", "record.*")
+    if not id_field:
+        return records
+    return records.withColumn("card_id", F.when(F.isnotnull(id_field), F.xxhash64(id_field)))
 
 
 def usable_records(exploded: DataFrame) -> DataFrame:
@@ -101,8 +106,8 @@ def log_unusable_files(exploded: DataFrame, path: str) -> None:
         log.warning("Skipped %d unusable files; they are listed by status under %s", skipped, path)
 
 
-def load_records(downloads: DataFrame, path: str) -> DataFrame:
+def load_records(downloads: DataFrame, path: str, id_field: str | None = None) -> DataFrame:
     """Parse downloads once into a typed table, report the unusable files, and return the records."""
-    stored = write_table(explode_records(downloads), path, "status")
+    stored = write_table(explode_records(downloads, id_field), path, "status")
     log_unusable_files(stored, path)
     return usable_records(stored)

@@ -70,6 +70,8 @@ def test_records_without_a_numeric_key_get_one(spark, tmp_path):
     (tmp_path / "cards.json").write_text(json.dumps(records))
     keys = {row.card_id for row in tables.read_catalogue(spark, str(tmp_path / "cards.json")).collect()}
     assert len(keys - {None}) == 4 and 7 in keys
+    published = etl.publish_downloads(spark, str(tmp_path / "cards.json"), str(tmp_path / "out"), VALUATION_DATE, "id")
+    assert len({row.card_id for row in published.collect()} & keys) == 2
 
 
 def test_missing_input_is_reported_and_nothing_is_written(spark, tmp_path):
