@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
@@ -14,16 +14,15 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 class Lookup:
     """A table with one row per key, computed once and then joined onto any number of large tables.
 
-    It is measured while it is computed. A small one is broadcast; a large one is joined by key and
+    It is measured first. A small one is broadcast; a large one is joined by key and
     salt, which spreads the rows of a hot key over all shuffle partitions.
     """
 
     def __init__(self, table: DataFrame, key: Sequence[str]):
-        size = Observation()
-        row_bytes = sum(_bytes_of(field) for field in table.schema)
-        self.table = checkpoint(table.observe(size, F.sum(row_bytes).alias("bytes")))
+        self.table = checkpoint(table)
         self.key = list(key)
-        self.is_small = (size.get["bytes"] or 0) <= MAX_BROADCAST_BYTES
+        (size,) = self.table.agg(F.sum(sum(_bytes_of(field) for field in table.schema))).first()
+        self.is_small = (size or 0) <= MAX_BROADCAST_BYTES
 
     def narrowed_to(self, rows: DataFrame) -> "Lookup":
         """If ``rows`` has few keys, only the part of a large table that they ask for, found without shuffling it."""
