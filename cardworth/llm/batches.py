@@ -13,6 +13,7 @@ PIECE_BYTES = 2**20
 _SPACE = ord(" ")
 _WORD_BYTES = np.array([byte if byte > 127 or chr(byte).isalnum() else _SPACE for byte in range(256)], np.uint8)
 _WIDE_SEPARATOR = r"[^\x00-\x7F\pL\pN\pM]"
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def pieces(texts: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator[pa.Array]:
@@ -23,6 +24,11 @@ def pieces(texts: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator[pa.Array]:
     return (texts[first:last] for first, last in zip(cuts, cuts[1:]))
 
 
+def whole(batch: pa.Array) -> list[pa.Array]:
+    """A batch as its only piece."""
+    return [batch]
+
+
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts without nulls, end to end, and the offsets that separate the texts."""
     _, offsets, data = (wide := texts.cast(pa.large_binary())).buffers()
@@ -30,11 +36,21 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The stretches of ``data`` between consecutive offsets, without copying them."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64, copy=False)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def blank_separators(texts: pa.Array) -> pa.Array:
+    """The texts in lower case, with a space in place of each character that is no letter, mark or digit."""
+    data, offsets = raw_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATOR, " "))
+    return cut_bytes(_WORD_BYTES[data], offsets).view(pa.large_string())
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The lower-cased runs of letters, marks and digits of all texts, and the offsets that separate the texts."""
-    data, offsets = raw_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATOR, " "))
-    spaced = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(_WORD_BYTES[data]))
-    parts = pc.ascii_split_whitespace(spaced)
+    parts = pc.ascii_split_whitespace(blank_separators(texts))
     filled = pc.binary_length(parts.values).to_numpy() > 0
     return parts.values.filter(filled), offsets_of(filled)[parts.offsets.to_numpy()]
 
@@ -46,6 +62,29 @@ def hash_words(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))[coded.indices.to_numpy()]
 
 
+def hash_shingles(words: pa.Array, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """A 32-bit hash of every run of ``length`` words, and how many each text has. A shorter text is one run."""
+    hashes, n_words = hash_words(words), np.diff(offsets)
+    counts = np.where(n_words > 0, np.maximum(n_words - length + 1, 1), 0)
+    # Zeros after each text keep a run from reaching into the next one.
+    padded = np.insert(hashes, np.repeat(offsets[1:], length), 0)
+    mixed = np.zeros(len(padded) - length + 1, np.uint64)
+    for place in range(length):
+        mixed = (mixed + padded[place : place + len(mixed)]) * _MIXER
+    starts = np.repeat(offsets_of(n_words + length)[:-1] - offsets_of(counts)[:-1], counts)
+    return (mixed[starts + np.arange(len(starts))] >> np.uint64(32)).astype(np.uint32), counts
+
+
+def permutations(count: int) -> np.ndarray:
+    """Odd factors, each of which puts the 32-bit hashes that it multiplies in another order."""
+    return np.array([xxhash.xxh32_intdigest(b"", seed) | 1 for seed in range(count)], np.uint32)
+
+
+def min_hashes(hashes: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """The smallest of the hashes under each permutation."""
+    return (factors[:, None] * hashes).min(axis=1, initial=2**32 - 1)
+
+
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive groups of these sizes start, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
