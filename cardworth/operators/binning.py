@@ -8,7 +8,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
-from typing import NamedTuple, Self
+from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -16,20 +16,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardworth.models.spec import FeatureSpec
-from cardworth.operators.ranking import evenly_spaced
+from cardworth.operators.features import only_split
+from cardworth.operators.ranking import magnitude_slice, with_rows_before
 from cardworth.runtime import checkpoint, concurrently
 from cardworth.tasks import ship_package
 
-# A bin and a feature are each numbered by one byte.
-MAX_BINS = MAX_FEATURES = 256
+MAX_BINS = 512
 
-# A task holds its rows in memory, at about 50 bytes each.
+# A bin and a feature are each numbered by two bytes.
+_MAX_NUMBER = 2**16 - 1
+
+# A task holds its rows in memory, at about 60 bytes each.
 MIN_TASK_ROWS = 8_192
-MAX_TASK_ROWS = 4_000_000
+MAX_TASK_ROWS = 2_000_000
 
 
 class Block(NamedTuple):
-    """Some rows. A kind has its ``bins`` by feature and its ``fitted`` value; a row has the rest."""
+    """The rows of a partition. A kind has its ``bins`` by feature and its ``fitted`` value; a row has the rest."""
 
     bins: np.ndarray
     fitted: np.ndarray
@@ -49,65 +52,80 @@ class BinnedRows:
     mean_label: float
     label_range: tuple[float, float]
 
+    def derive(self, make: Callable[[Block], Iterable[tuple[int, Any]]]) -> DataFrame:
+        """A table of the numbered parts that ``make`` yields for each block, in the block's partition."""
+        return _pack(self.blocks, lambda batches: (part for block in unpack(batches) for part in make(block)))
+
     def updated(self, change: Callable[[Block], Block]) -> Self:
         """A new checkpoint with every block changed."""
-        return replace(self, blocks=_to_blocks(self.blocks, lambda batches: map(change, unpack(batches))))
+        return replace(self, blocks=checkpoint(self.derive(lambda block: [(0, change(block))])))
 
 
-def bin_rows(train: DataFrame, spec: FeatureSpec) -> BinnedRows | None:
-    """Bin all rows, with their mean label as the first fitted value; none without rows.
+def bin_rows(rows: DataFrame, spec: FeatureSpec, max_bins: int = MAX_BINS) -> BinnedRows | None:
+    """Bin all train rows, with their mean label as the first fitted value; none without such rows.
 
-    Cuts lie midway between a feature's distinct values, or between evenly spaced ones if it has
-    more than ``MAX_BINS``.
+    A feature with at most ``max_bins`` values gets a bin for each. Any other is cut into bins of equally many rows.
     """
-    spark, names = train.sparkSession, spec.names
-    if len(names) > MAX_FEATURES:
-        raise ValueError(f"Trees take at most {MAX_FEATURES} features.")
+    spark, names = rows.sparkSession, spec.names
+    if not 2 <= max_bins <= _MAX_NUMBER or len(names) > _MAX_NUMBER:
+        raise ValueError(f"Trees need at least 2 bins, and take at most {_MAX_NUMBER:,} bins and features.")
     ship_package(spark)
-    rows = checkpoint(train.select(*names, F.xxhash64("card_id").alias("hash"), "label"))
-    values = rows.select(F.posexplode(spec.vector()).alias("slot", "value")).distinct()
+    rows = checkpoint(only_split(rows, "train").select(*names, F.xxhash64("card_id").alias("hash"), "label"))
     # A decimal mean does not depend on the order of the rows.
     mean = F.avg(F.col("label").cast("decimal(18, 9)")).cast("double")
-    (count, mean_label, *label_range), marks = concurrently(
-        spark,
-        rows.agg(F.count("*"), mean, F.min("label"), F.max("label")).first,
-        values.groupBy("slot").agg(evenly_spaced("value", MAX_BINS)).collect,
+    (count, mean_label, *label_range), cuts = concurrently(
+        spark, rows.agg(F.count("*"), mean, F.min("label"), F.max("label")).first, lambda: _cuts(rows, spec, max_bins)
     )
     if not count:
         return None
-    distinct_marks = [np.unique(own) for _, own in sorted(marks)]
-    cuts = {name: own[:-1] / 2 + own[1:] / 2 for name, own in zip(names, distinct_marks, strict=True)}
-
-    def to_block(batch: pa.RecordBatch) -> Block:
-        bins = np.array([np.searchsorted(cuts[name], batch[name].to_numpy()) for name in names], np.uint8)
-        is_new = np.append(True, np.diff(bins).any(axis=0))
-        kinds = is_new.cumsum() - 1
-        fitted = np.full(is_new.sum(), mean_label)
-        hashes = batch["hash"].to_numpy().view(np.uint64)
-        labels = batch["label"].to_numpy()
-        return Block(bins.compress(is_new, axis=1), fitted, kinds, hashes, labels)
+
+    def to_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
+        if batches := list(batches):
+            table = pa.Table.from_batches(batches)
+            bins = np.array([np.searchsorted(cuts[name], table[name].to_numpy()).astype(np.uint16) for name in names])
+            is_new = np.append(True, np.diff(bins).any(axis=0))
+            fitted = np.full(is_new.sum(), mean_label)
+            hashes = table["hash"].to_numpy().view(np.uint64)
+            labels = table["label"].to_numpy()
+            yield 0, Block(bins.compress(is_new, axis=1), fitted, is_new.cumsum() - 1, hashes, labels)
 
     # The hash comes last in the order, so that ranges can cut through a hot kind.
     order = [*sorted(names, key=lambda name: len(cuts[name])), "hash"]
     partitions = _partitions_for(count, spark.sparkContext.defaultParallelism)
     ordered = rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order[:-1])
-    blocks = _to_blocks(ordered, lambda batches: map(to_block, batches))
+    blocks = checkpoint(_pack(ordered, to_block))
     return BinnedRows(blocks, partitions, tuple(cuts.values()), count, mean_label, tuple(label_range))
 
 
-def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-    """The blocks of one partition."""
-    return (pickle.loads(packed) for batch in batches for packed in batch["block"].to_pylist())
+def _cuts(rows: DataFrame, spec: FeatureSpec, max_bins: int) -> dict[str, np.ndarray]:
+    """For each feature, the points midway between its neighbouring bins. The quantiles behind them are exact."""
+    values = rows.select(F.posexplode(spec.vector()).alias("slot", "value")).groupBy("slot", "value")
+    values = checkpoint(values.agg(F.count("*").alias("weight")))
+    crowded = [slot for slot, distinct in values.groupBy("slot").count().collect() if distinct > max_bins]
+    ranges = values.where(~F.col("slot").isin(crowded)).select("slot", "value", "value")
+    if crowded:
+        sliced = values.where(F.col("slot").isin(crowded)).withColumn("slice", magnitude_slice("value"))
+        middle = (F.col("rows_before") + F.col("weight") / 2) / F.col("total_rows")
+        shared = with_rows_before(sliced, ["slot"], ["value"]).groupBy("slot", F.floor(middle * max_bins))
+        shared = shared.agg(F.min("value").alias("low"), F.max("value").alias("high"))
+        ranges = ranges.union(shared.select("slot", "low", "high"))
+    slots, lows, highs = np.array(sorted(ranges.collect()), float).reshape(-1, 3).T
+    return {name: highs[slots == n][:-1] / 2 + lows[slots == n][1:] / 2 for n, name in enumerate(spec.names)}
+
+
+def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
+    """The parts in one partition, in order."""
+    return (pickle.loads(packed.as_buffer()) for batch in batches for packed in batch["content"])
 
 
-def _to_blocks(df: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], Iterable[Block]]) -> DataFrame:
+def _pack(df: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], Iterable[tuple[int, Any]]]) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch({"block": [pickle.dumps(block)]}) for block in make(batches))
+        return (pa.record_batch({"part": [number], "content": [pickle.dumps(part)]}) for number, part in make(batches))
 
-    return checkpoint(df.mapInArrow(pack, "block binary"))
+    return df.mapInArrow(pack, "part bigint, content binary")
 
 
 def _partitions_for(rows: int, cores: int) -> int:
     """Few, as each sends whole histograms; but with many rows up to three per core, as their kinds are uneven."""
-    worthwhile = max(min(cores, rows // MIN_TASK_ROWS), min(3 * cores, rows // (4 * MIN_TASK_ROWS)))
+    worthwhile = max(min(cores, rows // MIN_TASK_ROWS), min(3 * cores, rows // (16 * MIN_TASK_ROWS)))
     return max(2, worthwhile, math.ceil(rows / MAX_TASK_ROWS))

@@ -1,7 +1,7 @@
 """Fitting forests and boosted trees on all train rows in few passes.
 
-MLlib starts one Spark job per level of every boosted tree, which makes 3,000 jobs for 500 rounds.
-Here one job advances many trees at once, so the same model size takes a few dozen.
+MLlib starts one Spark job per level of every boosted tree, which makes 3,000 jobs for 500 rounds. Here one job
+adds a level to many trees at once: a forest takes one job per level, and boosting about one per round.
 """
 
 import math
@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame
 
 from cardworth.models.spec import FeatureSpec
 from cardworth.models.trees import LEAF, Nodes, Tree, TreeEnsemble
-from cardworth.operators.binning import bin_rows
-from cardworth.operators.features import only_split
-from cardworth.operators.tree_growth import NO_SPLIT, GrowthRules, Sapling, add_trees, grow
+from cardworth.operators.binning import MAX_BINS, BinnedRows, bin_rows
+from cardworth.operators.tree_growth import NO_SPLIT, Draws, GrowthRules, Sapling, add_trees
 from cardworth.schema import SEED
 
 # In a bootstrap draw from many rows, the number of times that a row is drawn follows Poisson(1).
 _BOOTSTRAP_ODDS = tuple(math.exp(-1) / math.factorial(draws) for draws in range(10))
 
-# Finished trees are applied again in every pass, until this many are worth a new checkpoint.
+# Boosting draws the samples of this many trees at a time, and then brings the cached fitted values up to date.
+_TREES_PER_DRAW = 24
+# The fitted values in the checkpoint of the rows are renewed after this many trees.
 _TREES_PER_CHECKPOINT = 128
 
 
@@ -32,6 +33,7 @@ class ForestConfig:
     trees: int = 200
     max_depth: int = 10
     min_rows_to_split: int = 5
+    max_bins: int = MAX_BINS
     seed: int = SEED
 
 
@@ -39,8 +41,8 @@ class ForestConfig:
 class BoostingConfig:
     """Gradient boosting under squared error, with rows and features sampled for each tree.
 
-    ``rounds_per_pass`` trees are started in each pass, while earlier ones are still growing. With 0,
-    a tree is started only when the one before it is finished.
+    With ``rounds_per_pass`` 1, each pass starts a tree while the few before it are still growing. With 0, a tree
+    starts only when the one before it is finished, which takes ``max_depth + 1`` times the passes.
     """
 
     rounds: int = 500
@@ -49,79 +51,78 @@ class BoostingConfig:
     row_share: float = 0.8
     feature_share: float = 0.8
     leaf_penalty: float = 1.0
-    rounds_per_pass: int = 20
+    rounds_per_pass: int = 1
+    max_bins: int = MAX_BINS
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if self.rounds_per_pass not in (0, 1):
+            raise ValueError("rounds_per_pass must be 0 or 1: trees that start together would repeat each other.")
+
 
 def fit_forest(rows: DataFrame, spec: FeatureSpec, config: ForestConfig = ForestConfig()) -> TreeEnsemble:
-    """Fit a random forest to the label of the train rows, in one pass per level and one for the leaves."""
-    binned = bin_rows(only_split(rows, "train"), spec)
+    """Fit a random forest to the label of the train rows."""
+    return grow_forest(bin_rows(rows, spec, config.max_bins), spec, config)
+
+
+def fit_boosted_trees(rows: DataFrame, spec: FeatureSpec, config: BoostingConfig = BoostingConfig()) -> TreeEnsemble:
+    """Fit boosted trees to the label of the train rows. Tree 0 is the mean label; round n adds tree n."""
+    return grow_boosted_trees(bin_rows(rows, spec, config.max_bins), spec, config)
+
+
+def grow_forest(binned: BinnedRows | None, spec: FeatureSpec, config: ForestConfig) -> TreeEnsemble:
+    """``fit_forest`` on rows that are already binned, in one pass per level."""
     if binned is None:
         return TreeEnsemble("random_forest", spec, ())
     rules = GrowthRules(config.max_depth, _BOOTSTRAP_ODDS, min_rows_to_split=config.min_rows_to_split)
     random = np.random.default_rng(config.seed)
     saplings = [Sapling(number, _salt(random), range(len(spec.names))) for number in range(config.trees)]
-    for _ in range(config.max_depth):
-        grow(binned, saplings, rules)
-    for number, leaves in grow(binned, saplings, rules).items():
-        tree = saplings[number]
-        tree.leaf_rows = leaves[:, 0].imag
-        means = binned.mean_label + leaves[:, 0].real / np.maximum(tree.leaf_rows, 1)
-        tree.leaf_values = means.clip(*binned.label_range)
+    with Draws(binned, saplings, rules) as draws:
+        for _ in range(config.max_depth):
+            draws.grow(saplings)
+    for tree in saplings:
+        tree.tip_values = (binned.mean_label + tree.tip_values).clip(*binned.label_range)
     trees = tuple(_to_tree(tree, 1 / config.trees, binned.cuts) for tree in saplings)
     return TreeEnsemble("random_forest", spec, trees)
 
 
-def fit_boosted_trees(rows: DataFrame, spec: FeatureSpec, config: BoostingConfig = BoostingConfig()) -> TreeEnsemble:
-    """Fit boosted trees to the label of the train rows. Tree 0 is the mean label; round n adds tree n.
+def grow_boosted_trees(binned: BinnedRows | None, spec: FeatureSpec, config: BoostingConfig) -> TreeEnsemble:
+    """``fit_boosted_trees`` on rows that are already binned.
 
-    The trees overlap in time, so a split is chosen on the residuals of the trees that are finished
-    by then. Leaf values are not: each is exactly the boosting step after all earlier rounds.
+    Every split is chosen on the residuals after all earlier rounds. Up to ``max_depth`` of those may still be
+    growing, and count with the levels that they have. Leaf values are set once all earlier trees are finished,
+    so each is exactly the boosting step.
     """
-    binned = bin_rows(only_split(rows, "train"), spec)
     if binned is None:
         return TreeEnsemble("boosted_trees", spec, ())
-    rules = GrowthRules(config.max_depth, (1 - config.row_share, config.row_share), config.leaf_penalty)
-    waiting = _plan_rounds(len(spec.names), config)
-    growing = []
-    finished = {}
-    stored = 0
-    while waiting or growing:
-        if waiting and (config.rounds_per_pass or not growing):
-            growing += waiting.pop(0)
-        recent = list(finished.values())[stored:]
-        if len(recent) >= _TREES_PER_CHECKPOINT:
-            binned = binned.updated(partial(add_trees, finished=recent))
-            stored = len(finished)
-            recent = []
-        measured = grow(binned, growing, rules, recent)
-        for tree in growing:
-            if tree.number in measured:
-                _set_leaves(tree, measured[tree.number], finished, config)
-                finished[tree.number] = tree
-        growing = [tree for tree in growing if tree.number not in finished]
-    trees = [_to_tree(tree, 1.0, binned.cuts) for tree in finished.values()]
-    return TreeEnsemble("boosted_trees", spec, (Tree.constant(0, binned.mean_label, binned.count), *trees))
-
-
-def _plan_rounds(features: int, config: BoostingConfig) -> list[list[Sapling]]:
-    """All rounds with their samples, in the groups that start together."""
+    odds = (1 - config.row_share, config.row_share)
+    rules = GrowthRules(config.max_depth, odds, config.leaf_penalty, boosted=True, rate=config.rate)
+    trees = _plan_rounds(len(spec.names), config)
+    stored = finished = started = 0
+    while finished < len(trees):
+        if finished - stored >= _TREES_PER_CHECKPOINT:
+            binned, stored = binned.updated(partial(add_trees, finished=trees[stored:finished])), finished
+        first, end = finished, min(started + _TREES_PER_DRAW, len(trees))
+        with Draws(binned, trees[first:end], rules, trees[stored:first]) as draws:
+            while started < end or finished < end == len(trees):
+                if started < end and (config.rounds_per_pass or started == finished):
+                    started += 1
+                is_last_pass = trees[finished].tips == rules.max_leaves
+                draws.grow(trees[finished:started], trees[first:finished])
+                finished += is_last_pass
+    grown = [_to_tree(tree, 1.0, binned.cuts) for tree in trees]
+    return TreeEnsemble("boosted_trees", spec, (Tree.constant(0, binned.mean_label, binned.count), *grown))
+
+
+def _plan_rounds(features: int, config: BoostingConfig) -> list[Sapling]:
+    """All rounds with their samples of rows and features."""
     random = np.random.default_rng(config.seed)
-    size = max(config.rounds_per_pass, 1)
     sampled = max(1, round(features * config.feature_share))
     saplings = []
     for number in range(1, config.rounds + 1):
         slots = sorted(random.permutation(features)[:sampled].tolist())
-        saplings.append(Sapling(number, _salt(random), slots, follows=range(number - (number - 1) % size, number)))
-    return [saplings[first : first + size] for first in range(0, config.rounds, size)]
-
-
-def _set_leaves(tree: Sapling, leaves: np.ndarray, finished: dict[int, Sapling], config: BoostingConfig) -> None:
-    """Take off what the trees that were measured alongside predict for each leaf's rows, then step."""
-    earlier_values = np.concatenate([[0.0], *(finished[number].leaf_values for number in tree.follows)])
-    residual_sums = leaves[:, 0].real - leaves.imag @ earlier_values
-    tree.leaf_rows = leaves[:, 0].imag.copy()
-    tree.leaf_values = config.rate * residual_sums / np.maximum(tree.leaf_rows + config.leaf_penalty, 1)
+        saplings.append(Sapling(number, _salt(random), slots))
+    return saplings
 
 
 def _salt(random: np.random.Generator) -> int:
@@ -138,8 +139,8 @@ def _to_tree(sapling: Sapling, weight: float, cuts: tuple[np.ndarray, ...]) -> T
     threshold = np.zeros(2 * tips)
     value = np.zeros(2 * tips)
     stands_for = np.arange(2 * tips)
-    value[tips:] = sapling.leaf_values
-    cover[tips:] = np.maximum(sapling.leaf_rows, 1)
+    value[tips:] = sapling.tip_values
+    cover[tips:] = np.maximum(sapling.tip_rows, 1)
     while tips := tips // 2:
         level = np.arange(tips, 2 * tips)
         splits = level[last_left[level] != NO_SPLIT]

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StructType
 
 from cardworth.runtime import checkpoint
 from cardworth.tasks import ship_package
@@ -23,7 +24,7 @@ MAX_FETCH_BYTES = 128 * 2**20
 
 Summary = TypeVar("Summary")
 
-_PARTIALS = "key bigint, source bigint, summary binary"
+_PARTIALS = StructType().add("key", LongType()).add("source", LongType()).add("summary", BinaryType())
 
 
 def _unchanged(key: int, summary: Summary) -> Summary:
@@ -54,7 +55,7 @@ def summarise(
     partials = df.mapInArrow(start, _PARTIALS)
     width = partitions or partials.rdd.getNumPartitions()
     if width <= FAN_IN and width * max_bytes <= MAX_FETCH_BYTES:
-        rows = sorted(partials.toArrow().to_pylist(), key=itemgetter("key", "source"))
+        rows = sorted(partials.collect(), key=itemgetter("key", "source"))
         return {key: finish(key, combine(_summaries(group))) for key, group in groupby(rows, itemgetter("key"))}
     if not partitions:
         # Counting the partitions ran the shuffles of ``df``. Only this same plan can reuse them.

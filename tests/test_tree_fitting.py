@@ -1,15 +1,17 @@
 """Forests and boosting: against exhaustive split search, against MLlib, and on held-out cards."""
 
+import re
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import functions as F
 
 from cardworth.functions.metrics import msle
 from cardworth.models.spec import FeatureSpec
-from cardworth.operators import binning, summaries
+from cardworth.operators import binning, ensembles, summaries, tree_growth
 from cardworth.operators.ensembles import BoostingConfig, ForestConfig, fit_boosted_trees, fit_forest
 from cardworth.operators.features import only_split
 from cardworth.operators.scoring import predict
@@ -63,7 +65,8 @@ def test_boosting_one_tree_at_a_time_equals_exhaustive_search(spark, points):
     assert predictions(model, x) == pytest.approx(expected, abs=1e-5)
 
 
-def test_overlapping_trees_still_take_the_exact_boosting_step(spark, points):
+def test_overlapping_trees_still_take_the_exact_boosting_step(spark, points, monkeypatch):
+    monkeypatch.setattr(ensembles, "_TREES_PER_CHECKPOINT", 40)
     x, y = points
     model = fit_boosted_trees(as_rows(spark, x, y), SPEC, replace(UNSAMPLED, rounds=110, feature_share=0.7))
     assert [tree.number for tree in model.trees] == list(range(111))
@@ -76,6 +79,68 @@ def test_overlapping_trees_still_take_the_exact_boosting_step(spark, points):
         residuals -= tree.predict(x)
 
 
+class InProcess:
+    """Stands in for the executors, so that thousands of passes take seconds. Made up for the test."""
+
+    def __init__(self, binned: binning.BinnedRows):
+        self.__dict__ |= vars(binned) | {"blocks": list(binning.unpack(binned.blocks.toArrow().to_batches()))}
+        self.persist = self.unpersist = lambda: None
+
+    def updated(self, change):
+        self.blocks = list(map(change, self.blocks))
+        return self
+
+    def derive(self, make):
+        self.parts = [dict(make(block)) for block in self.blocks]
+        return self
+
+    def where(self, condition: str) -> list[list]:
+        kinds, first, last = map(int, re.findall(r"-?\d+", condition))
+        return [[parts[number] for number in (kinds, *range(first, last + 1))] for parts in self.parts]
+
+    @staticmethod
+    def summarise(partitions, summarise_partition, combine, _, finish, *__) -> dict:
+        found = [dict(summarise_partition(parts)) for parts in partitions]
+        return {key: finish(key, combine(each[key] for each in found)) for key in found[0]}
+
+
+def additive_rows(spark):
+    """A table with signal in every feature, where splits chosen on old residuals do the most harm."""
+    names = (*"abcdefghij", "rarity")
+    values = spark.range(16_000).select("id", *(F.pmod(F.hash("id", F.lit(n)), F.lit(32.0)).alias(n) for n in names))
+    label = sum(F.sin(F.col(name) / 3) for name in names) + F.sin(F.col("id") * 1e3) / 7
+    split = F.when(F.col("id") % 2 == 0, "train").otherwise("test")
+    spec = FeatureSpec(names, (), (0.0,) * len(names), (1.0,) * len(names))
+    return values.withColumns({"card_id": F.col("id"), "label": label, "split": split}), spec
+
+
+@pytest.mark.parametrize(("table", "tolerance"), [("cards", 0.02), ("additive", 0.1)])
+def test_default_boosting_is_as_accurate_as_one_tree_at_a_time(spark, medium, monkeypatch, table, tolerance):
+    rows, spec = encoded_rows(spark, medium) if table == "cards" else additive_rows(spark)
+    binned, test = binning.bin_rows(rows, spec), only_split(rows, "test").select(*spec.names, "label").toPandas()
+    monkeypatch.setattr(tree_growth, "summarise", InProcess.summarise)
+    monkeypatch.setattr(tree_growth, "unpack", iter)
+
+    def error(config: BoostingConfig) -> float:
+        model = ensembles.grow_boosted_trees(InProcess(binned), spec, config)
+        return np.mean((predictions(model, test[list(spec.names)].to_numpy()) - test["label"]) ** 2)
+
+    assert error(BoostingConfig()) == pytest.approx(error(BoostingConfig(rounds_per_pass=0)), rel=tolerance)
+
+
+def test_bins_follow_the_rows_of_a_skewed_feature(spark):
+    x = np.zeros((12_000, 3))
+    x[:, 0] = np.append(np.arange(9_000) % 90, 1e6 + np.arange(3_000) ** 2)
+    x[:, 1] = np.minimum(np.arange(12_000), 39)
+    rows = as_rows(spark, x, (x[:, 0] > 44).astype(float))
+    skewed, few, constant = binning.bin_rows(rows, SPEC, max_bins=40).cuts
+    assert set(np.bincount(np.searchsorted(skewed, x[:, 0]))) == {300}
+    assert few.tolist() == [value + 0.5 for value in range(39)] and not len(constant)
+    in_the_tail = rows.withColumn("label", (F.col("a") > 5e6).cast("double"))
+    exact = fit_forest(in_the_tail, SPEC, ForestConfig(3, 1, max_bins=4_000))
+    assert all(4.98e6 < tree.threshold[0] < 5.02e6 for tree in exact.trees)
+
+
 def test_fit_ignores_layout_and_test_rows(spark, points, monkeypatch):
     x, y = points
     config = BoostingConfig(rounds=25, max_depth=3)
