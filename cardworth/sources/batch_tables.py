@@ -1,20 +1,26 @@
 """Parquet tables that grow by named batches.
 
-Each attempt at a batch goes to a folder of its own and counts only once an empty marker file names
+Each attempt at a batch goes to a folder of its own and counts only once a marker or a manifest names
 it. A stopped write is therefore invisible, a repeated one is skipped, and nothing is ever rewritten
 or removed under a reader. A table has one writer at a time.
 """
 
+import json
 import uuid
+from collections import Counter
 from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardworth.operators.ranking import latest_per_key
 from cardworth.sources import files
 
-_MERGED_BATCHES = "_merged_batches.txt"
+_BUCKET = "key_bucket"
 
 
 class AppendTable:
@@ -28,30 +34,54 @@ class AppendTable:
         markers = files.names_in(self.spark, f"{self.path}/_finished")
         return {marker.rpartition(".")[0]: f"{self.path}/{marker}" for marker in markers}
 
-    def add(self, name: str, rows: DataFrame, notes: dict[str, list[str]] | None = None) -> None:
-        """Store a batch, with optional text files in its folder, unless it is already stored."""
-        if name in self.batches():
-            # A streaming batch must be computed even so, or its state would not be committed.
-            rows.write.format("noop").mode("append").save()
-            return
+    def add(self, name: str, rows: DataFrame, notes: dict[str, list[str]] | None = None) -> str | None:
+        """Store a batch, with optional text files, and return its folder; nothing if it is already stored."""
+        if _skip_if_done(rows, f"{self.path}/_names/{name}"):
+            return None
         attempt = f"{name}.{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{attempt}")
         for file_name, lines in (notes or {}).items():
             files.write_lines(self.spark, f"{self.path}/{attempt}/{file_name}", lines)
         files.write_bytes(self.spark, f"{self.path}/_finished/{attempt}", b"")
+        files.write_bytes(self.spark, f"{self.path}/_names/{name}", b"")
+        return f"{self.path}/{attempt}"
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        return self.spark.read.schema(self.schema).parquet(*self.batches().values())
+
+
+def _skip_if_done(rows: DataFrame, marker: str) -> bool:
+    if done := files.exists(rows.sparkSession, marker):
+        # A streaming batch must be computed even so, or its state would not be committed.
+        rows.write.format("noop").mode("append").save()
+    return done
+
 
-    def read(self, names: Iterable[str] | None = None) -> DataFrame:
-        """The rows of the named batches, by default of all."""
-        batches = self.batches()
-        folders = [batches[name] for name in (batches if names is None else names)]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+# For each folder, the number of rows in each bucket that still counts there.
+_Holdings = dict[str, dict[str, int]]
+
+
+@dataclass
+class _Manifest:
+    """The folders that make up an upsert table: the snapshot, runs of merged changes, and fresh batches."""
+
+    buckets: int
+    number: int = 0
+    snapshot: _Holdings = field(default_factory=dict)
+    runs: _Holdings = field(default_factory=dict)
+    fresh: list[str] = field(default_factory=list)
 
 
 class UpsertTable:
     """One row per key: the one with the greatest version, in whatever order the batches came.
 
-    A merge writes only its own rows. Once ``compact_after`` batches have piled up, they are folded
-    into a new snapshot, so a large table is not rewritten for every small change.
+    Keys are hashed into ``buckets``. A merge writes only its own rows, and every ``compact_after`` batches are
+    gathered into a run. A bucket of the snapshot is rewritten only once its changes reach ``fold_share`` of its
+    rows, so the writing follows the changes and not the size of the table.
+
+    Stored changes always supersede the snapshot, which lets a read scan it once. To keep that true, a merge looks
+    up the snapshot's versions, unless ``in_order`` promises that a key's version never falls.
     """
 
     def __init__(
@@ -62,54 +92,137 @@ class UpsertTable:
         key: Sequence[str],
         version: Sequence[str],
         compact_after: int = 16,
+        buckets: int = 32,
+        fold_share: float = 0.25,
+        in_order: bool = False,
     ):
-        self.spark = spark
-        self.key = list(key)
-        self.version = list(version)
-        self.compact_after = compact_after
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
-        self._changes = AppendTable(spark, f"{path}/changes", schema)
+        self.spark, self.path, self.schema = spark, path, schema
+        self.key, self.version = list(key), list(version)
+        self.compact_after, self.buckets, self.fold_share, self.in_order = compact_after, buckets, fold_share, in_order
 
     def initialize(self, rows: DataFrame) -> None:
-        """Store the first snapshot, one row per key, unless the table already has one."""
-        if not self._snapshots.batches():
-            self._write_snapshot(rows, [])
+        """Store the first snapshot, one row per key, unless the table already exists."""
+        if (manifest := self._manifest()).number == 0:
+            manifest.snapshot = self._write_buckets(rows)
+            self._commit(manifest)
 
     def has_batch(self, name: str) -> bool:
         """Whether a batch of this name was merged."""
-        return name in self._changes.batches()
+        return files.exists(self.spark, f"{self.path}/_names/{name}")
 
     def merge(self, name: str, rows: DataFrame) -> None:
         """Insert new keys, and update those for which ``rows`` has a greater version."""
-        self._changes.add(name, rows)
-        if len(self._current()[1]) >= self.compact_after:
+        if _skip_if_done(rows, f"{self.path}/_names/{name}"):
+            return
+        manifest, folder = self._manifest(), f"changes/{name}.{uuid.uuid4().hex}"
+        if manifest.snapshot and not self.in_order:
+            rows = self._newer_than(self._snapshot(manifest), rows)
+        rows.write.parquet(f"{self.path}/{folder}")
+        manifest.fresh.append(folder)
+        self._commit(manifest)
+        files.write_bytes(self.spark, f"{self.path}/_names/{name}", b"")
+        if len(manifest.fresh) >= self.compact_after:
             self.compact()
 
     def compact(self) -> None:
-        """Fold all merged batches into a new snapshot."""
-        self._write_snapshot(self.read(), list(self._changes.batches()))
+        """Gather the fresh batches into a run, and fold into the snapshot the buckets that changed enough."""
+        manifest = self._manifest()
+        self._gather(manifest)
+        sizes, changed = _totals(manifest.snapshot), _totals(manifest.runs)
+        if due := {bucket for bucket, rows in changed.items() if rows >= self.fold_share * sizes[bucket]}:
+            folded = self._write_buckets(self._rows(_restricted(manifest, due)))
+            manifest = _restricted(manifest, (sizes | changed).keys() - due)
+            manifest.snapshot |= folded
+        self._commit(manifest)
 
     def read(self) -> DataFrame:
         """The table after its last finished merge."""
-        snapshot_names, change_names = self._current()
-        snapshot = self._snapshots.read(snapshot_names)
-        changes = self._changes.read(change_names)
-        if not change_names:
-            return snapshot
-        if not snapshot_names:
-            return latest_per_key(changes, self.key, self.version)
-        changed_keys = changes.select(*self.key)
-        contested = snapshot.join(changed_keys, self.key, "left_semi")
-        untouched = snapshot.join(changed_keys, self.key, "left_anti")
-        return latest_per_key(changes.unionByName(contested), self.key, self.version).unionByName(untouched)
-
-    def _write_snapshot(self, rows: DataFrame, merged: list[str]) -> None:
-        self._snapshots.add(f"{len(self._snapshots.batches()):08d}", rows, {_MERGED_BATCHES: merged})
-
-    def _current(self) -> tuple[list[str], list[str]]:
-        """The name of the newest snapshot, if there is one, and of the batches that it lacks."""
-        snapshots = self._snapshots.batches()
-        newest, merged = sorted(snapshots)[-1:], set()
-        for name in newest:
-            merged.update(files.read_bytes(self.spark, f"{snapshots[name]}/{_MERGED_BATCHES}").decode().splitlines())
-        return newest, [name for name in self._changes.batches() if name not in merged]
+        return self._rows(self._manifest())
+
+    def _rows(self, manifest: _Manifest) -> DataFrame:
+        if not manifest.fresh and not manifest.runs:
+            return self._snapshot(manifest)
+        changes = self._changes(manifest, manifest.runs)
+        latest = latest_per_key(changes, self.key, self.version)
+        if not manifest.snapshot:
+            return latest
+        return latest.unionByName(self._snapshot(manifest).join(changes.select(*self.key), self.key, "left_anti"))
+
+    def _snapshot(self, manifest: _Manifest) -> DataFrame:
+        return self._scan(f"{name}/{_BUCKET}={bucket}" for name, held in manifest.snapshot.items() for bucket in held)
+
+    def _changes(self, manifest: _Manifest, runs: _Holdings) -> DataFrame:
+        bucket = self._bucket(manifest.buckets)
+        parts = (self._scan([name]).where(bucket.isin(*map(int, held))) for name, held in runs.items())
+        return reduce(DataFrame.union, parts, self._scan(manifest.fresh))
+
+    def _newer_than(self, snapshot: DataFrame, rows: DataFrame) -> DataFrame:
+        stored = snapshot.dropna(subset=self.version[:1]).select(*self.key, F.struct(*self.version).alias("_stored"))
+        is_stale = [*(rows[name] == stored[name] for name in self.key), F.struct(*self.version) <= F.col("_stored")]
+        # The semi-join comes first so that only the batch, and never the snapshot, has to move.
+        return rows.join(stored.join(rows.select(*self.key), self.key, "left_semi"), is_stale, "left_anti")
+
+    def _gather(self, manifest: _Manifest) -> None:
+        """A run takes in the earlier ones that are no larger than itself, so a row is copied about log n times."""
+        rows, absorbed = self._scan(manifest.fresh).count(), {}
+        for name in reversed(list(manifest.runs)):
+            if sum(manifest.runs[name].values()) <= rows:
+                absorbed[name] = manifest.runs.pop(name)
+                rows += sum(absorbed[name].values())
+        if rows:
+            folder = f"runs/{uuid.uuid4().hex}"
+            gathered = latest_per_key(self._changes(manifest, absorbed), self.key, self.version)
+            gathered.write.parquet(f"{self.path}/{folder}")
+            manifest.runs[folder] = self._count_buckets(folder, manifest.buckets)
+        manifest.fresh = []
+
+    def _write_buckets(self, rows: DataFrame) -> _Holdings:
+        folder, buckets = f"snapshots/{uuid.uuid4().hex}", self._manifest().buckets
+        bucketed = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", _BUCKET)
+        bucketed.write.partitionBy(_BUCKET).parquet(f"{self.path}/{folder}")
+        return {folder: self._count_buckets(folder, buckets)}
+
+    def _count_buckets(self, folder: str, buckets: int) -> dict[str, int]:
+        return dict(self._scan([folder]).groupBy(self._bucket(buckets).cast("string")).count().collect())
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(buckets))
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _manifest_path(self, number: int) -> str:
+        return f"{self.path}/_manifests/{number}.json"
+
+    def _manifest(self) -> _Manifest:
+        """The newest manifest. It is found by counting up from a hint, so the old ones are never listed."""
+        try:
+            number = int(files.read_bytes(self.spark, f"{self.path}/_manifests/hint"))
+        except (Py4JJavaError, ValueError):
+            number = 0
+        while files.exists(self.spark, self._manifest_path(number + 1)):
+            number += 1
+        if not number:
+            return _Manifest(self.buckets)
+        return _Manifest(**json.loads(files.read_bytes(self.spark, self._manifest_path(number))))
+
+    def _commit(self, manifest: _Manifest) -> None:
+        manifest.number += 1
+        path = self._manifest_path(manifest.number)
+        files.write_bytes(self.spark, f"{path}.draft", json.dumps(asdict(manifest)).encode())
+        files.move(self.spark, f"{path}.draft", path)
+        files.write_lines(self.spark, f"{self.path}/_manifests/hint", [str(manifest.number)])
+
+
+def _totals(holdings: _Holdings) -> Counter:
+    return sum(map(Counter, holdings.values()), Counter())
+
+
+def _restricted(manifest: _Manifest, buckets: set[str]) -> _Manifest:
+    """The part of a manifest without fresh batches that concerns some buckets."""
+
+    def part(holdings: _Holdings) -> _Holdings:
+        kept = {name: {bucket: held[bucket] for bucket in held.keys() & buckets} for name, held in holdings.items()}
+        return {name: held for name, held in kept.items() if held}
+
+    return _Manifest(manifest.buckets, manifest.number, part(manifest.snapshot), part(manifest.runs))

@@ -7,14 +7,15 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path as an object of it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.makeQualified(location).toString()
 
 
@@ -35,10 +36,16 @@ def safe_name(text: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a file rather than a folder."""
+    system, location = resolve(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
 def require(spark: SparkSession, path: str, what: str) -> None:
     """Raise ``FileNotFoundError`` unless the path exists."""
     if not exists(spark, path):
@@ -47,13 +54,13 @@ def require(spark: SparkSession, path: str, what: str) -> None:
 
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything under a folder."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; a file lists itself, and a missing path nothing."""
-    system, location = _resolve(spark, folder)
+    system, location = resolve(spark, folder)
     if not system.exists(location):
         return []
     # One joined text crosses to Python, instead of several calls for each of very many entries.
@@ -64,22 +71,22 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a path that is not yet in use."""
-    system, location = _resolve(spark, target)
+    system, location = resolve(spark, target)
     system.mkdirs(location.getParent())
-    if not system.rename(_resolve(spark, source)[1], location):
+    if not system.rename(resolve(spark, source)[1], location):
         raise OSError(f"Could not move {source} to {target}")
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of a file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes())
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a file, with any folders that it needs."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     with closing(system.create(location)) as stream:
         stream.write(content)
 

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardworth.functions.cards import category, dollars, parse_price
 from cardworth.functions.metrics import is_measurable, mape, msle, price_statistics, rmse
+from cardworth.models.network import PriceNetwork
 from cardworth.models.store import PriceModel
 from cardworth.operators.evaluation import LOG_KEY
 from cardworth.operators.gold import derive_fields, only_priced
@@ -50,25 +51,28 @@ class LiveTable(NamedTuple):
 
 
 def ingest_downloads(downloads: DataFrame, as_of: date, config: StreamConfig) -> LiveTable:
-    """Append the gold rows of every download to the partition ``status=ok`` of a Parquet table.
+    """Append the gold rows of every download to a Parquet table, with the ``status`` ok.
 
-    An unusable file leaves one row in the partition of its status. The query has no state or shuffle.
+    An unusable file leaves one row with its status, and is logged with its batch. There is no state or shuffle.
     """
-    about_record = ["file_id", "record_no", "bulk_type"]
+    spark, about_record = downloads.sparkSession, ["file_id", "record_no", "bulk_type"]
     rows = derive_fields(explode_records(downloads), as_of, "status", *about_record)
-    stored = _append(rows.where((F.col("status") != OK) | F.col("price_usd").isNotNull()), config, "status")
+    rows = rows.where((F.col("status") != OK) | F.col("price_usd").isNotNull())
+    table = AppendTable(spark, config.table, rows.schema)
 
-    def read() -> DataFrame:
-        log_unusable_files(stored.read(), config.table)
-        return usable_records(stored.read()).select(*about_record, *GOLD_COLUMNS)
+    def store(batch: DataFrame, number: int) -> None:
+        if folder := table.add(str(number), batch):
+            log_unusable_files(spark.read.schema(rows.schema).parquet(folder), folder)
 
-    return stored._replace(read=read)
+    query = start(spark, rows.writeStream.foreachBatch(store), config)
+    return LiveTable(query, lambda: usable_records(table.read()).select(*about_record, *GOLD_COLUMNS))
 
 
 def track_cards(refreshes: DataFrame, as_of: date, config: StreamConfig) -> LiveTable:
     """Keep the gold row of each card's newest fetch. A card whose newest fetch is unpriced has none."""
     newest = F.max(F.struct("fetched_at", "fetch_id", *CORE_FIELDS, "prices"))
-    cards = _distinct_fetches(refreshes).groupBy("card_id").agg(newest.alias("newest"), F.count("*").alias("n_fetches"))
+    fetches = _distinct_fetches(refreshes.select("card_id", "fetched_at", "fetch_id", *CORE_FIELDS, "prices"))
+    cards = fetches.groupBy("card_id").agg(newest.alias("newest"), F.count("*").alias("n_fetches"))
     rows = derive_fields(cards.select("card_id", "n_fetches", "newest.*"), as_of, "fetch_id", "fetched_at", "n_fetches")
     stored = _upsert(rows, ["card_id"], "n_fetches", config)
     return stored._replace(read=lambda: only_priced(stored.read()))
@@ -98,7 +102,9 @@ def profile_prices(refreshes: DataFrame, config: StreamConfig, late_after_second
 
 def score_fetches(refreshes: DataFrame, model: PriceModel, as_of: date, config: StreamConfig) -> LiveTable:
     """Append the value of each fetched card by a model of its statistics, or the reason why it has none."""
-    cards = model.spec.encode(derive_fields(once_per_key(refreshes, ["fetch_id"]), as_of, "fetch_id"))
+    inputs = [*model.spec.names, *(["oracle_text"] if isinstance(model, PriceNetwork) else [])]
+    fetches = derive_fields(refreshes, as_of, "fetch_id").select("fetch_id", "card_id", "price_usd", *inputs)
+    cards = model.spec.encode(once_per_key(fetches, ["fetch_id"]))
     status = F.when(F.isnull("card_id"), "no_card").otherwise(F.coalesce("problem", F.lit("scored")))
     value = F.when(status == "scored", dollars(model.prediction())).alias("pred_usd")
     return _append(cards.select("fetch_id", "card_id", status.alias("status"), "price_usd", value), config)
@@ -111,7 +117,7 @@ def monitor_errors(log: DataFrame, config: StreamConfig) -> LiveTable:
     rows = log.withColumn("hour_start", midnight + F.make_dt_interval(hours=F.hour("logged_at")))
     key = ["hour_start", "run_name", "model", "split"]
     usable = is_measurable()
-    hours = once_per_key(rows, LOG_KEY).groupBy(*key).agg(
+    hours = once_per_key(rows.drop("logged_at"), LOG_KEY).groupBy(*key).agg(
         F.count("*").alias("n_rows"),
         F.count_if(~usable).alias("n_bad"),
         rmse(usable).alias("rmse"),
@@ -148,10 +154,10 @@ def _distinct_fetches(refreshes: DataFrame) -> DataFrame:
     return once_per_key(refreshes.where(F.col("card_id").isNotNull()), ["fetch_id"])
 
 
-def _append(rows: DataFrame, config: StreamConfig, *partition_by: str) -> LiveTable:
+def _append(rows: DataFrame, config: StreamConfig) -> LiveTable:
     """Append through Spark's file sink, whose log hides the files of unfinished batches."""
     spark = rows.sparkSession
-    writer = rows.writeStream.format("parquet").option("path", config.table).partitionBy(*partition_by)
+    writer = rows.writeStream.format("parquet").option("path", config.table)
     return LiveTable(start(spark, writer, config), lambda: spark.read.schema(rows.schema).parquet(config.table))
 
 

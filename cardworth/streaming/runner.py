@@ -1,12 +1,14 @@
 """Reading a folder as a stream, and starting queries with settings that suit large state."""
 
 import math
+import re
 import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cardworth.schema import TABLES
@@ -15,6 +17,8 @@ from cardworth.sources.batch_tables import AppendTable
 from cardworth.sources.tables import read_table, table_path
 
 _BYTES_PER_STATE_PARTITION = 2**19
+_COPIED_FILES = "_copied_files.txt"
+_SCHEME = r"^[^/]*/+"
 _starting = threading.Lock()
 
 # No row is ever too late, so state is never evicted. RocksDB keeps it on disk and uploads only changes.
@@ -65,23 +69,31 @@ def start(spark: SparkSession, writer: DataStreamWriter, config: StreamConfig) -
 def backfill(
     spark: SparkSession, data_dir: str, name: str, output: str, batches: int = 3
 ) -> tuple[DataFrame, StreamConfig]:
-    """A stored table as a stream of several batches, and settings to match its size.
+    """A stored table, and every file that lands in it later, as a stream of several batches; and its settings.
 
-    A folder of enough files is streamed in place. A file stream cannot split a file, so the rows of
-    a smaller table are first spread, unchanged, over more files under ``output``.
+    The table is always streamed in place. But a file stream cannot split a file, so if there are fewer files than
+    batches at the first start, their rows come unchanged from smaller copies under ``output``. Those files are
+    recorded, and both sources stay the same for the life of the checkpoint, however the table grows.
     """
-    folder = table_path(data_dir, name)
-    table = read_table(spark, data_dir, name)
+    folder, table = table_path(data_dir, name), read_table(spark, data_dir, name)
     partitions = max(2, math.ceil(files.total_bytes(spark, folder) / _BYTES_PER_STATE_PARTITION))
     partitions = min(partitions, max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2))
-    files_per_batch = len(table.inputFiles()) // batches
-    if not files_per_batch:
-        pieces = AppendTable(spark, f"{output}/input", table.schema)
-        files_per_batch = partitions
-        if not pieces.batches():
-            pieces.add(name, table.repartition(batches * partitions))
-        folder = pieces.batches()[name]
-    return read_stream(spark, folder, name, files_per_batch), StreamConfig(output, state_partitions=partitions)
+    present, copies = table.inputFiles(), AppendTable(spark, f"{output}/input", table.schema)
+    if name not in copies.batches():
+        is_few = len(present) < batches
+        rows = table.repartition(batches * partitions) if is_few else table.limit(0)
+        copies.add(name, rows, {_COPIED_FILES: [re.sub(_SCHEME, "", path) for path in present if is_few]})
+    pieces = copies.batches()[name]
+    copied = files.read_bytes(spark, f"{pieces}/{_COPIED_FILES}").decode().splitlines()
+
+    if files.is_file(spark, folder):
+        # Spark streams a single file only if a pattern names it.
+        folder = table_path(data_dir, f"{{{name}}}")
+    stream = read_stream(spark, folder, name, max(len(present) // batches, 1))
+    if copied:
+        others = stream.where(~F.regexp_replace("_metadata.file_path", _SCHEME, "").isin(copied))
+        stream = read_stream(spark, pieces, name, partitions).union(others.select(*table.columns))
+    return stream, StreamConfig(output, state_partitions=partitions)
 
 
 @contextmanager
