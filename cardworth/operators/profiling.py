@@ -11,7 +11,7 @@ from cardworth.functions.metrics import price_statistics
 from cardworth.operators.joins import Lookup
 from cardworth.operators.ranking import order_statistics, share_rank
 from cardworth.runtime import local_frame
-from cardworth.schema import CORE_FIELDS, GOLD_FIELDS, MISSING_LABEL, TARGET
+from cardworth.schema import CORE_FIELDS, MISSING_LABEL, TARGET
 
 PROFILE_SCHEMA = (
     "field string, field_no int, data_type string, description string, total_records bigint, "
@@ -22,23 +22,24 @@ PROFILE_SCHEMA = (
 _SKETCH_BITS = 14
 
 
-def price_totals(gold: DataFrame, *by: str) -> DataFrame:
-    """The number of rows and the statistics of their prices, in one pass."""
+def price_totals(gold: DataFrame, *by: str, target: str = TARGET) -> DataFrame:
+    """The number of rows and the statistics of their target, in one pass."""
     counts = [F.count("*").alias("total_records"), F.count(TARGET).alias("price_count")]
-    return gold.groupBy(*by).agg(*counts, *price_statistics())
+    prices = gold.select(*by, F.col(target).cast("double").alias(TARGET))
+    return prices.groupBy(*by).agg(*counts, *price_statistics())
 
 
-def describe_fields(totals: Mapping[str, Any]) -> list[dict[str, Any]]:
-    """The rows of a data card: each gold field's place, type and role, with one row of ``price_totals``."""
+def describe_fields(table: DataFrame, totals: Mapping[str, Any], target: str = TARGET) -> list[dict[str, Any]]:
+    """The rows of a data card: each column's place, type and role, with one row of ``price_totals``."""
     return [
         {
             "field": name,
             "field_no": number,
             "data_type": data_type,
-            "description": "Target Variable" if name == TARGET else "ML Feature",
+            "description": "Target Variable" if name == target else "ML Feature",
             **totals,
         }
-        for number, (name, data_type) in enumerate(GOLD_FIELDS.items(), 1)
+        for number, (name, data_type) in enumerate(table.dtypes, 1)
     ]
 
 

@@ -12,10 +12,10 @@ from cardworth.operators.profiling import describe_fields, price_totals
 from cardworth.operators.ranking import latest_per_key
 from cardworth.plans.inputs import gold_rows
 from cardworth.runtime import concurrently, fan_out, work_folder
-from cardworth.schema import CORE_FIELDS, GOLD_COLUMNS, VALUATION_DATE, ddl
+from cardworth.schema import CORE_FIELDS, GOLD_COLUMNS, GOLD_FIELDS, TARGET, VALUATION_DATE, ddl
 from cardworth.sources import files
 from cardworth.sources.batch_tables import UpsertTable
-from cardworth.sources.downloads import load_records, read_downloads
+from cardworth.sources.downloads import identified_records, load_records, read_downloads
 from cardworth.sources.reports import report_rows, write_data_card
 from cardworth.sources.tables import load_gold, read_catalogue, read_table, table_path, write_json_table, write_table
 
@@ -25,11 +25,17 @@ DATA_CARD = "dataset_schema.md"
 def publish_gold(spark: SparkSession, input_path: str, output_path: str, as_of: date) -> DataFrame:
     """Clean one catalogue into the gold table at ``output_path``, with its data card beside it."""
     gold = write_table(to_gold(read_catalogue(spark, input_path), as_of), output_path)
-    profile = describe_fields(price_totals(gold).first().asDict())
-    write_data_card(spark, files.beside(spark, output_path, DATA_CARD), profile)
+    document_table(gold, files.beside(spark, output_path, DATA_CARD))
     return gold
 
 
+def document_table(table: DataFrame, path: str, key: str = "card_id", target: str = TARGET) -> list[dict]:
+    """Write the data card of any table from its own columns and types, and return the card's rows."""
+    profile = describe_fields(table.drop(key), price_totals(table, target=target).first().asDict(), target)
+    write_data_card(table.sparkSession, path, profile)
+    return profile
+
+
 def publish_downloads(
     spark: SparkSession, input_path: str, output: str, as_of: date, id_field: str | None = None
 ) -> DataFrame:
@@ -37,18 +43,18 @@ def publish_downloads(
 
     In the output folder, the tables are ``gold.parquet/bulk_type=<type>`` and their data cards lie in
     ``data_cards/bulk_type=<type>``. ``records.parquet`` lists all records and the unusable files.
-    Records without a ``card_id``, or without the text ``id_field`` if one is named, are left out.
+    Records without a ``card_id``, or without the text ``id_field`` if one is named, are left out and
+    reported. If no record has a key, nothing is published.
     """
-    downloads = read_downloads(spark, input_path)
-    records = load_records(fan_out(downloads, "file_id"), table_path(output, "records"), id_field)
-    identified = records.where(F.col("card_id").isNotNull())
+    identified = identified_records(load_records(spark, input_path, table_path(output, "records"), id_field))
     latest = latest_per_key(identified, ["bulk_type", "card_id"], ["landed_at", "file_id", "record_no"])
     gold = to_gold(latest, as_of, "bulk_type", "file_id").select("bulk_type", "file_id", *GOLD_COLUMNS)
     gold = write_table(gold, table_path(output, "gold"), "bulk_type")
-    by_type = downloads.select("bulk_type").distinct().join(price_totals(gold, "bulk_type"), "bulk_type", "left")
+    types = read_downloads(spark, input_path).select("bulk_type").distinct()
+    by_type = types.join(price_totals(gold, "bulk_type"), "bulk_type", "left")
     for totals in report_rows(by_type.fillna(0, ["total_records", "price_count"])):
         folder = f"{output}/data_cards/bulk_type={files.safe_name(totals.pop('bulk_type'))}"
-        write_data_card(spark, f"{folder}/{DATA_CARD}", describe_fields(totals))
+        write_data_card(spark, f"{folder}/{DATA_CARD}", describe_fields(gold.select(*GOLD_FIELDS), totals))
     return gold
 
 
@@ -103,7 +109,8 @@ def gold_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 def json_array_scan(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every record of every usable download, with its core fields and its price as written."""
-    records = load_records(_downloads(spark, data_dir), table_path(output or work_folder(spark, "scan"), "records"))
+    output = output or work_folder(spark, "scan")
+    records = load_records(spark, table_path(data_dir, "bulk_files"), table_path(output, "records"))
     return records.select("file_id", "record_no", "card_id", *CORE_FIELDS, F.col("prices.usd").alias("price_text"))
 
 

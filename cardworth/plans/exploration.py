@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from cardworth.functions.cards import category
 from cardworth.models.tokenizer import Tokenizer
 from cardworth.operators import catalogue, profiling, signals
-from cardworth.plans.etl import DATA_CARD
+from cardworth.plans.etl import DATA_CARD, document_table
 from cardworth.plans.inputs import encoded_rows, gold_rows, raw_cards
 from cardworth.runtime import local_frame, work_folder
 from cardworth.schema import GOLD_COLUMNS
-from cardworth.sources.reports import write_data_card
 from cardworth.sources.tables import read_table, table_path, write_table
 
 
@@ -31,8 +30,7 @@ def catalogue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the data card of the gold table, and return its content with one row per field."""
-    profile = profiling.describe_fields(profiling.price_totals(gold_rows(spark, data_dir)).first().asDict())
-    write_data_card(spark, f"{output or work_folder(spark, 'profile')}/{DATA_CARD}", profile)
+    profile = document_table(gold_rows(spark, data_dir), f"{output or work_folder(spark, 'profile')}/{DATA_CARD}")
     return local_frame(spark, [tuple(row.values()) for row in profile], profiling.PROFILE_SCHEMA)
 
 

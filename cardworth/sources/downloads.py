@@ -9,19 +9,24 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardworth.operators.joins import Lookup
+from cardworth.runtime import collect_bounded, fan_out
 from cardworth.schema import RAW_RECORD, TABLES
 from cardworth.sources import files
+from cardworth.sources.json_files import Envelope, as_texts, file_id, split_arrays, typed_fields
 from cardworth.sources.tables import is_parquet, write_table
 
 log = logging.getLogger(__name__)
 
 OK = "ok"
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "__corrupt",
-}
+# A larger file is tried line by line, in many tasks, before it is read as one value. The records are the same.
+SPLIT_FROM_BYTES = 4 * 2**20
+# Spark cannot hold a longer text in one value.
+MAX_BODY_BYTES = 2**31 - 2**10
+MAX_UNSPLIT_FILES = 1_000_000
+
+_JSON_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": True}
 
 
 def read_downloads(spark: SparkSession, path: str) -> DataFrame:
@@ -33,9 +38,13 @@ def read_downloads(spark: SparkSession, path: str) -> DataFrame:
     files.require(spark, path, "downloads")
     if is_parquet(path):
         return spark.read.schema(TABLES["bulk_files"]).parquet(path)
-    landed = spark.read.load(path, "binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
+    return _landed_files(spark, path, F.lit(True))
+
+
+def _landed_files(spark: SparkSession, path: str, wanted: Column) -> DataFrame:
+    landed = spark.read.load(path, "binaryFile", **_JSON_FILES).where(wanted)
     return landed.select(
-        F.xxhash64("path").alias("file_id"),
+        file_id().alias("file_id"),
         F.regexp_extract("path", r"/([^/.-]*)[^/]*$", 1).alias("bulk_type"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         F.col("content").cast("string").alias("body"),
@@ -45,49 +54,68 @@ def read_downloads(spark: SparkSession, path: str) -> DataFrame:
 def parse_downloads(downloads: DataFrame, record: str = RAW_RECORD) -> DataFrame:
     """Add each file's ``status`` and, if that is ``ok``, its typed ``records``.
 
-    The other statuses are ``blank``, ``not_array`` for well-formed JSON of another kind, such as an
-    error object, and ``malformed``, which includes arrays that do not fit the record schema.
+    Any well-formed array is ok; a value that cannot be read as its field's type becomes null. The other statuses
+    are ``blank``, ``not_array`` for well-formed JSON of another kind, such as an error object, and ``malformed``.
+    Only a file that fails one parse is given the next, more lenient one.
     """
-    parsed = downloads.withColumn("parsed", _parse_whole("body", f"array<struct<{record}>>"))
-    parsed = parsed.withColumn("records", F.when(_is_one_value("parsed"), F.get("parsed.__values", 0)))
-    is_usable = F.col("records").isNotNull()
-    parsed = parsed.withColumn("parsed", F.when(~is_usable, _parse_whole("body", "string")))
+    body, parsed, is_open = F.col("body"), F.col("parsed"), F.col("records").isNull()
+
+    def cast_each(elements: Column) -> Column:
+        as_written = F.transform(elements, lambda element: F.from_json(element, as_texts(record)))
+        return F.transform(as_written, lambda fields: F.struct(*typed_fields(fields, record)))
+
     status = (
-        F.when(is_usable, OK)
-        .when(F.col("body").isNull() | F.col("body").rlike(r"\A[ \t\r\n]*\z"), "blank")
-        .when(_is_one_value("parsed") & ~F.col("body").rlike(r"\A\s*\["), "not_array")
+        F.when(~is_open, OK)
+        .when(body.isNull() | body.rlike(r"\A[ \t\r\n]*\z"), "blank")
+        .when(Envelope.is_intact(parsed), "not_array")
         .otherwise("malformed")
     )
-    return parsed.withColumn("status", status).drop("parsed")
-
-
-def _parse_whole(body: str, data_type: str) -> Column:
-    """Parse a body inside an envelope, as ``from_json`` ignores whatever follows its first value."""
-    envelope = F.concat(F.lit('{"__values":['), body, F.lit('],"__closed":true}'))
-    return F.from_json(envelope, f"__values array<{data_type}>, __closed boolean, __corrupt string", _STRICT_JSON)
-
-
-def _is_one_value(envelope: str) -> Column:
-    parsed = F.col(envelope)
-    return parsed["__corrupt"].isNull() & parsed["__closed"] & (F.size(parsed["__values"]) == 1)
+    return (
+        downloads.withColumn("parsed", Envelope(f"array<struct<{record}>>", '[{"name":"?"}]').parse(body))
+        .withColumn("records", Envelope.value_in(parsed))
+        .withColumn("parsed", F.when(is_open, Envelope("array<string>", '["?"]').parse(body)))
+        .withColumn("records", F.coalesce("records", cast_each(Envelope.value_in(parsed))))
+        .withColumn("parsed", F.when(is_open, Envelope("string", '"?"').parse(body)))
+        .withColumn("status", status)
+        .drop("parsed")
+    )
 
 
-def explode_records(downloads: DataFrame, id_field: str | None = None) -> DataFrame:
+def explode_records(downloads: DataFrame, record: str = RAW_RECORD) -> DataFrame:
     """One row per record, numbered by ``record_no``, and one row of nulls per file without any.
 
     Every row carries its file's ``status``, so a single parse yields both the records and the
-    report of unusable files. If records are identified by a text such as a UUID, ``id_field`` names
-    it, and its hash becomes the ``card_id``. Works on streams too.
+    report of unusable files. Works on streams too.
     """
     about_file = ["status", "file_id", "bulk_type", "landed_at"]
-    record = f"{RAW_RECORD}, `{id_field}` string" if id_field else RAW_RECORD
     exploded = parse_downloads(downloads, record).select(
         *about_file, F.posexplode_outer("records").alias("record_no", "record")
     )
-    records = exploded.select(*about_file, "record_no", "record.*")
-    if not id_field:
-        return records
-    return records.withColumn("card_id", F.when(F.isnotnull(id_field), F.xxhash64(id_field)))
+    return exploded.select(*about_file, "record_no", "record.*")
+
+
+def _explode_files(spark: SparkSession, path: str, record: str) -> DataFrame:
+    """``explode_records`` for a folder of files, which spreads each large array of one record per line over tasks.
+
+    A file in another layout that is too long for one value gets the status ``too_large``.
+    """
+    size = F.col("_metadata.file_size")
+    large = Lookup(_landed_files(spark, path, size > SPLIT_FROM_BYTES).drop("body"), ["file_id"])
+    records, verdicts = split_arrays(spark.read.text(path, **_JSON_FILES).where(size > SPLIT_FROM_BYTES), record)
+    cut = large.table.join(verdicts.where("is_cut"), "file_id", "left_semi")
+    others = large.table.join(verdicts.where("is_split or is_cut"), "file_id", "left_anti").select("file_id")
+    listed = collect_bounded(others, MAX_UNSPLIT_FILES, "large files that cannot be split")["file_id"].to_pylist()
+    # As a condition on the listing, this keeps all other large files from being opened again.
+    is_whole = (size <= SPLIT_FROM_BYTES) | file_id().isin(listed)
+    parts = {
+        OK: large.onto(records, "record_no"),
+        "malformed": cut,
+        "too_large": _landed_files(spark, path, is_whole & (size > MAX_BODY_BYTES)).drop("body"),
+    }
+    exploded = explode_records(_landed_files(spark, path, is_whole & (size <= MAX_BODY_BYTES)), record)
+    for status, rows in parts.items():
+        exploded = exploded.unionByName(rows.withColumn("status", F.lit(status)), allowMissingColumns=True)
+    return exploded
 
 
 def usable_records(exploded: DataFrame) -> DataFrame:
@@ -106,8 +134,29 @@ def log_unusable_files(exploded: DataFrame, path: str) -> None:
         log.warning("Skipped %d unusable files; they are listed by status under %s", skipped, path)
 
 
-def load_records(downloads: DataFrame, path: str, id_field: str | None = None) -> DataFrame:
-    """Parse downloads once into a typed table, report the unusable files, and return the records."""
-    stored = write_table(explode_records(downloads, id_field), path, "status")
+def load_records(spark: SparkSession, input_path: str, path: str, id_field: str | None = None) -> DataFrame:
+    """Parse downloads once into a typed table at ``path``, report the unusable files, and return the records.
+
+    If records are identified by a text such as a UUID, ``id_field`` names it, and its hash becomes the ``card_id``.
+    """
+    downloads = read_downloads(spark, input_path)
+    record = f"{RAW_RECORD}, `{id_field}` string" if id_field else RAW_RECORD
+    if is_parquet(input_path):
+        exploded = explode_records(fan_out(downloads, "file_id"), record)
+    else:
+        exploded = _explode_files(spark, input_path, record)
+    if id_field:
+        exploded = exploded.withColumn("card_id", F.when(F.isnotnull(id_field), F.xxhash64(id_field)))
+    stored = write_table(exploded, path, "status")
     log_unusable_files(stored, path)
     return usable_records(stored)
+
+
+def identified_records(records: DataFrame) -> DataFrame:
+    """The records that have a ``card_id``. The others are counted and reported; if none has one, that is an error."""
+    total, keyed = records.agg(F.count("*"), F.count("card_id")).first()
+    if total and not keyed:
+        raise ValueError(f"None of the {total} records has a key; name the field that identifies a card as id_field.")
+    if keyed < total:
+        log.warning("Left out %d of %d records, which have no key", total - keyed, total)
+    return records.where(F.col("card_id").isNotNull())

@@ -1,13 +1,113 @@
-"""Records from JSON files: JSON Lines, or arrays that each fill a file."""
+"""Records from JSON files: JSON Lines, or arrays that each fill a file.
 
+Whether a text is well-formed is decided apart from the types of its values. A value that cannot be read as its
+field's type becomes null.
+"""
+
+import uuid
 from dataclasses import dataclass
 from enum import Enum, auto
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+
+from cardworth.operators.joins import Lookup
+from cardworth.runtime import checkpoint
+
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "__corrupt",
+}
+_WHITE_SPACE = " \t\r\n"
+_SECRET = uuid.uuid4().hex
+
+
+@dataclass(frozen=True)
+class Envelope:
+    """Parses a text that must be exactly one JSON value of ``data_type``.
+
+    ``from_json`` ignores whatever follows its first value. So the text is put between two seals: values of the same
+    type with a secret in place of ``?``, which no text can imitate in order to break out.
+    """
+
+    data_type: str
+    seal: str
+
+    def parse(self, text: Column) -> Column:
+        """The parsed envelope, for ``value_in``."""
+        seal = self.seal.replace("?", _SECRET)
+        wrapped = F.concat(F.lit(f'{{"__values":[{seal},'), text, F.lit(f",{seal}]}}"))
+        return F.from_json(wrapped, f"__values array<{self.data_type}>, __corrupt string", _STRICT_JSON)
+
+    @staticmethod
+    def is_intact(parsed: Column) -> Column:
+        """Whether the text was one well-formed value of the type."""
+        first, last = (F.get(parsed["__values"], place).cast("string").contains(_SECRET) for place in (0, 2))
+        return parsed["__corrupt"].isNull() & first & last
+
+    @classmethod
+    def value_in(cls, parsed: Column) -> Column:
+        """The value of the text, or null if the envelope is not intact."""
+        return F.when(cls.is_intact(parsed), F.get(parsed["__values"], 1))
+
+
+def as_texts(schema: str) -> str:
+    """The schema with every field a string, which takes any JSON value as it is written."""
+    return ", ".join(f"`{name}` string" for name in StructType.fromDDL(schema).names)
+
+
+def typed_fields(record: Column, schema: str) -> list[Column]:
+    """The fields of a record that was read ``as_texts``, each with its declared type or null."""
+    return [_typed(record[field.name], field.dataType).alias(field.name) for field in StructType.fromDDL(schema)]
+
+
+def _typed(text: Column, data_type: DataType) -> Column:
+    is_nested = isinstance(data_type, StructType | ArrayType | MapType)
+    return F.from_json(text, data_type) if is_nested else text.try_cast(data_type)
+
+
+def file_id() -> Column:
+    """A hash of the path of the file that a row comes from."""
+    return F.xxhash64("_metadata.file_path")
+
+
+def split_arrays(lines: DataFrame, schema: str) -> tuple[DataFrame, DataFrame]:
+    """Parse a text scan of arrays that have a record on each line, so that many tasks can share one huge file.
+
+    Returns the ``file_id``, ``record_no`` and fields of the records in all such files; and, for every file that is
+    not blank, whether it ``is_split`` like that, and whether it ``is_cut`` short. Each line is parsed once, and a
+    file is judged by an aggregate over the shapes of its lines.
+    """
+    line, envelope = F.col("line"), Envelope(f"struct<{as_texts(schema)}, __seal: string>", '{"__seal":"?"}')
+    filled = lines.select(
+        file_id().alias("file_id"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.btrim("value", F.lit(_WHITE_SPACE)).alias("line"),
+    ).where(line != "")
+    bare = F.when(line.endswith(","), F.left(line, F.length(line) - 1)).otherwise(line)
+    parsed = filled.withColumns({"seat": F.monotonically_increasing_id(), "parsed": envelope.parse(bare)})
+    ends = F.when(F.octet_length(line) == 1, line).otherwise(F.concat(F.left(line, F.lit(1)), F.right(line, F.lit(1))))
+    record = envelope.value_in(F.col("parsed")).alias("record")
+    parsed = checkpoint(parsed.select("file_id", "block", "seat", ends.alias("ends"), record))
+
+    blocks = parsed.groupBy("file_id", "block").agg(F.min("seat").alias("first_seat"), F.count("*").alias("size"))
+    in_file = Window.partitionBy("file_id")
+    offset = F.sum("size").over(in_file.orderBy("block")) - F.col("size") - F.col("first_seat")
+    blocks = blocks.select("file_id", "block", offset.alias("offset"), F.sum("size").over(in_file).alias("n_lines"))
+    numbered = Lookup(blocks, ["file_id", "block"]).onto(parsed, "seat")
 
-_RECORD_LINE = r"\A\s*\{.*\}\s*,?\s*\z"
+    number, last, shape = F.col("seat") + F.col("offset"), F.col("n_lines") - 1, F.col("ends")
+    is_record = F.col("record").isNotNull() & (shape == F.when(number == last - 1, "{}").otherwise("{,"))
+    fits = F.when(number == last, (shape == "]") & (number > 0)).when(number == 0, shape == "[").otherwise(is_record)
+    is_cut = F.bool_or((number == 0) & shape.startswith("[")) & ~F.bool_or((number == last) & shape.endswith("]"))
+    verdicts = numbered.groupBy("file_id").agg(F.bool_and(fits).alias("is_split"), is_cut.alias("is_cut"))
+    verdicts = Lookup(verdicts, ["file_id"])
+    records = verdicts.onto(numbered.where("record is not null"), "seat").where("is_split")
+    record_no = (number - 1).cast("int").alias("record_no")
+    return records.select("file_id", record_no, *typed_fields(F.col("record"), schema)), verdicts.table
 
 
 class Layout(Enum):
@@ -20,7 +120,7 @@ class Layout(Enum):
 
 @dataclass(frozen=True)
 class JsonFiles:
-    """A JSON file, or a folder of them with one layout. Text that cannot be parsed stops the read."""
+    """A JSON file, or a folder of them with one layout. Text that is not well-formed stops the read."""
 
     spark: SparkSession
     path: str
@@ -28,25 +128,25 @@ class JsonFiles:
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> Self:
-        """Find the layout. Bulk exports put a record on each line, which lets many tasks share one huge array."""
-        lines, line = spark.read.text(path), F.col("value")
-        lines = lines.withColumn("opening", F.regexp_extract(line, r"\S", 0)).where(F.col("opening") != "")
-        first = lines.select("opening").first()
-        if not first or first.opening != "[":
+        """Guess the layout from the first two lines. ``read`` checks the guess as it parses."""
+        line = F.btrim("value", F.lit(_WHITE_SPACE))
+        shapes = line.startswith("["), line == "[", line.startswith("{") & F.rtrim(line, F.lit(",")).endswith("}")
+        head = spark.read.text(path).where(line != "").select(*shapes).head(2)
+        if not head or not head[0][0]:
             return cls(spark, path, Layout.LINES)
-        shapes = [F.count_if(line.rlike(pattern)) for pattern in (r"\A\[\s*\z", r"\A\]\s*\z", _RECORD_LINE)]
-        total, opened, closed, records = lines.agg(F.count("*"), *shapes).first()
-        is_split_by_line = opened == closed == len(lines.inputFiles()) and total == opened + closed + records
-        return cls(spark, path, Layout.ARRAY_OF_LINES if is_split_by_line else Layout.FREE_ARRAY)
+        return cls(spark, path, Layout.ARRAY_OF_LINES if head[0][1] and head[-1][2] else Layout.FREE_ARRAY)
 
     def read(self, schema: str) -> DataFrame:
-        """The records, with the declared fields."""
-        if self.layout is not Layout.ARRAY_OF_LINES:
-            return self.spark.read.json(self.path, schema, multiLine=self.layout is Layout.FREE_ARRAY, mode="FAILFAST")
-        lines = self.spark.read.text(self.path).where(F.col("value").contains("{"))
-        as_array = F.concat(F.lit("["), F.rtrim("value", F.lit(", \t")), F.lit("]"))
-        return lines.select(F.inline(F.from_json(as_array, f"array<struct<{schema}>>", {"mode": "FAILFAST"})))
+        """The records, with the declared fields. The text is parsed once, however often they are used."""
+        if self.layout is Layout.ARRAY_OF_LINES:
+            records, verdicts = split_arrays(self.spark.read.text(self.path), schema)
+            if verdicts.where("not is_split").isEmpty():
+                return records.toDF("__file", "__place", *records.columns[2:]).drop("__file", "__place")
+        reader = self.spark.read.options(multiLine=self.layout is not Layout.LINES, mode="FAILFAST")
+        return checkpoint(reader.json(self.path, as_texts(schema)).select(*typed_fields(F.struct("*"), schema)))
 
     def inferred_types(self) -> dict[str, str]:
         """The type of every field that any record has."""
-        return dict(self.spark.read.json(self.path, multiLine=self.layout is not Layout.LINES, mode="FAILFAST").dtypes)
+        if self.layout is Layout.FREE_ARRAY:
+            return dict(self.spark.read.json(self.path, multiLine=True, mode="FAILFAST").dtypes)
+        return dict(self.spark.read.json(self.path, mode="DROPMALFORMED").dtypes)
