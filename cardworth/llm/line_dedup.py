@@ -155,7 +155,7 @@ class LineIndex:
         totals = steps.select("line", F.col("change").alias("after"), F.lit(0).alias("before"))
         if self.manifest.parts:
             earlier = _matching(self._ledger("counts"), steps.select("line")).select("line", "change", "change")
-            totals = totals.union(earlier).groupBy("line").agg(*(F.sum(name).alias(name) for name in totals.columns[1:]))
+            totals = totals.union(earlier).groupBy("line").sum("after", "before").toDF(*totals.columns)
         after, before = ((F.col(name) >= self.config.min_documents).cast("int") for name in ("after", "before"))
         crossings = totals.select("line", (after - before).alias("change")).where("change != 0")
         members = self.repeated().withColumn("change", F.lit(0)).union(crossings)

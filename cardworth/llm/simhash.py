@@ -101,9 +101,10 @@ def _postings(prints: DataFrame, max_distance: int) -> DataFrame:
 
 def _tally(postings: DataFrame, max_distance: int) -> DataFrame:
     """Count the positional bytes that each pair shares, keep those with the guaranteed number, and verify them."""
-    lists = postings.groupBy("layout", "position", "bytes").agg(F.sort_array(F.collect_list("fingerprint")).alias("all"))
-    firsts = lists.select("layout", "all", F.posexplode("all").alias("place", "b"))
-    meetings = firsts.select("layout", "b", F.explode(F.slice("all", 1, F.col("place"))).alias("a"))
+    members = F.sort_array(F.collect_list("fingerprint")).alias("members")
+    lists = postings.groupBy("layout", "position", "bytes").agg(members)
+    placed = lists.select("layout", "members", F.posexplode("members").alias("place", "b"))
+    meetings = placed.select("layout", "b", F.explode(F.slice("members", 1, F.col("place"))).alias("a"))
     shared_bytes = F.count("*") + len(_layouts(max_distance)[0])
     tallies = meetings.groupBy("layout", "a", "b").agg(shared_bytes.alias("shared_bytes"))
     candidates = tallies.where(F.col("shared_bytes") >= 8 - max_distance)

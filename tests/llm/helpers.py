@@ -140,7 +140,7 @@ def containments(texts: dict, items: dict, threshold: float = 0.8) -> dict[tuple
         {key: set(runs_of(regex.findall(r"[\pL\pN\pM]+", (text or "").lower()), 5)) for key, text in each.items()}
         for each in (texts, items)
     )
-    shares = {(key, item): len(own & runs) / len(runs) for key, own in held.items() for item, runs in wanted.items() if runs}
+    shares = {(key, item): len(held[key] & runs) / len(runs) for key in held for item, runs in wanted.items() if runs}
     return {pair: share for pair, share in shares.items() if share >= threshold}
 
 

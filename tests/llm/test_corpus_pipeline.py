@@ -15,8 +15,8 @@ def test_every_stage_against_its_plain_version(spark, medium, texts, encoding, t
     encoded = by_key(corpus_pipeline.run(spark, medium))
     written = [by_key(spark.read.parquet(str(tmp_path / name))) for name, _ in corpus_pipeline.STAGES[:-1]]
     originals = {row["doc_id"]: row for row in stored_rows(medium, "documents")}
-    for rows in written:
-        assert all(row == originals[key] | {"text": row["text"], "n_chars": len(row["text"])} for key, row in rows.items())
+    for key, row in (item for rows in written for item in rows.items()):
+        assert row == originals[key] | {"text": row["text"], "n_chars": len(row["text"])}
     good, cleaned, unique, safe = ({key: row["text"] for key, row in rows.items()} for rows in written)
 
     labels = stored_rows(medium, "labels")

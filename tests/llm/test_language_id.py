@@ -11,7 +11,15 @@ from cardworth.llm import jobs, language_id
 from cardworth.llm.language_id import LanguageConfig, fit_language, identify_language
 from cardworth.runtime import local_frame
 from tests.comparing import stored_rows
-from tests.llm.helpers import ODD_ROWS, assert_gradients_match, by_key, corpus, on_odd_rows, prose, with_clashing_columns
+from tests.llm.helpers import (
+    ODD_ROWS,
+    assert_gradients_match,
+    by_key,
+    corpus,
+    on_odd_rows,
+    prose,
+    with_clashing_columns,
+)
 
 # Three languages made up for the test, by their letters.
 ALPHABETS = {"aa": "aeimnst", "bb": "ouklrzw", "cc": "абвгдеж"}
@@ -19,7 +27,8 @@ ALPHABETS = {"aa": "aeimnst", "bb": "ouklrzw", "cc": "абвгдеж"}
 
 def test_the_network_equals_a_plain_convolution_and_has_its_gradients():
     random, config = np.random.default_rng(0), LanguageConfig(embedding_size=3, filters_per_width=4)
-    weights = {name: random.normal(size=own.shape) for name, own in language_id.initial_weights(config, 3, random).items()}
+    shapes = language_id.initial_weights(config, 3, random)
+    weights = {name: random.normal(size=values.shape) for name, values in shapes.items()}
     weights["output"] /= 10
     windows, labels = random.integers(0, 256, (5, 12), np.uint8), np.array([0, 1, 2, 1, 0])
 

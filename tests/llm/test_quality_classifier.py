@@ -12,7 +12,15 @@ from cardworth.llm import fitting, jobs
 from cardworth.llm import quality_classifier as quality
 from cardworth.runtime import local_frame
 from tests.comparing import stored_rows
-from tests.llm.helpers import ODD_ROWS, assert_gradients_match, by_key, corpus, on_odd_rows, prose, with_clashing_columns
+from tests.llm.helpers import (
+    ODD_ROWS,
+    assert_gradients_match,
+    by_key,
+    corpus,
+    on_odd_rows,
+    prose,
+    with_clashing_columns,
+)
 
 # This advertising is made up for the test.
 SPAM = "BUY!!! $$$ NOW!!! " * 20

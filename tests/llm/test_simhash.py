@@ -14,11 +14,14 @@ from tests.llm import helpers
 from tests.llm.helpers import ODD_ROWS, corpus, prose, smallest_reachable, with_clashing_columns
 
 
-@pytest.mark.parametrize(("distance", "list_size"), [(0, 9), (1, 9), (2, 1), (2, 4), (2, 10**6), (3, 4), (3, 10**6), (4, 30)])
+@pytest.mark.parametrize(
+    ("distance", "list_size"), [(0, 9), (1, 9), (2, 1), (2, 4), (2, 10**6), (3, 4), (3, 10**6), (4, 30)]
+)
 def test_links_connect_exactly_what_all_pairs_do(spark, distance, list_size):
     rng = random.Random(distance)
     centres = [rng.getrandbits(64) for _ in range(60)] + [0, 2**63, 2**64 - 1] * 10
-    prints = {rng.choice(centres) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 4))) for _ in range(700)}
+    flips = [sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 4))) for _ in range(700)]
+    prints = {rng.choice(centres) ^ flip for flip in flips}
     table = local_frame(spark, [(bits - (bits >> 63 << 64),) for bits in prints] * 2, "fingerprint bigint")
     found = link_fingerprints(table, SimHashConfig(max_distance=distance, max_list_size=list_size))
     links = {tuple(sorted(bits % 2**64 for bits in link)) for link in found.collect()}

@@ -83,4 +83,5 @@ def test_held_out_accuracy(spark, medium, texts):
     unseen = [row for row in stored_rows(medium, "labels") if scored[row["doc_id"]]["held_out"]]
     assert scored.keys() == texts.keys()
     for label, needed in ((0, 0.98), (1, 0.8)):
-        assert np.mean([scored[row["doc_id"]]["predicted"] == label for row in unseen if row["toxic"] == label]) > needed
+        predictions = [scored[row["doc_id"]]["predicted"] for row in unseen if row["toxic"] == label]
+        assert predictions.count(label) > needed * len(predictions)

@@ -32,7 +32,8 @@ def test_hosts_paths_and_the_longest_rule(spark, either_join):
         "x://tie.test/a": ("tie.test", "/a", "tie.test", "allow"),
     }
     ties = [("block", "tie.test", ""), ("allow", "TIE.test", None)]
-    rules = [*jobs.URL_RULES * 2, *ties, ("block", None, "/"), ("block", "", ""), ("maybe", "org", ""), (None, "com", "")]
+    rules = [*jobs.URL_RULES * 2, *ties]
+    rules += [("block", None, "/"), ("block", "", ""), ("maybe", "org", ""), (None, "com", "")]
     found = by_key(judged(spark, enumerate(cases), rules), "page_id")
     assert [tuple(found[key].values())[1:5] for key in range(len(cases))] == list(cases.values())
 
@@ -61,7 +62,8 @@ def test_blocks_reach_all_aliases_but_stop_at_an_allow(spark, either_join):
 
 
 def test_repeated_rows_stay_and_empty_tables_are_no_error(spark):
-    assert judged(spark, [(None, "http://a.test/")] * 2, []).collect() == [(None, "a.test", "/", None, "allow", None)] * 2
+    repeated = judged(spark, [(None, "http://a.test/")] * 2, [])
+    assert repeated.collect() == [(None, "a.test", "/", None, "allow", None)] * 2
     assert judged(spark, [], jobs.URL_RULES).count() == 0
 
 
@@ -81,7 +83,8 @@ def test_aliases_that_pages_declare(spark):
 
 def test_references_resolve_as_in_a_browser(spark):
     bases = ["https://a.test/b/c/d?q=1", "https://a.test", "https://a.test/b/"]
-    references = ["e", "./e", "../e?x=../y", "../../../e", "/e/./f/../g", "//other.test/e", "?p=2", "..", "e/.", "ftp://x/"]
+    references = ["e", "./e", "../e?x=../y", "../../../e", "/e/./f/../g"]
+    references += ["//other.test/e", "?p=2", "..", "e/.", "ftp://x/"]
     pairs = local_frame(spark, [(base, each) for base in bases for each in references], "base string, reference string")
     for base, reference, resolved in pairs.select("*", urls.resolve(F.col("base"), F.col("reference"))).collect():
         assert resolved == urljoin(base, reference)
