@@ -3,10 +3,12 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardworth.operators.ensembles import BoostingConfig, ForestConfig
 from cardworth.plans import etl, explanation, study, valuation
 from cardworth.plans.study import STAGES, StudyConfig
 
@@ -18,7 +20,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"cardworth {args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"cardworth {args.command}")
+    spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
     try:
         _run(spark, args).show()
     except (FileNotFoundError, FileExistsError, ValueError) as problem:
@@ -36,7 +39,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         case "train":
             return study.train_models(spark, args.input, args.output, args.encoder, args.stages, _config(args))
         case "boost":
-            return study.train_single_baseline(spark, args.input, args.output, args.rounds)
+            return study.train_single_baseline(spark, args.input, args.output, args.rounds, _config(args))
         case "score":
             return valuation.value_catalogue(spark, args.input, args.model, args.output, args.as_of)
         case "report":
@@ -49,7 +52,20 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _config(args: argparse.Namespace) -> StudyConfig:
-    return StudyConfig().for_networks(epochs=args.epochs, rate=args.rate, tune_encoder=args.tune_encoder)
+    config = StudyConfig(
+        key=args.key,
+        target=args.target,
+        features=tuple(args.features),
+        test_share=args.test_share,
+        exact_split=args.split == "exact",
+        split_seed=args.seed,
+        forest=ForestConfig(max_bins=args.max_bins),
+        boosting=BoostingConfig(max_bins=args.max_bins),
+    )
+    if args.command == "boost":
+        return config
+    settings = {name: getattr(args, name) for name in ("epochs", "rate", "batch_size", "shards", "tune_encoder")}
+    return replace(config, max_length=args.max_length).for_networks(**settings)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -77,10 +93,22 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="count card ages to this day")
     for each in (ingest, full):
         each.add_argument("--id-field", help="the text field that identifies a card, if records have no card_id")
+    usual = StudyConfig()
+    for each in (train, boost, full):
+        each.add_argument("--key", default=usual.key, help="the column that identifies a row")
+        each.add_argument("--target", default=usual.target, help="the price column to learn")
+        each.add_argument("--features", nargs="+", default=usual.features, help="the statistics to learn from")
+        each.add_argument("--test-share", type=float, default=usual.test_share, help="the share of rows to hold out")
+        each.add_argument("--split", choices=["exact", "hash"], default="exact", help="hash decides by each key alone")
+        each.add_argument("--seed", type=int, default=usual.split_seed, help="the seed of the split")
+        each.add_argument("--max-bins", type=int, default=usual.boosting.max_bins, help="bins per feature for trees")
     for each in (train, full):
         each.add_argument("--encoder", required=each is full, help="a folder with the pretrained wordpieces table")
         each.add_argument("--epochs", type=int, default=5, help="epochs for both networks")
-        each.add_argument("--rate", type=float, default=StudyConfig().hybrid.rate, help="AdamW rate for both networks")
+        each.add_argument("--rate", type=float, default=usual.hybrid.rate, help="AdamW rate for both networks")
+        each.add_argument("--batch-size", type=int, default=usual.hybrid.batch_size, help="rows per training step")
+        each.add_argument("--shards", type=int, default=usual.hybrid.shards, help="tasks that train in parallel")
+        each.add_argument("--max-length", type=int, help="tokens that the networks read, markers included")
         each.add_argument("--tune-encoder", action="store_true", help="train the text encoder too")
     train.add_argument("--stages", nargs="+", choices=list(STAGES), default=list(STAGES))
     boost.add_argument("--rounds", type=int, default=1_000)

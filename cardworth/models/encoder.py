@@ -10,11 +10,17 @@ from pyspark.sql import Column, SparkSession
 
 from cardworth.functions.text import model_text
 from cardworth.models.layers import Layer, Weights, fresh_weights, load_layers, save_layers, weights_of
-from cardworth.models.tokenizer import DOMAIN_TOKENS, Tokenizer
+from cardworth.models.tokenizer import DOMAIN_TOKENS, Tokenizer, saved_max_length
 from cardworth.runtime import concurrently
 from cardworth.schema import SEED
-from cardworth.sources import files
-from cardworth.sources.tables import load_model_table, save_model_table, table_path
+from cardworth.sources.model_tables import (
+    current_version,
+    has_model_table,
+    load_model_table,
+    new_version,
+    reuse_model_table,
+    save_model_table,
+)
 from cardworth.tasks import apply_model, in_chunks, to_arrow, to_matrix
 
 TOKEN_VECTORS = ("tokens", "vectors")
@@ -85,10 +91,23 @@ class TextEncoder:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read the encoder of a model folder."""
-        return cls.of(*load_network_tables(spark, folder))
-
-    def save(self, spark: SparkSession, folder: str, other_layers: Weights | None = None) -> None:
-        """Write ``wordpieces``, and ``net_layers`` with the projection and any other layers."""
+        return load_encoder_and_layers(spark, folder)[0]
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the encoder alone, in place of any earlier model."""
+        with new_version(spark, folder, "encoder") as version:
+            self.write_tables(spark, version, {})
+
+    def write_tables(self, spark: SparkSession, version: str, layers: Weights, earlier: str | None = None) -> None:
+        """Write the vocabulary, and ``net_layers`` with the projection and any other ``layers``.
+
+        ``earlier`` names a version with the same token vectors, which are then not written again.
+        """
+        save_layers(spark, version, self.weights | layers)
+        save_model_table(spark, version, "tokenizer_settings", pa.table({"max_length": [self.tokenizer.max_length]}))
+        if earlier:
+            reuse_model_table(spark, version, "wordpieces", earlier)
+            return
         added = set(self.tokenizer.added)
         columns = {
             "token_id": self.tokenizer.ids,
@@ -96,8 +115,11 @@ class TextEncoder:
             "added": [token in added for token in self.tokenizer.tokens],
             "embedding": to_arrow(self.weights[TOKEN_VECTORS]),
         }
-        save_model_table(spark, folder, "wordpieces", pa.table(columns))
-        save_layers(spark, folder, self.weights | (other_layers or {}))
+        save_model_table(spark, version, "wordpieces", pa.table(columns))
+
+    def with_max_length(self, max_length: int) -> Self:
+        """The same encoder, reading this many tokens of each text, markers included."""
+        return TextEncoder(self.tokenizer.with_max_length(max_length), self.weights)
 
     def with_added_tokens(self, tokens: Iterable[str] = DOMAIN_TOKENS) -> Self:
         """An encoder that keeps these tokens whole. A new one starts as the mean of its former pieces."""
@@ -108,7 +130,8 @@ class TextEncoder:
             former_pieces = old.pieces(pa.array(new))
             vectors = np.vstack([vectors, TokenTable(old, vectors).mean(former_pieces)])
         ids = np.append(old.ids, old.ids.max() + 1 + np.arange(len(new)))
-        return TextEncoder(Tokenizer([*old.tokens, *new], ids, added), self.weights | {TOKEN_VECTORS: vectors})
+        tokenizer = Tokenizer([*old.tokens, *new], ids, added, old.max_length)
+        return TextEncoder(tokenizer, self.weights | {TOKEN_VECTORS: vectors})
 
     @property
     def width(self) -> int:
@@ -126,12 +149,13 @@ class TextEncoder:
         return apply_model(table, TokenTable.embed, "array<float>", model_text(text))
 
 
-def load_network_tables(spark: SparkSession, folder: str) -> tuple[pa.Table, Weights]:
-    """The ``wordpieces`` table of a model folder, and its layers if it has any."""
-    has_layers = files.exists(spark, table_path(folder, "net_layers"))
-    wordpieces, layers = concurrently(
+def load_encoder_and_layers(spark: SparkSession, folder: str) -> tuple[TextEncoder, Weights]:
+    """The encoder of a model folder, and all its layers if it has any."""
+    folder = current_version(spark, folder).folder
+    wordpieces, layers, max_length = concurrently(
         spark,
         lambda: load_model_table(spark, folder, "wordpieces"),
-        lambda: load_layers(spark, folder) if has_layers else {},
+        lambda: load_layers(spark, folder) if has_model_table(spark, folder, "net_layers") else {},
+        lambda: saved_max_length(spark, folder),
     )
-    return wordpieces, layers
+    return TextEncoder.of(wordpieces, layers).with_max_length(max_length), layers

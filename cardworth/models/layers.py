@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from cardworth.sources.tables import load_model_table, save_model_table
+from cardworth.sources.model_tables import load_model_table, save_model_table
 from cardworth.tasks import to_arrow, to_matrix
 
 # Arrays by layer and part, where a part is a column of the ``net_layers`` table.

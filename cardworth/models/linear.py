@@ -8,7 +8,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from cardworth.models.spec import FeatureSpec
-from cardworth.sources.tables import load_model_table, save_model_table
+from cardworth.sources.model_tables import current_version, load_model_table, new_version, save_model_table
 
 INTERCEPT = "intercept"
 
@@ -24,19 +24,21 @@ class LinearModel:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read the model, its encoder and its feature order from a model folder."""
+        folder = current_version(spark, folder).folder
         saved = load_model_table(spark, folder, "coefficients").to_pydict()
         terms = dict(zip(saved["term"], saved["coefficient"], strict=True))
         return cls(FeatureSpec.load(spark, folder), terms, max(saved["n_train"], default=0))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the ``coefficients`` and ``feature_specs`` tables."""
+        """Write the ``coefficients`` and ``feature_specs`` tables, in place of any earlier model."""
         columns = {
             "term": list(self.terms),
             "coefficient": list(self.terms.values()),
             "n_train": [self.n_train] * len(self.terms),
         }
-        save_model_table(spark, folder, "coefficients", pa.table(columns))
-        self.spec.save(spark, folder)
+        with new_version(spark, folder, "linear") as version:
+            save_model_table(spark, version, "coefficients", pa.table(columns))
+            self.spec.save(spark, version)
 
     def prediction(self) -> Column:
         """The predicted log price of encoded cards; null for a model without terms."""

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from cardworth.functions.text import model_text
 from cardworth.models import layers
-from cardworth.models.encoder import TextEncoder, TokenTable, load_network_tables
+from cardworth.models.encoder import TextEncoder, TokenTable, load_encoder_and_layers
 from cardworth.models.layers import FUSION_HEAD, TEXT_HEAD, TOWER, Layer, Weights
 from cardworth.models.spec import FeatureSpec
 from cardworth.schema import SEED
+from cardworth.sources.model_tables import current_version, new_version
 from cardworth.tasks import apply_model, in_chunks, to_matrix
 
 _CHUNK_ROWS = 512
@@ -52,20 +53,26 @@ class PriceNetwork:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read either kind of network, with its tokenizer, encoder and scaler, from a model folder."""
-        wordpieces, saved = load_network_tables(spark, folder)
+        folder = current_version(spark, folder).folder
+        encoder, saved = load_encoder_and_layers(spark, folder)
         is_hybrid = (TOWER[0].name, "weights") in saved
         tower, head = (
             tuple(layer._replace(units=len(saved[layer.name, "bias"])) for layer in part)
             for part in ((TOWER, FUSION_HEAD) if is_hybrid else ((), TEXT_HEAD))
         )
         spec = FeatureSpec.load(spark, folder) if is_hybrid else None
-        return cls(TextEncoder.of(wordpieces, saved), spec, tower, head, layers.weights_of(tower + head, saved))
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write ``net_layers``, ``wordpieces`` and, for a hybrid, ``feature_specs``."""
-        self.encoder.save(spark, folder, self.weights)
-        if self.spec:
-            self.spec.save(spark, folder)
+        return cls(encoder, spec, tower, head, layers.weights_of(tower + head, saved))
+
+    def save(self, spark: SparkSession, folder: str, earlier: str | None = None) -> str:
+        """Write the network and its preprocessing in place of any earlier model, and return the new version.
+
+        ``earlier`` may name a version in this folder that has the same token vectors, to share them.
+        """
+        with new_version(spark, folder, "network") as version:
+            self.encoder.write_tables(spark, version, self.weights, earlier)
+            if self.spec:
+                self.spec.save(spark, version)
+        return version
 
     def with_weights(self, changed: Weights) -> Self:
         """This network with some of its own or its encoder's arrays replaced."""

@@ -12,7 +12,7 @@ from pyspark.sql.types import IntegralType
 
 from cardworth.functions.cards import category, is_finite
 from cardworth.runtime import local_frame
-from cardworth.sources.tables import load_model_table, save_model_table
+from cardworth.sources.model_tables import load_model_table, save_model_table
 
 # Up to this many classes are searched in a literal list; more are joined.
 _MAX_LITERAL_CLASSES = 64

@@ -5,17 +5,22 @@ from pyspark.sql import SparkSession
 from cardworth.models.linear import LinearModel
 from cardworth.models.network import PriceNetwork
 from cardworth.models.trees import TreeEnsemble
-from cardworth.sources import files
-from cardworth.sources.tables import table_path
+from cardworth.sources.model_tables import current_version, has_model_table
 
 PriceModel = LinearModel | TreeEnsemble | PriceNetwork
 
-_KINDS = {"coefficients": LinearModel, "net_layers": PriceNetwork, "tree_nodes": TreeEnsemble}
+# Each kind of model with its class, and the table by which a folder of loose tables is recognised.
+_KINDS = {
+    "linear": (LinearModel, "coefficients"),
+    "network": (PriceNetwork, "net_layers"),
+    "trees": (TreeEnsemble, "tree_nodes"),
+}
 
 
 def load_model(spark: SparkSession, folder: str) -> PriceModel:
-    """The model that ``save`` wrote to a folder, together with its preprocessing."""
-    for table, kind in _KINDS.items():
-        if files.exists(spark, table_path(folder, table)):
-            return kind.load(spark, folder)
+    """The model that ``save`` last wrote to a folder, together with its preprocessing."""
+    version = current_version(spark, folder)
+    for kind, (model_class, table) in _KINDS.items():
+        if kind == version.kind or (version.kind is None and has_model_table(spark, folder, table)):
+            return model_class.load(spark, version.folder)
     raise FileNotFoundError(f"No saved model at {folder}")

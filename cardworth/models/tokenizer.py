@@ -13,12 +13,12 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from cardworth.functions.text import model_text
-from cardworth.sources.tables import load_model_table
+from cardworth.sources.model_tables import current_version, has_model_table, load_model_table
 from cardworth.tasks import apply_model
 
 PAD, UNKNOWN, START, END = "[PAD]", "[UNK]", "[CLS]", "[SEP]"
 
-# The length of a model's input, counting the start and end markers.
+# The default length of a model's input, counting the start and end markers.
 MAX_LENGTH = 128
 
 # A longer word is not cut into pieces but read as unknown.
@@ -41,10 +41,14 @@ _IDEOGRAPH = re.compile(
 class Tokenizer:
     """Spark cleans the texts and Arrow splits them; only the distinct words of a batch reach Python.
 
-    Models address a token by its *place*, its row in the vocabulary, since ids may have gaps.
+    Models address a token by its *place*, its row in the vocabulary, since ids may have gaps. Encoding,
+    embedding, training and scoring all cut texts to ``max_length``, which is saved with a model.
     """
 
-    def __init__(self, tokens: Sequence[str], ids: Sequence[int], added: Sequence[str]):
+    def __init__(self, tokens: Sequence[str], ids: Sequence[int], added: Sequence[str], max_length: int = MAX_LENGTH):
+        if max_length < 3:
+            raise ValueError("max_length must leave room for a token between the two markers.")
+        self.max_length = max_length
         self.tokens = list(tokens)
         self.ids = np.asarray(ids, np.int64)
         self.added = list(added)
@@ -53,15 +57,21 @@ class Tokenizer:
         self._added_token = re.compile(f"({longest_first or '(?!)'})")
 
     @classmethod
-    def of(cls, wordpieces: pa.Table) -> Self:
+    def of(cls, wordpieces: pa.Table, max_length: int = MAX_LENGTH) -> Self:
         """The tokenizer of a ``wordpieces`` table, in that table's row order."""
         added = wordpieces["token"].filter(wordpieces["added"])
-        return cls(wordpieces["token"].to_pylist(), wordpieces["token_id"].to_numpy(), added.to_pylist())
+        return cls(wordpieces["token"].to_pylist(), wordpieces["token_id"].to_numpy(), added.to_pylist(), max_length)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read the vocabulary of a model folder, without its token vectors."""
-        return cls.of(load_model_table(spark, folder, "wordpieces", "token_id", "token", "added").sort_by("token_id"))
+        folder = current_version(spark, folder).folder
+        wordpieces = load_model_table(spark, folder, "wordpieces", "token_id", "token", "added")
+        return cls.of(wordpieces.sort_by("token_id"), saved_max_length(spark, folder))
+
+    def with_max_length(self, max_length: int) -> Self:
+        """The same vocabulary with another length of model input."""
+        return Tokenizer(self.tokens, self.ids, self.added, max_length)
 
     def id_of(self, token: str) -> Column:
         """A token's id as a literal."""
@@ -96,7 +106,11 @@ class Tokenizer:
 
     def model_input(self, texts: pa.Array) -> pa.ListArray:
         """What a model sees of each text: as many pieces as fit between the two markers."""
-        kept = pc.list_slice(self.pieces(texts), 0, MAX_LENGTH - 2)
+        return self.framed(self.pieces(texts), self.max_length)
+
+    def framed(self, pieces: pa.ListArray, length: int) -> pa.ListArray:
+        """As many of each text's pieces as fit into ``length`` between the two markers."""
+        kept = pc.list_slice(pieces, 0, length - 2)
         offsets = kept.offsets.to_numpy()
         markers = np.tile([self.places[START], self.places[END]], len(kept))
         framed = np.insert(kept.values.to_numpy(), np.repeat(offsets, 2)[1:-1], markers)
@@ -131,6 +145,13 @@ class Tokenizer:
         )
 
 
+def saved_max_length(spark: SparkSession, folder: str) -> int:
+    """The length of input that a saved model has, or the default for pretrained tables that name none."""
+    if not has_model_table(spark, folder, "tokenizer_settings"):
+        return MAX_LENGTH
+    return load_model_table(spark, folder, "tokenizer_settings")["max_length"][0].as_py()
+
+
 def _stands_alone(char: str) -> bool:
     return char in string.punctuation or unicodedata.category(char)[0] == "P" or bool(_IDEOGRAPH.match(char))
 

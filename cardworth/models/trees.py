@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardworth.models.spec import FeatureSpec
 from cardworth.runtime import arrow_schema
 from cardworth.schema import TABLES
-from cardworth.sources.tables import load_model_table, save_model_table
+from cardworth.sources.model_tables import current_version, load_model_table, new_version, save_model_table
 from cardworth.tasks import apply_model, to_matrix
 
 LEAF = -1
@@ -105,6 +105,7 @@ class TreeEnsemble:
     @classmethod
     def load_all(cls, spark: SparkSession, folder: str) -> tuple[dict[str, Self], FeatureSpec]:
         """Every ensemble of a model folder by name, and the preprocessing that they share."""
+        folder = current_version(spark, folder).folder
         spec = FeatureSpec.load(spark, folder)
         nodes = load_model_table(spark, folder, "tree_nodes").sort_by("node_no").to_pandas()
         nodes["slot"] = nodes["feature"].map({name: slot for slot, name in enumerate(spec.names)})
@@ -127,11 +128,12 @@ class TreeEnsemble:
         return saved[name]
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the ``tree_nodes`` and ``feature_specs`` tables."""
+        """Write the ``tree_nodes`` and ``feature_specs`` tables, in place of any earlier model."""
         layout = arrow_schema(TABLES["tree_nodes"])
         batches = [pa.record_batch(self._columns(tree), layout) for tree in self.trees]
-        save_model_table(spark, folder, "tree_nodes", pa.Table.from_batches(batches, layout))
-        self.spec.save(spark, folder)
+        with new_version(spark, folder, "trees") as version:
+            save_model_table(spark, version, "tree_nodes", pa.Table.from_batches(batches, layout))
+            self.spec.save(spark, version)
 
     def _columns(self, tree: Tree) -> dict[str, np.ndarray]:
         size, is_split = len(tree.left), tree.is_split

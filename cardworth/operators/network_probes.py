@@ -43,6 +43,36 @@ def score_blanked(cards: DataFrame, network: PriceNetwork, settings: Mapping[str
     return scored.select("card_id", "price_usd", full, F.explode(by_setting).alias("setting", "pred_log"))
 
 
+def score_at_lengths(cards: DataFrame, network: PriceNetwork, lengths: Sequence[int]) -> DataFrame:
+    """One row per card and ``max_length``, with ``pred_log`` when the model reads only that many tokens.
+
+    ``n_pieces`` counts all tokens of the text, and ``full_log`` is the prediction at the greatest length.
+    """
+    lengths = sorted(lengths)
+
+    def cut_predictions(scorer: Scorer, texts: pa.Array, scaled: pa.ListArray) -> np.ndarray:
+        tokenizer = scorer.text.tokenizer
+        pieces = tokenizer.pieces(texts)
+        counts = pieces.value_lengths().to_numpy()
+        full = scorer.predict_tokenized(tokenizer.framed(pieces, lengths[-1]), scaled)
+        results = np.column_stack([counts, *[full] * len(lengths)])
+        for column, length in enumerate(lengths[:-1], 1):
+            if len(cut := np.flatnonzero(counts > length - 2)):
+                shortened = tokenizer.framed(pieces.take(cut), length)
+                results[cut, column] = scorer.predict_tokenized(shortened, scaled.take(cut))
+        return results
+
+    results = apply_model(network.scorer(), cut_predictions, "array<double>", *network.inputs())
+    by_length = F.map_from_arrays(F.lit(lengths), F.slice("results", 2, len(lengths)))
+    return cards.select("card_id", "price_usd", results.alias("results")).select(
+        "card_id",
+        "price_usd",
+        F.get("results", 0).cast("bigint").alias("n_pieces"),
+        F.get("results", len(lengths)).alias("full_log"),
+        F.explode(by_length).alias("max_length", "pred_log"),
+    )
+
+
 def token_attributions(cards: DataFrame, network: PriceNetwork) -> DataFrame:
     """For each card and distinct token that the model sees, how far the prediction falls without it."""
     return_type = "array<struct<token: string, n_uses: int, attribution: double>>"

@@ -18,7 +18,7 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +30,12 @@ from cardworth.models.spec import FeatureSpec
 from cardworth.operators.features import only_split
 from cardworth.operators.gradients import AdamW, MiniBatch, loss_gradients
 from cardworth.operators.summaries import summarise
-from cardworth.runtime import checkpoint, concurrently
+from cardworth.runtime import checkpoint, concurrently, scratch_folder
 from cardworth.schema import SEED
+from cardworth.sources import files
 from cardworth.sources.checkpoints import latest_checkpoint, save_checkpoint
-from cardworth.sources.tables import save_model_table
-from cardworth.tasks import apply_model, to_matrix
+from cardworth.sources.model_tables import save_model_table
+from cardworth.tasks import apply_model, broadcasting, to_matrix
 
 log = logging.getLogger(__name__)
 
@@ -43,37 +44,25 @@ log = logging.getLogger(__name__)
 class TrainingConfig:
     """How a network is trained.
 
-    ``batch_size`` is the least size: it is doubled while a shard would still take 64 steps per epoch,
-    up to ``max_batch_size``. Shards are averaged at least every ``max_local_steps`` steps.
+    The train rows are dealt into ``shards`` that run in parallel, so on a cluster set this to the number of cores
+    that should train. Every shard takes steps of ``batch_size`` rows, whatever the size of the table, and the
+    shards are averaged about every ``max_local_steps`` steps.
     With ``keep_best``, the epoch with the lowest validation loss is kept, otherwise the last.
     """
 
     epochs: int = 10
     rate: float = 1e-3
     batch_size: int = 32
-    max_batch_size: int = 1024
+    shards: int = 4
     max_local_steps: int = 512
     weight_decay: float = 0.01
     keep_best: bool = True
     tune_encoder: bool = False
     seed: int = SEED
 
-
-class Schedule(NamedTuple):
-    """An epoch is cut into ``stretches``, and the rows of each into ``shards`` that run in parallel."""
-
-    shards: int
-    batch_size: int
-    stretches: int
-
-    @classmethod
-    def of(cls, rows: int, config: TrainingConfig) -> Self:
-        """Shards and their size both grow with the root of the rows, so more data also means more steps."""
-        shards = 2 ** max(1, round(math.log2(max(rows, 1) / 512) / 2))
-        batch_size = config.batch_size
-        while batch_size * 2 <= min(config.max_batch_size, rows / shards / 64):
-            batch_size *= 2
-        return cls(shards, batch_size, math.ceil(rows / (shards * batch_size * config.max_local_steps)))
+    def stretches(self, rows: int) -> int:
+        """How often the shards are averaged in an epoch over this many rows."""
+        return math.ceil(rows / (self.shards * self.batch_size * self.max_local_steps))
 
 
 class Epoch(NamedTuple):
@@ -148,12 +137,19 @@ def train_network(rows: DataFrame, network: PriceNetwork, config: TrainingConfig
     places = network.encoder.tokenizer.input_places().alias("places")
     features = network.spec.names if network.spec else ()
     examples = checkpoint(rows.select("card_id", "split", "price_usd", "label", places, *features))
+    about_rows = examples.agg(F.count_if(F.col("split") == "train"), F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
+    saved_version = None
+
+    def save(weights: Weights) -> None:
+        nonlocal saved_version
+        frozen_part = None if config.tune_encoder else saved_version
+        saved_version = network.with_weights(weights).save(spark, folder, frozen_part)
 
-    checkpoints = f"{folder}/checkpoints/{_fingerprint(examples, network, config)}"
+    checkpoints = f"{folder}/checkpoints/{_fingerprint(tuple(about_rows), network, config)}"
     if progress := Progress.resume(spark, checkpoints, config.epochs):
         attempt = progress.history[-1].attempt + 1
         network = replace(network, spec=progress.spec)
-        network.with_weights(progress.kept_weights).save(spark, folder)
+        save(progress.kept_weights)
     else:
         start = network.weights | (network.encoder.weights if config.tune_encoder else {})
         attempt = 1
@@ -161,22 +157,22 @@ def train_network(rows: DataFrame, network: PriceNetwork, config: TrainingConfig
 
     def close_epoch(epoch: int, optimizer: AdamW) -> None:
         progress.optimizer = optimizer
-        current = network.with_weights(optimizer.weights)
-        result = Epoch(epoch, attempt, *_measure(examples, current))
+        result = Epoch(epoch, attempt, *_measure(examples, network.with_weights(optimizer.weights)))
         log.info("%s: %s", folder, result)
         if progress.record(result, config.keep_best):
-            current.save(spark, folder)
+            save(optimizer.weights)
         history = pa.Table.from_pylist([each._asdict() for each in progress.history])
         save_model_table(spark, folder, "history", history)
         progress.save(spark, checkpoints)
 
     # An epoch is measured and saved while the next one already trains.
-    trainer = _Trainer(only_split(examples, "train"), network, config)
     optimizer = progress.optimizer
     closing = []
-    for epoch in range(len(progress.history) + 1, config.epochs + 1):
-        optimizer, *_ = concurrently(spark, partial(trainer.run_epoch, epoch, optimizer), *closing)
-        closing = [partial(close_epoch, epoch, optimizer)]
+    with broadcasting(spark, None if config.tune_encoder else network.encoder.table().as_type(np.float32)) as text:
+        trainer = _Trainer(only_split(examples, "train"), about_rows[0], network, config, text)
+        for epoch in range(len(progress.history) + 1, config.epochs + 1):
+            optimizer, *_ = concurrently(spark, partial(trainer.run_epoch, epoch, optimizer), *closing)
+            closing = [partial(close_epoch, epoch, optimizer)]
     concurrently(spark, *closing)
     return progress
 
@@ -195,58 +191,65 @@ class _Share(NamedTuple):
 class _Trainer:
     """Runs epochs over the tokenized train rows."""
 
-    def __init__(self, train: DataFrame, network: PriceNetwork, config: TrainingConfig):
+    def __init__(self, train: DataFrame, rows: int, network: PriceNetwork, config: TrainingConfig, text: Broadcast):
         self.train = train
         self.network = network
         self.config = config
-        self.context = train.sparkSession.sparkContext
-        self.schedule = Schedule.of(train.count(), config)
-        frozen_text = None if config.tune_encoder else network.encoder.table().as_type(np.float32)
-        self.frozen_text = self.context.broadcast(frozen_text)
+        self.stretches = config.stretches(rows)
+        self.frozen_text = text
 
     def run_epoch(self, epoch: int, optimizer: AdamW) -> AdamW:
-        for stretch in range(self.schedule.stretches):
-            optimizer = self._train_shards(self._deal(epoch, stretch), optimizer)
+        """Deal all rows in one scan, and train on one stretch after the other."""
+        spark, shards = self.train.sparkSession, self.config.shards
+        order = shuffle_key(epoch, "card_id", self.config.seed)
+        hand = F.pmod(order, F.lit(shards * max(self.stretches, 1)))
+        dealt = self.train.select(
+            "card_id",
+            "places",
+            self.network.scaled_inputs().cast("array<float>").alias("scaled"),
+            F.col("label").cast("float"),
+            order.alias("order"),
+            (hand % shards).cast("int").alias("shard"),
+        )
+        if self.stretches <= 1:
+            return self._train_shards(dealt, optimizer)
+        with scratch_folder(spark, "epoch") as folder:
+            by_stretch = dealt.withColumn("stretch", F.floor(hand / shards)).hint("rebalance", "stretch")
+            by_stretch.write.partitionBy("stretch").parquet(folder)
+            for name in files.names_in(spark, folder):
+                if name.startswith("stretch="):
+                    stretch = spark.read.schema(dealt.schema).parquet(f"{folder}/{name}")
+                    optimizer = self._train_shards(stretch, optimizer)
         return optimizer
 
-    def _deal(self, epoch: int, stretch: int) -> DataFrame:
-        """One stretch of an epoch, with one shuffled shard in each partition."""
-        shards, _, stretches = self.schedule
-        shard = (F.pmod("order", F.lit(shards * stretches)) - stretch * shards).cast("int")
-        dealt = self.train.withColumn("order", shuffle_key(epoch, "card_id", self.config.seed))
-        dealt = dealt.withColumn("shard", shard).where(F.col("shard").between(0, shards - 1))
-        ordered = dealt.repartitionById(shards, "shard").sortWithinPartitions("order", "card_id")
-        scaled = self.network.scaled_inputs().cast("array<float>").alias("scaled")
-        return ordered.select("places", scaled, F.col("label").cast("float"))
-
-    def _train_shards(self, shards: DataFrame, start: AdamW) -> AdamW:
+    def _train_shards(self, dealt: DataFrame, start: AdamW) -> AdamW:
         """Train every shard from ``start``, and average their weights and moments."""
         tower = self.network.tower
         head = self.network.head
         config = self.config
         frozen_text = self.frozen_text
         keys = list(start.weights)
-        shared = self.context.broadcast(start)
 
-        def train_shard(batches: Iterator[pa.RecordBatch], batch_size: int) -> Iterator[tuple[int, _Share]]:
+        def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, _Share]]:
             optimizer, rows = shared.value.copy(), 0
             random = np.random.default_rng([config.seed, optimizer.steps, TaskContext.get().partitionId()])
-            for batch in _mini_batches(batches, batch_size):
+            for batch in mini_batches(batches, config.batch_size):
                 _, gradients = loss_gradients(tower, head, optimizer.weights, frozen_text.value, batch, random)
                 optimizer.step(gradients, config.rate, config.weight_decay)
                 rows += len(batch.labels)
             for number, key in enumerate(keys if rows else []):
                 yield number, _Share(rows, optimizer.steps, rows * np.stack([part[key] for part in optimizer.parts()]))
 
-        averages = summarise(
-            shards,
-            partial(train_shard, batch_size=self.schedule.batch_size),
-            combine=partial(reduce, _Share.plus),
-            max_bytes=sum(array.nbytes for part in start.parts() for array in part.values()),
-            finish=lambda number, share: (share.steps, share.total / share.rows),
-            partitions=self.schedule.shards,
-        )
-        shared.destroy()
+        shards = dealt.repartitionById(config.shards, "shard").sortWithinPartitions("order", "card_id")
+        with broadcasting(dealt.sparkSession, start) as shared:
+            averages = summarise(
+                shards.select("places", "scaled", "label"),
+                train_shard,
+                combine=partial(reduce, _Share.plus),
+                max_bytes=sum(array.nbytes for part in start.parts() for array in part.values()),
+                finish=lambda number, share: (share.steps, share.total / share.rows),
+                partitions=config.shards,
+            )
         if not averages:
             return start
         steps, stacks = zip(*(averages[number] for number in range(len(keys))), strict=True)
@@ -254,28 +257,38 @@ class _Trainer:
         return AdamW(weights, first, second, max(steps))
 
 
-def _mini_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[MiniBatch]:
-    """Cut into nearly equal batches of at most ``size``, as a tiny last one would upset normalisation."""
+def mini_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[MiniBatch]:
+    """Cut a shard into batches of ``size``, however Arrow delivers its rows.
+
+    The last two batches share their rows equally, as a tiny one would upset normalisation.
+    """
+    waiting = []
     for batch in batches:
-        scaled = to_matrix(batch["scaled"])
-        labels = batch["label"].to_numpy()
-        edges = np.linspace(0, len(batch), math.ceil(len(batch) / size) + 1).round().astype(int).tolist()
-        for rows in map(slice, edges, edges[1:]):
-            yield MiniBatch(batch["places"][rows], scaled[rows], labels[rows])
+        rows = pa.Table.from_batches([*waiting, batch]).combine_chunks().to_batches()[0]
+        while len(rows) >= 2 * size:
+            yield _mini_batch(rows[:size])
+            rows = rows[size:]
+        waiting = [rows]
+    for rows in waiting:
+        half = len(rows) // 2
+        yield from map(_mini_batch, (rows[:half], rows[half:]) if len(rows) > size else (rows,))
+
+
+def _mini_batch(rows: pa.RecordBatch) -> MiniBatch:
+    return MiniBatch(rows["places"], to_matrix(rows["scaled"]), rows["label"].to_numpy())
 
 
 def _measure(examples: DataFrame, network: PriceNetwork) -> Row:
-    inputs = F.col("places"), network.scaled_inputs()
-    prediction = apply_model(network.scorer(np.float32), Scorer.predict_tokenized, "float", *inputs)
     train = F.col("split") == "train"
     test = F.col("split") == "test"
-    scored = examples.withColumn("pred_log", prediction.cast("double"))
-    return scored.agg(F.count_if(train), F.count_if(test), msle(train), msle(test), rmse(test), mape(test)).first()
+    with broadcasting(examples.sparkSession, network.scorer(np.float32)) as scorer:
+        prediction = apply_model(scorer, Scorer.predict_tokenized, "float", F.col("places"), network.scaled_inputs())
+        scored = examples.withColumn("pred_log", prediction.cast("double"))
+        return scored.agg(F.count_if(train), F.count_if(test), msle(train), msle(test), rmse(test), mape(test)).first()
 
 
-def _fingerprint(examples: DataFrame, network: PriceNetwork, config: TrainingConfig) -> str:
+def _fingerprint(about_rows: tuple, network: PriceNetwork, config: TrainingConfig) -> str:
     """Equal for two runs only if one can go on from the other's checkpoints."""
-    about_rows = tuple(examples.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).first())
     digest = hashlib.sha256(repr((replace(config, epochs=0), network.tower, network.head, about_rows)).encode())
     for _, array in sorted((network.weights | network.encoder.weights).items()):
         digest.update(array.tobytes())

@@ -21,14 +21,17 @@ from cardworth.runtime import checkpoint
 from cardworth.schema import SEED
 
 
-def exact_split(cards: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+def exact_split(
+    cards: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED, among: DataFrame | None = None
+) -> DataFrame:
     """Add ``split``: ``test`` for exactly the ceil(n * test_share) cards with the lowest hashes.
 
     Only the last test card is searched for. The rows themselves are compared with it, not shuffled.
+    If ``among`` gives some of the cards, the share is exact for those, and the others follow the same bound.
     """
     share = Fraction(test_share).limit_denominator(10_000)
     place = F.struct(split_hash("card_id", seed).alias("hash"), "card_id")
-    places = cards.select(place.alias("place")).select("place.*")
+    places = (cards if among is None else among).select(place.alias("place")).select("place.*")
     sliced = places.withColumns({"slice": hash_slice("hash", bits=32), "weight": F.lit(1)})
     last = rows_at_ranks(sliced, [], ["hash", "card_id"], {"last": share_rank(*share.as_integer_ratio())}).first().last
     if last is None:

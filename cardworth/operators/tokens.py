@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cardworth.functions.cards import category
 from cardworth.functions.text import domain_tokens
-from cardworth.models.tokenizer import END, MAX_LENGTH, PAD, START, UNKNOWN, Tokenizer
+from cardworth.models.tokenizer import END, PAD, START, UNKNOWN, Tokenizer
 from cardworth.operators.ranking import order_statistics, share_rank
 from cardworth.runtime import checkpoint, local_frame
 
@@ -37,9 +37,12 @@ def vocabulary(cards: DataFrame, tokenizer: Tokenizer, size: int = 30_000) -> Da
     return marked.select("token", "place", "n_uses", "n_cards", "known")
 
 
-def with_fixed_length_input(cards: DataFrame, tokenizer: Tokenizer, length: int = MAX_LENGTH) -> DataFrame:
-    """Add ``input_ids`` between markers and padded to ``length``, ``attention_mask`` and ``truncated``."""
-    room = length - 2
+def with_fixed_length_input(cards: DataFrame, tokenizer: Tokenizer, length: int | None = None) -> DataFrame:
+    """Add ``input_ids`` between markers and padded to ``length``, ``attention_mask`` and ``truncated``.
+
+    The length defaults to the tokenizer's own.
+    """
+    room = (length or tokenizer.max_length) - 2
     used = F.least(F.size("token_ids"), F.lit(room))
     start = F.array(tokenizer.id_of(START))
     end = F.array(tokenizer.id_of(END))
@@ -52,7 +55,7 @@ def with_fixed_length_input(cards: DataFrame, tokenizer: Tokenizer, length: int
     return cards.withColumn("token_ids", tokenizer.token_ids()).withColumns(encoded).drop("token_ids")
 
 
-def length_report(cards: DataFrame, tokenizer: Tokenizer, length: int = MAX_LENGTH) -> DataFrame:
+def length_report(cards: DataFrame, tokenizer: Tokenizer, length: int | None = None) -> DataFrame:
     """Per set, how many tokens the texts have, how many do not fit ``length``, and how many are unknown."""
     tokenized = cards.select(category("set_name").alias("set_name"), tokenizer.token_ids().alias("ids"))
     unknown = F.size("ids") - F.size(F.array_remove("ids", tokenizer.id_of(UNKNOWN)))
@@ -60,7 +63,7 @@ def length_report(cards: DataFrame, tokenizer: Tokenizer, length: int = MAX_LENG
     by_length = checkpoint(by_length.agg(F.count("*").alias("weight"), F.sum(unknown).alias("n_unknown")))
     tokens = F.col("tokens")
     cards_with = F.col("weight")
-    lost = F.greatest(F.col("tokens") - (length - 2), F.lit(0))
+    lost = F.greatest(F.col("tokens") - ((length or tokenizer.max_length) - 2), F.lit(0))
     sets = by_length.groupBy("set_name").agg(
         F.sum(cards_with).alias("n_cards"),
         F.sum(cards_with * (tokens == 0).cast("int")).alias("n_empty"),

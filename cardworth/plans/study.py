@@ -4,7 +4,7 @@ Each model gets a self-contained folder in the output folder, named after it, so
 again leaves the others as they are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial, reduce
@@ -12,6 +12,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from cardworth.functions.sampling import TEST_SHARE
 from cardworth.models.encoder import TextEncoder
@@ -23,9 +24,11 @@ from cardworth.models.store import load_model
 from cardworth.models.trees import TreeEnsemble
 from cardworth.operators import features, scoring
 from cardworth.operators.attribution import explain
-from cardworth.operators.ensembles import BoostingConfig, ForestConfig, fit_boosted_trees, fit_forest
+from cardworth.operators.binning import BinnedRows, bin_rows
+from cardworth.operators.ensembles import BoostingConfig, ForestConfig, grow_boosted_trees, grow_forest
 from cardworth.operators.network_training import Progress, TrainingConfig, train_network
 from cardworth.operators.ridge import fit_ridge
+from cardworth.operators.splitting import exact_split
 from cardworth.plans.etl import publish_downloads
 from cardworth.plans.explanation import attributions_in
 from cardworth.runtime import checkpoint, concurrently, fan_out, local_frame
@@ -38,14 +41,20 @@ STAGES = {"baseline": ("ridge", "random_forest", "boosted_trees"), "deep": ("tex
 
 @dataclass(frozen=True)
 class StudyConfig:
-    """The features and the split that all models share, and the settings of each model.
+    """The columns and the split that all models share, and the settings of each model.
 
-    Of a network's layers, the ``units`` and the ``dropout`` may be changed.
+    A row is a test row by a hash of its key alone or, with ``exact_split``, if it is among exactly the
+    ceil(n * test_share) rows with the lowest hashes; small tables need that. ``max_length`` changes how many tokens
+    the networks read. Of a network's layers, the ``units`` and the ``dropout`` may be changed.
     """
 
+    key: str = "card_id"
+    target: str = TARGET
     features: tuple[str, ...] = FEATURES
     test_share: float = TEST_SHARE
+    exact_split: bool = False
     split_seed: int = SEED
+    max_length: int | None = None
     ridge_alpha: float = 1.0
     forest: ForestConfig = ForestConfig()
     boosting: BoostingConfig = BoostingConfig()
@@ -59,21 +68,49 @@ class StudyConfig:
         """The same study with some training settings of both networks changed."""
         return replace(self, text=replace(self.text, **settings), hybrid=replace(self.hybrid, **settings))
 
+    def renamed(self, table: DataFrame) -> DataFrame:
+        """The table with the key as ``card_id`` and the target as ``price_usd``, the names that all operators use.
+
+        A key that is no whole number is hashed.
+        """
+        if missing := [name for name in (self.key, self.target) if name not in table.columns]:
+            raise ValueError(f"The table lacks the columns: {', '.join(missing)}")
+        if reserved := {"card_id", TARGET, self.target} & set(self.features):
+            raise ValueError(f"These names stand for the key or the target, and cannot be features: {sorted(reserved)}")
+        is_number = isinstance(table.schema[self.key].dataType, IntegralType)
+        key = F.col(self.key).cast("bigint") if is_number else F.xxhash64(self.key)
+        return table.withColumns({"card_id": key, TARGET: F.col(self.target).try_cast("double")})
+
     def rows(self, gold: DataFrame, spec: FeatureSpec) -> DataFrame:
-        """The training rows under this study's split."""
-        return features.training_rows(gold, spec, self.test_share, self.split_seed)
+        """The training rows of a ``renamed`` table under this study's split."""
+        rows = features.training_rows(gold, spec, self.test_share, self.split_seed)
+        return exact_split(rows, self.test_share, self.split_seed) if self.exact_split else rows
+
+    def adapted(self, encoder: TextEncoder) -> TextEncoder:
+        """The encoder with this study's length of input."""
+        return encoder.with_max_length(self.max_length) if self.max_length else encoder
 
 
 def train_baseline(
-    name: str, rows: DataFrame, spec: FeatureSpec, folder: str, config: StudyConfig = StudyConfig()
+    name: str,
+    rows: DataFrame,
+    spec: FeatureSpec,
+    folder: str,
+    config: StudyConfig = StudyConfig(),
+    binned: Mapping[int, BinnedRows | None] | None = None,
 ) -> LinearModel | TreeEnsemble:
-    """Fit one baseline model, and save it with its encoder. Boosting also saves its error after each tree."""
-    fit, settings = {
-        "ridge": (fit_ridge, config.ridge_alpha),
-        "random_forest": (fit_forest, config.forest),
-        "boosted_trees": (fit_boosted_trees, config.boosting),
-    }[name]
-    model = fit(rows, spec, settings)
+    """Fit one baseline model, and save it with its encoder. Boosting also saves its error after each tree.
+
+    ``binned`` may hold the rows already binned, by their number of bins.
+    """
+    if name == "ridge":
+        model = fit_ridge(rows, spec, config.ridge_alpha)
+    else:
+        grow, settings = {
+            "random_forest": (grow_forest, config.forest),
+            "boosted_trees": (grow_boosted_trees, config.boosting),
+        }[name]
+        model = grow(binned[settings.max_bins] if binned else bin_rows(rows, spec, settings.max_bins), spec, settings)
     model.save(rows.sparkSession, folder)
     if name == "boosted_trees":
         curve = scoring.boosting_curve(features.only_split(rows, "test"), model)
@@ -83,12 +120,14 @@ def train_baseline(
 
 def train_baselines(gold: DataFrame, output: str, config: StudyConfig = StudyConfig()) -> None:
     """Fit and save the three baseline models side by side, and store their held-out attributions."""
+    gold = config.renamed(gold)
     spec = features.fit_encoder(gold, config.features)
     rows = config.rows(gold, spec)
+    binned = {size: bin_rows(rows, spec, size) for size in {config.forest.max_bins, config.boosting.max_bins}}
     store = attributions_in(gold.sparkSession, output)
 
     def train_and_explain(name: str) -> None:
-        model = train_baseline(name, rows, spec, f"{output}/{name}", config)
+        model = train_baseline(name, rows, spec, f"{output}/{name}", config, binned)
         store.save(name, explain(features.only_split(rows, "test"), model))
 
     concurrently(gold.sparkSession, *(partial(train_and_explain, name) for name in STAGES["baseline"]))
@@ -96,20 +135,30 @@ def train_baselines(gold: DataFrame, output: str, config: StudyConfig = StudyCon
 
 def train_text(gold: DataFrame, encoder: TextEncoder, folder: str, config: StudyConfig = StudyConfig()) -> Progress:
     """Train and save the network on rules text alone. It needs no statistics, so it uses every priced card."""
+    gold = config.renamed(gold)
     rows = features.with_label_and_split(gold, config.test_share, config.split_seed)
-    network = PriceNetwork.text_only(encoder, config.text_head, config.text.seed)
+    if config.exact_split:
+        # The other models' test rows must be test rows here too.
+        shared = config.rows(gold, _available_spec(gold, config)) if "rarity" in gold.columns else None
+        rows = exact_split(rows, config.test_share, config.split_seed, among=shared)
+    network = PriceNetwork.text_only(config.adapted(encoder), config.text_head, config.text.seed)
     return train_network(rows, network, config.text, folder)
 
 
 def train_hybrid(gold: DataFrame, encoder: TextEncoder, folder: str, config: StudyConfig = StudyConfig()) -> Progress:
     """Train and save the hybrid network, on whichever of the configured features the table has."""
-    spec = features.fit_encoder(gold, features.available_features(gold, config.features))
+    gold = config.renamed(gold)
+    spec = _available_spec(gold, config)
     rows = config.rows(gold, spec)
     spec = features.fit_scaler(rows, spec)
-    network = PriceNetwork.hybrid(encoder, spec, config.tower, config.fusion_head, config.hybrid.seed)
+    network = PriceNetwork.hybrid(config.adapted(encoder), spec, config.tower, config.fusion_head, config.hybrid.seed)
     return train_network(rows, network, config.hybrid, folder)
 
 
+def _available_spec(gold: DataFrame, config: StudyConfig) -> FeatureSpec:
+    return features.fit_encoder(gold, features.available_features(gold, config.features))
+
+
 def compare_models(
     gold: DataFrame, output: str, names: Sequence[str], config: StudyConfig = StudyConfig()
 ) -> DataFrame:
@@ -117,8 +166,8 @@ def compare_models(
 
     ``baseline_msle`` is the error to beat: that of always predicting the mean train label.
     """
-    spark = gold.sparkSession
-    spec = features.fit_encoder(gold, features.available_features(gold, config.features))
+    spark, gold = gold.sparkSession, config.renamed(gold)
+    spec = _available_spec(gold, config)
     inputs = [name for name in gold.columns if name in ("card_id", "oracle_text", TARGET, *spec.names)]
     rows = config.rows(gold.withColumn("card", F.struct(*inputs)), spec)
     train = F.col("split") == "train"
@@ -164,7 +213,7 @@ def train_stages(
     needs_encoder = set(stages) != {"baseline"}
     if needs_encoder and not encoder_dir:
         raise ValueError("The stages 'deep' and 'hybrid' need the folder of a pretrained encoder.")
-    features.require_features(gold, config.features if "baseline" in stages else ())
+    features.require_features(config.renamed(gold), config.features if "baseline" in stages else ())
     encoder = TextEncoder.load(spark, encoder_dir).with_added_tokens() if needs_encoder else None
     jobs = {
         "baseline": partial(train_baselines, gold, output, config),
@@ -187,13 +236,19 @@ def train_models(
     config: StudyConfig = StudyConfig(),
 ) -> DataFrame:
     """``train_stages`` on a stored gold table. If that is missing, nothing is trained or written."""
-    return train_stages(fan_out(load_gold(spark, gold_path)), output, encoder_dir, stages, config)
+    return train_stages(_read_gold(spark, gold_path, config), output, encoder_dir, stages, config)
 
 
-def train_single_baseline(spark: SparkSession, gold_path: str, output: str, rounds: int = 1_000) -> DataFrame:
+def _read_gold(spark: SparkSession, path: str, config: StudyConfig) -> DataFrame:
+    return fan_out(config.renamed(load_gold(spark, path, config.key)))
+
+
+def train_single_baseline(
+    spark: SparkSession, gold_path: str, output: str, rounds: int = 1_000, config: StudyConfig = StudyConfig()
+) -> DataFrame:
     """Fit one long boosted model, save it as ``boosted_trees`` in the output folder, and measure it."""
-    gold = fan_out(load_gold(spark, gold_path))
-    config = StudyConfig(boosting=BoostingConfig(rounds))
+    gold = _read_gold(spark, gold_path, config)
+    config = replace(config, boosting=replace(config.boosting, rounds=rounds))
     spec = features.fit_encoder(gold, config.features)
     model = train_baseline("boosted_trees", config.rows(gold, spec), spec, f"{output}/boosted_trees", config)
     return compare_models(gold, output, ["boosted_trees"], config).select(

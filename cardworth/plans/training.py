@@ -8,15 +8,17 @@ from cardworth.models.encoder import TextEncoder
 from cardworth.models.network import PriceNetwork
 from cardworth.models.store import load_model
 from cardworth.operators import ridge, scoring
+from cardworth.operators.catalogue import one_per_design
 from cardworth.operators.features import only_split, training_rows, with_label_and_split
 from cardworth.operators.head_refit import refit_output_layer
 from cardworth.operators.network_training import Progress
 from cardworth.plans import study
-from cardworth.plans.etl import gold_table
-from cardworth.plans.inputs import all_cards, encoded_rows, gold_rows, held_out_cards
+from cardworth.plans.etl import DATA_CARD, document_table, gold_table
+from cardworth.plans.inputs import all_cards, encoded_rows, gold_rows, held_out_cards, raw_cards
 from cardworth.plans.study import StudyConfig
 from cardworth.runtime import local_frame, work_folder
-from cardworth.schema import TABLES, VALUATION_DATE
+from cardworth.schema import FEATURES, TABLES, VALUATION_DATE
+from cardworth.sources.model_tables import current_version
 from cardworth.sources.tables import read_table, table_path, write_table
 
 
@@ -29,7 +31,7 @@ def ridge_regression(spark: SparkSession, data_dir: str, output: str | None = No
     """Fit and save the linear baseline, and return its coefficients."""
     output = output or work_folder(spark, "ridge")
     study.train_baseline("ridge", *encoded_rows(spark, data_dir), output)
-    return read_table(spark, output, "coefficients")
+    return read_table(spark, current_version(spark, output).folder, "coefficients")
 
 
 def ridge_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +82,31 @@ def comparative_study(spark: SparkSession, data_dir: str, output: str | None = N
     return compared.drop("stage", "epochs")
 
 
+def design_price_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """What a design is worth across its reprints: the three baselines' log prices for each held-out design.
+
+    The table ``designs`` has each priced design's median price and the statistics of its newest priced printing.
+    It is published with a data card, and studied like any gold table, with exactly a fifth of it held out.
+    """
+    output = output or work_folder(spark, "designs")
+    config = StudyConfig(key="oracle_id", target="median_price", exact_split=True)
+    priced = one_per_design(raw_cards(spark, data_dir)).where(F.col("n_priced") > 0)
+    described = priced.join(all_cards(spark, data_dir).select("card_id", *FEATURES), "card_id")
+    path = table_path(output, "designs")
+    designs = write_table(described.select(config.key, "n_printings", config.target, *FEATURES), path)
+    document_table(designs, f"{output}/{DATA_CARD}", config.key, config.target)
+    n_train = study.train_models(spark, path, output, stages=["baseline"], config=config).first().n_train
+
+    columns = {"ridge": "ridge_log", "random_forest": "forest_log", "boosted_trees": "boosted_log"}
+    models = {column: load_model(spark, f"{output}/{name}") for name, column in columns.items()}
+    return only_split(config.rows(config.renamed(designs), models["ridge_log"].spec), "test").select(
+        config.key,
+        config.target,
+        F.lit(n_train).cast("bigint").alias("n_train"),
+        *(model.prediction().alias(column) for column, model in models.items()),
+    )
+
+
 def text_regressor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save the text-only network for three epochs, and return its held-out predictions."""
     output = output or work_folder(spark, "text")
@@ -128,12 +155,12 @@ def hybrid_head_refit(spark: SparkSession, data_dir: str, output: str | None = N
     output = output or work_folder(spark, "refitted")
     saved = PriceNetwork.load(spark, data_dir)
     rows = training_rows(gold_rows(spark, data_dir, spread=True), saved.spec)
-    history, best = [], float("inf")
+    history, best, version = [], float("inf"), None
     for result, network in refit_output_layer(rows, saved):
         history.append(result)
         if result.val_loss is not None and result.val_loss < best:
             best = result.val_loss
-            network.save(spark, output)
+            version = network.save(spark, output, version)
     return local_frame(spark, history, "epoch int, train_loss double, val_loss double, weight_shift double")
 
 

@@ -1,20 +1,21 @@
 """Jobs that value the catalogue with saved models, and test how those models behave."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardworth.functions.metrics import msle
+from cardworth.functions.metrics import mape, msle, rmse
 from cardworth.models.network import PriceNetwork
 from cardworth.models.store import load_model
 from cardworth.models.trees import TreeEnsemble
 from cardworth.operators import scoring
 from cardworth.operators.features import scorable, training_rows
 from cardworth.operators.gold import derive_fields
-from cardworth.operators.network_probes import TEXT_INPUT, input_names, score_blanked
+from cardworth.operators.network_probes import TEXT_INPUT, input_names, score_at_lengths, score_blanked
 from cardworth.plans.inputs import all_cards, gold_rows, held_out_cards
-from cardworth.runtime import fan_out, work_folder
+from cardworth.runtime import fan_out, local_frame, work_folder
 from cardworth.sources.tables import read_catalogue, table_path, write_table
 
 
@@ -74,3 +75,26 @@ def feature_dropout(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(shift).alias("mean_shift"),
         F.max(shift).alias("max_shift"),
     )
+
+
+def sequence_length_sweep(spark: SparkSession, data_dir: str, lengths: Sequence[int] = (32, 64, 128)) -> DataFrame:
+    """For each length of input, how much held-out text the saved hybrid reads, its errors, and how far it moves.
+
+    A card's shift is the distance of its log price from that at the greatest length. Texts are tokenized once.
+    """
+    network = PriceNetwork.load(spark, data_dir)
+    scored = score_at_lengths(held_out_cards(spark, data_dir, network.spec), network, lengths)
+    listed = local_frame(spark, [(length,) for length in lengths], "max_length int")
+    is_cut = F.col("n_pieces") + 2 > F.col("max_length")
+    seen = F.when(is_cut, F.col("max_length")).otherwise(F.col("n_pieces") + 2)
+    shift = F.abs(F.col("pred_log") - F.col("full_log"))
+    return scored.unionByName(listed, allowMissingColumns=True).groupBy("max_length").agg(
+        F.count("card_id").alias("n_test"),
+        F.count_if(is_cut).alias("n_truncated"),
+        F.coalesce(F.sum(seen), F.lit(0)).alias("n_tokens"),
+        rmse().alias("rmse"),
+        mape().alias("mape"),
+        msle().alias("msle"),
+        F.avg(shift).alias("mean_shift"),
+        F.max(shift).alias("max_shift"),
+    )

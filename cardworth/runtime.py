@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cardworth.sources import files
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder, visible to all executors, that holds checkpoints and intermediate tables.
@@ -34,6 +37,17 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new work folder that is removed again at the end of the block."""
+    folder = work_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        system, location = files.resolve(spark, folder)
+        system.delete(location, True)
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_root(df.sparkSession)

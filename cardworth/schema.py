@@ -71,6 +71,8 @@ TABLES = {
         "layer string, unit_no int, weights array<float>, bias float, "
         "norm_mean float, norm_var float, norm_gain float, norm_shift float"
     ),
+    "transformer_layers": "layer string, block_no int, unit_no int, weights array<float>, bias float",
+    "tokenizer_settings": "max_length int",
     "history": (
         "epoch int, attempt int, n_train bigint, n_test bigint, "
         "train_loss double, val_loss double, rmse double, mape double"

@@ -3,19 +3,14 @@
 import re
 from datetime import UTC, datetime
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardworth.runtime import arrow_schema, collect_bounded
 from cardworth.schema import GOLD_COLUMNS, RAW_RECORD, TABLES, ddl
 from cardworth.sources import files
 from cardworth.sources.json_files import JsonFiles
 
-# A saved model is broadcast, so each of its tables must stay within these limits.
-MAX_MODEL_BYTES = 512 * 2**20
-MAX_MODEL_ROWS = 4_000_000
+_COPIES_PER_BATCH = 100_000
 
 
 def table_path(folder: str, name: str) -> str:
@@ -72,31 +67,35 @@ def write_json_table(df: DataFrame, path: str) -> None:
 def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
     """Raw card records from Parquet, JSON arrays or JSON Lines.
 
-    A JSON record without a numeric ``card_id`` is keyed by a hash of its ``id`` or, failing that,
-    of its content. A file that cannot be parsed stops the read.
+    A record without a numeric ``card_id`` is keyed by a hash of its ``id`` or, failing that, as ``with_unique_key``
+    does. A value of the wrong type becomes null, but a file that is not well-formed stops the read.
     """
     files.require(spark, path, "catalogue")
     if is_parquet(path):
-        return _keyed(spark.read.parquet(path))
+        return with_unique_key(spark.read.parquet(path))
     records = JsonFiles.at(spark, path).read(f"id string, {RAW_RECORD}")
-    hashed = F.when(F.col("id").isNotNull(), F.xxhash64("id")).otherwise(F.xxhash64(*records.columns))
-    return records.withColumn("card_id", F.coalesce("card_id", hashed)).drop("id")
+    hashed = F.when(F.col("id").isNotNull(), F.xxhash64("id"))
+    records = records.withColumn("card_id", F.coalesce("card_id", hashed)).drop("id")
+    keyless = records.where("card_id is null").drop("card_id")
+    return records.where("card_id is not null").unionByName(with_unique_key(keyless))
 
 
-def load_gold(spark: SparkSession, path: str) -> DataFrame:
+def load_gold(spark: SparkSession, path: str, key: str = "card_id") -> DataFrame:
     """A gold table: Parquet if the path ends in ``.parquet``, otherwise JSON.
 
     JSON tells only which columns exist; gold columns get their declared types, so both formats
-    load alike. A table without ``card_id`` is keyed by a hash of each row.
+    load alike. A table without the default key gets one; any other ``key`` must be there.
     """
     files.require(spark, path, "gold table")
-    if is_parquet(path):
-        return _keyed(spark.read.parquet(path))
-    source = JsonFiles.at(spark, path)
+    table = spark.read.parquet(path) if is_parquet(path) else _json_gold(JsonFiles.at(spark, path))
+    return with_unique_key(table) if key == "card_id" else table
+
+
+def _json_gold(source: JsonFiles) -> DataFrame:
     found = source.inferred_types() or GOLD_COLUMNS
     declared = {name: data_type for name, data_type in GOLD_COLUMNS.items() if name in found}
     others = {name: data_type for name, data_type in found.items() if name not in declared}
-    return _keyed(source.read(ddl(declared | others)))
+    return source.read(ddl(declared | others))
 
 
 def is_parquet(path: str) -> bool:
@@ -104,23 +103,16 @@ def is_parquet(path: str) -> bool:
     return re.search(r"\.parquet(/[^/=]+=[^/]*)*/*$", path) is not None
 
 
-def _keyed(df: DataFrame) -> DataFrame:
-    return df if "card_id" in df.columns else df.select(F.xxhash64(*df.columns).alias("card_id"), "*")
-
+def with_unique_key(df: DataFrame) -> DataFrame:
+    """The table itself if it has a ``card_id``, otherwise with one made of each row and its number among equal rows.
 
-def load_model_table(spark: SparkSession, folder: str, name: str, *columns: str) -> pa.Table:
-    """Fetch one table of a saved model, or some of its columns, after checking its size."""
-    path = table_path(folder, name)
-    files.require(spark, path, f"{name} table")
-    if files.total_bytes(spark, path) > MAX_MODEL_BYTES:
-        raise ValueError(f"{path} is too large to broadcast: over {MAX_MODEL_BYTES:,} bytes.")
-    table = read_table(spark, folder, name).select(*(columns or ["*"]))
-    return collect_bounded(table, MAX_MODEL_ROWS, f"rows in {path}")
-
-
-def save_model_table(spark: SparkSession, folder: str, name: str, table: pa.Table) -> None:
-    """Write one table of a model as a single Parquet file."""
-    layout = arrow_schema(TABLES[name])
-    content = pa.BufferOutputStream()
-    pq.write_table(table.select(layout.names).cast(layout), content, compression="zstd")
-    files.write_bytes(spark, table_path(folder, name), content.getvalue().to_pybytes())
+    Equal rows are counted, and made again in batches, so even a very frequent one never gathers in one task.
+    """
+    if "card_id" in df.columns:
+        return df
+    counted = df.select(F.struct("*").alias("row")).groupBy("row").count()
+    firsts = F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_PER_BATCH))
+    batches = counted.withColumn("first", F.explode(firsts)).repartition("row", "first")
+    numbers = F.sequence("first", F.least(F.col("first") + _COPIES_PER_BATCH, F.col("count")) - 1)
+    copies = batches.select("row", F.explode(numbers).alias("number"))
+    return copies.select(F.xxhash64(F.to_json("row"), "number").alias("card_id"), "row.*")

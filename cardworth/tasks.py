@@ -4,14 +4,15 @@ import io
 import threading
 import weakref
 import zipfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,15 +45,25 @@ def _add_sources(archive: zipfile.ZipFile, folder: Traversable, prefix: str) ->
             archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
 
 
+@contextmanager
+def broadcasting(spark: SparkSession, value: Any) -> Iterator[Broadcast]:
+    """A broadcast that is released at the end of the block, for loops that would otherwise pile them up."""
+    shared = spark.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
 def apply_model(model: Any, function: Callable[..., Any], return_type: str, *columns: Column) -> Column:
-    """The column ``function(model, *batches of columns)``, with the model broadcast once.
+    """The column ``function(model, *batches of columns)``, with the model broadcast unless it already is.
 
     Models are bounded in size by their settings, or are checked when they are loaded. The function
     may return an Arrow array, a NumPy vector, or a NumPy matrix for an array column.
     """
     spark = SparkSession.active()
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(model)
+    shared = model if isinstance(model, Broadcast) else spark.sparkContext.broadcast(model)
 
     def evaluate(*batches: pa.Array) -> pa.Array:
         result = function(shared.value, *batches)

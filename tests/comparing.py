@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable
+from pathlib import Path
 from typing import Any
 
 import duckdb
@@ -18,8 +19,9 @@ def rows_of(df: DataFrame) -> list[dict]:
 
 
 def stored_rows(folder: str, name: str) -> list[dict]:
-    """All rows of a stored table, read without Spark."""
-    return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
+    """All rows of a stored table, read without Spark. Of a saved model's tables, the newest is taken."""
+    versions = sorted(Path(folder).glob(f"versions/*/{name}.parquet"))
+    return pq.read_table(versions[-1] if versions else f"{folder}/{name}.parquet").to_pylist()
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:

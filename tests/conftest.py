@@ -30,16 +30,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _generated(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytest.ExitCode.USAGE_ERROR)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small() -> str:
     """Generated tables with 500 cards."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _generated("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium() -> str:
     """Generated tables with 5,000 cards, enough for models to learn from."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return _generated("sf0.01")
 
 
 @pytest.fixture(scope="session")

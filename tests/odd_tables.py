@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 GROWING = ("cards", "bulk_files", "card_refreshes", "name_requests", "prediction_log")
-SAVED_MODELS = ("feature_specs", "tree_nodes", "wordpieces", "net_layers")
+SAVED_MODELS = ("feature_specs", "tree_nodes", "wordpieces", "net_layers", "transformer_layers")
 
 ODD_VALUES = {
     "usd": [None, "", " ", "N/A", "NaN", "Infinity", "1e999", "$4.20", "1,299.00", "1d", "0x10", "1_0", "2.5\n", "٣"]

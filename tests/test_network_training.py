@@ -1,6 +1,5 @@
 """Gradients, data-parallel training, checkpoints and the refit of the output layer."""
 
-import math
 from dataclasses import replace
 
 import numpy as np
@@ -11,13 +10,17 @@ from pyspark.sql import functions as F
 from cardworth.models.encoder import TOKEN_VECTORS, TextEncoder
 from cardworth.models.layers import FUSION_HEAD, TEXT_HEAD, TOWER, Layer, as_type, fresh_weights
 from cardworth.models.network import PriceNetwork
+from cardworth.models.tokenizer import Tokenizer
 from cardworth.operators import summaries
-from cardworth.operators.features import fit_scaler
+from cardworth.operators.features import fit_scaler, with_label_and_split
 from cardworth.operators.gradients import AdamW, MiniBatch, loss_gradients
-from cardworth.operators.network_training import Epoch, Progress, Schedule, TrainingConfig, train_network
+from cardworth.operators.network_training import Epoch, Progress, TrainingConfig, mini_batches, train_network
+from cardworth.operators.tokens import with_fixed_length_input
 from cardworth.plans import study, training
 from cardworth.plans.inputs import encoded_rows, gold_rows
 from cardworth.plans.preparation_sql import STANDARD_SCALE
+from cardworth.runtime import shared_root
+from cardworth.sources import files
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
@@ -55,13 +58,13 @@ def test_earliest_of_equal_epochs_is_kept():
         assert [progress.record(epoch, keep_best) for epoch in epochs] == expected
 
 
-def test_more_rows_get_more_shards_and_a_bounded_number_of_steps_between_averages():
-    config, sizes = TrainingConfig(), [10**power for power in range(3, 13)]
-    schedules = [Schedule.of(rows, config) for rows in sizes]
-    assert schedules[0] == Schedule(2, 32, 1) and schedules[-1].shards > 10_000
-    assert all(
-        rows <= math.prod(schedule) * config.max_local_steps for rows, schedule in zip(sizes, schedules, strict=True)
-    )
+@pytest.mark.parametrize("rows", [1, 32, 33, 64, 1_000, 100_003])
+def test_the_configured_batch_size_holds_for_any_number_of_rows(rows):
+    shard = pa.table({"places": [[0]] * rows, "scaled": [[0.0]] * rows, "label": np.arange(rows)})
+    cuts = [[batch.labels.tolist() for batch in mini_batches(shard.to_batches(size), 32)] for size in (7, 10_000)]
+    assert cuts[0] == cuts[1] and np.concatenate(cuts[0]).tolist() == list(range(rows))
+    assert all(len(batch) == 32 for batch in cuts[0][:-2])
+    assert all(min(rows, 16) <= len(batch) <= 32 for batch in cuts[0])
 
 
 @pytest.fixture(scope="module")
@@ -110,6 +113,31 @@ def test_weights_ignore_layout_and_test_labels(odd_setup, tmp_path):
     assert_same_weights(first.optimizer.weights, second.optimizer.weights)
 
 
+def test_weights_do_not_depend_on_the_size_of_arrow_batches(spark, odd_setup, tmp_path):
+    config, setting = TrainingConfig(epochs=1, shards=2), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = train_network(*odd_setup, config, str(tmp_path / "usual"))
+    spark.conf.set(setting, 25)
+    try:
+        assert_same_weights(train_network(*odd_setup, config, str(tmp_path / "small")).kept_weights, usual.kept_weights)
+    finally:
+        spark.conf.unset(setting)
+
+
+def test_a_network_keeps_its_length_and_saves_a_frozen_vocabulary_once(spark, odd, tmp_path):
+    config = study.StudyConfig(max_length=32).for_networks(epochs=2)
+    progress = study.train_text(gold_rows(spark, odd), TextEncoder.load(spark, odd), str(tmp_path), config)
+    assert [len(list(tmp_path.glob(f"versions/*/{name}.parquet"))) for name in ("net_layers", "wordpieces")] == [2, 1]
+    network, stored = PriceNetwork.load(spark, str(tmp_path)), brute_force.SavedModels(str(tmp_path))
+    rows = with_fixed_length_input(with_label_and_split(gold_rows(spark, odd)), Tokenizer.load(spark, str(tmp_path)))
+    rows = rows_of(rows.withColumn("pred_log", network.prediction()))
+    assert any(row["truncated"] for row in rows) and {len(row["input_ids"]) for row in rows} == {32}
+    for row in rows:
+        vector = stored.token_vector(stored.subwords(row["oracle_text"])[:30])
+        assert row["pred_log"] == pytest.approx(stored.layer("output", stored.layer("text_1", vector))[0])
+    errors = [(row["pred_log"] - row["label"]) ** 2 for row in rows if row["split"] == "train"]
+    assert np.mean(errors) == pytest.approx(progress.history[-1].train_loss, rel=1e-5)
+
+
 def test_an_epoch_in_several_stretches_learns_a_keyword(spark, odd, tmp_path, monkeypatch):
     monkeypatch.setattr(summaries, "FAN_IN", 2)
     flies = F.col("card_id") % 3 == 0
@@ -118,7 +146,8 @@ def test_an_epoch_in_several_stretches_learns_a_keyword(spark, odd, tmp_path, mo
     )
     config = study.StudyConfig().for_networks(epochs=1, max_local_steps=20)
     (epoch,) = study.train_text(gold, TextEncoder.load(spark, odd), str(tmp_path), config).history
-    assert Schedule.of(epoch.n_train, config.text) == Schedule(4, 32, 3)
+    assert config.text.stretches(epoch.n_train) == 3
+    assert not [name for name in files.names_in(spark, shared_root(spark)) if name.startswith("epoch-")]
     assert epoch.val_loss < 0.02
 
 

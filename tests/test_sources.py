@@ -3,6 +3,9 @@
 import json
 import math
 import os
+import random
+from collections import Counter
+from dataclasses import replace
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -10,6 +13,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from cardworth.models.linear import LinearModel
+from cardworth.models.spec import FeatureSpec
+from cardworth.models.store import load_model
+from cardworth.models.trees import TreeEnsemble
 from cardworth.operators.download_checks import audit_downloads, profile_json_fields
 from cardworth.operators.features import select_features
 from cardworth.operators.gold import only_priced
@@ -17,10 +24,10 @@ from cardworth.plans import etl, etl_sql, exploration, preparation
 from cardworth.plans.inputs import gold_rows
 from cardworth.runtime import local_frame
 from cardworth.schema import FEATURES, TABLES, VALUATION_DATE
-from cardworth.sources import files, tables
+from cardworth.sources import downloads, files, model_tables, tables
 from cardworth.sources.batch_tables import UpsertTable
 from cardworth.sources.json_files import JsonFiles, Layout
-from cardworth.sources.tables import load_gold, load_model_table, read_table, write_json_table, write_table
+from cardworth.sources.tables import load_gold, read_table, write_json_table, write_table
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, stored_rows
 from tests.odd_tables import START, card
@@ -130,11 +137,9 @@ def test_downloads_as_files_where_the_later_one_wins(spark, tmp_path, caplog):
 def test_json_that_lenient_parsers_accept_is_malformed(spark):
     # Each body is made up to break one rule of JSON.
     bodies = ['[{"a": NaN}]', '[{"a": 1},]', '[{"a": 01}]', '[{"a": "\t"}]', '[{"a": "\\q"}]', "[{a: 1}]", "[] // note"]
-    downloads = local_frame(
-        spark, [(n, "all_cards", START, body) for n, body in enumerate(bodies)], TABLES["bulk_files"]
-    )
-    assert {row["status"] for row in rows_of(audit_downloads(downloads)[0])} == {"malformed"}
-    assert profile_json_fields(downloads).count() == 0
+    landed = local_frame(spark, [(n, "all_cards", START, body) for n, body in enumerate(bodies)], TABLES["bulk_files"])
+    assert {row["status"] for row in rows_of(audit_downloads(landed)[0])} == {"malformed"}
+    assert profile_json_fields(landed).count() == 0
 
 
 def test_unusable_files_are_quarantined_whole(spark, odd, tmp_path):
@@ -185,9 +190,9 @@ def test_strict_and_lenient_selection(spark, small, tmp_path):
 
 @pytest.mark.parametrize("limit", ["MAX_MODEL_BYTES", "MAX_MODEL_ROWS"])
 def test_an_oversized_model_is_refused(spark, small, monkeypatch, limit):
-    monkeypatch.setattr(tables, limit, 100)
+    monkeypatch.setattr(model_tables, limit, 100)
     with pytest.raises(ValueError, match="tree_nodes"):
-        load_model_table(spark, small, "tree_nodes")
+        model_tables.load_model_table(spark, small, "tree_nodes")
 
 
 def test_upsert_table_hides_a_failed_write_and_compacts(spark, tmp_path):
@@ -219,18 +224,131 @@ def test_refreshes_merge_alike_in_any_order_and_twice(spark, odd, tmp_path):
 
 
 def test_a_stopped_merge_is_finished_by_a_restart(spark, odd, tmp_path, monkeypatch):
-    write_bytes = files.write_bytes
+    move = files.move
 
-    def stop_before_the_second_marker(session, path, content):
-        if "/changes/_finished/1_" in path:
+    def stop_before_the_second_batch_counts(session, source, target):
+        if list(tmp_path.glob("changes/1_*")):
             raise KeyboardInterrupt
-        write_bytes(session, path, content)
+        move(session, source, target)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(files, "write_bytes", stop_before_the_second_marker)
+        patch.setattr(files, "move", stop_before_the_second_batch_counts)
         etl.gold_upsert(spark, odd, str(tmp_path))
-    (first_batch,) = (tmp_path / "changes/_finished").glob("[0-9]*")
-    assert etl.refreshed_gold_table(spark, str(tmp_path)).read().count() >= gold_rows(spark, odd).count()
+    (first_batch,) = tmp_path.glob("changes/0_*")
+    stopped = etl.refreshed_gold_table(spark, str(tmp_path)).read()
+    assert stopped.count() >= gold_rows(spark, odd).count() and "/changes/1_" not in str(stopped.inputFiles())
 
     assert_matches_sql(etl.gold_upsert(spark, odd, str(tmp_path)), odd, etl_sql.GOLD_UPSERT)
-    assert [path.name for path in (tmp_path / "changes").glob("0_*")] == [first_batch.name]
+    assert list(tmp_path.glob("changes/0_*")) == [first_batch]
+
+
+def test_small_batches_rewrite_only_the_bucket_that_changed_much(spark, tmp_path):
+    schema = "k bigint, version int"
+    table = UpsertTable(spark, str(tmp_path), schema, ["k"], ["version"], compact_after=8)
+    table.initialize(spark.range(32_000).selectExpr("id as k", "5 as version"))
+    first_files, expected = set(table.read().inputFiles()), dict.fromkeys(range(32_000), 5)
+    busy = [row.id for row in spark.range(32_000).where("pmod(xxhash64(id), 32) = 0").collect()]
+    rng = random.Random(0)
+    for number in range(40):
+        batch = [(key, rng.randrange(50)) for key in [*rng.sample(busy, 15), *rng.sample(range(100), 3), -number]]
+        table.merge(str(number), local_frame(spark, batch, schema))
+        for key, version in batch:
+            expected[key] = max(expected.get(key, 0), version)
+    result = table.read()
+    assert sorted(result.collect()) == sorted(expected.items())
+    assert [path.split("/")[-2] for path in first_files - set(result.inputFiles())] == ["key_bucket=0"]
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.glob("**/*.parquet")) < 32_000 + 5_000
+    leaves = result._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scanned = [leaves.apply(i).relation().location().rootPaths().mkString() for i in range(leaves.size())]
+    assert sum("/snapshots/" in paths for paths in scanned) == 1
+
+
+@pytest.mark.parametrize("layout", Layout)
+def test_a_value_of_the_wrong_type_becomes_null(spark, tmp_path, layout):
+    # These values are mistyped on purpose.
+    records = [card(1, cmc="3"), card(2, cmc="x", name=7), card(3, cmc={"a": [1]}), card(4) | {"prices": "1.00"}]
+    (tmp_path / "cards.json").write_text(as_json(records, layout))
+    for publish in (etl.publish_gold, etl.publish_downloads)[: 1 if layout is Layout.LINES else 2]:
+        gold = publish(spark, str(tmp_path / "cards.json"), str(tmp_path / publish.__name__), VALUATION_DATE)
+        assert sorted(gold.select("card_id", "cmc").collect()) == [(1, 3.0), (2, None), (3, None)]
+
+
+def test_large_files_give_the_same_records_line_by_line(spark, tmp_path, monkeypatch):
+    whole = as_json([card(number, name="]}") for number in range(3)], Layout.ARRAY_OF_LINES)
+    # Most of these are broken on purpose.
+    bodies = [whole, "[\n]", "[", "]", "", whole[:-9], whole * 2, whole + "x", whole.replace(",\r", "\r", 1)]
+    bodies += [whole.replace("}\n]", "},\n]"), whole.replace("}\n]", "}]"), whole.replace("[\n", "[\n7,\n"), "{}"]
+    bodies += [whole.replace(",\r", ",,\r", 1), whole.replace(",\r\n", ",", 1), as_json([card(1)], Layout.FREE_ARRAY)]
+    (tmp_path / "landed here").mkdir()
+    for number, body in enumerate(bodies):
+        (tmp_path / "landed here" / f"type{number}.json").write_text(body)
+    stored = []
+    for limit in (10**6, 0):
+        monkeypatch.setattr(downloads, "SPLIT_FROM_BYTES", limit)
+        downloads.load_records(spark, str(tmp_path / "landed here"), str(tmp_path / str(limit)))
+        stored.append(rows_of(spark.read.parquet(str(tmp_path / str(limit))).where("status != 'ok' or record_no >= 0")))
+    assert_same_rows(*stored)
+    assert {row["bulk_type"] for row in stored[0] if row["status"] == "ok"} == {f"type{n}" for n in (0, 10, 11, 14, 15)}
+
+
+def test_one_large_download_is_parsed_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(downloads, "MAX_BODY_BYTES", 0)
+    records = [card(number % 30_000, f"{number}") for number in range(40_000)]
+    (tmp_path / "all_cards.json").write_text(as_json(records, Layout.ARRAY_OF_LINES))
+    gold = etl.publish_downloads(spark, str(tmp_path / "all_cards.json"), str(tmp_path / "out"), VALUATION_DATE)
+    assert tuple(gold.agg(F.count("*"), F.min("price_usd")).first()) == (30_000, 10_000)
+    stored = spark.read.parquet(str(tmp_path / "out/records.parquet"))
+    assert len(stored.inputFiles()) > 1 and stored.where("record_no = prices.usd").count() == 40_000
+
+
+def test_records_without_a_key_are_reported(spark, tmp_path, caplog):
+    (tmp_path / "some.json").write_text(json.dumps([card(1), card(None), card(None)]))
+    (tmp_path / "none.json").write_text(json.dumps([card(None, id="a-1")]))
+    gold = etl.publish_downloads(spark, str(tmp_path / "some.json"), str(tmp_path / "some"), VALUATION_DATE)
+    assert gold.count() == 1 and "Left out 2 of 3 records" in caplog.text
+    with pytest.raises(ValueError, match="id_field"):
+        etl.publish_downloads(spark, str(tmp_path / "none.json"), str(tmp_path / "none"), VALUATION_DATE)
+    assert not (tmp_path / "none/gold.parquet").exists()
+
+
+def test_the_audit_and_the_profile_agree_on_which_files_are_usable(spark):
+    # The first two are mistyped and the others try to break out of the parser's envelope, all on purpose.
+    bodies = ['[{"cmc": "3"}]', '[{"cmc": []}, 5, null]']
+    bodies += ['[{"cmc": 1}]],"__closed":true}', '1],"__values":[[{"cmc": 1}]']
+    landed = local_frame(spark, [(n, "all_cards", START, body) for n, body in enumerate(bodies)], TABLES["bulk_files"])
+    audit = sorted(audit_downloads(landed)[0].select("file_id", "status", "n_records").collect())
+    assert audit == [(0, "ok", 1), (1, "ok", 3), (2, "malformed", 0), (3, "malformed", 0)]
+    assert profile_json_fields(landed).agg(F.sum("n_files")).first()[0] == 2
+
+
+def test_equal_rows_without_a_key_get_different_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_COPIES_PER_BATCH", 7)
+    rows = [(1, None), (None, 1), (None, None), *[(2, 2)] * 30]
+    local_frame(spark, rows, "count int, row int").write.parquet(str(tmp_path / "gold.parquet"))
+    keyed = load_gold(spark, str(tmp_path / "gold.parquet")).collect()
+    assert len({row.card_id for row in keyed}) == len(rows) and Counter(row[1:] for row in keyed) == Counter(rows)
+
+
+def test_a_data_card_shows_the_tables_own_columns(spark, small, tmp_path):
+    table = gold_rows(spark, small).withColumns({"cmc": F.col("cmc").cast("float"), "price_eur": F.lit(2)})
+    etl.document_table(table, str(tmp_path / "card.md"), target="price_eur")
+    for part in ("| 3 | cmc | float | ML Feature |", "| 21 | price_eur | int | Target Variable |", "| $2.00 | $0.00 |"):
+        assert part in (tmp_path / "card.md").read_text()
+
+
+def test_a_save_replaces_a_model_whole_or_not_at_all(spark, small, tmp_path, monkeypatch):
+    trees = TreeEnsemble.load(spark, small, "boosted_trees")
+    ridge = LinearModel(replace(trees.spec, classes=("old",)), {"intercept": 1.0}, 1)
+    ridge.save(spark, str(tmp_path))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    for model in (replace(ridge, terms={"intercept": 2.0}), trees):
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(FeatureSpec, "save", stop)
+            model.save(spark, str(tmp_path))
+        assert load_model(spark, str(tmp_path)) == ridge
+    trees.save(spark, str(tmp_path))
+    loaded = load_model(spark, str(tmp_path))
+    assert (loaded.name, loaded.spec, len(loaded.trees)) == (trees.name, trees.spec, len(trees.trees))

@@ -1,6 +1,9 @@
 """The training entry points and the command line, from end to end."""
 
+import hashlib
 import json
+import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -10,7 +13,7 @@ from cardworth.cli import main
 from cardworth.models.store import load_model
 from cardworth.operators.ensembles import BoostingConfig, ForestConfig
 from cardworth.operators.scoring import value_cards
-from cardworth.plans import etl_sql, explanation, exploration, study, text, training, valuation
+from cardworth.plans import etl_sql, explanation, exploration, exploration_sql, study, text, training, valuation
 from cardworth.plans.inputs import gold_rows
 from cardworth.runtime import local_frame
 from cardworth.schema import FEATURES
@@ -94,9 +97,9 @@ def test_a_stage_run_again_leaves_the_others_alone(spark, small, odd, tmp_path):
         return {path: path.stat().st_mtime_ns for path in tmp_path.glob("*/**/*.parquet") if "text" not in path.parts}
 
     study.train_stages(gold_rows(spark, small), str(tmp_path), small, config=BRIEF)
-    before, old_text = stamps(), (tmp_path / "text/net_layers.parquet").read_bytes()
+    before, old_text = stamps(), stored_rows(str(tmp_path / "text"), "net_layers")
     assert by_model(study.train_stages(gold_rows(spark, odd), str(tmp_path), small, ["deep"], BRIEF)).keys() == {"text"}
-    assert stamps() == before and (tmp_path / "text/net_layers.parquet").read_bytes() != old_text
+    assert stamps() == before and stored_rows(str(tmp_path / "text"), "net_layers") != old_text
 
 
 def test_five_rows_without_a_key_are_enough_for_a_study(spark, tmp_path):
@@ -106,13 +109,39 @@ def test_five_rows_without_a_key_are_enough_for_a_study(spark, tmp_path):
     ]
     schema = ", ".join(f"{name} {'string' if name == 'rarity' else 'bigint'}" for name in FEATURES)
     local_frame(spark, rows, f"{schema}, price_usd double").write.parquet(str(tmp_path / "gold.parquet"))
-    measured = by_model(
-        study.train_models(spark, str(tmp_path / "gold.parquet"), str(tmp_path), None, ["baseline"], BRIEF)
-    )
-    assert [row["n_train"] + row["n_test"] for row in measured.values()] == [5] * 3
+    config = replace(BRIEF, exact_split=True)
+    measured = study.train_models(spark, str(tmp_path / "gold.parquet"), str(tmp_path), None, ["baseline"], config)
+    assert [(row.n_train, row.n_test, math.isfinite(row.rmse)) for row in measured.collect()] == [(4, 1, True)] * 3
     assert load_model(spark, str(tmp_path / "boosted_trees")).spec.classes == ("common", "mythic", "rare", "uncommon")
 
 
+def test_designs_are_studied_with_their_own_key_target_and_an_exact_split(spark, odd, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "StudyConfig", lambda **settings: replace(BRIEF, **settings))
+    chosen = run_sql(odd, f"SELECT * FROM ({exploration_sql.ONE_CARD_PER_DESIGN}) WHERE n_priced > 0").to_pylist()
+    designs = [brute_force.cards(odd)[row["card_id"]] | row for row in chosen]
+    classes = sorted({str(row["rarity"]) for row in designs})
+    for row in designs:
+        row["features"] = np.array([(row | {"rarity": classes.index(str(row["rarity"]))})[n] for n in FEATURES], float)
+    usable = [row for row in designs if row["median_price"] >= 0 and np.isfinite(row["features"]).all()]
+    usable.sort(key=lambda row: hashlib.md5(f"42:{row['oracle_id']}".encode()).hexdigest())
+    test, train = np.split(usable, [math.ceil(len(usable) / 5)])
+    weights, intercept = brute_force.ridge_on([row | {"label": math.log1p(row["median_price"])} for row in train])
+
+    found = rows_of(training.design_price_study(spark, odd, str(tmp_path)))
+    assert all(math.isfinite(row.pop("forest_log") + row.pop("boosted_log")) for row in found)
+    expected = [
+        {name: row[name] for name in ("oracle_id", "median_price")}
+        | {"n_train": len(train), "ridge_log": float(intercept + weights @ row["features"])}
+        for row in test
+    ]
+    assert_same_rows(found, expected)
+    assert "| 2 | median_price | double | Target Variable |" in (tmp_path / "dataset_schema.md").read_text()
+    for missing in ({"key": "absent", "target": "median_price"}, {"key": "oracle_id", "target": "absent"}):
+        config = replace(BRIEF, **missing)
+        with pytest.raises(ValueError, match="absent"):
+            study.train_models(spark, str(tmp_path / "designs.parquet"), str(tmp_path), None, ["baseline"], config)
+
+
 def test_bad_input_trains_nothing(spark, small, tmp_path):
     with pytest.raises(FileNotFoundError, match="gold table"):
         study.train_models(spark, str(tmp_path / "absent.parquet"), str(tmp_path / "models"), small)
@@ -144,11 +173,13 @@ ROWS_WITHOUT_INPUT = {
     text.token_length_report: 0,
     text.multimodal_examples: 0,
     text.late_fusion: 0,
+    text.transformer_text_embed: 0,
     training.ridge_regression: 0,
     training.ridge_cross_validation: 25,
     training.model_store_predict: 0,
     training.text_linear_probe: 0,
     training.single_baseline: 1,
+    training.design_price_study: 0,
     training.hybrid_training_resume: 10,
     training.hybrid_head_refit: 11,
     training.full_run: 5,

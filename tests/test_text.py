@@ -17,12 +17,12 @@ from cardworth.functions.text import domain_tokens, normalize
 from cardworth.models.encoder import TextEncoder
 from cardworth.models.tokenizer import DOMAIN_TOKENS, Tokenizer
 from cardworth.operators.tokens import vocabulary, with_fixed_length_input
-from cardworth.plans import exploration, text
+from cardworth.plans import exploration, text, valuation
 from cardworth.plans.inputs import raw_cards
 from cardworth.plans.preparation_sql import STANDARD_SCALE
 from cardworth.runtime import local_frame
 from tests import brute_force
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_same_rows, rows_of, run_sql, stored_rows
 from tests.odd_tables import ODD_TEXTS
 
 
@@ -221,3 +221,61 @@ def test_a_general_vocabulary_learns_the_game_tokens(spark, small, tmp_path):
     pieces = pa.array([[before.tokenizer.places[piece] for piece in "{w}"]])
     new_vector = after.table().vectors[after.tokenizer.places["{w}"]]
     assert new_vector == pytest.approx(before.table().mean(pieces)[0], abs=1e-6)
+
+
+def test_transformer_vectors_equal_a_plain_forward_pass(spark, odd, saved):
+    layers = {}
+    for row in sorted(stored_rows(odd, "transformer_layers"), key=lambda row: row["unit_no"]):
+        layers.setdefault((row["block_no"], row["layer"]), []).append([*row["weights"], row["bias"]])
+    layers = {name: np.array(units) for name, units in layers.items()}
+
+    def apply(block: int, name: str, states: np.ndarray) -> np.ndarray:
+        weights, bias = layers[block, name][:, :-1], layers[block, name][:, -1]
+        if name.endswith("_norm"):
+            return np.array([(state - state.mean()) / state.std() for state in states]) * weights[:, 0] + bias
+        return states @ weights.T + bias
+
+    def vector(rules: str | None) -> np.ndarray:
+        tokens = ["[CLS]", *saved.subwords(rules)[:126], "[SEP]"]
+        states = [saved.vocabulary[token]["embedding"] for token in tokens] + layers[0, "position"][: len(tokens), :-1]
+        states = apply(0, "input_norm", states)
+        for block in (1, 2):
+            heads = zip(*(np.hsplit(apply(block, name, states), 4) for name in ("query", "key", "value")))
+            mixed = [(odds := np.exp(query @ key.T / 4)) @ value / odds.sum(1)[:, None] for query, key, value in heads]
+            states = apply(block, "attention_norm", states + apply(block, "attention_out", np.hstack(mixed)))
+            inner = apply(block, "feed_in", states)
+            inner *= (1 + np.vectorize(math.erf)(inner / math.sqrt(2))) / 2
+            states = apply(block, "feed_norm", states + apply(block, "feed_out", inner))
+        return saved.layer("projection", states[0])
+
+    found = {row["card_id"]: row["embedding"] for row in rows_of(text.transformer_text_embed(spark, odd))}
+    assert found.keys() == brute_force.cards(odd).keys()
+    for key in range(1, 2 * len(ODD_TEXTS)):
+        assert found[key] == pytest.approx(vector(brute_force.cards(odd)[key]["oracle_text"]), abs=1e-4)
+
+
+def test_errors_and_shifts_at_each_sequence_length(spark, odd, empty, saved):
+    cards = brute_force.scorable(odd, held_out_only=True)
+    tokens = [saved.subwords(card["oracle_text"]) for card in cards]
+
+    def predictions(length: int) -> np.ndarray:
+        vectors = np.array([saved.token_vector(own[: length - 2]) for own in tokens])
+        return saved.hybrid(vectors, [card["scaled"] for card in cards])
+
+    def expected(length: int) -> dict:
+        measures = brute_force.measures([card["price_usd"] for card in cards], predictions(length))
+        shifts = abs(predictions(length) - predictions(128))
+        return {
+            "max_length": length,
+            "n_test": len(cards),
+            "n_truncated": sum(len(own) + 2 > length for own in tokens),
+            "n_tokens": sum(min(len(own) + 2, length) for own in tokens),
+            **{name: measures[name] for name in ("rmse", "mape", "msle")},
+            "mean_shift": float(shifts.mean()),
+            "max_shift": float(shifts.max()),
+        }
+
+    assert expected(32)["max_shift"] > 0
+    assert_same_rows(valuation.sequence_length_sweep(spark, odd), map(expected, (32, 64, 128)))
+    nothing = sorted(valuation.sequence_length_sweep(spark, empty).collect())
+    assert nothing == [(length, 0, 0, 0, *[None] * 5) for length in (32, 64, 128)]
