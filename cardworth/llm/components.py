@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardworth.operators.joins import Lookup
+from cardworth.llm.skew import salted_join
 from cardworth.runtime import checkpoint
 
 
@@ -12,22 +12,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Loops and edges with a null end are ignored. Large-star and small-star steps (Kiveris et al., 2014) take
     turns until every component is a star, which takes about log n turns even for a chain and never adds an edge.
-    A node's neighbours are only ever reduced to their minimum, so hubs do no harm, and each turn starts from a
-    checkpoint.
+    A node's neighbours are only ever reduced to their minimum, joins on a hub are salted, and each turn starts
+    from a checkpoint.
     """
     links = _ordered(edges)
     while True:
-        nodes = links.select(F.inline(F.array(_end("high", 1), _end("low", 0)))).groupBy("node")
-        nodes = nodes.agg(F.min("low").alias("component"), F.sum("down").alias("down"), F.count("*").alias("degree"))
-        around = Lookup(nodes, ["node"])
-        if around.table.where("down > 0 and degree > 1").count() == 0:
-            return around.table.select("node", "component")
+        ends = links.select(F.inline(F.array(_end("high", 1), _end("low", 0)))).groupBy("node")
+        size = F.count("*").alias("size")
+        nodes = checkpoint(ends.agg(F.min("low").alias("component"), F.sum("down").alias("down"), size))
+        if nodes.where("down > 0 and size > 1").count() == 0:
+            return nodes.select("node", "component")
         # Large star: a node hands its larger neighbours to the smallest node around it.
-        hooked = around.onto(links.withColumnRenamed("low", "node"), "high").select("high", "component")
+        hooked = salted_join(links.withColumnRenamed("low", "node"), nodes.where("size > down"), ["node"], "high")
         # Small star: a node hands itself and its smaller neighbours to the smallest of them.
-        lowest = Lookup(hooked.groupBy("high").agg(F.min("component").alias("lowest")), ["high"])
+        lowest = checkpoint(hooked.groupBy("high").agg(F.min("component").alias("lowest"), size))
         mover = F.when(F.col("component") == F.col("lowest"), F.col("high")).otherwise(F.col("component"))
-        links = _ordered(lowest.onto(hooked, "component").select(mover, "lowest"))
+        links = _ordered(salted_join(hooked, lowest, ["high"], "node").select(mover, "lowest"))
 
 
 def _end(node: str, down: int) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cardworth.llm.components import connected_components
 from cardworth.llm.frames import attach, map_batches, row_identity
-from cardworth.operators.joins import Lookup
+from cardworth.llm.skew import salted_join
 from cardworth.runtime import checkpoint
 
 _SHINGLES_PER_SUM = 2**15
@@ -67,10 +67,10 @@ def _fingerprints(config: SimHashConfig, texts: pa.Array) -> tuple[np.ndarray]:
 
 
 def link_fingerprints(prints: DataFrame, config: SimHashConfig = SimHashConfig()) -> DataFrame:
-    """Edges ``a``, ``b`` between close values of the column ``fingerprint``, enough to connect all close pairs."""
+    """Edges ``a``, ``b`` within a column of distinct values of ``fingerprint``, enough to connect all close pairs."""
     # The members of a list are distinct and agree in several bytes, which bounds its length.
     listed = Window.partitionBy("layout", "position", "bytes")
-    postings = _postings(prints.select("fingerprint").distinct(), config.max_distance)
+    postings = _postings(prints, config.max_distance)
     shared = checkpoint(postings.withColumn("length", F.count("*").over(listed)).where("length > 1"))
     is_short = F.col("length") <= config.max_list_size
     crowded = shared.where(~is_short).select("fingerprint").distinct()
@@ -130,14 +130,18 @@ def _signed(bits: int) -> int:
 
 
 def _groups(docs: DataFrame, config: SimHashConfig, key: str, text: str) -> DataFrame:
-    """Each row's identity and fingerprint, and the identity of the first row of its group if it is not alone."""
+    """Each row's identity and fingerprint, with the identity of the ``first`` row of its group."""
     rows = docs.select(*row_identity(key, text), F.col(text).alias("text"))
     prints = checkpoint(add_fingerprints(rows, config).drop("text"))
-    roots = Lookup(connected_components(link_fingerprints(prints, config)).toDF("fingerprint", "root"), ["fingerprint"])
-    rooted = roots.onto(prints, "key").withColumn("root", F.coalesce("root", "fingerprint"))
-    order = F.struct(F.isnull("key"), F.col("key").alias("first_key"), F.col("text_hash").alias("first_hash"))
-    firsts = rooted.groupBy("root").agg(F.min(order).alias("first"), F.count("*").alias("size")).where("size > 1")
-    return Lookup(firsts.select("root", "first.first_key", "first.first_hash"), ["root"]).onto(rooted, "key")
+    first, size = F.min(F.struct(F.isnull("key"), "key", "text_hash")).alias("first"), F.count("*").alias("size")
+    distinct = checkpoint(prints.groupBy("fingerprint").agg(first, size))
+    components = connected_components(link_fingerprints(distinct, config)).toDF("fingerprint", "component")
+    linked = components.join(distinct.hint("merge"), "fingerprint")
+    firsts = checkpoint(linked.groupBy("component").agg(F.min("first").alias("first_linked"), size))
+    moved = salted_join(components, firsts, ["component"], "fingerprint").hint("merge")
+    first = F.coalesce("first_linked", "first").alias("first")
+    placed = checkpoint(distinct.join(moved, "fingerprint", "left").select("fingerprint", "size", first))
+    return salted_join(prints, placed, ["fingerprint"], "key")
 
 
 def find_near_duplicates(
@@ -149,7 +153,7 @@ def find_near_duplicates(
     A row with a null key links too, but names no group; a group of only such rows has a null ``component_id``.
     """
     groups = _groups(docs, config, key, text)
-    return groups.select(F.col("key").alias(key), "fingerprint", F.coalesce("first_key", "key").alias("component_id"))
+    return groups.select(F.col("key").alias(key), "fingerprint", F.col("first.key").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -159,8 +163,8 @@ def drop_near_duplicates(
 
     Rows with the same key and text are repeats, of which one stays.
     """
-    members = _groups(docs, config, key, text).where("first_hash is not null")
-    stays = F.expr("key <=> first_key and text_hash = first_hash").alias("stays")
+    members = _groups(docs, config, key, text)
+    stays = F.expr("key <=> first.key and text_hash = first.text_hash").alias("stays")
     fates = checkpoint(members.groupBy("key", "text_hash", stays).count().where("not stays or count > 1").drop("count"))
     marked, fate = attach(docs, fates, key, text)
     kept = marked.where(F.col(fate).isNull())

@@ -4,11 +4,13 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardworth.llm import jobs
 from cardworth.llm.components import connected_components
 from cardworth.llm.simhash import SimHashConfig, drop_near_duplicates, find_near_duplicates, link_fingerprints
-from cardworth.runtime import local_frame
+from cardworth.llm.skew import salted_join
+from cardworth.runtime import checkpoint, local_frame
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm import helpers
 from tests.llm.helpers import ODD_ROWS, corpus, prose, smallest_reachable, with_clashing_columns
@@ -22,7 +24,7 @@ def test_links_connect_exactly_what_all_pairs_do(spark, distance, list_size):
     centres = [rng.getrandbits(64) for _ in range(60)] + [0, 2**63, 2**64 - 1] * 10
     flips = [sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 4))) for _ in range(700)]
     prints = {rng.choice(centres) ^ flip for flip in flips}
-    table = local_frame(spark, [(bits - (bits >> 63 << 64),) for bits in prints] * 2, "fingerprint bigint")
+    table = local_frame(spark, [(bits - (bits >> 63 << 64),) for bits in prints], "fingerprint bigint")
     found = link_fingerprints(table, SimHashConfig(max_distance=distance, max_list_size=list_size))
     links = {tuple(sorted(bits % 2**64 for bits in link)) for link in found.collect()}
     close = {(a, b) for a, b in combinations(sorted(prints), 2) if (a ^ b).bit_count() <= distance}
@@ -45,6 +47,14 @@ def test_components_of_chains_hubs_and_tangles(spark):
     assert dict(connected_components(table).collect()) == smallest_reachable(set().union(*edges), edges)
 
 
+def test_a_salted_join_spreads_a_key_that_holds_half_of_the_rows(spark):
+    rows = spark.range(3_000_000).selectExpr("id", "if(id % 2 = 0, 0, id % 5000) as k")
+    table = checkpoint(rows.groupBy("k").agg(F.count("*").alias("size"), F.lit(1).alias("found")).where("k < 2500"))
+    tasks = salted_join(rows, table, ["k"], "id").groupBy(F.spark_partition_id())
+    _, sizes, found, _ = zip(*tasks.agg(F.count("*"), F.count("found"), F.max("id")).collect())
+    assert (sum(sizes), sum(found)) == (3_000_000, 2_250_000) and max(sizes) < 1_200_000
+
+
 def test_groups_of_a_corpus(spark, medium, texts):
     expected = [
         {"doc_id": key, "fingerprint": f"{helpers.simhash(texts[key]):016x}", "component_id": first}
