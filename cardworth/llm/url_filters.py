@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from cardworth.llm import urls
 from cardworth.llm.components import connected_components
 from cardworth.llm.frames import ascii_lower
+from cardworth.llm.skew import salted_join
 from cardworth.operators.joins import Lookup
 from cardworth.runtime import checkpoint, local_frame
 
 ALLOW, BLOCK = "allow", "block"
 
+_PLACE = ["node", "host", "path"]
+
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A few rules, each a verdict, a host and a path, as the table that ``judge_urls`` takes."""
@@ -46,14 +49,14 @@ def judge_urls(
     resolved = aliases.select(source, urls.resolve(source, F.col("target")).alias("target"))
     ends = resolved.select(*(urls.address_of(F.col(end)).alias(end) for end in ("source", "target")))
     edges = checkpoint(ends).where("source != target")
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    nodes = checkpoint(nodes.select("node", *_place(F.col("node"))))
-    rows = pages.select(F.col(key).alias("key"), urls.address_of(F.col(url)).alias("node"), *_place(F.col(url)))
-
-    places = rows.select("host", "path").union(nodes.select("host", "path")).distinct()
-    ruled = Lookup(_best_rules(places, rules), ["host", "path"])
-    tainted = _aliases_of_blocked(edges, Lookup(ruled.onto(nodes, "node").dropna().select("node", "verdict"), ["node"]))
-    judged = tainted.onto(ruled.onto(rows, "key"), "key")
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("node"))
+    address = F.coalesce(urls.address_of(F.col(url)), F.lit(""))
+    rows = pages.select(F.col(key).alias("key"), address.alias("node"), *_place(F.col(url)))
+
+    mentions = rows.drop("key").union(nodes.select("node", *_place(F.col("node"))))
+    places = checkpoint(_with_best_rule(mentions.groupBy(*_PLACE).agg(F.count("*").alias("size")), rules))
+    tainted = _aliases_of_blocked(edges, places.where("path != ''").select("node", "size", "verdict"))
+    judged = salted_join(rows, checkpoint(places.join(tainted.hint("merge"), "node", "left")), _PLACE, "key")
     inherited = F.when(F.col("rule").isNull(), F.substr("blocked_alias", F.lit(len("://") + 1)))
     verdict = F.coalesce("verdict", F.when(inherited.isNull(), ALLOW).otherwise(BLOCK))
     return judged.select(
@@ -65,8 +68,8 @@ def _place(url: Column) -> list[Column]:
     return [urls.host_of(url).alias("host"), urls.path_of(url).alias("path")]
 
 
-def _best_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
-    """The winning ``rule`` and its ``verdict`` for each host and path that has one.
+def _with_best_rule(places: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add to distinct places the winning ``rule`` and its ``verdict``, or nulls.
 
     A place asks for its own domains and for those prefixes of its path that are as long as a rule there. So all
     joins are on equal keys, and a site with many rules is never paired with all its pages.
@@ -79,20 +82,22 @@ def _best_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
 
     deepest = lengths.table.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
     domains = F.array_distinct(F.array(*(F.substring_index("host", ".", -n) for n in range(1, deepest + 1))))
-    asked = lengths.onto(places.select("*", F.explode(domains).alias("domain")), "path")
-    asked = asked.select("host", "path", "domain", F.explode("lengths").alias("length"))
-    fitting = verdicts.onto(asked.withColumn("prefix", F.left("path", "length")), "path").where("verdict is not null")
+    asked = lengths.onto(places.select("*", F.explode(domains).alias("domain")), "node")
+    asked = asked.withColumn("length", F.explode_outer("lengths")).withColumn("prefix", F.left("path", "length"))
     rule = F.concat("domain", "prefix")
-    best = F.min(F.struct((-F.length(rule)).alias("order"), "verdict", rule.alias("rule")))
-    return fitting.groupBy("host", "path").agg(best["rule"].alias("rule"), best["verdict"].alias("verdict"))
+    best = F.min(F.when(F.isnotnull("verdict"), F.struct(-F.length(rule), "verdict", rule.alias("rule"))))
+    fitting = verdicts.onto(asked.drop("lengths"), "node").groupBy(*places.columns)
+    return fitting.agg(best["rule"].alias("rule"), best["verdict"].alias("verdict"))
 
 
-def _aliases_of_blocked(edges: DataFrame, verdicts: Lookup) -> Lookup:
+def _aliases_of_blocked(edges: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Each ``node`` that reaches a blocked one, the ``blocked_alias``, without passing an allowed one."""
+    allowed, blocked = (verdicts.where(F.col("verdict") == verdict) for verdict in (ALLOW, BLOCK))
     for end, other in (("source", "target"), ("target", "source")):
-        judged = verdicts.onto(edges.withColumn("node", F.col(end)), other)
-        edges = judged.where(~F.col("verdict").eqNullSafe(ALLOW)).select("source", "target")
+        edges = salted_join(edges, allowed.withColumnRenamed("node", end), [end], other)
+        edges = edges.where("verdict is null").select("source", "target")
     components = connected_components(edges)
-    blocked = verdicts.onto(components, "component").where(F.col("verdict") == BLOCK)
-    culprits = Lookup(blocked.groupBy("component").agg(F.min("node").alias("blocked_alias")), ["component"])
-    return Lookup(culprits.onto(components, "node").dropna().select("node", "blocked_alias"), ["node"])
+    culprit = F.min(F.when(F.isnotnull("verdict"), F.col("node"))).alias("blocked_alias")
+    members = components.join(blocked.hint("merge"), "node", "left").groupBy("component")
+    culprits = checkpoint(members.agg(culprit, F.count("*").alias("size")).dropna())
+    return salted_join(components, culprits, ["component"], "node").dropna().select("node", "blocked_alias")
