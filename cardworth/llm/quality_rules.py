@@ -84,7 +84,7 @@ def apply_quality_rules(
         counts = _counts(content, parts["words"], parts["lines"], stop_words, window_words)
         return F.struct(*(counts[name].cast("bigint").alias(name) for name in needed))
 
-    def judge(counts: Column) -> Column:
+    def decide(counts: Column) -> Column:
         measures = {name: counts[name] for name in COUNTS}
         measures |= {name: counts[RATIOS[name][0]] / F.greatest(counts[RATIOS[name][1]], F.lit(1)) for name in ratios}
         breaches = [F.when(_breaks(measures[row.measure], row), row.measure) for row in thresholds]
@@ -94,7 +94,7 @@ def apply_quality_rules(
 
     words = F.regexp_extract_all(content, F.lit(_WORD), 0)
     lines = F.filter(F.split(content, "\n"), lambda line: line.rlike(_WORD))
-    verdict = let(let(F.struct(words.alias("words"), lines.alias("lines")), count), judge)
+    verdict = let(let(F.struct(words.alias("words"), lines.alias("lines")), count), decide)
     # Unwrapping a one-element array keeps a later filter on ``kept`` from computing the verdict a second time.
     return with_fields(docs, F.explode_outer(F.array(verdict)), [*COUNTS, *ratios, "failed", "kept"])
 

@@ -6,6 +6,7 @@ import string
 from collections import Counter
 from collections.abc import Callable, Iterable
 from itertools import combinations
+from pathlib import Path
 
 import duckdb
 import numpy as np
@@ -16,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardworth.llm.model_files import Classifier, load_classifier, save_classifier
 from cardworth.runtime import local_frame
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -73,6 +75,13 @@ def on_odd_rows(spark: SparkSession, operator: Callable[[DataFrame], DataFrame],
     return rows
 
 
+def assert_survives_saving(spark: SparkSession, model: Classifier, operator: Callable, folder: Path) -> None:
+    """A model that is saved and loaded again gives the same results."""
+    save_classifier(spark, model, str(folder))
+    docs = corpus(spark, [*ODD_ROWS[:-1], (8, "zorkface zorkish BUY!!!")])
+    assert operator(docs, load_classifier(spark, str(folder))).collect() == operator(docs, model).collect()
+
+
 def by_key(df: DataFrame, key: str = "doc_id") -> dict:
     """The rows of a result that has one per key."""
     rows = df.toArrow().to_pylist()

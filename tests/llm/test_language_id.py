@@ -14,6 +14,7 @@ from tests.comparing import stored_rows
 from tests.llm.helpers import (
     ODD_ROWS,
     assert_gradients_match,
+    assert_survives_saving,
     by_key,
     corpus,
     on_odd_rows,
@@ -77,6 +78,10 @@ def test_odd_rows(spark, model):
         assert row["lang_pred"] in (model.languages if has_letter else ["und"]) and 0 <= row["score"] <= has_letter
 
 
+def test_a_saved_model_gives_the_same_results(spark, model, tmp_path):
+    assert_survives_saving(spark, model, identify_language, tmp_path)
+
+
 def test_without_labels_no_language_is_known(spark):
     untrained = fit_language(corpus(spark, []).withColumn("lang", F.lit("aa")))
     assert tuple(identify_language(corpus(spark, [(1, "a")]), untrained).first()) == (1, "a", "und", 0.0)

@@ -15,6 +15,7 @@ from tests.comparing import stored_rows
 from tests.llm.helpers import (
     ODD_ROWS,
     assert_gradients_match,
+    assert_survives_saving,
     by_key,
     corpus,
     on_odd_rows,
@@ -68,6 +69,10 @@ def test_odd_rows(spark, model):
         assert 0 <= row["score"] <= bool(row["text"])
 
 
+def test_a_saved_model_gives_the_same_results(spark, model, tmp_path):
+    assert_survives_saving(spark, model, quality.score_quality, tmp_path)
+
+
 def test_without_labels_every_text_scores_a_half(spark):
     nothing = corpus(spark, []).withColumn("quality", F.lit(1))
     assert quality.score_quality(corpus(spark, [(1, "a")]), quality.fit_quality(nothing, nothing)).first().score == 0.5

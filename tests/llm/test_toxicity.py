@@ -13,7 +13,16 @@ from cardworth.llm import jobs
 from cardworth.llm.toxicity import ExtremeValueLaw, fit_toxicity, maximal_segments, score_toxicity
 from cardworth.runtime import local_frame
 from tests.comparing import stored_rows
-from tests.llm.helpers import ODD_ROWS, by_key, corpus, on_odd_rows, plan_of, prose, with_clashing_columns
+from tests.llm.helpers import (
+    ODD_ROWS,
+    assert_survives_saving,
+    by_key,
+    corpus,
+    on_odd_rows,
+    plan_of,
+    prose,
+    with_clashing_columns,
+)
 
 # These insults are made up for the test. All share one stem.
 INSULTS = [f"zork{ending}" for ending in ("face", "brain", "head", "wit", "pate", "skull", "nose", "heart")]
@@ -73,6 +82,10 @@ def test_odd_rows_are_clean(spark, model):
     assert all(0 <= row["score"] < 0.1 and row["passages"] == [] for row in rows)
 
 
+def test_a_saved_model_gives_the_same_results(spark, model, tmp_path):
+    assert_survives_saving(spark, model, score_toxicity, tmp_path)
+
+
 def test_without_labels_nothing_is_toxic(spark):
     nothing = corpus(spark, []).withColumn("toxic", F.lit(1))
     assert score_toxicity(corpus(spark, [(1, insulting(1))]), fit_toxicity(nothing, nothing)).first().score < 0.5
