@@ -42,6 +42,14 @@ def domain_tokens(text: Column | str, added: Iterable[str]) -> Column:
     return F.regexp_extract_all(normalize(text), F.lit("|".join([*branches, f"{_WORD_CHARACTER}++"])), 0)
 
 
+def in_own_step(value: Column) -> Column:
+    """The same value, computed in a step of its own; select it as a whole column.
+
+    Normalising calls Java by reflection, which Spark cannot compile. This keeps the other columns compiled.
+    """
+    return F.explode_outer(F.array(value))
+
+
 def _uncased(text: Column | str, dropped: str) -> Column:
     """Lower case, decomposed (NFD), each white-space character a space, and without the ``dropped`` characters."""
     text = fill_text(text)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardworth.functions.cards import category
-from cardworth.functions.text import domain_tokens
+from cardworth.functions.text import domain_tokens, in_own_step
 from cardworth.models.tokenizer import END, PAD, START, UNKNOWN, Tokenizer
 from cardworth.operators.ranking import order_statistics, share_rank
 from cardworth.runtime import checkpoint, local_frame
@@ -12,7 +12,7 @@ from cardworth.runtime import checkpoint, local_frame
 
 def with_words(cards: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add the ``tokens`` of the rules text, whole words and keywords, and how many there are of each."""
-    worded = cards.withColumn("tokens", domain_tokens("oracle_text", tokenizer.added))
+    worded = cards.withColumn("tokens", in_own_step(domain_tokens("oracle_text", tokenizer.added)))
     domain = F.filter("tokens", lambda token: token.isin(tokenizer.added))
     return worded.withColumns({"n_tokens": F.size("tokens"), "n_domain": F.size(domain)})
 

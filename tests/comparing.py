@@ -10,8 +10,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from tests.odd_tables import GROWING, SAVED_MODELS
-
 
 def rows_of(df: DataFrame) -> list[dict]:
     """All rows of a result."""
@@ -27,8 +25,8 @@ def stored_rows(folder: str, name: str) -> list[dict]:
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in (*GROWING, *SAVED_MODELS):
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         return pa.table(connection.sql(sql))
 
 

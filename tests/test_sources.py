@@ -177,6 +177,15 @@ def test_json_gold_table_keeps_its_types_and_all_null_columns(spark, folder_of,
     assert_same_rows(loaded, rows_of(gold))
 
 
+@pytest.mark.parametrize("layout", Layout)
+def test_a_json_gold_table_may_have_columns_of_its_own(spark, tmp_path, layout):
+    records = [{"card_id": 1, "cmc": 2, "file_id": 7, "tags": None}, {"card_id": 2, "cmc": "x", "tags": ["a", "b"]}]
+    (tmp_path / "gold.json").write_text(as_json(records, layout))
+    loaded = load_gold(spark, str(tmp_path / "gold.json"))
+    assert loaded.columns == list(records[0])
+    assert sorted(loaded.collect()) == [(1, 2.0, 7, None), (2, None, None, ["a", "b"])]
+
+
 def test_strict_and_lenient_selection(spark, small, tmp_path):
     write_json_table(gold_rows(spark, small).drop("power_num"), str(tmp_path / "gold"))
     gold = load_gold(spark, str(tmp_path / "gold"))

@@ -95,8 +95,7 @@ class InProcess:
         return self
 
     def where(self, condition: str) -> list[list]:
-        kinds, first, last = map(int, re.findall(r"-?\d+", condition))
-        return [[parts[number] for number in (kinds, *range(first, last + 1))] for parts in self.parts]
+        return [[parts[int(number)] for number in re.findall(r"-?\d+", condition)] for parts in self.parts]
 
     @staticmethod
     def summarise(partitions, summarise_partition, combine, _, finish, *__) -> dict:
