@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardworth.llm import batches, fitting
@@ -183,11 +183,12 @@ def fit_toxicity(
 def _without_copies(examples: DataFrame) -> DataFrame:
     """The examples that share no min-hash with an earlier one of their class, with a ``weight`` for each row."""
     sketched = map_batches(examples, "text", "sketch array<bigint>", _sketch, batches.permutations(_COPY_HASHES))
-    keys = sketched.groupBy("key", "label", "draw").agg(F.min("sketch").alias("sketch"), F.count("*").alias("rows"))
-    # The sample bounds every window.
-    firsts = [F.min("draw").over(Window.partitionBy("label", F.col("sketch")[i])) for i in range(_COPY_HASHES)]
-    originals = keys.withColumn("first", F.least(*firsts)).where("first = draw")
-    return checkpoint(originals.select("key", "label", "draw", (1 / F.col("rows")).alias("weight")))
+    weight = (1 / F.count("*")).alias("weight")
+    keys = sketched.groupBy("key", "label", "draw").agg(F.min("sketch").alias("sketch"), weight)
+    example = F.struct("draw", "key", "label", "weight").alias("example")
+    groups = keys.select(example, "label", F.posexplode("sketch")).groupBy("label", "pos", "col")
+    firsts = groups.agg(F.min("example").alias("example")).groupBy("example").count()
+    return checkpoint(firsts.where(F.col("count") == _COPY_HASHES).select("example.*"))
 
 
 def _sketch(factors: np.ndarray, texts: pa.Array) -> tuple[list]:
