@@ -25,7 +25,7 @@ from cardworth.llm.vocabulary import SPLIT_PATTERN, Ranks
 
 # These bound the memory of a task, and change no result.
 _REMEMBERED_BYTES = 32 * 2**20
-_ROWS_PER_QUERY = 250_000
+_ROWS_PER_QUERY = 100_000
 
 # One merge per step costs the square of a word's length, so longer words take ``MERGE_LOWEST_RANK``.
 LONG_WORD_BYTES = 256
@@ -216,7 +216,7 @@ def encode(
         return [_pack(ids) if packed else ids, ids.value_lengths(), *([codec.decode(ids)] if decode_again else [])]
 
     fields = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens bigint{', decoded binary' * decode_again}"
-    split = partial(batches.pieces, max_bytes=4 * batches.PIECE_BYTES)
+    split = partial(batches.pieces, max_bytes=2 * batches.PIECE_BYTES)
     return map_batches(docs, text, fields, encode_texts, _Tables.of(ranks), start=_open, split=split)
 
 

@@ -46,6 +46,8 @@ def map_batches(
                 for values in split(batch):
                     arrays = map(_typed, function(state, values), layout.types)
                     yield pa.StructArray.from_arrays(list(arrays), fields=list(layout))
+                # A reused worker would otherwise hold on to the most memory that any of its tasks ever needed.
+                pa.default_memory_pool().release_unused()
 
     evaluate.__name__ = function.__name__
     # The mark keeps the optimizer from copying the call into a later filter and running it twice.
