@@ -1,9 +1,9 @@
 """Connected components with DataFrame operations alone."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardworth.llm.skew import salted_join
+from cardworth.llm.skew import salted_join, with_salt
 from cardworth.runtime import checkpoint
 
 
@@ -12,8 +12,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Loops and edges with a null end are ignored. Large-star and small-star steps (Kiveris et al., 2014) take
     turns until every component is a star, which takes about log n turns even for a chain and never adds an edge.
-    A node's neighbours are only ever reduced to their minimum, joins on a hub are salted, and each turn starts
-    from a checkpoint.
+    The edges of a hub are salted, and each turn starts from a checkpoint.
     """
     links = _ordered(edges)
     while True:
@@ -24,10 +23,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return nodes.select("node", "component")
         # Large star: a node hands its larger neighbours to the smallest node around it.
         hooked = salted_join(links.withColumnRenamed("low", "node"), nodes.where("size > down"), ["node"], "high")
-        # Small star: a node hands itself and its smaller neighbours to the smallest of them.
-        lowest = checkpoint(hooked.groupBy("high").agg(F.min("component").alias("lowest"), size))
+        # Small star: a node hands itself and its smaller neighbours to the smallest of them. A hub does so for each
+        # of its parts, and has that many smaller neighbours left for the next turn.
+        hooked = with_salt(hooked, nodes.selectExpr("node as high", "down as size"), ["high"], "node")
+        hooked = hooked.withColumn("lowest", F.min("component").over(Window.partitionBy("high", "salt")))
         mover = F.when(F.col("component") == F.col("lowest"), F.col("high")).otherwise(F.col("component"))
-        links = _ordered(salted_join(hooked, lowest, ["high"], "node").select(mover, "lowest"))
+        links = _ordered(hooked.select(mover, "lowest"))
 
 
 def _end(node: str, down: int) -> Column:

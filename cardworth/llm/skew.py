@@ -1,4 +1,4 @@
-"""A join for keys of very unequal frequency that never brings a whole table to one machine."""
+"""Salting for keys of very unequal frequency, without bringing a whole table to one machine."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,18 +7,27 @@ _MIN_SALTED_KEYS = 1_000
 _ROWS_PER_SALT = 64
 
 
+def with_salt(rows: DataFrame, sizes: DataFrame, key: list[str], spread_by: str) -> DataFrame:
+    """Add a ``salt`` that splits the rows of the largest keys by a hash of ``spread_by``, and is 0 for all others.
+
+    ``sizes`` has distinct keys, whose ``size`` says about how many rows have each. A few keys per core are split,
+    so any other has less than a core's share of the rows. Only the list of split keys is broadcast.
+    """
+    return _with_parts(rows, sizes, key).withColumn("salt", F.pmod(F.xxhash64(spread_by), "parts")).drop("parts")
+
+
 def salted_join(rows: DataFrame, table: DataFrame, key: list[str], spread_by: str) -> DataFrame:
-    """Left-join a ``table`` of distinct keys, whose ``size`` says about how many of the ``rows`` have each.
+    """Left-join a table of distinct keys with their ``size``, copying a row to each part of a split key.
 
-    The largest keys, a few per core, are split by a hash of ``spread_by``, and their row of the table is copied to
-    each part. Any other key has less than a core's share of the rows. Only the list of split keys is broadcast.
     The table is read twice, so it should be a checkpoint.
     """
+    copied = _with_parts(table, table, key).withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    copied = copied.drop("parts", "size").hint("merge")
+    return with_salt(rows, table, key, spread_by).join(copied, [*key, "salt"], "left").drop("salt")
+
+
+def _with_parts(rows: DataFrame, sizes: DataFrame, key: list[str]) -> DataFrame:
     most = max(_MIN_SALTED_KEYS, 4 * rows.sparkSession.sparkContext.defaultParallelism)
-    largest = table.where(F.col("size") > _ROWS_PER_SALT).orderBy(F.desc("size"), *key).limit(most)
+    largest = sizes.where(F.col("size") > _ROWS_PER_SALT).orderBy(F.desc("size"), *key).limit(most)
     parts = F.least(F.ceil(F.col("size") / _ROWS_PER_SALT), F.lit(most)).alias("parts")
-    rows, table = (side.join(F.broadcast(largest.select(*key, parts)), key, "left") for side in (rows, table))
-    parts = F.coalesce("parts", F.lit(1))
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), parts)).drop("parts")
-    copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts", "size")
-    return salted.join(copied.hint("merge"), [*key, "salt"], "left").drop("salt")
+    return rows.join(F.broadcast(largest.select(*key, parts)), key, "left").fillna({"parts": 1})
