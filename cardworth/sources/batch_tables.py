@@ -159,7 +159,7 @@ class UpsertTable:
     def _newer_than(self, snapshot: DataFrame, rows: DataFrame) -> DataFrame:
         stored = snapshot.dropna(subset=self.version[:1]).select(*self.key, F.struct(*self.version).alias("_stored"))
         is_stale = [*(rows[name] == stored[name] for name in self.key), F.struct(*self.version) <= F.col("_stored")]
-        # The semi-join comes first so that only the batch, and never the snapshot, has to move.
+        # With the semi-join first, Spark can broadcast the keys of a small batch instead of shuffling the snapshot.
         return rows.join(stored.join(rows.select(*self.key), self.key, "left_semi"), is_stale, "left_anti")
 
     def _gather(self, manifest: _Manifest) -> None:
