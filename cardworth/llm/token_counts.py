@@ -28,12 +28,18 @@ EDITS = "array<struct<start: bigint, length: bigint, replacement: string>>"
 # Western or East Asian punctuation follows a letter or digit.
 _SURE_BOUNDARY = re.compile(r"(?<=\S)[^\S\x1c-\x1f]|(?<=[^\W_])[!-/:-@\[-`{-~‐-‧、。！-／]")
 
+# The encoder's matcher takes stack for each character of a run of white space, and fails at a million. So a long
+# leaf is cut where its runs end as pre-tokens, and a run at the end of a text is matched without backtracking.
+_LONG_LEAF_CHARS = 10_000
+_END_OF_RUN = re.compile(r"(?<=[^\S\x1c-\x1f])(?=[^\S\x1c-\x1f][\S\x1c-\x1f])")
+_PATTERN = SPLIT_PATTERN.replace(r"\s+(?!\S)", r"\s++$|\s+(?!\S)")
+
 
 class LeafCounter:
     """Cuts text into leaves and counts their tokens."""
 
     def __init__(self, ranks: Ranks, leaf_chars: int = LEAF_CHARS):
-        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.leaf_chars = leaf_chars
 
     def leaves(self, text: str, min_chars: int = 0) -> list[tuple[int, int]]:
@@ -42,10 +48,15 @@ class LeafCounter:
         while start < len(text):
             boundary = _SURE_BOUNDARY.search(text, start + max(self.leaf_chars, min_chars, 1))
             end = boundary.start() if boundary else len(text)
-            found.append((end - start, len(self.encoding.encode_ordinary(text[start:end]))))
+            found.append((end - start, self._count(text[start:end])))
             start = end
         return found
 
+    def _count(self, leaf: str) -> int:
+        if len(leaf) <= _LONG_LEAF_CHARS:
+            return len(self.encoding.encode_ordinary(leaf))
+        return sum(len(self.encoding.encode_ordinary(part)) for part in _END_OF_RUN.split(leaf))
+
 
 class TokenTree:
     """Sums of code points and tokens as a binary heap: node 1 is the root, and the second half are the leaves."""

@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from cardworth.llm import token_counts
 from cardworth.llm.token_counts import EDITS, LeafCounter, TokenTree, apply_edits, count_tokens, replay_edit_log
 from cardworth.runtime import local_frame
 from tests.llm.helpers import by_key, corpus, on_odd_rows, plan_of, prose, with_clashing_columns
@@ -33,6 +34,21 @@ def test_any_edits_keep_all_sums_right(counter, encoding, text, edits, leaf_char
             assert all(sums[node] == sums[2 * node] + sums[2 * node + 1] for node in range(1, len(sums) // 2))
 
 
+@settings(max_examples=400, deadline=None)
+@given(TEXTS)
+def test_cutting_a_long_leaf_keeps_its_count(counter, encoding, text):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(token_counts, "_LONG_LEAF_CHARS", 0)
+        assert counter._count(text) == len(encoding.encode_ordinary(text))
+
+
+@pytest.mark.parametrize("before, after", [("", ""), ("one", "two"), ("one", "")])
+def test_over_a_million_spaces_in_a_row(counter, encoding, before, after):
+    # No token of this vocabulary holds two spaces, so each further space is one more token.
+    expected = len(encoding.encode_ordinary(f"{before}  {after}")) + 1_200_000
+    assert TokenTree.over(counter.leaves(before + " " * 1_200_002 + after)).tokens[1] == expected
+
+
 def test_edits_to_a_stored_long_text_encode_little_of_it(spark, ranks, encoding, tmp_path):
     text = prose(1, 100_000)
     count_tokens(corpus(spark, [(1, text)]), ranks).write.parquet(str(tmp_path / "counted"))
