@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import duckdb
 import numpy as np
@@ -21,13 +22,14 @@ from pyspark.sql.types import BinaryType
 
 from cardworth.llm import batches
 from cardworth.llm.frames import map_batches
-from cardworth.llm.vocabulary import SPLIT_PATTERN, Ranks
+from cardworth.llm.vocabulary import Ranks, pre_tokenizer
 
 # These bound the memory of a task, and change no result.
 _REMEMBERED_BYTES = 32 * 2**20
 _ROWS_PER_QUERY = 100_000
 
-# One merge per step costs the square of a word's length, so longer words take ``MERGE_LOWEST_RANK``.
+# One merge per step costs the square of a word's length. So longer words are cut where no token can span, and
+# parts that are still longer take ``MERGE_LOWEST_RANK``.
 LONG_WORD_BYTES = 256
 
 MERGE_LEFTMOST_PAIR = """
@@ -95,20 +97,30 @@ GROUP BY doc
 
 @dataclass(frozen=True)
 class _Tables:
-    """A vocabulary as tables: every way to make a token from two others, and the bytes of every token."""
+    """A vocabulary as tables: every way to make a token from two others, and the bytes of every token.
+
+    ``joinable[a, b]`` tells whether any token has the byte a just before the byte b.
+    """
 
     merges: pa.Table
     vocabulary: pa.Table
     byte_ids: np.ndarray
+    joinable: np.ndarray
+    pattern: regex.Pattern
 
     @classmethod
     def of(cls, ranks: Ranks) -> "_Tables":
         cuts = ((token[:i], token[i:], rank) for token, rank in ranks.items() for i in range(1, len(token)))
         pairs = [(ranks[left], ranks[right], rank) for left, right, rank in cuts if left in ranks and right in ranks]
+        joinable = np.zeros((256, 256), bool)
+        for neighbours in {pair for token in ranks for pair in pairwise(token)}:
+            joinable[neighbours] = True
         return cls(
             pa.table(list(np.array(pairs, np.int32).reshape(-1, 3).T), ["token", "following", "rank"]),
             pa.table({"token": pa.array(ranks.values(), pa.int32()), "hex": [token.hex() for token in ranks]}),
             np.array([ranks[bytes([byte])] for byte in range(256)], np.int32),
+            joinable,
+            pre_tokenizer(),
         )
 
 
@@ -116,8 +128,7 @@ class _Codec:
     """The database of one partition, and the ids of the stretches of text that it has met."""
 
     def __init__(self, tables: _Tables):
-        self.byte_ids = tables.byte_ids
-        self.pattern = regex.compile(SPLIT_PATTERN)
+        self.byte_ids, self.joinable, self.pattern = tables.byte_ids, tables.joinable, tables.pattern
         self.database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         self.database.from_arrow(tables.merges).create("merges")
         self.database.from_arrow(tables.vocabulary).create("vocabulary")
@@ -144,7 +155,8 @@ class _Codec:
     def _encode_stretches(self, stretches: pa.Array) -> pa.LargeListArray:
         texts = stretches.view(pa.large_string()).to_numpy(zero_copy_only=False)
         words = pa.array(list(map(self.pattern.findall, texts)), pa.large_list(pa.large_string()))
-        data, offsets = batches.raw_bytes(words.values)
+        data, word_offsets = batches.raw_bytes(words.values)
+        offsets = self._cut_long_words(data, word_offsets)
         lengths, tokens = np.diff(offsets), self.byte_ids[data]
         following = np.roll(tokens, -1)
         following[offsets[1:] - 1] = -1
@@ -155,9 +167,16 @@ class _Codec:
         if is_long.any():
             long_words = self._query(MERGE_LOWEST_RANK, "symbols", symbols.filter(is_long))
             merged = pa.concat_tables([merged, long_words]).sort_by("word")
-        bounds = batches.offsets_of(np.bincount(merged["word"].to_numpy()))[words.offsets.to_numpy()]
+        first_words = np.searchsorted(offsets, word_offsets[words.offsets.to_numpy()])
+        bounds = batches.offsets_of(np.bincount(merged["word"].to_numpy()))[first_words]
         return pa.LargeListArray.from_arrays(bounds, merged["token"].combine_chunks())
 
+    def _cut_long_words(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The offsets of the words, and of the places in long words that no merge can cross."""
+        lengths = np.diff(offsets)
+        inside = np.flatnonzero(np.repeat(lengths > LONG_WORD_BYTES, lengths))
+        return np.union1d(offsets, inside[~self.joinable[data[inside - 1], data[inside]]])
+
     def decode(self, ids: pa.LargeListArray) -> pa.Array:
         """The bytes of each list of ids, or null if it has an id that the vocabulary lacks."""
         lengths, flat = ids.value_lengths().to_numpy(), ids.flatten()

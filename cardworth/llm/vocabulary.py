@@ -2,7 +2,12 @@
 
 import base64
 import os
+import sys
+from functools import cache
 
+import numpy as np
+import regex
+import tiktoken
 from pyspark.sql import SparkSession
 
 from cardworth.sources import files
@@ -32,3 +37,28 @@ def load_ranks(spark: SparkSession, path: str | None = None) -> Ranks:
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError(f"{path} is no byte-level vocabulary: some bytes have no token.")
     return ranks
+
+
+@cache
+def pre_tokenizer() -> regex.Pattern:
+    """``SPLIT_PATTERN``, compiled to split exactly where tiktoken does.
+
+    The ``regex`` module may follow a newer version of Unicode. Letters and digits that tiktoken does not know yet
+    are symbols to it, so they are taken out of their classes here as well.
+    """
+    characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", errors="ignore")
+    single_bytes, pattern = {bytes([byte]): byte for byte in range(256)}, SPLIT_PATTERN
+    for category, common in ((r"\p{L}", "a-zA-Z"), (r"\p{N}", "0-9")):
+        members = "".join(regex.findall(f"{category}+", characters))
+        probe = tiktoken.Encoding(category, pat_str=category, mergeable_ranks=single_bytes, special_tokens={})
+        newer = np.setdiff1d(_code_points(members), _code_points(probe.decode(probe.encode_ordinary(members))))
+        if len(newer):
+            runs = np.split(newer, np.flatnonzero(np.diff(newer) > 1) + 1)
+            ranges = "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+            # The common members come first, which spares most characters the walk through the ranges.
+            pattern = pattern.replace(category, f"[{common}[{category}--[{ranges}]]]")
+    return regex.compile(pattern, regex.VERSION1)
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
