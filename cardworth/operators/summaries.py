@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
 from cardworth.runtime import checkpoint
-from cardworth.tasks import ship_package
+from cardworth.tasks import settle_worker, ship_package
 
 # No step combines more partial summaries of one key than this, however many tasks made them.
 FAN_IN = 32
@@ -49,6 +49,7 @@ def summarise(
     cores = df.sparkSession.sparkContext.defaultParallelism
 
     def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
         source = TaskContext.get().partitionId()
         return (_record(key, source, summary) for key, summary in summarise_partition(batches))
 

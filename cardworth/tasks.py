@@ -1,11 +1,13 @@
 """Running NumPy on Arrow batches inside Spark tasks."""
 
+import gc
 import io
 import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import Any
@@ -45,6 +47,16 @@ def _add_sources(archive: zipfile.ZipFile, folder: Traversable, prefix: str) ->
             archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
 
 
+@cache
+def settle_worker() -> None:
+    """Exempt the loaded modules from garbage collection, once per Python worker.
+
+    Spark collects garbage after every task, and walking through pandas and Arrow takes longer than a short task.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 @contextmanager
 def broadcasting(spark: SparkSession, value: Any) -> Iterator[Broadcast]:
     """A broadcast that is released at the end of the block, for loops that would otherwise pile them up."""
@@ -66,6 +78,7 @@ def apply_model(model: Any, function: Callable[..., Any], return_type: str, *col
     shared = model if isinstance(model, Broadcast) else spark.sparkContext.broadcast(model)
 
     def evaluate(*batches: pa.Array) -> pa.Array:
+        settle_worker()
         result = function(shared.value, *batches)
         return to_arrow(result) if isinstance(result, np.ndarray) else result
 
