@@ -15,6 +15,9 @@ from pyspark.sql.types import StructType
 
 from cardworth.sources import files
 
+# Spark cuts even a small file into a split per core, though only those that hold a row group have any rows.
+_AMPLE_SPLITS_PER_CORE = 4
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder, visible to all executors, that holds checkpoints and intermediate tables.
@@ -77,12 +80,13 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str)
 def fan_out(scan: DataFrame, key: str = "card_id") -> DataFrame:
     """Spread a scan of a few files over all cores, by a unique key, ahead of costly per-row work.
 
-    A table with at least one file per core is left as it is, so large inputs are not shuffled.
+    A table with at least one file per core is left as it is, and so is one whose files are large enough to be read
+    in several splits per core. So large inputs are never shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) >= cores:
+    if len(scan.inputFiles()) >= cores or (splits := scan.rdd.getNumPartitions()) >= _AMPLE_SPLITS_PER_CORE * cores:
         return scan
-    return scan.repartition(max(cores, scan.rdd.getNumPartitions()), key)
+    return scan.repartition(max(cores, splits), key)
 
 
 def concurrently(spark: SparkSession, *calls: Callable[[], Any]) -> list[Any]:
