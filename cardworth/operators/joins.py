@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
 from cardworth.runtime import checkpoint
 
@@ -21,7 +21,8 @@ class Lookup:
     def __init__(self, table: DataFrame, key: Sequence[str]):
         self.table = checkpoint(table)
         self.key = list(key)
-        (size,) = self.table.agg(F.sum(sum(_bytes_of(field) for field in table.schema))).first()
+        row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in table.schema)
+        (size,) = self.table.agg(F.sum(row_bytes)).first()
         self.is_small = (size or 0) <= MAX_BROADCAST_BYTES
 
     def narrowed_to(self, rows: DataFrame) -> "Lookup":
@@ -42,11 +43,17 @@ class Lookup:
         return salted.join(answers.hint("merge"), [*self.key, "salt"], "left").drop("salt")
 
 
-def _bytes_of(field: StructField) -> Column:
-    """A generous estimate of the room that a flat value, or an array of numbers, takes in a join."""
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """A generous estimate of the room that a value takes in a join, with all that is nested in it."""
     overhead = F.lit(16).cast("bigint")
-    if isinstance(field.dataType, StringType | BinaryType):
-        return overhead + F.coalesce(F.octet_length(field.name), F.lit(0))
-    if isinstance(field.dataType, ArrayType):
-        return overhead + 8 * F.coalesce(F.array_size(field.name), F.lit(0))
+    match kind:
+        case StringType() | BinaryType():
+            return overhead + F.coalesce(F.octet_length(value), F.lit(0))
+        case ArrayType(elementType=NumericType()):
+            return overhead + 8 * F.coalesce(F.array_size(value), F.lit(0))
+        case ArrayType(elementType=inner):
+            total = F.aggregate(value, overhead, lambda so_far, each: so_far + _bytes_of(each, inner))
+            return F.coalesce(total, overhead)
+        case StructType():
+            return sum((_bytes_of(value[field.name], field.dataType) for field in kind), overhead)
     return overhead

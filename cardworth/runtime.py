@@ -1,11 +1,13 @@
 """Session helpers: shared work folders, size-checked collects and parallelism."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -81,12 +83,22 @@ def fan_out(scan: DataFrame, key: str = "card_id") -> DataFrame:
     """Spread a scan of a few files over all cores, by a unique key, ahead of costly per-row work.
 
     A table with at least one file per core is left as it is, and so is one whose files are large enough to be read
-    in several splits per core. So large inputs are never shuffled.
+    in several splits per core, or one that is not read from files. So large inputs are never shuffled.
+    Only the sizes of the files are looked at; no part of the plan is run.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) >= cores or (splits := scan.rdd.getNumPartitions()) >= _AMPLE_SPLITS_PER_CORE * cores:
+    spark, paths = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < len(paths) < cores:
         return scan
-    return scan.repartition(max(cores, splits), key)
+    splits = sum(files.total_bytes(spark, unquote(path)) for path in paths) // _split_bytes(spark)
+    return scan if splits >= _AMPLE_SPLITS_PER_CORE * cores else scan.repartition(max(cores, splits), key)
+
+
+def _split_bytes(spark: SparkSession) -> int:
+    """The most bytes that Spark reads in one task, from a setting such as ``128m`` or ``134217728b``."""
+    setting = spark.conf.get("spark.sql.files.maxPartitionBytes").strip().lower()
+    number, unit = re.match(r"(\d+)([kmgtp]?)", setting).groups()
+    return int(number) * 1024 ** ("", *"kmgtp").index(unit)
 
 
 def concurrently(spark: SparkSession, *calls: Callable[[], Any]) -> list[Any]:
