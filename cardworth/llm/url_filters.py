@@ -15,7 +15,7 @@ from cardworth.llm.components import connected_components
 from cardworth.llm.frames import ascii_lower
 from cardworth.llm.skew import salted_join
 from cardworth.operators.joins import Lookup
-from cardworth.runtime import checkpoint, local_frame
+from cardworth.runtime import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -24,7 +24,9 @@ _PLACE = ["node", "host", "path"]
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A few rules, each a verdict, a host and a path, as the table that ``judge_urls`` takes."""
-    return local_frame(spark, rules, "verdict string, host string, path string")
+    rows = F.array(*(F.struct(*map(F.lit, rule)) for rule in rules))
+    typed = rows.cast("array<struct<verdict: string, host: string, path: string>>")
+    return spark.range(1, numPartitions=1).select(F.inline(typed))
 
 
 def page_aliases(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
