@@ -8,21 +8,23 @@ long as its largest item.
 If a document holds the share t of an item's shingles, in whatever order and places, then under each permutation
 some stretch has the item's min-hash with probability above t / 3. That fixes how many permutations a given miss
 rate needs. Candidates are verified on their words, so there are no false matches.
+
+A benchmark that is measured to fit one block is searched for in the scan that returns the documents, with no
+shuffle. A larger one takes a scan for each block, and the findings are joined back.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardworth.llm import batches
-from cardworth.llm.frames import attach, map_batches, row_identity
+from cardworth.llm.frames import attach, map_batches, row_identity, unused_name
 from cardworth.runtime import checkpoint
 
 # A candidate agrees with an item under this many permutations; fewer are often chance or a stock phrase.
@@ -99,7 +101,8 @@ class _BenchmarkIndex:
 
     def __init__(self, items: pa.Table, config: ContainmentConfig):
         self.config, self.factors = config, batches.permutations(config.n_permutations)
-        self.ids, self.words = items["item"].to_pylist(), items["words"].combine_chunks()
+        self.ids, self.copies = items["item"].to_pylist(), items["copies"].to_pylist()
+        self.words = items["words"].combine_chunks()
         signatures = batches.raw_bytes(items["signature"].combine_chunks())[0].view(np.uint32)
         signatures, sizes = signatures.reshape(-1, len(self.factors)), items["size"].to_numpy()
         members = {int(size): np.flatnonzero(sizes == size) for size in np.unique(sizes)}
@@ -136,7 +139,7 @@ def _search(index: _BenchmarkIndex, texts: pa.Array) -> tuple[list]:
         for item in items.tolist():
             wanted = _shingles(index.words[item].as_py().split(" "), length)
             if (containment := len(wanted & held) / len(wanted)) >= index.config.min_containment:
-                matches[doc].append((index.ids[item], containment))
+                matches[doc].append((index.ids[item], index.copies[item], containment))
     return (matches,)
 
 
@@ -150,10 +153,16 @@ def _sign(config: ContainmentConfig, texts: pa.Array) -> list[tuple]:
     return list(zip(*rows))
 
 
-def _blocks(items: DataFrame, config: ContainmentConfig) -> Iterator[_BenchmarkIndex]:
-    """Sign the items on the executors, and fetch them in blocks whose size has been checked."""
+def _blocks(items: DataFrame, config: ContainmentConfig, *, merge_copies: bool) -> list[DataFrame]:
+    """Sign the items on the executors, and cut them into blocks whose size has been checked.
+
+    With ``merge_copies``, items of the same words are searched for once, under the smallest of their ids.
+    """
+    items = items.select(F.struct("item_id").alias("id"), "text")
     signed = map_batches(items, "text", "words string, size bigint, signature binary", _sign, config)
-    signed = checkpoint(signed.where("words != ''").drop("text").distinct())
+    signed = signed.where("words != ''").drop("text").distinct()
+    alike = signed.groupBy("words", "size", "signature", *([] if merge_copies else ["id"]))
+    signed = checkpoint(alike.agg(F.min("id")["item_id"].alias("item"), F.count("*").alias("copies")).drop("id"))
     weight = F.octet_length("words") + 2 * F.octet_length("signature")
     n_blocks = 1
     while True:
@@ -161,16 +170,42 @@ def _blocks(items: DataFrame, config: ContainmentConfig) -> Iterator[_BenchmarkI
         weights = signed.groupBy(block).agg((F.sum(weight) - F.max(weight)).alias("weight"))
         heaviest = weights.agg(F.max("weight")).first()[0] or 0
         if heaviest <= config.block_bytes:
-            return (_BenchmarkIndex(signed.where(block == number).toArrow(), config) for number in range(n_blocks))
+            return [signed.where(block == number) for number in range(n_blocks)]
         n_blocks = math.ceil(n_blocks * heaviest / config.block_bytes)
 
 
-def _matches(docs: DataFrame, items: DataFrame, config: ContainmentConfig, key: str, text: str) -> DataFrame:
-    items = items.select(F.col("item_id").alias("item"), "text")
-    fields = f"matches array<struct<item: {items.schema['item'].dataType.simpleString()}, containment: double>>"
+def _with_matches(docs: DataFrame, block: DataFrame, config: ContainmentConfig, text: str) -> tuple[DataFrame, str]:
+    """Add the array of each text's matches in one block; returns the table and the name of that array."""
+    name, id_type = unused_name(docs, "matches"), block.schema["item"].dataType.simpleString()
+    fields = f"{name} array<struct<item: {id_type}, copies: bigint, containment: double>>"
+    return map_batches(docs, text, fields, _search, _BenchmarkIndex(block.toArrow(), config)), name
+
+
+def _matches(docs: DataFrame, blocks: list[DataFrame], config: ContainmentConfig, key: str, text: str) -> DataFrame:
+    """The ``row_identity`` and the ``matches`` of the rows that have any, once for each block and distinct row."""
     rows = docs.select(*row_identity(key, text), F.col(text).alias("text"))
-    passes = (map_batches(rows, "text", fields, _search, index) for index in _blocks(items, config))
-    return reduce(DataFrame.union, (found.select("key", "text_hash", F.inline("matches")) for found in passes))
+    passes = (_with_matches(rows, block, config, "text")[0].where("size(matches) > 0") for block in blocks)
+    return reduce(DataFrame.union, (found.drop("text").dropDuplicates(["key", "text_hash"]) for found in passes))
+
+
+def _summary(matches: Column) -> Column:
+    """How many items some matches stand for, and the ``best`` of them, which is the smallest; null for none."""
+    n_items = F.aggregate(matches["copies"], F.lit(0).cast("bigint"), lambda total, copies: total + copies)
+    ranked = F.transform(matches, lambda match: F.struct((-match["containment"]).alias("order"), match.alias("match")))
+    return F.when(F.size(matches) > 0, F.struct(n_items.alias("n_items"), F.array_min(ranked).alias("best")))
+
+
+def _with_findings(
+    docs: DataFrame, items: DataFrame, config: ContainmentConfig, key: str, text: str
+) -> tuple[DataFrame, str]:
+    """Add each row's ``_summary`` over the whole benchmark; returns the table and the name of that struct."""
+    blocks = _blocks(items, config, merge_copies=True)
+    if len(blocks) == 1:
+        searched, name = _with_matches(docs, blocks[0], config, text)
+        return searched.withColumn(name, _summary(F.col(name))), name
+    per_block = _matches(docs, blocks, config, key, text).withColumn("found", _summary(F.col("matches")))
+    totals = F.sum("found.n_items").alias("n_items"), F.min("found.best").alias("best")
+    return attach(docs, per_block.groupBy("key", "text_hash").agg(*totals), key, text)
 
 
 def find_leaks(
@@ -187,7 +222,8 @@ def find_leaks(
     do not hide a leak. A text of fewer words than a shingle is one shingle, and so matches only the same words.
     Null texts and texts without words match nothing. Documents are read whole and are not shuffled.
     """
-    found = _matches(docs, items, config, key, text)
+    found = _matches(docs, _blocks(items, config, merge_copies=False), config, key, text)
+    found = found.select("key", F.inline("matches"))
     return found.select(F.col("key").alias(key), F.col("item").alias("item_id"), "containment").distinct()
 
 
@@ -201,17 +237,16 @@ def flag_contaminated(
 ) -> DataFrame:
     """Add ``contaminated``, ``n_items``, and the ``item_id`` and ``containment`` of the best of ``find_leaks``.
 
-    The smallest id wins a tie. A clean document has 0 items, a null ``item_id`` and containment 0.
+    The smallest id wins a tie. A clean document has 0 items, a null ``item_id`` and containment 0. Items with the
+    same id and words count once. Copies under other ids all count, but are never paired with the documents.
     """
-    best = F.min(F.struct((-F.col("containment")).alias("order"), "item", "containment"))
-    per_row = _matches(docs, items, config, key, text).distinct().groupBy("key", "text_hash")
-    results = per_row.agg(F.count("*").alias("n_items"), *(best[name].alias(name) for name in ("item", "containment")))
-    marked, name = attach(docs, results, key, text)
+    marked, name = _with_findings(docs, items, config, key, text)
+    best = F.col(name)["best"]["match"]
     columns = {
         "contaminated": F.col(name).isNotNull(),
         "n_items": F.coalesce(F.col(name)["n_items"], F.lit(0)),
-        "item_id": F.col(name)["item"],
-        "containment": F.coalesce(F.col(name)["containment"], F.lit(0.0)),
+        "item_id": best["item"],
+        "containment": F.coalesce(best["containment"], F.lit(0.0)),
     }
     return marked.withColumns(columns).drop(name)
 
@@ -225,6 +260,5 @@ def drop_contaminated(
     text: str = "text",
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds no item, with all their columns."""
-    leaking = _matches(docs, items, config, key, text).select("key", "text_hash").distinct()
-    marked, name = attach(docs, leaking, key, text)
+    marked, name = _with_findings(docs, items, config, key, text)
     return marked.where(F.col(name).isNull()).drop(name)

@@ -8,7 +8,9 @@ from cardworth.llm import jobs
 from cardworth.llm.decontamination import ContainmentConfig, drop_contaminated, find_leaks, flag_contaminated
 from cardworth.runtime import local_frame
 from tests.comparing import stored_rows
-from tests.llm.helpers import ODD_ROWS, by_key, containments, corpus, on_odd_rows, prose, with_clashing_columns
+from tests.llm.helpers import ODD_ROWS, by_key, containments, corpus, on_odd_rows, plan_of, prose, with_clashing_columns
+
+IN_BLOCKS = ContainmentConfig(block_bytes=1_000)
 
 
 def benchmark(spark, rows):
@@ -37,12 +39,34 @@ def test_short_items_match_only_the_same_words(spark):
     assert find_leaks(docs, items).collect() == [(1, 1, 1.0)]
 
 
-def test_odd_rows_and_tied_items(spark, either_join):
+@pytest.mark.parametrize(
+    ("config", "either_join"),
+    [(ContainmentConfig(), "broadcast"), (IN_BLOCKS, "broadcast"), (IN_BLOCKS, "shuffle")],
+    indirect=["either_join"],
+)
+def test_odd_rows_and_tied_items(spark, config, either_join):
     items = benchmark(spark, [(9, prose(2, 20)), (8, prose(2, 30)), (8, prose(2, 30)), (None, prose(4, 20)), (3, None)])
-    rows = on_odd_rows(spark, lambda docs: flag_contaminated(docs, items), "contaminated")
+    rows = on_odd_rows(spark, lambda docs: flag_contaminated(docs, items, config), "contaminated")
     found = {row["text"]: (row["n_items"], row["item_id"]) for row in rows if row["contaminated"]}
     assert found == {prose(2, 60): (2, 8), prose(4, 60): (1, None)}
-    assert drop_contaminated(corpus(spark, ODD_ROWS), items).count() == len(ODD_ROWS) - 2
+    assert drop_contaminated(corpus(spark, ODD_ROWS), items, config).count() == len(ODD_ROWS) - 2
+
+
+@pytest.mark.parametrize("config", [ContainmentConfig(), IN_BLOCKS])
+def test_copies_of_an_item_all_count(spark, config):
+    copies = [(item, prose(1, 20) + "!" * (item % 7)) for item in range(5, 3_005)]
+    items = benchmark(spark, [*copies, *((item, prose(item, 20)) for item in (2, 3, 4))])
+    docs = corpus(spark, [(1, prose(1, 50)), (2, f"{prose(1, 20)} {prose(2, 19)}"), (3, prose(9, 50))] * 2)
+    flagged = flag_contaminated(docs.withColumn("matches", docs.doc_id), items, config)
+    found = flagged.select("matches", "n_items", "item_id", "containment")
+    assert sorted(found.collect()) == sorted([(1, 3_000, 5, 1.0), (2, 3_001, 5, 1.0), (3, 0, None, 0.0)] * 2)
+    assert ("Join" in plan_of(flagged)) == (config == IN_BLOCKS)
+
+
+@pytest.mark.parametrize("operator", [flag_contaminated, drop_contaminated])
+def test_one_block_takes_one_scan_and_no_shuffle(spark, small, operator):
+    plan = plan_of(operator(jobs.read(spark, small, "documents"), jobs.read(spark, small, "benchmark")))
+    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
 def test_an_empty_benchmark_drops_nothing(spark):
