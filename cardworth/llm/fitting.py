@@ -1,13 +1,14 @@
 """What the classifiers share: a bounded sample of labelled documents, and an optimiser."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardworth.runtime import checkpoint, collect_bounded
+from cardworth.runtime import checkpoint, collect_bounded, scratch_folder
 
 MAX_CLASSES = 2_000
 
@@ -47,6 +48,16 @@ def with_texts(sample: DataFrame, docs: DataFrame, key: str, text: str) -> DataF
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(sample), "key")
 
 
+@contextmanager
+def set_aside(examples: DataFrame) -> Iterator[DataFrame]:
+    """Examples as a table in the shared folder, so that the passes of a fit do not each scan the corpus."""
+    spark = examples.sparkSession
+    with scratch_folder(spark, "examples") as folder:
+        # A sample lies thinly over the corpus, and would otherwise become a tiny file for each of its partitions.
+        examples.hint("rebalance").write.parquet(folder)
+        yield spark.read.schema(examples.schema).parquet(folder)
+
+
 @dataclass(frozen=True)
 class Schedule:
     """Training by AdamW for a fixed number of steps, at a rate that falls to zero."""

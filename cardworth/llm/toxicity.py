@@ -157,10 +157,14 @@ def fit_toxicity(
 
     Copies and near copies count once, or all the words of a much-copied toxic document would look toxic.
     Without examples of both classes the lexicon is empty, and every text gets about the share of toxic examples.
+    The texts of the corpus are scanned once; all further passes read only the sample.
     """
     sample = fitting.sample_labels(fitting.binary_labels(docs, labels, label, key), config.max_examples)
-    originals = _without_copies(fitting.with_texts(sample, docs, key, text))
-    examples = fitting.with_texts(originals, docs, key, text)
+    with fitting.set_aside(fitting.with_texts(sample, docs, key, text)) as drawn:
+        return _fit_model(fitting.with_texts(_without_copies(drawn), drawn, "key", "text"), config)
+
+
+def _fit_model(examples: DataFrame, config: ToxicityConfig) -> ToxicityModel:
     lexicon = _fit_lexicon(examples, config)
 
     scanned = map_batches(examples, "text", "n_words int, scores array<double>", _segment_scores, lexicon)
