@@ -3,7 +3,7 @@
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the data folder with the labels and the benchmark. All
 but the last return the columns that they were given, whatever their names. An empty table gives an empty table.
 
-    python corpus_pipeline.py DATA_FOLDER OUTPUT
+    python corpus_pipeline.py DATA_FOLDER OUTPUT [--work FOLDER]
 """
 
 import argparse
@@ -17,6 +17,10 @@ from cardworth.llm.line_dedup import drop_repeated_lines
 from cardworth.llm.quality_classifier import score_quality
 from cardworth.llm.simhash import drop_near_duplicates
 from cardworth.runtime import fan_out, work_folder
+from cardworth.sources.model_tables import current_version, new_version
+from cardworth.sources.tables import table_path
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
@@ -68,19 +72,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each reads what the one before wrote to the shared work folder."""
-    docs, folder = jobs.read(spark, sf_dir, "documents"), work_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, work: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each reads what the one before wrote under ``work``, by default a new folder.
+
+    A run that was stopped goes on after its last finished stage if it is given the same ``work``. If an input
+    file has changed since, all stages run again. Changes to the code are not noticed, and need a new folder.
+    """
+    docs, work = jobs.read(spark, sf_dir, "documents"), work or work_folder(spark, "corpus")
+    inputs = _state_of_inputs(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if current_version(spark, f"{work}/{name}").kind != inputs:
+            with new_version(spark, f"{work}/{name}", inputs) as path:
+                stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(current_version(spark, f"{work}/{name}").folder)
     return docs
 
 
+def _state_of_inputs(spark: SparkSession, sf_dir: str) -> str:
+    """A digest of the names, sizes and times of all input files, whose contents are not read."""
+    paths = [table_path(sf_dir, name) for name in INPUT_TABLES]
+    listing = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    return listing.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="path of the new table of token ids")
+    parser.add_argument("--work", help="shared folder for the stages' tables; name it again to resume a stopped run")
     arguments = parser.parse_args()
     session = SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
-    run(session, arguments.data).write.parquet(arguments.output)
+    run(session, arguments.data, arguments.work).write.parquet(arguments.output)

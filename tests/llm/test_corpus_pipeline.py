@@ -1,19 +1,22 @@
 """Each stage of the pipeline does its whole job on what the stage before it kept."""
 
+import shutil
 import struct
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from cardworth.sources.model_tables import current_version
 from tests.comparing import rows_of, stored_rows
 from tests.llm import helpers
 from tests.llm.helpers import CLASHING, ODD_ROWS, by_key, corpus, with_clashing_columns
 
 
-def test_every_stage_against_its_plain_version(spark, medium, texts, encoding, tmp_path, monkeypatch):
-    monkeypatch.setattr(corpus_pipeline, "work_folder", lambda *_: str(tmp_path))
-    encoded = by_key(corpus_pipeline.run(spark, medium))
-    written = [by_key(spark.read.parquet(str(tmp_path / name))) for name, _ in corpus_pipeline.STAGES[:-1]]
+def test_every_stage_against_its_plain_version(spark, medium, texts, encoding, tmp_path):
+    encoded = by_key(corpus_pipeline.run(spark, medium, str(tmp_path)))
+    versions = [current_version(spark, str(tmp_path / name)) for name, _ in corpus_pipeline.STAGES[:-1]]
+    written = [by_key(spark.read.parquet(version.folder)) for version in versions]
     originals = {row["doc_id"]: row for row in stored_rows(medium, "documents")}
     for key, row in (item for rows in written for item in rows.items()):
         assert row == originals[key] | {"text": row["text"], "n_chars": len(row["text"])}
@@ -42,3 +45,24 @@ def test_every_stage_takes_odd_rows_and_an_empty_table(spark, small):
             assert result.dtypes == docs.dtypes and all(row[each] == each for row in kept[name] for each in CLASHING)
     assert all(row["text"] for row in kept.pop("quality_classifier"))
     assert [len(rows) for rows in kept.values()] == [12, 8, 12, 12]
+
+
+def test_a_stopped_run_goes_on_unless_an_input_changed(spark, small, tmp_path, monkeypatch):
+    for name in corpus_pipeline.INPUT_TABLES:
+        shutil.copyfile(f"{small}/{name}.parquet", tmp_path / f"{name}.parquet")
+    calls = []
+
+    def add_one(spark, docs, sf_dir):
+        calls.append(docs)
+        # The second call fails on purpose while its table is written.
+        return docs.withColumn("doc_id", F.col("doc_id") + (F.raise_error("stopped") if len(calls) == 2 else 1))
+
+    def keys() -> set[int]:
+        return set(by_key(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "work"))))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", add_one), ("second", add_one)])
+    with pytest.raises(Exception, match="stopped"):
+        keys()
+    assert keys() == keys() == {row["doc_id"] + 2 for row in stored_rows(small, "documents")} and len(calls) == 3
+    corpus(spark, [(7, "new")]).toPandas().to_parquet(tmp_path / "documents.parquet")
+    assert keys() == {9} and len(calls) == 5
