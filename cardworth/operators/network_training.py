@@ -14,11 +14,12 @@ import math
 from collections.abc import Iterator
 from dataclasses import astuple, dataclass, field, replace
 from functools import partial, reduce
+from itertools import groupby, pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,14 +40,17 @@ from cardworth.tasks import apply_model, broadcasting, to_matrix
 
 log = logging.getLogger(__name__)
 
+# Each task sends a whole optimizer state. So beyond this many tasks, each first takes up to this many shards in turn.
+_AMPLE_TASKS, _MAX_SHARDS_PER_TASK = 24, 16
+
 
 @dataclass(frozen=True)
 class TrainingConfig:
     """How a network is trained.
 
-    The train rows are dealt into ``shards`` that run in parallel, so on a cluster set this to the number of cores
-    that should train. Every shard takes steps of ``batch_size`` rows, whatever the size of the table, and the
-    shards are averaged about every ``max_local_steps`` steps.
+    The train rows are dealt into at least ``shards`` shards that run in parallel. Every shard takes steps of
+    ``batch_size`` rows, whatever the size of the table, and the shards are averaged about every ``max_local_steps``
+    steps. A table that would need more than ``max_stretches`` averages in an epoch gets more shards instead.
     With ``keep_best``, the epoch with the lowest validation loss is kept, otherwise the last.
     """
 
@@ -59,10 +63,17 @@ class TrainingConfig:
     keep_best: bool = True
     tune_encoder: bool = False
     seed: int = SEED
+    max_stretches: int = 4
 
     def stretches(self, rows: int) -> int:
         """How often the shards are averaged in an epoch over this many rows."""
-        return math.ceil(rows / (self.shards * self.batch_size * self.max_local_steps))
+        return min(math.ceil(rows / (self.shards * self.batch_size * self.max_local_steps)), self.max_stretches)
+
+    def tasks_and_shards(self, rows: int) -> tuple[int, int]:
+        """How many tasks train in each stretch of an epoch over this many rows, and how many shards they share."""
+        needed = max(self.shards, math.ceil(rows / (self.max_stretches * self.batch_size * self.max_local_steps)))
+        tasks = max(self.shards, min(needed, _AMPLE_TASKS), math.ceil(needed / _MAX_SHARDS_PER_TASK))
+        return tasks, tasks * math.ceil(needed / tasks)
 
 
 class Epoch(NamedTuple):
@@ -196,11 +207,12 @@ class _Trainer:
         self.network = network
         self.config = config
         self.stretches = config.stretches(rows)
+        self.tasks, self.shards = config.tasks_and_shards(rows)
         self.frozen_text = text
 
     def run_epoch(self, epoch: int, optimizer: AdamW) -> AdamW:
         """Deal all rows in one scan, and train on one stretch after the other."""
-        spark, shards = self.train.sparkSession, self.config.shards
+        spark, shards = self.train.sparkSession, self.shards
         order = shuffle_key(epoch, "card_id", self.config.seed)
         hand = F.pmod(order, F.lit(shards * max(self.stretches, 1)))
         dealt = self.train.select(
@@ -231,25 +243,33 @@ class _Trainer:
         frozen_text = self.frozen_text
         keys = list(start.weights)
 
-        def train_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, _Share]]:
+        def train_shard(shard: int, batches: Iterator[pa.RecordBatch]) -> list[_Share]:
             optimizer, rows = shared.value.copy(), 0
-            random = np.random.default_rng([config.seed, optimizer.steps, TaskContext.get().partitionId()])
+            random = np.random.default_rng([config.seed, optimizer.steps, shard])
             for batch in mini_batches(batches, config.batch_size):
                 _, gradients = loss_gradients(tower, head, optimizer.weights, frozen_text.value, batch, random)
                 optimizer.step(gradients, config.rate, config.weight_decay)
                 rows += len(batch.labels)
-            for number, key in enumerate(keys if rows else []):
-                yield number, _Share(rows, optimizer.steps, rows * np.stack([part[key] for part in optimizer.parts()]))
-
-        shards = dealt.repartitionById(config.shards, "shard").sortWithinPartitions("order", "card_id")
+            stacks = (np.stack([part[key] for part in optimizer.parts()]) for key in keys)
+            return [_Share(rows, optimizer.steps, rows * stack) for stack in stacks]
+
+        def train_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, _Share]]:
+            totals = []
+            for shard, own_batches in _by_shard(batches):
+                shares = train_shard(shard, own_batches)
+                totals = list(map(_Share.plus, totals, shares)) if totals else shares
+            return enumerate(totals)
+
+        shards = dealt.repartitionById(self.tasks, F.col("shard") % self.tasks)
+        shards = shards.sortWithinPartitions("shard", "order", "card_id")
         with broadcasting(dealt.sparkSession, start) as shared:
             averages = summarise(
-                shards.select("places", "scaled", "label"),
-                train_shard,
+                shards.select("shard", "places", "scaled", "label"),
+                train_in_turn,
                 combine=partial(reduce, _Share.plus),
                 max_bytes=sum(array.nbytes for part in start.parts() for array in part.values()),
                 finish=lambda number, share: (share.steps, share.total / share.rows),
-                partitions=config.shards,
+                partitions=self.tasks,
                 in_loop=True,
             )
         if not averages:
@@ -259,6 +279,16 @@ class _Trainer:
         return AdamW(weights, first, second, max(steps))
 
 
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """The number and the rows of each shard, from rows that are sorted by ``shard``."""
+
+    def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        changes = np.flatnonzero(np.diff(batch["shard"].to_numpy(), prepend=-1, append=-1))
+        return (batch[start:end] for start, end in pairwise(changes.tolist()))
+
+    return groupby((piece for batch in batches for piece in pieces(batch)), lambda piece: piece["shard"][0].as_py())
+
+
 def mini_batches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[MiniBatch]:
     """Cut a shard into batches of ``size``, however Arrow delivers its rows.
 
