@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardworth.runtime import configured
 from cardworth.schema import GOLD_COLUMNS, RAW_RECORD, TABLES, ddl
 from cardworth.sources import files
 from cardworth.sources.json_files import JsonFiles
@@ -37,13 +38,14 @@ def write_table(df: DataFrame, path: str, *partition_by: str, **options: str) ->
     """
     spark = df.sparkSession
     writer = df.write.options(**options).partitionBy(*partition_by)
-    if holds_table(spark, path, *partition_by):
-        staged = _version_beside(spark, path, "_staged")
-        writer.parquet(staged)
-        set_aside(spark, path)
-        files.move(spark, staged, path)
-    else:
-        writer.mode("append").parquet(path)
+    with configured(spark, UNSORTED_WRITES if partition_by else {}):
+        if holds_table(spark, path, *partition_by):
+            staged = _version_beside(spark, path, "_staged")
+            writer.parquet(staged)
+            set_aside(spark, path)
+            files.move(spark, staged, path)
+        else:
+            writer.mode("append").parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
