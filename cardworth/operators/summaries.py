@@ -23,7 +23,7 @@ FAN_IN = 32
 MAX_FETCH_BYTES = 128 * 2**20
 
 # What a loop fetches adds up over its passes, so there that holds only for a few small ones.
-_LOOP_FETCH_PARTS, _LOOP_FETCH_BYTES = 4, 16 * 2**20
+_LOOP_FETCH_PARTS, _LOOP_FETCH_BYTES = 4, 8 * 2**20
 
 # A task of the last level combines about this much.
 _MERGE_BYTES = 16 * 2**20
