@@ -8,6 +8,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import accumulate
 from typing import Any, NamedTuple, Self
 
 import numpy as np
@@ -30,6 +31,9 @@ _MAX_NUMBER = 2**16 - 1
 MIN_TASK_ROWS = 8_192
 MAX_TASK_ROWS = 2_000_000
 
+# Equally long ranges of sorted rows hold very unequal numbers of kinds, so a task gets up to this many distant ones.
+_RANGES_PER_TASK = 4
+
 
 class Block(NamedTuple):
     """The rows of a partition. A kind has its ``bins`` by feature and its ``fitted`` value; a row has the rest."""
@@ -40,6 +44,14 @@ class Block(NamedTuple):
     hashes: np.ndarray
     labels: np.ndarray
 
+    @classmethod
+    def joined(cls, blocks: Iterable[Self]) -> Self:
+        """One block with the kinds and the rows of several."""
+        bins, fitted, kinds, hashes, labels = zip(*blocks, strict=True)
+        earlier_kinds = accumulate(map(len, fitted[:-1]), initial=0)
+        kinds = [own + earlier for own, earlier in zip(kinds, earlier_kinds, strict=True)]
+        return cls(*map(np.hstack, (bins, fitted, kinds, hashes, labels)))
+
 
 @dataclass(frozen=True)
 class BinnedRows:
@@ -92,9 +104,22 @@ def bin_rows(rows: DataFrame, spec: FeatureSpec, max_bins: int = MAX_BINS) -> Bi
     # The hash comes last in the order, so that ranges can cut through a hot kind.
     order = [*sorted(names, key=lambda name: len(cuts[name])), "hash"]
     partitions = _partitions_for(count, spark.sparkContext.defaultParallelism)
-    ordered = rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order[:-1])
-    blocks = checkpoint(_pack(ordered, to_block))
-    return BinnedRows(blocks, partitions, tuple(cuts.values()), count, mean_label, tuple(label_range))
+    ranges = partitions * min(_RANGES_PER_TASK, math.ceil(count / (partitions * 8 * MIN_TASK_ROWS)))
+    blocks = _pack(rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order[:-1]), to_block)
+    if ranges > partitions:
+        blocks = _deal(blocks, partitions)
+    return BinnedRows(checkpoint(blocks), partitions, tuple(cuts.values()), count, mean_label, tuple(label_range))
+
+
+def _deal(blocks: DataFrame, partitions: int) -> DataFrame:
+    """Deal the blocks in turn to fewer partitions, and join those of each."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
+        if own := list(unpack(batches)):
+            yield 0, Block.joined(own)
+
+    numbered = blocks.withColumn("task", F.spark_partition_id() % partitions)
+    return _pack(numbered.repartitionById(partitions, F.col("task")), join)
 
 
 def _cuts(rows: DataFrame, spec: FeatureSpec, max_bins: int) -> dict[str, np.ndarray]:
@@ -126,6 +151,5 @@ def _pack(df: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], Iterable[tup
 
 
 def _partitions_for(rows: int, cores: int) -> int:
-    """Few, as each sends whole histograms; but with many rows up to three per core, as their kinds are uneven."""
-    worthwhile = max(min(cores, rows // MIN_TASK_ROWS), min(3 * cores, rows // (16 * MIN_TASK_ROWS)))
-    return max(2, worthwhile, math.ceil(rows / MAX_TASK_ROWS))
+    """One per core while their rows fit, as in every pass each task sends its histograms and reports its metrics."""
+    return max(2, min(cores, rows // MIN_TASK_ROWS), math.ceil(rows / MAX_TASK_ROWS))
