@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardworth.models.layers import as_type
 from cardworth.models.network import PriceNetwork
-from cardworth.operators.gradients import AdamW
+from cardworth.operators.gradients import AdamW, Descent
 from cardworth.operators.moments import gather_moments
 from cardworth.tasks import to_matrix
 
@@ -41,7 +41,8 @@ def refit_output_layer(
     train, test = gather_moments(rows, network.inputs(), network.head[-2].units, last_hidden, splits)
     keys = [(network.head[-1].name, "weights"), (network.head[-1].name, "bias")]
     start = as_type({key: network.weights[key] for key in keys}, np.float64)
-    optimizer = AdamW.start(start)
+    descent = Descent(AdamW.start(start))
+    optimizer = descent.state
 
     def output_layer() -> tuple[np.ndarray, float]:
         return optimizer.weights[keys[0]][0], optimizer.weights[keys[1]][0]
@@ -49,7 +50,7 @@ def refit_output_layer(
     for epoch in range(epochs + 1):
         if epoch and train:
             by_weights, by_bias = train.gradient(*output_layer())
-            optimizer.step({keys[0]: np.array([by_weights]), keys[1]: np.array([by_bias])}, rate, weight_decay)
+            descent.step({keys[0]: np.array([by_weights]), keys[1]: np.array([by_bias])}, rate, weight_decay)
         losses = [moments.loss(*output_layer()) if moments else None for moments in (train, test)]
         shift = np.sqrt(sum(np.sum((optimizer.weights[key] - start[key]) ** 2) for key in keys))
         yield RefitEpoch(epoch, *losses, float(shift)), network.with_weights(as_type(optimizer.weights, np.float32))
